@@ -5,13 +5,13 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.time import DAY, Moment, Period, floor_instant, month_before, time_lit
+from fleetpulse.functions.time import DAY, HOUR, Moment, Period, floor_instant, month_before, time_lit
 from fleetpulse.operators import availability, report, resample
 from fleetpulse.operators import spectra as spectrum
 from fleetpulse.operators.ordered import numbered
 from fleetpulse.operators.sketches import hourly_device_sketches
 from fleetpulse.runtime import concurrently
-from fleetpulse.schemas import CHANNELS, METRICS, Schema
+from fleetpulse.schemas import DEVICES, FREQUENCY_AXES, MEASUREMENTS, METRICS, SPECTRA, Schema
 from fleetpulse.sources.store import Store, Table
 
 DEFAULT_LENGTH = 30 * DAY
@@ -23,7 +23,9 @@ SENSOR_PANELS = Schema("sensor_panels", _CELL | _MEANS)
 ACTIVE_DEVICES_PANEL = Schema("active_devices_panel", {"time": "timestamp", "count": "bigint", "band": "int"})
 GAUGE_PANELS = Schema("gauge_panels", {"du_id": "bigint", "binned": "double", "effective": "double"})
 
-SPECTRUM_PANEL = Schema("spectrum_panel", {"du_id": "bigint", "freq": "double"} | {f"chan_{c}": "double" for c in CHANNELS})
+SPECTRUM_PANEL = Schema(
+    "spectrum_panel", {"du_id": "bigint", "freq": "double"} | dict.fromkeys(spectrum.MEAN_POWERS, "double")
+)
 DEVICE_CHOICES = Schema("device_choices", {"du_id": "bigint"})
 TIME_CHOICES = Schema("time_choices", {"time_str": "string", "position": "bigint"})
 
@@ -49,11 +51,12 @@ def refresh_environment_dashboard(
 ) -> None:
     """Write the temperature, voltage, active-device and gauge panels, by default for the last 30 days."""
     period = period or Period.last(DEFAULT_LENGTH)
-    active = resample.active_devices_hourly(measurements, period)
+    counts = resample.active_devices_hourly(measurements, period)
+    active = report.threshold_bands(counts, "count", report.ACTIVE_DEVICE_STEPS)
     concurrently(
         store.spark,
         lambda: store[SENSOR_PANELS].overwrite(resample.bucketed_grid(measurements, devices, period)),
-        lambda: store[ACTIVE_DEVICES_PANEL].overwrite(report.threshold_bands(active, "count", report.ACTIVE_DEVICE_STEPS)),
+        lambda: store[ACTIVE_DEVICES_PANEL].overwrite(active),
         lambda: store[GAUGE_PANELS].overwrite(availability.registered_availability(measurements, devices, period)),
     )
 
@@ -96,14 +99,20 @@ def refresh_spectrum_dashboard(
 def spectrum_legend(store: Store) -> DataFrame:
     """For each device on offer, the number of frequencies on its panel and where each channel peaks."""
     peaks = []
-    for channel in CHANNELS:
-        power = F.col(f"chan_{channel}")
+    for channel, power in enumerate(map(F.col, spectrum.MEAN_POWERS)):
         lowest_peak = F.max_by("freq", F.when(power.isNotNull(), F.struct(power, -F.col("freq"))))
         peaks += [F.max(power).alias(f"peak_{channel}"), lowest_peak.alias(f"peak_freq_{channel}")]
     points = store[DEVICE_CHOICES].read().unionByName(store[SPECTRUM_PANEL].read(), allowMissingColumns=True)
     return points.groupBy("du_id").agg(F.count("freq").alias("frequencies"), *peaks)
 
 
+def refresh_dashboards(store: Store, period: Period | None = None) -> None:
+    """Refresh both dashboards from the store's own tables, opening only the dates on show."""
+    month, week = period or Period.last(DEFAULT_LENGTH), spectrum.selected_period(period)
+    refresh_environment_dashboard(store, store[MEASUREMENTS].scan(month.widened(DAY)), store[DEVICES].read(), month)
+    refresh_spectrum_dashboard(store, store[SPECTRA].scan(week), store[FREQUENCY_AXES].read(), week)
+
+
 def _refresh_from(table: Table, rows: DataFrame, since: Moment | None) -> None:
     """Make the table equal `rows`, trusting the stored dates before that of `since`."""
     if since is None:
@@ -142,9 +151,9 @@ def refresh_device_sketches(store: Store, measurements: DataFrame) -> None:
 
 def refresh_temperature_matrix(store: Store, measurements: DataFrame, devices: DataFrame) -> None:
     """Store the hour-by-device matrix of mean temperatures, and the device at each of its positions."""
-    cells = resample.bucket_means(measurements, resample.WIDEST_BUCKET, ["temperature"])
+    matrix, cells = store[TEMPERATURE_MATRIX], resample.bucket_means(measurements, HOUR, ["temperature"])
     concurrently(
         store.spark,
-        lambda: store[TEMPERATURE_MATRIX].overwrite(report.device_matrix(cells, devices, "temperature", "temperatures")),
+        lambda: matrix.overwrite(report.device_matrix(cells, devices, "temperature", "temperatures")),
         lambda: store[MATRIX_DEVICES].overwrite(numbered(devices.select("du_id"), "du_id").rows),
     )

@@ -7,7 +7,6 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fleetpulse.functions.time import MINUTE
 from fleetpulse.operators import merge, rollup
@@ -25,80 +24,64 @@ def quarantine_unkeyed(store: Store, raw_samples: DataFrame) -> None:
     store[UNKEYED_SAMPLES].insert_missing(raw_samples.where(~rollup.has_key()).distinct())
 
 
-def new_minute_totals(store: Store, raw_samples: DataFrame) -> DataFrame:
-    """The `minute_totals` of the samples that the stored measurements do not list yet."""
-    stored = store[MEASUREMENTS].overlapping(rollup.with_minute(raw_samples.where(rollup.has_key())))
-    return rollup.minute_totals(merge.unlisted_samples(rollup.distinct_samples(raw_samples), stored))
+def _merge_readings(store: Store, samples: DataFrame, rebuild: bool) -> None:
+    store[MEASUREMENTS].merge(rollup.minute_readings(samples), partial(merge.merge_measurements, rebuild=rebuild))
 
 
-def load_measurements(store: Store, raw_samples: DataFrame) -> None:
-    """Merge samples into the stored minutes without counting any of them twice."""
-
-    def merge_minutes() -> None:
-        with staged(new_minute_totals(store, raw_samples)) as totals:
-            store[MEASUREMENTS].merge(totals, merge.merge_measurements)
-
-    concurrently(store.spark, merge_minutes, lambda: quarantine_unkeyed(store, raw_samples))
-
-
-def _store_spectra(store: Store, samples: DataFrame, sample_rate: float, rebuild: bool) -> None:
+def _merge_waveforms(store: Store, samples: DataFrame, sample_rate: float, rebuild: bool) -> None:
     """Write the minute spectra of distinct samples and their axes; quarantine minutes of mixed length."""
-
-    def combine(stored: DataFrame, minutes: DataFrame) -> DataFrame:
-        if rebuild:
-            stored = merge.with_superseded_flag(stored, minutes).where("NOT superseded").drop("superseded")
-        return merge.merge_spectra(stored, minutes.where("NOT mixed").drop("mixed"))
-
     with staged(merge.with_mixed_flag(rollup.rollup_spectra(rollup.power_spectrum(samples)))) as minutes:
         concurrently(
             store.spark,
-            lambda: store[SPECTRA].merge(minutes, combine),
+            lambda: store[SPECTRA].merge(minutes, partial(merge.merge_spectra, rebuild=rebuild)),
             lambda: store[MIXED_SPECTRA].upsert(minutes.where("mixed")),
             lambda: store[FREQUENCY_AXES].insert_missing(rollup.frequency_axes(minutes, sample_rate)),
         )
 
 
-def load_spectra(store: Store, raw_samples: DataFrame, sample_rate: float = rollup.SAMPLE_RATE) -> None:
-    """Turn waveforms into minute spectra and upsert them, adding an axis for each new length."""
+def load_measurements(store: Store, raw_samples: DataFrame) -> None:
+    """Merge samples into the stored minutes without counting any of them twice."""
     concurrently(
         store.spark,
-        lambda: _store_spectra(store, rollup.distinct_samples(raw_samples), sample_rate, rebuild=False),
+        lambda: _merge_readings(store, rollup.distinct_samples(raw_samples), rebuild=False),
         lambda: quarantine_unkeyed(store, raw_samples),
     )
 
 
-def _rebuild_minutes(stored: DataFrame, samples: DataFrame) -> DataFrame:
-    """Recompute the minutes that `samples` fully account for, and add to those that came from elsewhere."""
-    flagged = merge.with_superseded_flag(stored, rollup.minute_totals(samples))
-    cleared = {name: F.when(~F.col("superseded"), F.col(name)) for name in (*METRICS, "weight", "ts_list")}
-    remainder = flagged.withColumns(cleared)
-    return merge.merge_measurements(remainder, rollup.minute_totals(merge.unlisted_samples(samples, remainder)))
+def load_spectra(store: Store, raw_samples: DataFrame, sample_rate: float = rollup.SAMPLE_RATE) -> None:
+    """Turn waveforms into minute spectra and upsert them, adding an axis for each new length."""
+    concurrently(
+        store.spark,
+        lambda: _merge_waveforms(store, rollup.distinct_samples(raw_samples), sample_rate, rebuild=False),
+        lambda: quarantine_unkeyed(store, raw_samples),
+    )
 
 
-def log_samples(store: Store, raw_samples: DataFrame, with_spectra: bool = True) -> None:
+def log_samples(store: Store, raw_samples: DataFrame, sample_rate: float | None = rollup.SAMPLE_RATE) -> None:
     """Keep the samples, and rebuild every minute they touch from all samples kept so far.
 
     The tables end up the same however the samples are divided among calls, and in any order.
+    Without a `sample_rate`, no spectra are made.
     """
+    log = store[SAMPLE_LOG]
     keyed = rollup.with_minute(raw_samples.where(rollup.has_key()))
     touched = shuffled(keyed.select(*FACT_KEY).distinct())
-    earlier = rollup.with_minute(store[SAMPLE_LOG].overlapping(keyed, MINUTE)).join(touched, list(FACT_KEY), "left_semi")
-    with staged(rollup.distinct_samples(earlier.unionByName(keyed))) as samples:
-        writes = [
-            lambda: store[SAMPLE_LOG].insert_missing(samples),
-            lambda: store[MEASUREMENTS].merge(samples, _rebuild_minutes),
-        ]
-        if with_spectra:
-            writes.append(partial(_store_spectra, store, samples, rollup.SAMPLE_RATE, rebuild=True))
-        concurrently(store.spark, *writes)
+    earlier = rollup.with_minute(log.overlapping(keyed, MINUTE)).join(touched, list(FACT_KEY), "left_semi")
+    samples = rollup.distinct_samples(earlier.unionByName(keyed))
+    writes = [partial(log.insert_missing, keyed), partial(_merge_readings, store, samples, rebuild=True)]
+    if sample_rate:
+        writes.append(partial(_merge_waveforms, store, samples, sample_rate, rebuild=True))
+    concurrently(store.spark, *writes)
 
 
 def reprocess_minutes(store: Store, raw_samples: DataFrame) -> DataFrame:
     """Overwrite the stored temperature and voltage from samples, never inserting. Returns the keys updated."""
     table = store[MEASUREMENTS]
-    means = checkpoint(rollup.rollup_readings(rollup.distinct_samples(raw_samples)).select(*FACT_KEY, *METRICS))
-    changes = checkpoint(means.join(shuffled(table.overlapping(means)), list(FACT_KEY), "left_semi"))
-    table.merge(changes, partial(merge.keyed_update, keys=FACT_KEY, columns=METRICS))
+    means = rollup.rollup_readings(rollup.distinct_samples(raw_samples)).select(*FACT_KEY, *METRICS)
+    stored = table.overlapping(rollup.with_minute(raw_samples.where(rollup.has_key())))
+    changes = checkpoint(means.join(shuffled(stored), list(FACT_KEY), "left_semi"))
+    dates = table.dates_of(changes)
+    table.replace_dates(merge.keyed_update(table.read(dates), changes, FACT_KEY, METRICS), dates)
     return changes.select(*FACT_KEY)
 
 

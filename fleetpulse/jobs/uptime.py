@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.time import DAY, EPOCH, MICROSECOND, Moment, floor_instant, instant, time_lit
-from fleetpulse.jobs.load import new_minute_totals
 from fleetpulse.operators.merge import keyed_update, merge_measurements
+from fleetpulse.operators.rollup import distinct_samples, minute_readings
 from fleetpulse.operators.uptime import DEFAULT_START, incremental_uptime, uptime_changes
-from fleetpulse.runtime import shuffled, staged
+from fleetpulse.runtime import checkpoint, shuffled, staged
 from fleetpulse.schemas import FACT_KEY, MEASUREMENTS, SECONDS, Schema
 from fleetpulse.sources.store import Store
 
@@ -30,21 +30,22 @@ def update_uptime(store: Store, start: Moment = DEFAULT_START) -> None:
 def load_and_repair_uptime(store: Store, raw_samples: DataFrame) -> None:
     """Load samples into the stored minutes, and correct every uptime that this changes on any device.
 
-    The corrections are recorded first. The minutes and their uptime then change in one write, so a
-    rerun finds either all of the work or none of it left to do.
+    The corrections of the latest load that added minutes are kept in a table of their own, which is
+    written first. Minutes and uptime then change in one write, so a rerun finds either all of the
+    work or none of it left to do.
     """
     table = store[MEASUREMENTS]
-    with staged(new_minute_totals(store, raw_samples)) as totals:
-        stored_keys = table.read().select(*FACT_KEY)
-        new_keys = totals.select(*FACT_KEY).join(shuffled(stored_keys), list(FACT_KEY), "left_anti")
-        with staged(new_keys) as added, staged(uptime_changes(stored_keys, added)) as repairs:
-
-            def load_and_repair(stored: DataFrame, _touched: DataFrame) -> DataFrame:
-                uptimes = repairs.withColumnRenamed("new_uptime", "uptime")
-                return keyed_update(merge_measurements(stored, totals), uptimes, FACT_KEY, ["uptime"])
-
-            store[UPTIME_REPAIRS].upsert(repairs)
-            table.merge(totals.select("datetime").union(repairs.select("datetime")), load_and_repair)
+    with staged(minute_readings(distinct_samples(raw_samples))) as minutes:
+        dates = table.dates_of(minutes)
+        added = checkpoint(minutes.select(*FACT_KEY).join(shuffled(table.read(dates)), list(FACT_KEY), "left_anti"))
+        if added.isEmpty():
+            table.replace_dates(merge_measurements(table.read(dates), minutes), dates)
+            return
+        store[UPTIME_REPAIRS].overwrite(uptime_changes(table.read(), added))
+        repairs = store[UPTIME_REPAIRS].read().withColumnRenamed("new_uptime", "uptime")
+        dates.update(store[UPTIME_REPAIRS].dates())
+        loaded = merge_measurements(table.read(dates), minutes)
+        table.replace_dates(keyed_update(loaded, repairs, FACT_KEY, ["uptime"]), dates)
 
 
 def extend_uptime(store: Store, measurements: DataFrame) -> None:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.time import HOUR, Moment, bucket_no, time_lit
-from fleetpulse.operators.ordered import with_greatest_before
+from fleetpulse.operators.ordered import with_last_before
 
 
 def known_at(column: str, time: str = "datetime") -> Column:
@@ -38,14 +38,8 @@ def with_last_known(events: DataFrame, measurements: DataFrame, metrics: Sequenc
     """As-of join: add each metric's last known value, and `<metric>_at`, at every event's datetime."""
     readings = measurements.select("du_id", "datetime", *metrics, F.lit(False).alias("_is_event"))
     merged = events.withColumn("_is_event", F.lit(True)).unionByName(readings, allowMissingColumns=True)
-    known = {
-        f"_{metric}": F.when(F.col(metric).isNotNull(), F.struct("datetime", F.col(metric).alias("value")))
-        for metric in metrics
-    }
-    filled = with_greatest_before(merged, ["du_id"], ["datetime", "_is_event"], bucket_no("datetime", HOUR), known)
-    found = [
-        F.col(f"_{metric}")[field].alias(name)
-        for metric in metrics
-        for field, name in (("value", metric), ("datetime", f"{metric}_at"))
-    ]
-    return filled.where("_is_event").select(*events.columns, *found)
+    known = {}
+    for metric in metrics:
+        known |= {metric: F.col(metric), f"{metric}_at": known_at(metric)}
+    filled = with_last_before(merged, ["du_id"], ["datetime", "_is_event"], bucket_no("datetime", HOUR), known)
+    return filled.where("_is_event").select(*events.columns, *known)

@@ -6,16 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.arrays import or_empty
-from fleetpulse.functions.time import MINUTE, micros
 from fleetpulse.runtime import shuffled
 from fleetpulse.schemas import FACT_KEY, METRICS
 
 
-def _packed(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """The keys, and all other columns as one struct that is null where an outer join finds no row."""
-    return shuffled(rows.select(*keys, F.struct(*(column for column in rows.columns if column not in keys)).alias(name)))
-
-
 def keyed_update(target: DataFrame, changes: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Overwrite `columns` where the keys match, even with null, and flag those rows as `updated`.
 
@@ -23,58 +17,73 @@ def keyed_update(target: DataFrame, changes: DataFrame, keys: Sequence[str], col
     """
     updated = F.col("_change").isNotNull()
     values = {column: F.when(updated, F.col("_change")[column]).otherwise(F.col(column)) for column in columns}
-    joined = target.join(_packed(changes.select(*keys, *columns), keys, "_change"), list(keys), "left")
+    joined = target.join(shuffled(changes.select(*keys, F.struct(*columns).alias("_change"))), list(keys), "left")
     return joined.withColumns(values).select(*target.columns, updated.alias("updated"))
 
 
-def unlisted_samples(samples: DataFrame, measurements: DataFrame) -> DataFrame:
-    """The samples whose time is not yet in the `ts_list` of their stored minute."""
-    times = measurements.select("du_id", F.unix_micros("datetime").alias("minute"), F.explode("ts_list").alias("at"))
-    in_own_minute = (F.col("minute") % micros(MINUTE) == 0) & F.col("at").between(
-        F.col("minute"), F.col("minute") + (micros(MINUTE) - 1)
+def _made_only_of(times: Column) -> Column:
+    """Whether a stored row lists all of its samples, and all of them are among `times`."""
+    fully_listed = F.col("weight") == F.array_size("ts_list")
+    return F.coalesce(fully_listed & (F.array_size(F.array_except("ts_list", times)) == 0), F.lit(False))
+
+
+def _unlisted(readings: Column) -> Column:
+    """The readings whose time is not in `ts_list`. Zipping maps keeps this linear for a burst."""
+    listed = F.array_distinct(F.array_compact("ts_list"))
+    unmatched = F.map_zip_with(
+        F.map_from_arrays(readings["at"], readings),
+        F.map_from_arrays(listed, listed),
+        lambda _, reading, known: F.when(known.isNull(), reading),
     )
-    listed = times.where(in_own_minute).select(F.timestamp_micros("at").alias("ts"), "du_id")
-    return samples.join(shuffled(listed), ["ts", "du_id"], "left_anti")
+    overlap = F.array_size(F.array_intersect(readings["at"], "ts_list"))
+    return F.when(overlap > 0, F.array_compact(F.map_values(unmatched))).otherwise(readings)
 
 
-def merge_measurements(stored: DataFrame, totals: DataFrame) -> DataFrame:
-    """Add the `minute_totals` of unlisted samples to the stored minutes, inserting minutes as needed.
+def merge_measurements(stored: DataFrame, minutes: DataFrame, rebuild: bool = False) -> DataFrame:
+    """Add `minute_readings` to the stored minutes, skipping those that a minute already lists.
 
-    A stored mean counts as many times as its weight says. Stored uptime is kept.
+    A stored mean counts as many times as its weight says, and stored uptime is kept. With
+    `rebuild`, a stored minute made only of the given readings is computed afresh from them.
     """
+    rows = stored.join(shuffled(minutes), list(FACT_KEY), "full")
+    if rebuild:
+        rows = rows.withColumn("_kept", ~_made_only_of(F.col("readings.at")))
+        rows = rows.withColumns({name: F.when(F.col("_kept"), F.col(name)) for name in (*METRICS, "weight", "ts_list")})
     new = F.col("_new")
+    has_new = F.array_size(new) > 0
     stored_weight = F.greatest("weight", F.lit(0))
 
     def mean(metric: str) -> Column:
+        values = F.array_compact(new[metric])
         weight = F.when(F.col(metric).isNotNull(), stored_weight).otherwise(0)
-        total = weight * F.coalesce(metric, F.lit(0.0)) + new[f"{metric}_sum"]
-        return F.coalesce(F.try_divide(total, weight + new[f"{metric}_count"]), metric)
+        total = F.aggregate(values, weight * F.coalesce(metric, F.lit(0.0)), lambda so_far, value: so_far + value)
+        return F.coalesce(total / (weight + F.nullif(F.array_size(values), F.lit(0))), metric)
 
-    times = F.sort_array(F.array_union(F.array_compact(or_empty("ts_list")), new["ts_list"]))
-    return stored.join(_packed(totals, FACT_KEY, "_new"), list(FACT_KEY), "full").select(
+    times = F.sort_array(F.array_union(F.array_compact(or_empty("ts_list")), new["at"]))
+    return rows.withColumn("_new", _unlisted(F.col("readings"))).select(
         *FACT_KEY,
         *(mean(metric).alias(metric) for metric in METRICS),
-        F.coalesce(stored_weight + new["weight"], "weight").alias("weight"),
+        F.when(has_new, stored_weight + F.array_size(new)).otherwise(F.col("weight")).alias("weight"),
         "uptime",
-        F.when(new.isNull(), F.col("ts_list")).otherwise(times).alias("ts_list"),
+        F.when(has_new, times).otherwise(F.col("ts_list")).alias("ts_list"),
     )
 
 
-def with_superseded_flag(stored: DataFrame, rolled_up: DataFrame) -> DataFrame:
-    """Add `superseded`: all samples behind the stored row are in the `ts_list`s that `rolled_up` has for its minute."""
-    known = rolled_up.groupBy(*FACT_KEY).agg(F.flatten(F.collect_list("ts_list")).alias("_known"))
-    fully_listed = F.col("weight") == F.array_size("ts_list")
-    superseded = F.coalesce(fully_listed & (F.array_size(F.array_except("ts_list", "_known")) == 0), F.lit(False))
-    return stored.join(shuffled(known), list(FACT_KEY), "left").select(*stored.columns, superseded.alias("superseded"))
-
-
 def with_mixed_flag(minute_spectra: DataFrame) -> DataFrame:
     """Add `mixed`: the minute holds waveforms of several lengths, so it has no single spectrum."""
     return minute_spectra.withColumn("mixed", F.count("*").over(Window.partitionBy(*FACT_KEY)) > 1)
 
 
-def merge_spectra(stored: DataFrame, formed: DataFrame) -> DataFrame:
-    """Insert newly formed minute spectra; one replaces a stored row only if more samples are behind it."""
-    candidates = stored.withColumn("_new", F.lit(False)).unionByName(formed.withColumn("_new", F.lit(True)))
+def merge_spectra(stored: DataFrame, minutes: DataFrame, rebuild: bool = False) -> DataFrame:
+    """Insert the unmixed rows of `with_mixed_flag`; one replaces a stored row only if more samples are behind it.
+
+    With `rebuild`, a stored row made only of these minutes' samples goes in any case, even if its
+    minute has since become mixed.
+    """
+    if rebuild:
+        times = minutes.groupBy(*FACT_KEY).agg(F.flatten(F.collect_list("ts_list")).alias("_times"))
+        stored = stored.join(shuffled(times), list(FACT_KEY), "left").where(~_made_only_of(F.col("_times")))
+    formed = minutes.where("NOT mixed").drop("mixed")
+    candidates = stored.select(*formed.columns, F.lit(False).alias("_new")).union(formed.select("*", F.lit(True)))
     best_first = Window.partitionBy(*FACT_KEY).orderBy(F.coalesce("weight", F.lit(0)).desc(), "_new")
-    return candidates.withColumn("_rank", F.row_number().over(best_first)).where("_rank = 1").select(*stored.columns)
+    return candidates.withColumn("_rank", F.row_number().over(best_first)).where("_rank = 1").select(*formed.columns)

@@ -33,33 +33,30 @@ def with_next(rows: DataFrame, keys: Sequence[str], order: str, chunk: Column, n
     return inner_rows.select(*rows.columns, name).union(last_rows.select(*rows.columns, name))
 
 
-def with_greatest_before(
+def with_last_before(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], chunk: Column | None, values: Mapping[str, Column]
 ) -> DataFrame:
-    """Add each of `values` as its greatest non-null value over the earlier rows of the same `keys`.
+    """Add each of `values` as it last was, ignoring nulls, in the earlier rows of the same `keys`.
 
-    For a value that starts with its own time, that is the last one known. Pass no `chunk` only
-    where the rows per key are known to be few.
+    Rows that have a value are unique by the first `order` column. Pass no `chunk` only where the
+    rows per key are known to be few.
     """
 
-    def earlier(partition: Sequence[str], by: Sequence[str]) -> Window:
-        return Window.partitionBy(*partition).orderBy(*by).rowsBetween(Window.unboundedPreceding, -1)
+    def last_before(value: Column | str, partition: Sequence[str], by: Sequence[str]) -> Column:
+        earlier = Window.partitionBy(*partition).orderBy(*by).rowsBetween(Window.unboundedPreceding, -1)
+        return F.last(value, ignorenulls=True).over(earlier)
 
     if chunk is None:
-        return rows.withColumns({name: F.max(value).over(earlier(keys, order)) for name, value in values.items()})
+        return rows.withColumns({name: last_before(value, keys, order) for name, value in values.items()})
 
     chunk_key = [*keys, "_chunk"]
     chunked = rows.withColumn("_chunk", chunk)
-    chunks = chunked.groupBy(*chunk_key).agg(*(F.max(value).alias(name) for name, value in values.items()))
-    carried = chunks.select(
-        *chunk_key, F.struct(*(F.max(name).over(earlier(keys, ["_chunk"])).alias(name) for name in values)).alias("_in")
-    )
-    inside = earlier(chunk_key, order)
-    return (
-        chunked.join(shuffled(carried), chunk_key)
-        .withColumns({name: F.greatest(F.max(value).over(inside), F.col("_in")[name]) for name, value in values.items()})
-        .drop("_chunk", "_in")
-    )
+    place = F.col(order[0])
+    closing = (F.max_by(value, F.when(value.isNotNull(), place)).alias(name) for name, value in values.items())
+    opening = F.struct(*(last_before(name, keys, ["_chunk"]).alias(name) for name in values))
+    carried = chunked.groupBy(*chunk_key).agg(*closing).select(*chunk_key, opening.alias("_opening"))
+    filled = {name: F.coalesce(last_before(values[name], chunk_key, order), f"_opening.{name}") for name in values}
+    return chunked.join(shuffled(carried), chunk_key).withColumns(filled).drop("_chunk", "_opening")
 
 
 def numbered(rows: DataFrame, *order: Column | str, name: str = "position") -> Numbered:

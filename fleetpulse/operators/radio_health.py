@@ -42,10 +42,14 @@ def spectra_quality_audit(spectra: DataFrame, axes: DataFrame) -> DataFrame:
     return rows.groupBy("du_id").agg(F.count("*").alias("n_spectra"), *counts)
 
 
+def _mean_powers(points: DataFrame, *keys: str) -> DataFrame:
+    return points.groupBy(*keys).agg(*(F.avg(power).alias(power) for power in POINT_POWERS))
+
+
 def interference_lines(spectra: DataFrame, axes: DataFrame, ratio: float = LINE_RATIO) -> DataFrame:
     """The positions of a device's mean spectrum that exceed both neighbours more than `ratio` times."""
     position = ("du_id", "len", "idx", "freq")
-    means = axis_points(spectra, axes, "du_id", "len").groupBy(*position).agg(*(F.avg(p).alias(p) for p in POINT_POWERS))
+    means = _mean_powers(axis_points(spectra, axes, "du_id", "len"), *position)
     along_axis = Window.partitionBy("du_id", "len", "channel").orderBy("idx")
     points = by_channel(means, position).withColumns(
         {"below": F.lag("power").over(along_axis), "above": F.lead("power").over(along_axis)}
@@ -59,7 +63,7 @@ def interference_lines(spectra: DataFrame, axes: DataFrame, ratio: float = LINE_
 
 def channel_health(spectra: DataFrame, axes: DataFrame, ratio: float = HEALTH_RATIO) -> DataFrame:
     """Grade each channel as missing, dead, noisy or ok by its mean power against the fleet's exact median."""
-    means = band_points(spectra, axes, "du_id").groupBy("du_id").agg(*(F.avg(p).alias(p) for p in POINT_POWERS))
+    means = _mean_powers(band_points(spectra, axes, "du_id"), "du_id")
     channels = checkpoint(by_channel(observed_fleet(spectra).join(means, "du_id", "left"), ["du_id"]))
     middle = {"lower": F.ceil(F.col("n") / 2), "upper": F.floor(F.col("n") / 2) + 1}
     medians = values_at_ranks(channels, ["channel"], "power", middle).select(

@@ -2,14 +2,24 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.time import HOUR, SECOND, bucket_no, floor_div, micros, micros_between, seconds_between, utc_date
+from fleetpulse.functions.time import (
+    HOUR,
+    MINUTE,
+    SECOND,
+    bucket_no,
+    floor_div,
+    micros,
+    micros_between,
+    seconds_between,
+    utc_date,
+)
 from fleetpulse.operators.ordered import numbered, with_next
 from fleetpulse.operators.presence import Presence
 from fleetpulse.operators.uptime import with_uptime
-from fleetpulse.runtime import broadcast_if_small, checkpoint
+from fleetpulse.runtime import broadcast_if_small, checkpoint, shuffled
 from fleetpulse.schemas import SECONDS
 
 # A device or the fleet is silent after this long without a row.
@@ -18,7 +28,9 @@ SILENCE = 120 * SECOND
 # Devices sample every 10 s, so a longer step than this has lost a sample.
 LONGEST_SAMPLE_STEP = 15 * SECOND
 
+# The pieces into which one device's runs and sample times are cut.
 TICKS_PER_CHUNK = 65_536
+SAMPLE_STRETCH = 15 * MINUTE
 
 
 def _runs_with_successor(presence: Presence) -> DataFrame:
@@ -104,30 +116,49 @@ def stale_uptime_audit(measurements: DataFrame) -> DataFrame:
     )
 
 
+def _times_by_stretch(rows: DataFrame, key: list[str]) -> DataFrame:
+    """The distinct sample `times` of each key and quarter of an hour, ascending."""
+
+    def stretch(time: Column) -> Column:
+        return floor_div(time, micros(SAMPLE_STRETCH))
+
+    # Nearly every list lies within one stretch and travels whole; the others are taken apart.
+    stays_whole = stretch(F.array_min("ts_list")) == stretch(F.array_max("ts_list"))
+    pieces = F.when(stays_whole, F.array("ts_list")).otherwise(F.transform("ts_list", lambda time: F.array(time)))
+    return (
+        rows.select(*key, F.explode(pieces).alias("piece"))
+        .groupBy(*key, stretch(F.array_min("piece")).alias("stretch"))
+        .agg(F.sort_array(F.array_except(F.flatten(F.collect_set("piece")), F.array(F.lit(None)))).alias("times"))
+    )
+
+
 def sample_completeness(measurements: DataFrame, longest_step: timedelta = LONGEST_SAMPLE_STEP) -> DataFrame:
     """Per device and day, the samples and gaps that the stored sample times reveal.
 
-    Steps are measured inside each hour of sample time and then between those hours.
+    Steps are measured inside each quarter of an hour and then between those stretches.
     """
     key = ["du_id", "day"]
     rows = measurements.withColumn("day", utc_date("datetime"))
     agrees = F.coalesce(F.col("weight") == F.array_size("ts_list"), F.lit(False))
     days = rows.groupBy(*key).agg(F.count("*").alias("n_rows"), F.count_if(~agrees).alias("n_mismatched"))
 
-    times = rows.select(*key, F.explode("ts_list").alias("at")).where(F.col("at").isNotNull()).distinct()
-    times = times.withColumn("hour", floor_div(F.col("at"), micros(HOUR)))
-    steps = times.withColumn("step", F.col("at") - F.lag("at").over(Window.partitionBy(*key, "hour").orderBy("at")))
-    hours = steps.groupBy(*key, "hour").agg(
-        F.count("*").alias("samples"),
-        F.count_if(F.col("step") > micros(longest_step)).alias("gaps"),
-        F.max("step").alias("longest"),
-        F.min("at").alias("first"),
-        F.max("at").alias("last"),
+    previous_times = F.array_prepend("times", F.lit(None).cast("bigint"))
+    steps = F.zip_with("times", previous_times, lambda time, previous: time - previous)
+    stepped = _times_by_stretch(rows, key).withColumn("steps", steps)
+    stretches = stepped.select(
+        *key,
+        "stretch",
+        F.array_size("times").alias("samples"),
+        F.array_size(F.filter("steps", lambda step: step > micros(longest_step))).alias("gaps"),
+        F.array_max("steps").alias("longest"),
+        F.array_min("times").alias("first"),
+        F.array_max("times").alias("last"),
     )
-    hours = hours.withColumn("step", F.col("first") - F.lag("last").over(Window.partitionBy(*key).orderBy("hour")))
-    sampling = hours.groupBy(*key).agg(
+    step_in = F.col("first") - F.lag("last").over(Window.partitionBy(*key).orderBy("stretch"))
+    connected = stretches.withColumn("step_in", step_in)
+    sampling = connected.groupBy(*key).agg(
         F.sum("samples").alias("samples"),
-        (F.sum("gaps") + F.count_if(F.col("step") > micros(longest_step))).alias("gaps"),
-        F.max(F.greatest("longest", "step")).alias("longest_step_us"),
+        (F.sum("gaps") + F.count_if(F.col("step_in") > micros(longest_step))).alias("gaps"),
+        F.max(F.greatest("longest", "step_in")).alias("longest_step_us"),
     )
-    return days.join(sampling.hint("merge"), key, "left").fillna(0, ["samples", "gaps"])
+    return days.join(shuffled(sampling), key, "left").fillna(0, ["samples", "gaps"])

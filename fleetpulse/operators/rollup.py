@@ -28,27 +28,24 @@ def distinct_samples(raw_samples: DataFrame) -> DataFrame:
     copies does not meet in one place.
     """
     arrival = Window.partitionBy("ts", "du_id").orderBy("received_at", "filename", "entry_no")
-    return raw_samples.where(has_key()).withColumn("_copy", F.row_number().over(arrival)).where("_copy = 1").drop("_copy")
-
-
-def minute_totals(samples: DataFrame) -> DataFrame:
-    """Per device and minute of distinct samples: each metric's sum and count, the weight and the times."""
-    return (
-        with_minute(samples)
-        .groupBy(*FACT_KEY)
-        .agg(
-            *(F.sum(metric).alias(f"{metric}_sum") for metric in METRICS),
-            *(F.count(metric).alias(f"{metric}_count") for metric in METRICS),
-            F.count("*").cast("int").alias("weight"),
-            F.sort_array(F.collect_list(F.unix_micros("ts"))).alias("ts_list"),
-        )
-    )
+    copies = raw_samples.where(has_key()).withColumn("_copy", F.row_number().over(arrival))
+    return copies.where("_copy = 1").drop("_copy")
 
 
 def rollup_readings(samples: DataFrame) -> DataFrame:
     """Mean temperature and voltage per device and minute of distinct samples, with their count and times."""
-    means = (F.try_divide(f"{metric}_sum", f"{metric}_count").alias(metric) for metric in METRICS)
-    return minute_totals(samples).select(*FACT_KEY, *means, "weight", "ts_list")
+    minutes = with_minute(samples).groupBy(*FACT_KEY)
+    return minutes.agg(
+        *(F.avg(metric).alias(metric) for metric in METRICS),
+        F.count("*").cast("int").alias("weight"),
+        F.sort_array(F.collect_list(F.unix_micros("ts"))).alias("ts_list"),
+    )
+
+
+def minute_readings(samples: DataFrame) -> DataFrame:
+    """Per device and minute of distinct samples, their `readings` (at, temperature, voltage) in time order."""
+    reading = F.struct(F.unix_micros("ts").alias("at"), *METRICS)
+    return with_minute(samples).groupBy(*FACT_KEY).agg(F.sort_array(F.collect_list(reading)).alias("readings"))
 
 
 def power_spectrum(samples: DataFrame) -> DataFrame:
@@ -70,17 +67,17 @@ def rollup_spectra(sample_spectra: DataFrame) -> DataFrame:
     """The element-wise mean of `power_spectrum` rows per device, minute and length.
 
     Means are taken per frequency bin, so a burst is combined before the shuffle and only its
-    sample times end up together. They travel with the first bin.
+    sample times end up together. They travel as an extra bin, -1.
     """
     key = (*FACT_KEY, "len")
-    bins = with_minute(sample_spectra).withColumn("bin", F.explode(F.expr("sequence(0, int(len div 2))")))
-    means = bins.groupBy(*key, "bin").agg(
-        F.struct("bin", *(F.avg(F.get(powers, "bin")).alias(powers) for powers in POWERS)).alias("means"),
-        F.collect_list(F.when(F.col("bin") == 0, F.unix_micros("ts"))).alias("times"),
+    is_time = F.col("bin") < 0
+    bins = with_minute(sample_spectra).withColumn("bin", F.explode(F.expr("sequence(-1, int(len div 2))")))
+    means = bins.groupBy(*key, "bin", F.when(is_time, F.unix_micros("ts")).alias("at")).agg(
+        *(F.avg(F.get(powers, "bin")).alias(powers) for powers in POWERS)
     )
     minutes = means.groupBy(*key).agg(
-        F.sort_array(F.collect_list("means")).alias("bins"),
-        F.sort_array(F.flatten(F.collect_list("times"))).alias("ts_list"),
+        F.sort_array(F.collect_list(F.when(~is_time, F.struct("bin", *POWERS)))).alias("bins"),
+        F.sort_array(F.collect_list("at")).alias("ts_list"),
     )
     arrays = (F.when(F.col("bins")[0][powers].isNotNull(), F.col("bins")[powers]).alias(powers) for powers in POWERS)
     return minutes.select(*key, *arrays, F.array_size("ts_list").alias("weight"), "ts_list")

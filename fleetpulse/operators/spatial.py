@@ -10,7 +10,16 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.geo import AXES, CELL_BITS, SMALLEST_CELL, cartesian, cell_code, chord, no_longer_than, tile_code
+from fleetpulse.functions.geo import (
+    AXES,
+    CELL_BITS,
+    SMALLEST_CELL,
+    cartesian,
+    cell_code,
+    chord,
+    no_longer_than,
+    tile_code,
+)
 from fleetpulse.functions.time import HOUR, bucket
 from fleetpulse.operators.components import with_component
 from fleetpulse.operators.resample import active_hours, bucket_means

@@ -24,6 +24,7 @@ DEFAULT_LENGTH = 7 * DAY
 
 POINT_POWERS = tuple(f"p{channel}" for channel in CHANNELS)
 WEIGHTED_POWERS = tuple(f"weighted_{channel}" for channel in CHANNELS)
+MEAN_POWERS = tuple(f"chan_{channel}" for channel in CHANNELS)
 TIER_CHANNELS = ("chan_x", "chan_y", "chan_z")
 
 
@@ -107,7 +108,7 @@ def weighted_means(sums: DataFrame) -> DataFrame:
 
     The channels share one denominator, so a missing power pulls its channel's mean down.
     """
-    means = {f"chan_{channel}": F.try_divide(total, "total_weight") for channel, total in zip(CHANNELS, WEIGHTED_POWERS)}
+    means = {mean: F.try_divide(total, "total_weight") for mean, total in zip(MEAN_POWERS, WEIGHTED_POWERS)}
     return sums.withColumns(means).drop(*WEIGHTED_POWERS)
 
 

@@ -1,7 +1,6 @@
 """The distinct moments of a table, numbered in time order."""
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from fleetpulse.operators.ordered import numbered, with_each_number
 from fleetpulse.runtime import broadcast_if_small

@@ -1,6 +1,7 @@
 -- The typed samples of the sound deliveries, and one empty row for each corrupt one.
 SELECT path, filename, modified_at, content, sound,
-       CASE WHEN contains(ltrim(filename, '.'), '.') THEN left(filename, -strpos(reverse(filename), '.')) ELSE filename END
+       CASE WHEN contains(ltrim(filename, '.'), '.') THEN left(filename, -strpos(reverse(filename), '.'))
+            ELSE filename END
            AS stem,
        line_no,
        (sample ->> 'du_id')::BIGINT AS du_id,

@@ -9,7 +9,8 @@ parsed AS (
 SELECT path, modified_at, content, line_no, sample,
        coalesce(
            list_bool_and([
-               coalesce(json_type(sample -> key), '') IN ('BIGINT', 'UBIGINT') AND try_cast(sample ->> key AS BIGINT) NOT NULL
+               coalesce(json_type(sample -> key), '') IN ('BIGINT', 'UBIGINT')
+                   AND try_cast(sample ->> key AS BIGINT) NOT NULL
                FOR key IN ['du_id', 'ts']
            ])
            AND list_bool_and([

@@ -9,7 +9,8 @@ cut AS (
            CASE WHEN log_name = 'notprocessed' THEN rest
                 WHEN log_name = 'error.log' THEN left(rest, mark - 1)
                 WHEN suffix(rest, ' | Unstable/timeout') THEN left(rest, -19) END AS subject,
-           CASE log_name WHEN 'error.log' THEN substr(rest, mark + 10) WHEN 'unstable.log' THEN 'Unstable/timeout' END AS remark
+           CASE log_name WHEN 'error.log' THEN substr(rest, mark + 10) WHEN 'unstable.log' THEN 'Unstable/timeout' END
+               AS remark
     FROM lines
 )
 SELECT log_name, line, n,

@@ -1,6 +1,7 @@
 WITH powers AS (
     SELECT du_id, channel, avg(value) FILTER (freq > 0.1) AS power
-    FROM (SELECT DISTINCT du_id, unnest([0, 1, 2, 3]) AS channel FROM spectra) LEFT JOIN $channel_points USING (du_id, channel)
+    FROM (SELECT DISTINCT du_id, unnest([0, 1, 2, 3]) AS channel FROM spectra)
+    LEFT JOIN $channel_points USING (du_id, channel)
     GROUP BY ALL
 )
 SELECT *, median(power) OVER (PARTITION BY channel) AS fleet_median,

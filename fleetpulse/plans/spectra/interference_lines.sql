@@ -1,7 +1,8 @@
 WITH means AS (
     SELECT du_id, len, channel, idx, freq, avg(value) AS power
     FROM $channel_points
-    JOIN (SELECT datetime, du_id, len, len(freq) AS size FROM spectra JOIN frequency_axes USING (len)) USING (datetime, du_id)
+    JOIN (SELECT datetime, du_id, len, len(freq) AS size FROM spectra JOIN frequency_axes USING (len))
+        USING (datetime, du_id)
     WHERE idx <= size
     GROUP BY ALL
 )

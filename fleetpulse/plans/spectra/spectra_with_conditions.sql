@@ -6,5 +6,7 @@ WITH levels AS (
 )
 SELECT levels.*, t.temperature, t.datetime AS temperature_at, v.voltage, v.datetime AS voltage_at
 FROM levels
-ASOF LEFT JOIN (FROM measurements WHERE temperature NOT NULL) AS t ON levels.du_id = t.du_id AND levels.datetime >= t.datetime
-ASOF LEFT JOIN (FROM measurements WHERE voltage NOT NULL) AS v ON levels.du_id = v.du_id AND levels.datetime >= v.datetime
+ASOF LEFT JOIN (FROM measurements WHERE temperature NOT NULL) AS t
+    ON levels.du_id = t.du_id AND levels.datetime >= t.datetime
+ASOF LEFT JOIN (FROM measurements WHERE voltage NOT NULL) AS v
+    ON levels.du_id = v.du_id AND levels.datetime >= v.datetime

@@ -17,7 +17,8 @@ calls (call_name, du_id, seconds) AS (
                CASE WHEN now.tick = 1 THEN 60 WHEN now.second - before.second < 3600 THEN now.second - before.second END
                    AS credit
         FROM week AS now
-        LEFT JOIN week AS before ON before.du_id = now.du_id AND before.tick = now.tick - 1 AND before.temperature NOT NULL
+        LEFT JOIN week AS before
+            ON before.du_id = now.du_id AND before.tick = now.tick - 1 AND before.temperature NOT NULL
         WHERE now.temperature NOT NULL
     ) USING (du_id)
     GROUP BY du_id

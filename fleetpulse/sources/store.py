@@ -1,17 +1,17 @@
 """Parquet tables that a job can update by date and safely rerun.
 
 Overwriting Parquet in place loses data when a job stops halfway, and cannot read the files it
-replaces. So every write goes to a new folder, and a small commit file then lists the folders
-that make up the table:
+replaces. So Spark writes each change to a new folder, and a small commit file then lists the
+folders that make up the table:
 
     measurements/write=4f1c.../date=2025-03-01/part-....parquet
     measurements/_commits/000000000002.json
 
-A write becomes visible entirely or not at all, and nothing is ever deleted. A table takes one
-writer at a time and any number of readers.
+A write becomes visible entirely or not at all, and nothing is ever deleted.
 """
 
 import json
+from collections import Counter
 from collections.abc import Callable, Collection
 from datetime import date, timedelta
 from typing import NamedTuple
@@ -22,9 +22,12 @@ from pyspark.sql import functions as F
 
 from fleetpulse.filesystem import Folder
 from fleetpulse.functions.time import HOUR, MICROSECOND, Period, bucket, micros, utc_date
-from fleetpulse.runtime import scratch_folder, shuffled, staged
+from fleetpulse.runtime import checkpoint, scratch_folder, shuffled
 from fleetpulse.schemas import Schema, ddl
 
+# A date, or an undated table, is rewritten in one piece once it has taken this many appends.
+MOST_APPENDS = 256
+
 
 class Batch(NamedTuple):
     """One micro-batch of one streaming query."""
@@ -39,8 +42,9 @@ class _Commit(NamedTuple):
     batches: dict[str, int]
 
 
-def _date_of(folder: str) -> date:
-    return date.fromisoformat(folder.rpartition("date=")[2])
+def _date_of(folder: str) -> date | None:
+    _, dated, day = folder.rpartition("/date=")
+    return date.fromisoformat(day) if dated else None
 
 
 def _storage_date(time: str) -> Column:
@@ -49,41 +53,48 @@ def _storage_date(time: str) -> Column:
 
 
 class Table:
-    """One stored table."""
+    """A stored table as it was when this object was made, plus the writes made through it.
+
+    If another job has written in the meantime, a write raises FileExistsError and changes nothing.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: Schema):
         self.spark = spark
         self.schema = schema
         self.path = path
-        self._folder = Folder(spark, path)
-        self._commits = Folder(spark, f"{path}/_commits")
         self._partitions = [name for name in (schema.split_by, schema.dated_by and "date") if name]
+        self._commits = Folder(spark, f"{path}/_commits")
+        latest = self._commits.find_last("*.json")
+        self._commit = _Commit(**json.loads(self._commits.read_text(latest))) if latest else _Commit(0, [], {})
 
     def exists(self) -> bool:
-        return self._latest().number > 0
+        return self._commit.number > 0
 
     def dates(self) -> list[date]:
         """The UTC dates that hold rows, ascending."""
-        return sorted({_date_of(folder) for folder in self._latest().folders})
+        return sorted(set(map(_date_of, self._commit.folders)))
+
+    def dates_of(self, rows: DataFrame) -> set[date]:
+        """The dates on which `rows` belong."""
+        return set(self._spans(rows))
 
     def has_applied(self, batch: Batch) -> bool:
         """Whether a write tagged with this micro-batch, or a later one, has been committed."""
-        return self._latest().batches.get(batch.stream, -1) >= batch.number
+        return self._commit.batches.get(batch.stream, -1) >= batch.number
 
     def superseded(self) -> list[str]:
-        """Folders that the table no longer uses, for a retention policy to expire while no job is writing."""
-        written = self._folder.find("/".join(["write=*", *(f"{name}=*" for name in self._partitions)]))
-        return [f"{self.path}/{folder}" for folder in sorted(set(written) - set(self._latest().folders))]
+        """Folders that the table no longer uses, for a retention policy to expire while no job is running."""
+        return [f"{self.path}/{folder}" for folder in sorted(set(self._folders_of("*")) - set(self._commit.folders))]
 
     def read(self, dates: Collection[date] | None = None) -> DataFrame:
-        """A snapshot of the table, or of some of its dates. Later writes do not affect it."""
-        folders = [folder for folder in self._latest().folders if dates is None or _date_of(folder) in dates]
+        """The table, or some of its dates. Later writes do not affect the result."""
+        folders = [folder for folder in self._commit.folders if dates is None or _date_of(folder) in dates]
         if not folders:
-            nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self.schema.columns.items())
-            return self.spark.range(0).selectExpr(*nulls).limit(0)
+            # The limit lets the optimiser see that the frame is empty and drop the joins with it.
+            return self.spark.createDataFrame([], self.schema.ddl).limit(0)
         columns = {**self.schema.columns, "write": "string", **({"date": "date"} if self.schema.dated_by else {})}
         reader = self.spark.read.schema(ddl(columns)).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).select(*self.schema.columns)
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).selectExpr(*self.schema.columns)
 
     def scan(self, period: Period) -> DataFrame:
         """The rows of a time range. Other dates are neither listed nor opened."""
@@ -93,57 +104,48 @@ class Table:
     def overlapping(self, rows: DataFrame, grain: timedelta = MICROSECOND) -> DataFrame:
         """The stored rows within the time that `rows` span on each date, widened to whole `grain`s."""
         time = self.schema.dated_by
-        if not time or not self.exists():
+        if not time or not self._commit.folders:
             return self.read()
         spans = self._spans(rows, grain)
-        ranges = (f"`{time}` BETWEEN timestamp_micros({low}) AND timestamp_micros({high})" for low, high in spans.values())
-        return self.read(spans).where(" OR ".join(ranges) or "false")
-
-    def append(self, rows: DataFrame) -> None:
-        self._write(rows, keep=lambda folder: True)
+        within = (f"{time} BETWEEN timestamp_micros({a}) AND timestamp_micros({b})" for a, b in spans.values())
+        return self.read(spans).where(" OR ".join(within) or "false")
 
     def overwrite(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        self._write(rows, keep=lambda folder: False, batch=batch)
+        self._write(rows, kept=[], batch=batch)
 
     def replace_dates(self, rows: DataFrame, dates: Collection[date], batch: Batch | None = None) -> None:
-        """Make `rows` the content of `dates`. Files of other dates stay as they are."""
-        self._write(rows, keep=lambda folder: _date_of(folder) not in dates, batch=batch)
+        """Drop `dates` and add `rows`, in one step. Files of other dates stay as they are."""
+        self._write(rows, [folder for folder in self._commit.folders if _date_of(folder) not in dates], batch)
+
+    def append(self, rows: DataFrame) -> None:
+        self._write(rows, kept=self._commit.folders)
+        writes = {(_date_of(folder), folder.partition("/")[0]) for folder in self._commit.folders}
+        scattered = {day for day, appends in Counter(day for day, _ in writes).items() if appends >= MOST_APPENDS}
+        if scattered:
+            self.replace_dates(self.read(scattered), scattered)
 
     def insert_missing(self, rows: DataFrame) -> None:
-        """Append the rows whose key is not stored yet. `rows` must not repeat a key."""
-        self.append(rows.join(self.overlapping(rows), list(self.schema.key), "left_anti"))
+        """Append the rows whose key is not stored yet. Repeats within `rows` are the caller's concern."""
+        self.append(rows.join(shuffled(self.overlapping(rows)), list(self.schema.key), "left_anti"))
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], batch: Batch | None = None
     ) -> None:
-        """Rewrite the dates that `changes` touch as `combine(their stored rows, changes)`.
-
-        `changes` are read more than once, so stage them first if they are costly.
-        """
-        if not self.schema.dated_by or not self.exists():
+        """Rewrite the dates that `changes` touch as `combine(their stored rows, changes)`."""
+        if not self.schema.dated_by or not self._commit.folders:
             self.overwrite(combine(self.read(), changes), batch)
-        elif dates := self._spans(changes):
+            return
+        changes = checkpoint(changes)
+        if dates := self.dates_of(changes):
             self.replace_dates(combine(self.read(dates), changes), dates, batch)
 
-    def upsert(self, rows: DataFrame, batch: Batch | None = None) -> None:
+    def upsert(self, rows: DataFrame) -> None:
         """Insert `rows`, replacing stored rows with the same key. `rows` must not repeat a key."""
 
         def replace_by_key(stored: DataFrame, changes: DataFrame) -> DataFrame:
             return stored.join(shuffled(changes), list(self.schema.key), "left_anti").unionByName(changes)
 
-        self.merge(rows.select(*self.schema.columns), replace_by_key, batch)
-
-    def compact(self) -> None:
-        """Rewrite the dates, or the undated table, that appends have scattered over several folders."""
-        if not self.schema.dated_by:
-            self.overwrite(self.read())
-            return
-        writes: dict[date, set[str]] = {}
-        for folder in self._latest().folders:
-            writes.setdefault(_date_of(folder), set()).add(folder.partition("/")[0])
-        scattered = {day for day, found in writes.items() if len(found) > 1}
-        if scattered:
-            self.replace_dates(self.read(scattered), scattered)
+        self.merge(rows.select(*self.schema.columns), replace_by_key)
 
     def _spans(self, rows: DataFrame, grain: timedelta = MICROSECOND) -> dict[date, tuple[int, int]]:
         """The first and last epoch microsecond of `rows` on each date; the calendar bounds its size."""
@@ -151,29 +153,25 @@ class Table:
         per_date = rows.groupBy(_storage_date(self.schema.dated_by)).agg(F.min(time), F.max(time))
         return {day: (low, high + micros(grain) - 1) for day, low, high in per_date.collect()}
 
-    def _latest(self) -> _Commit:
-        name = self._commits.find_last("*.json")
-        return _Commit(**json.loads(self._commits.read_text(name))) if name else _Commit(0, [], {})
-
-    def _write(self, rows: DataFrame, keep: Callable[[str], bool], batch: Batch | None = None) -> None:
-        previous = self._latest()
-        target = f"write={uuid4().hex}"
-        self._laid_out(rows).write.partitionBy(*self._partitions).parquet(f"{self.path}/{target}")
-        written = self._folder.find("/".join([target, *(f"{name}=*" for name in self._partitions)]))
-        commit = _Commit(
-            number=previous.number + 1,
-            folders=[*filter(keep, previous.folders), *written],
-            batches={**previous.batches, **({batch.stream: batch.number} if batch else {})},
-        )
+    def _folders_of(self, write: str) -> list[str]:
+        pattern = "/".join([f"write={write}", *(f"{name}=*" for name in self._partitions)])
+        return Folder(self.spark, self.path).find(pattern)
+
+    def _write(self, rows: DataFrame, kept: list[str], batch: Batch | None = None) -> None:
+        write = uuid4().hex
+        self._laid_out(rows).write.partitionBy(*self._partitions).parquet(f"{self.path}/write={write}")
+        batches = self._commit.batches | ({batch.stream: batch.number} if batch else {})
+        commit = _Commit(self._commit.number + 1, kept + self._folders_of(write), batches)
         self._commits.publish_text(f"{commit.number:012d}.json", json.dumps(commit._asdict()))
+        self._commit = commit
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
-        """Typed rows in evenly sized, sorted files.
+        """Typed rows in evenly sized files.
 
-        Dated rows are clustered by hour, so a busy date is written by many tasks and a range read
-        can skip most of its files. Spark splits an hour that is still too large.
+        Dated rows are clustered by hour and sorted, so a busy date is written by many tasks and a
+        range read can skip most of its files. Spark splits an hour that is still too large.
         """
-        typed = rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.schema.columns.items()))
+        typed = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in self.schema.columns.items()))
         time = self.schema.dated_by
         if not time:
             return typed.hint("rebalance")

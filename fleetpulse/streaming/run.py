@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetpulse.sources.store import Batch, Store
 
-Step = Callable[[Store, DataFrame, Batch], object]
+Step = Callable[[DataFrame, Batch], object]
 
 
 @dataclass(frozen=True)
@@ -28,18 +28,14 @@ class Run:
 
         def on_batch(rows: DataFrame, number: int) -> None:
             query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            # Spark plans a micro-batch's frames without adaptive execution, which the step needs against skew.
-            rows.sparkSession.conf.set("spark.sql.adaptive.enabled", store.spark.conf.get("spark.sql.adaptive.enabled"))
-            step(store, rows, Batch(query_id, number))
-
-        trigger = {"processingTime": f"{self.interval.total_seconds()} seconds"} if self.interval else {"availableNow": True}
-        return (
-            stream.writeStream.outputMode(mode)
-            .option("checkpointLocation", self.restart_state or store.restart_state(name))
-            .trigger(**trigger)
-            .foreachBatch(on_batch)
-            .start()
-        )
+            step(rows, Batch(query_id, number))
+
+        writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch)
+        if self.interval is None:
+            writer = writer.trigger(availableNow=True)
+        else:
+            writer = writer.trigger(processingTime=f"{self.interval.total_seconds()} seconds")
+        return writer.start(checkpointLocation=self.restart_state or store.restart_state(name))
 
 
 UNTIL_CAUGHT_UP = Run()

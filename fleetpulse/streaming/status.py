@@ -43,7 +43,7 @@ def track_device_status(measurements: DataFrame, store: Store, run: Run = UNTIL_
         registry = store[DEVICES].read().select("du_id", F.lit(True).alias("registered"))
         return rows.join(registry, "du_id", "left").fillna(False, "registered")
 
-    def step(store: Store, updates: DataFrame, _: Batch) -> None:
+    def step(updates: DataFrame, _: Batch) -> None:
         with staged(updates) as changed:
             store[DEVICE_STATUS].merge(changed, with_registry)
 
@@ -59,7 +59,7 @@ def alert_on_silence(
     replay raises the same alerts as the live run did.
     """
 
-    def step(store: Store, rows: DataFrame, batch: Batch) -> None:
+    def step(rows: DataFrame, batch: Batch) -> None:
         if store[LAST_SIGNS].has_applied(batch):
             return
         signs = store[LAST_SIGNS].read().unionByName(rows.withColumn("alerted", F.lit(False)))
@@ -70,7 +70,7 @@ def alert_on_silence(
         is_silence = micros_between("datetime", F.coalesce("resumed_at", clock)) > micros(silence)
         is_news = F.col("resumed_at").isNotNull() | ~F.col("alerted")
         alerts = steps.where(is_silence & is_news).withColumnRenamed("datetime", "last_seen")
-        store[SILENCE_ALERTS].upsert(checkpoint(alerts))
+        store[SILENCE_ALERTS].upsert(alerts)
         alerted = micros_between("datetime", clock) > micros(silence)
         store[LAST_SIGNS].overwrite(latest.withColumn("alerted", alerted), batch)
 

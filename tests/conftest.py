@@ -5,8 +5,8 @@ import pytest
 
 from fleetpulse.session import build_session
 from fleetpulse.sources.store import Store
-
-pytest.register_assert_rewrite("tests.support")
+from tests.awkward_fleet import AwkwardFleet
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -33,3 +33,27 @@ def data_root() -> Path:
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), AwkwardFleet(seed=1).tables())
+
+
+@pytest.fixture(params=["sf0.01", "awkward"])
+def fleet_dir(request, data_root, awkward_dir) -> str:
+    return awkward_dir if request.param == "awkward" else str(data_root / request.param)
+
+
+@pytest.fixture
+def setting(spark):
+    """Changes a Spark setting for one test."""
+    originals = {}
+
+    def change(name: str, value: str) -> None:
+        originals.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in originals.items():
+        spark.conf.set(name, value)

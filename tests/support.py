@@ -1,9 +1,14 @@
 """Building small tables and comparing results."""
 
+import json
 import math
-from collections.abc import Iterable, Mapping
-from datetime import datetime, timedelta
+import os
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
+from datetime import date, datetime, timedelta
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -13,8 +18,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fleetpulse import schemas
-from fleetpulse.functions.time import instant
+from fleetpulse.filesystem import Folder
+from fleetpulse.functions.time import instant, micros
 from fleetpulse.schemas import Schema
+from fleetpulse.sources.store import Table
 
 INPUT_TABLES = (
     *schemas.CORE_TABLES,
@@ -52,14 +59,50 @@ def write_tables(folder: Path, tables: Mapping[str, Iterable]) -> str:
     return str(folder)
 
 
-def duckdb_over(folder: Path | str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with the folder's tables as views."""
-    connection = duckdb.connect()
-    connection.sql("SET TimeZone = 'UTC'")
-    for schema in INPUT_TABLES:
-        path = Path(folder) / f"{schema.name}.parquet"
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(schema.name)
-    return connection
+def sample_lines(*samples: tuple) -> bytes:
+    """The content of a raw file, from (du_id, time, temperature[, trace]) samples."""
+    names = ("du_id", "ts", "temperature", "trace_0")
+    return "".join(json.dumps(dict(zip(names, sample)), default=micros) + "\n" for sample in samples).encode()
+
+
+def put_file(path: Path, content: bytes, modified: datetime = T0) -> None:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(content)
+    os.utime(path, (modified.timestamp(), modified.timestamp()))
+
+
+def files_by_date(table: Table) -> dict[date, set[str]]:
+    return {day: set(table.read({day}).inputFiles()) for day in table.dates()}
+
+
+class Stopped(Exception):
+    """A job was cut short on purpose."""
+
+
+@contextmanager
+def stop_at_commit(of: Schema | None = None, after: int = 0, committed: bool = False) -> Iterator[None]:
+    """Let `after` commits to one table, or to any, succeed. Stop just before each later one, or just after it."""
+    publish, commits = Folder.publish_text, count()
+
+    def publish_or_stop(folder: Folder, name: str, text: str) -> None:
+        stop = (of is None or Path(folder.path).parent.name == of.name) and next(commits) >= after
+        if committed or not stop:
+            publish(folder, name, text)
+        if stop:
+            raise Stopped
+
+    with patch.object(Folder, "publish_text", publish_or_stop):
+        yield
+
+
+def ask_duckdb(folder: Path | str, statement: str) -> pa.Table:
+    """Run a statement in an in-process DuckDB that has the folder's tables as views."""
+    with duckdb.connect() as connection:
+        connection.execute("SET TimeZone = 'UTC'")
+        for schema in INPUT_TABLES:
+            path = Path(folder) / f"{schema.name}.parquet"
+            connection.execute(f"CREATE VIEW {schema.name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        return connection.execute(statement).to_arrow_table()
 
 
 def _order(value: object) -> tuple:
