@@ -17,17 +17,22 @@ MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
-Moment = datetime | str
+# A datetime, ISO text, or epoch microseconds.
+Moment = datetime | str | int
 
 
 def instant(moment: Moment) -> datetime:
-    """A UTC datetime from a datetime or ISO text. Without a zone, UTC is assumed."""
+    """The moment as a UTC datetime. Without a zone, UTC is assumed."""
+    if isinstance(moment, int):
+        return EPOCH + moment * MICROSECOND
     parsed = datetime.fromisoformat(moment) if isinstance(moment, str) else moment
     return parsed.astimezone(UTC) if parsed.tzinfo else parsed.replace(tzinfo=UTC)
 
 
 def micros(value: Moment | timedelta) -> int:
     """The length of a duration, or the time since the epoch, in microseconds."""
+    if isinstance(value, int):
+        return value
     return (value if isinstance(value, timedelta) else instant(value) - EPOCH) // MICROSECOND
 
 

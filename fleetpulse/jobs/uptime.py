@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.time import DAY, EPOCH, MICROSECOND, Moment, floor_instant, instant, time_lit
+from fleetpulse.functions.time import Moment, instant, time_lit
 from fleetpulse.operators.merge import keyed_update, merge_measurements
 from fleetpulse.operators.rollup import distinct_samples, minute_readings
-from fleetpulse.operators.uptime import DEFAULT_START, incremental_uptime, uptime_changes
+from fleetpulse.operators.uptime import DEFAULT_START, incremental_uptime, uptime_changes, with_uptime
 from fleetpulse.runtime import checkpoint, shuffled, staged
 from fleetpulse.schemas import FACT_KEY, MEASUREMENTS, SECONDS, Schema
 from fleetpulse.sources.store import Store
@@ -49,20 +49,21 @@ def load_and_repair_uptime(store: Store, raw_samples: DataFrame) -> None:
 
 
 def extend_uptime(store: Store, measurements: DataFrame) -> None:
-    """Add rows to the uptime table and recompute it, for all devices, from the last tick before them."""
-    earliest = measurements.select(F.unix_micros(F.min("datetime"))).first()[0]
-    if earliest is None:
-        return
-    table = store[UPTIME]
-    first_day = floor_instant(EPOCH + earliest * MICROSECOND, DAY)
-    dates = table.dates()
-    rewritten = [day for day in dates if day >= first_day.date()]
-    leading_up = [day for day in dates if day <= first_day.date()][-2:]
+    """Add rows to the uptime table, and recompute all devices from the date of the earliest new row on.
 
-    earlier = table.read(leading_up).where(F.col("datetime") < F.timestamp_micros(F.lit(earliest)))
-    anchor = earlier.select(F.coalesce(F.unix_micros(F.max("datetime")), F.lit(earliest))).first()[0]
-    stored = table.read({*leading_up, *rewritten})
-    arrived = measurements.select(*FACT_KEY).distinct().join(shuffled(stored), list(FACT_KEY), "left_anti")
-    with staged(arrived) as added:
-        rows = incremental_uptime(stored.unionByName(added, allowMissingColumns=True), EPOCH + anchor * MICROSECOND)
-        table.replace_dates(rows.where(F.col("datetime") >= time_lit(first_day)), rewritten)
+    Runs continue from the last tick before that date, so earlier history is neither read nor written.
+    """
+    table = store[UPTIME]
+    with staged(table.missing(measurements.select(*FACT_KEY).distinct())) as added:
+        first_date = min(table.dates_of(added), default=None)
+        if first_date is None:
+            return
+        rewritten = [day for day in table.dates() if day >= first_date]
+        rows = table.read(rewritten).unionByName(added, allowMissingColumns=True)
+        if earlier := [day for day in table.dates() if day < first_date]:
+            eve = table.read(earlier[-1:])
+            last_tick = eve.select(F.unix_micros(F.max("datetime"))).first()[0]
+            rows = incremental_uptime(eve.union(rows), last_tick).where(F.col("datetime") > time_lit(last_tick))
+        else:
+            rows = with_uptime(rows)
+        table.replace_dates(rows, rewritten)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fleetpulse.functions.time import MINUTE, Moment, instant, micros, micros_between, time_lit
 from fleetpulse.operators.reliability import tick_steps
 from fleetpulse.operators.uptime import with_next_report
-from fleetpulse.runtime import broadcast_if_small, checkpoint
+from fleetpulse.runtime import broadcast_if_small, checkpoint, lookup
 
 HORIZON = 5 * MINUTE
 VOLTS_PER_LEVEL = 0.25
@@ -36,9 +36,9 @@ def dropout_cases(measurements: DataFrame, horizon: timedelta = HORIZON) -> Data
     def lapses(next_time: str) -> Column:
         return F.coalesce(micros_between("datetime", next_time) > micros(horizon), F.lit(True))
 
-    final_ticks = checkpoint(tick_steps(measurements).where(lapses("next_tick")).select("datetime"))
+    final_ticks = tick_steps(measurements).where(lapses("next_tick")).select("datetime")
     rows = with_next_report(measurements.select("datetime", "du_id", "voltage", "weight"))
-    cases = rows.join(broadcast_if_small(final_ticks, final_ticks.count()), "datetime", "left_anti")
+    cases = rows.join(lookup(final_ticks), "datetime", "left_anti")
     return cases.withColumn("dropped", lapses("next_time")).drop("next_time")
 
 
@@ -61,11 +61,12 @@ def dropout_risk(measurements: DataFrame, start: Moment, horizon: timedelta = HO
     history = measurements.where(F.col("datetime") < time_lit(start))
     settled = F.col("datetime") < time_lit(instant(start) - horizon)
     odds, effects = fit_effects(dropout_cases(history, horizon).where(settled))
+    levels = effects.count()
 
     scored = dropout_cases(measurements.where(F.col("datetime") >= time_lit(start)), horizon)
     scored = scored.withColumn("log_odds", F.log(F.lit(odds)))
     for name, level in _factors().items():
-        known = effects.where(F.col("factor") == name).drop("factor")
+        known = broadcast_if_small(effects.where(F.col("factor") == name).drop("factor"), levels)
         scored = scored.withColumn("level", level).join(known, "level", "left")
         scored = scored.withColumn("log_odds", F.col("log_odds") + F.coalesce("effect", F.lit(0.0))).drop("effect")
     return scored.select("datetime", "du_id", "dropped", (1 / (1 + F.exp(-F.col("log_odds")))).alias("risk"))

@@ -20,9 +20,9 @@ BANDS = tuple(f"band_{number}" for number in range(len(BAND_EDGES) - 1))
 COMPONENTS = 3
 CLUSTERS = 4
 
-# k-means starts from the best of many trials on a fixed-size draw, and is then refined on all
-# rows until fewer than this share of them would change cluster.
-SEED_ROWS = 4096
+# k-means starts from the best of many trials on a histogram of all shapes, with this many bins along
+# each leading component. It is then refined until fewer than this share of rows would change cluster.
+HISTOGRAM_BINS = 16
 SEED_TRIALS = 12
 SETTLED_SHARE = 0.001
 
@@ -40,38 +40,56 @@ def _linear(weights: Sequence[float], offset: float) -> Column:
     return F.expr(" + ".join([*terms, f"{offset:.17e}D"]))
 
 
-def anomaly_scores(features: DataFrame, components: int = COMPONENTS) -> DataFrame:
-    """Each spectrum's squared distance from the plane of the fleet's leading principal components."""
+def _principal_components(features: DataFrame) -> list[tuple[Column, float]]:
+    """Each row's centred coordinate along every principal component, with its variance, greatest first."""
     pairs = list(combinations_with_replacement(BANDS, 2))
     moments = features.selectExpr(*(f"avg({band})" for band in BANDS), *(f"avg({a} * {b})" for a, b in pairs)).first()
     mean, products = np.split(np.array([value or 0.0 for value in moments]), [len(BANDS)])
     second_moments = np.zeros((len(BANDS), len(BANDS)))
     second_moments[np.triu_indices(len(BANDS))] = products
-    _, directions = np.linalg.eigh(second_moments - np.outer(mean, mean), UPLO="U")
-    unexplained = directions.T[: len(BANDS) - components]
-    score = sum((F.pow(_linear(direction, -direction @ mean), 2) for direction in unexplained), F.lit(0.0))
-    return features.select(*FACT_KEY, score.alias("score"))
+    variances, directions = np.linalg.eigh(second_moments - np.outer(mean, mean), UPLO="U")
+    return [(_linear(axis, -axis @ mean), float(variance)) for axis, variance in zip(directions.T, variances)][::-1]
 
 
-def _seed_centres(points: np.ndarray, clusters: int) -> np.ndarray:
-    """The best of several k-means++ trials."""
+def anomaly_scores(features: DataFrame, components: int = COMPONENTS) -> DataFrame:
+    """Each spectrum's squared distance from the space of the fleet's leading principal components."""
+    unexplained = (F.pow(coordinate, 2) for coordinate, _ in _principal_components(features)[components:])
+    return features.select(*FACT_KEY, sum(unexplained, F.lit(0.0)).alias("score"))
+
+
+def _histogram(shapes: DataFrame) -> np.ndarray:
+    """The row count and mean shape of each cell of a fixed grid, half a standard deviation wide."""
+    edge = HISTOGRAM_BINS // 2
+    bins = [
+        F.greatest(F.least(F.floor(2 * coordinate / max(variance, 1e-12) ** 0.5), F.lit(edge - 1)), F.lit(-edge))
+        for coordinate, variance in _principal_components(shapes)[:COMPONENTS]
+    ]
+    cells = shapes.groupBy(*bins).agg(F.count("*"), *map(F.avg, BANDS))
+    return np.array(sorted(cells.collect())).reshape(-1, len(cells.columns))[:, len(bins) :]
+
+
+def _seed_centres(histogram: np.ndarray, clusters: int) -> np.ndarray:
+    """The best of several weighted k-means++ trials."""
+    if not len(histogram):
+        return np.zeros((clusters, len(BANDS)))
+    weights, points = histogram[:, 0], histogram[:, 1:]
     random = np.random.default_rng(0)
 
-    def squared_distances(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None] - centres) ** 2).sum(axis=2)
+    def costs(centres: np.ndarray) -> np.ndarray:
+        return weights[:, None] * ((points[:, None] - centres) ** 2).sum(axis=2)
 
     def trial() -> np.ndarray:
-        centres = points[random.integers(len(points), size=1)]
+        centres = random.choice(points, 1, p=weights / weights.sum())
         while len(centres) < clusters:
-            pull = squared_distances(centres).min(axis=1) + np.finfo(float).tiny
+            pull = costs(centres).min(axis=1) + np.finfo(float).tiny
             centres = np.vstack([centres, random.choice(points, p=pull / pull.sum())])
-        for _ in range(10):
-            nearest = squared_distances(centres).argmin(axis=1)
+        for _ in range(20):
+            nearest = costs(centres).argmin(axis=1)
             for cluster in np.unique(nearest):
-                centres[cluster] = points[nearest == cluster].mean(axis=0)
+                centres[cluster] = np.average(points, axis=0, weights=weights * (nearest == cluster))
         return centres
 
-    return min((trial() for _ in range(SEED_TRIALS)), key=lambda centres: squared_distances(centres).min(axis=1).sum())
+    return min((trial() for _ in range(SEED_TRIALS)), key=lambda centres: costs(centres).min(axis=1).sum())
 
 
 def _squared_distances(centres: np.ndarray) -> Column:
@@ -93,8 +111,7 @@ def shape_clusters(features: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
     """
     gain = sum(map(F.col, BANDS)) / len(BANDS)
     shapes = features.withColumn("gain", gain).selectExpr(*FACT_KEY, *(f"{band} - gain AS {band}" for band in BANDS))
-    draw = shapes.orderBy(F.xxhash64(*FACT_KEY)).limit(SEED_ROWS).select(*BANDS).collect()
-    centres = _seed_centres(np.array(draw or np.zeros((1, len(BANDS)))), clusters)
+    centres = _seed_centres(_histogram(shapes), clusters)
     while True:
         assigned = _with_nearest(shapes, centres)
         for cluster, *mean in assigned.groupBy("cluster").avg(*BANDS).collect():

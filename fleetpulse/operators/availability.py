@@ -12,10 +12,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.time import DAY, MINUTE, Period, bucket, bucket_no, floor_div, utc_date
+from fleetpulse.functions.time import DAY, MINUTE, Period, bucket_no, floor_div, utc_date
 from fleetpulse.operators.ordered import numbered
+from fleetpulse.operators.resample import in_every_bucket, with_time_bucket
 from fleetpulse.operators.selection import time_range
-from fleetpulse.operators.timeline import Timeline
 
 BIN_MINUTES = 5
 MINUTES_PER_DAY = DAY // MINUTE
@@ -99,9 +99,9 @@ def availability_comparison(measurements: DataFrame, devices: DataFrame, period:
 
 def daily_availability(measurements: DataFrame, devices: DataFrame) -> DataFrame:
     """Effective data taking of every registered device on every day on which the fleet reported."""
-    day = bucket("datetime", DAY).alias("time")
-    counts = measurements.groupBy(day, "du_id").agg(F.count("temperature").alias("readings"))
-    grid = Timeline(measurements, day).grid(devices)
+    daily = with_time_bucket(measurements, DAY)
+    counts = daily.groupBy("time", "du_id").agg(F.count("temperature").alias("readings"))
+    grid = in_every_bucket(devices, daily)
     return grid.join(counts, ["time", "du_id"], "left").select(
         utc_date("time").alias("day"),
         "du_id",

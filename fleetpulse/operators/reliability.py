@@ -19,7 +19,7 @@ from fleetpulse.functions.time import (
 from fleetpulse.operators.ordered import numbered, with_next
 from fleetpulse.operators.presence import Presence
 from fleetpulse.operators.uptime import with_uptime
-from fleetpulse.runtime import broadcast_if_small, checkpoint, shuffled
+from fleetpulse.runtime import lookup, shuffled
 from fleetpulse.schemas import SECONDS
 
 # A device or the fleet is silent after this long without a row.
@@ -85,10 +85,10 @@ def tick_steps(measurements: DataFrame) -> DataFrame:
 def fleet_outages(measurements: DataFrame, silence: timedelta = SILENCE) -> DataFrame:
     """The periods in which no device reported, and how many devices did not come back."""
     long_steps = tick_steps(measurements).where(micros_between("datetime", "next_tick") > micros(silence))
-    outages = checkpoint(long_steps.withColumnRenamed("datetime", "last_tick"))
+    outages = long_steps.withColumnRenamed("datetime", "last_tick")
     edges = outages.withColumn("datetime", F.explode(F.array("last_tick", "next_tick")))
     per_device = (
-        measurements.join(broadcast_if_small(edges, 2 * outages.count()), "datetime")
+        measurements.join(lookup(edges), "datetime")
         .groupBy("last_tick", "next_tick", "du_id")
         .agg(
             F.bool_or(F.col("datetime") == F.col("last_tick")).alias("before"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fleetpulse.functions.arrays import or_empty
 from fleetpulse.functions.time import SECOND, micros, micros_between, shifted
 from fleetpulse.operators.as_of import known_at, last_known
-from fleetpulse.operators.timeline import Timeline
+from fleetpulse.operators.resample import in_every_bucket
 from fleetpulse.operators.uptime import with_next_report
 from fleetpulse.runtime import checkpoint, shuffled
 from fleetpulse.schemas import METRICS
@@ -70,7 +70,7 @@ def gauges_by_device(figures: DataFrame, gauges: Sequence[str], du_ids: Sequence
 def device_matrix(cells: DataFrame, devices: DataFrame, value: str, name: str) -> DataFrame:
     """Long to wide for a whole fleet: per time, an array with one cell per device in du_id order."""
     cells = checkpoint(cells.select("time", "du_id", value))
-    filled = Timeline(cells, "time").grid(devices).join(shuffled(cells), ["time", "du_id"], "left")
+    filled = in_every_bucket(devices, cells).join(shuffled(cells), ["time", "du_id"], "left")
     rows = filled.groupBy("time").agg(F.sort_array(F.collect_list(F.struct("du_id", value)))[value].alias(name))
     times = cells.select("time").distinct()
     return times.join(shuffled(rows), "time", "left").withColumn(name, or_empty(name))

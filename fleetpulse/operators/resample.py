@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from fleetpulse.functions.time import DAY, HOUR, MINUTE, Period, bucket, micros
 from fleetpulse.operators.ordered import with_each_number
 from fleetpulse.operators.selection import time_range
-from fleetpulse.operators.timeline import Timeline
-from fleetpulse.runtime import shuffled
+from fleetpulse.runtime import shuffled, spread
 from fleetpulse.schemas import METRICS
 
 Ladder = Sequence[tuple[timedelta, timedelta]]
@@ -44,6 +43,15 @@ def bucketed_sparse(measurements: DataFrame, period: Period, metrics: Sequence[s
     return bucket_means(time_range(measurements, period), bucket_width(period, SPARSE_LADDER), metrics).drop("n_rows")
 
 
+def in_every_bucket(devices: DataFrame, bucketed: DataFrame) -> DataFrame:
+    """One row (time, du_id) per device and bucket that occurs in `bucketed`.
+
+    Each device expands the list of buckets, whose length the calendar bounds whatever the fleet's size.
+    """
+    buckets = bucketed.select("time").distinct().select(F.collect_list("time")).scalar()
+    return spread(devices.select("du_id"), "du_id").select(F.explode(buckets).alias("time"), "du_id")
+
+
 def _for_display(mean: str) -> Column:
     """Two decimals, halves away from zero. The first rounding removes the noise of binary fractions."""
     return F.round(F.round(mean, 10), 2).alias(mean)
@@ -57,7 +65,7 @@ def bucketed_grid(
     A silent device gets null. The first and last bucket are averaged whole, beyond the period.
     """
     width = bucket_width(period)
-    grid = Timeline(time_range(measurements, period), bucket("datetime", width)).grid(devices)
+    grid = in_every_bucket(devices, with_time_bucket(time_range(measurements, period), width))
     means = bucket_means(time_range(measurements, period.widened(width)), width, metrics)
     return grid.join(shuffled(means), ["time", "du_id"], "left").select("time", "du_id", *map(_for_display, metrics))
 

@@ -20,11 +20,10 @@ from fleetpulse.functions.geo import (
     no_longer_than,
     tile_code,
 )
-from fleetpulse.functions.time import HOUR, bucket
+from fleetpulse.functions.time import HOUR
 from fleetpulse.operators.components import with_component
-from fleetpulse.operators.resample import active_hours, bucket_means
-from fleetpulse.operators.timeline import Timeline
-from fleetpulse.runtime import checkpoint, shuffled
+from fleetpulse.operators.resample import active_hours, bucket_means, in_every_bucket, with_time_bucket
+from fleetpulse.runtime import checkpoint, lookup, shuffled, spread
 
 NEIGHBOUR_METRES = 1500.0
 LINK_METRES = 1000.0
@@ -44,7 +43,7 @@ class _Cells:
         points = devices.select("du_id", *cartesian())
         self.points = points.withColumn("cell", cell_code(F.floor(F.col(axis) / side) for axis in AXES))
 
-        around = self.points
+        around = spread(self.points, "du_id")
         for axis in AXES:
             ends = (F.floor((F.col(axis) + offset) / side) for offset in (-self.radius, self.radius))
             around = around.withColumn(f"index_{axis}", F.explode(F.sequence(*ends)))
@@ -57,7 +56,7 @@ class _Cells:
         covered = no_longer_than((F.least(*sides) for sides in outside), self.radius)
         # Per device, the cells that may hold a device in reach, and whether all of their devices are.
         self.reach = (
-            around.join(shuffled(boxes), "other_cell")
+            around.join(lookup(boxes), "other_cell")
             .where(touched)
             .select(*self.points.columns, "other_cell", covered.alias("covered"))
         )
@@ -101,7 +100,7 @@ def neighbour_temperature_check(
 
     ordered = Window.partitionBy("time", "hub").orderBy("temperature")
     everyone = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = hourly.join(members, "du_id").withColumn("n", F.count("*").over(everyone))
+    ranked = hourly.join(shuffled(members), "du_id").withColumn("n", F.count("*").over(everyone))
     ranked = ranked.withColumn("place", F.row_number().over(ordered) - F.floor(F.col("n") / 2))
     middles = ranked.groupBy("time", "hub").agg(
         (F.count("*") - 1).alias("neighbours"),
@@ -128,14 +127,14 @@ def outage_clusters(measurements: DataFrame, devices: DataFrame, metres: float =
     Only hours in which some device reported count. A cluster is named after its least du_id.
     """
     cells = _Cells(devices, metres)
-    grid = Timeline(measurements, bucket("datetime", HOUR)).grid(devices)
+    grid = in_every_bucket(devices, with_time_bucket(measurements, HOUR))
     silent = grid.join(shuffled(active_hours(measurements)), ["time", "du_id"], "left_anti")
     silent = checkpoint(silent.select(F.unix_micros("time").alias("hour"), "du_id"))
     down = silent.join(cells.points, "du_id", "left")
 
     # Two cells are linked if any down device of one finds a down device of the other in reach.
     onward = cells.reach.where(F.col("cell") < F.col("other_cell"))
-    seekers = silent.join(onward, "du_id").withColumnsRenamed({"cell": "a", "other_cell": "b"})
+    seekers = silent.join(shuffled(onward), "du_id").withColumnsRenamed({"cell": "a", "other_cell": "b"})
     targets = cells.as_others(down).withColumnRenamed("hour", "other_hour")
     found = (F.col("hour") == F.col("other_hour")) & (F.col("b") == F.col("other_cell")) & cells.other_in_reach()
     links = seekers.join(shuffled(targets), found, "left_semi").select("hour", "a", "b")

@@ -1,23 +1,23 @@
 """The distinct moments of a table, numbered in time order."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
-from fleetpulse.operators.ordered import numbered, with_each_number
+from fleetpulse.operators.ordered import numbered
 from fleetpulse.runtime import broadcast_if_small
 
 
 class Timeline:
-    """Numbers the distinct values of `time`, the *ticks*, from 1 to `size`.
+    """Numbers the distinct datetimes of `rows`, the *ticks*, from 1 to `size`.
 
     With numbers, "the previous tick" is plain arithmetic, and a device's full series can be
     generated where the device's row lies.
     """
 
-    def __init__(self, rows: DataFrame, time: Column | str = "datetime"):
-        self._ticks, self.size = numbered(rows.select(time).toDF("time").distinct(), "time", name="tick")
+    def __init__(self, rows: DataFrame):
+        self._ticks, self.size = numbered(rows.select("datetime").distinct(), "datetime", name="tick")
 
     def _lookup(self, number: str, time: str) -> DataFrame:
-        return broadcast_if_small(self._ticks.select("tick", "time").toDF(number, time), self.size)
+        return broadcast_if_small(self._ticks.select("tick", "datetime").toDF(number, time), self.size)
 
     def with_number(self, rows: DataFrame, time: str, number: str) -> DataFrame:
         """Add `number`, the tick at the column `time`."""
@@ -26,8 +26,3 @@ class Timeline:
     def with_time(self, rows: DataFrame, number: str, time: str) -> DataFrame:
         """Add `time`, the moment of the tick in the column `number`; null beyond the timeline."""
         return rows.join(self._lookup(number, time), number, "left")
-
-    def grid(self, devices: DataFrame, time: str = "time") -> DataFrame:
-        """One row (`time`, du_id) per tick and device."""
-        cells = with_each_number(devices.select("du_id"), 1, self.size, "tick")
-        return self.with_time(cells, "tick", time).select(time, "du_id")

@@ -27,6 +27,7 @@ from fleetpulse.operators.ordered import with_next
 from fleetpulse.operators.presence import Presence
 from fleetpulse.operators.selection import observed_fleet, time_range
 from fleetpulse.operators.timeline import Timeline
+from fleetpulse.runtime import lookup
 from fleetpulse.schemas import SECONDS
 
 # The uptime rules: default start, look-back before a start, the time that a first tick stands
@@ -140,7 +141,7 @@ def incremental_uptime(
     stored = history.where((F.col("datetime") <= boundary) & F.col("uptime").isNotNull())
     bases = stored.groupBy("du_id").agg(last_known("uptime").alias("base"))
     rows = measurements.where(F.col("datetime") >= boundary)
-    in_runs = Presence(rows).with_run(rows).join(bases, "du_id", "left")
+    in_runs = Presence(rows).with_run(rows).join(lookup(bases), "du_id", "left")
     carried = _or_zero(F.when(F.col("run_start") == 1, F.col("base")))
     uptime = (seconds_between("run_started", "datetime") + carried).cast(SECONDS)
     recomputed = in_runs.withColumn("uptime", uptime).select(*measurements.columns)

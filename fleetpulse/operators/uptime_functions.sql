@@ -1,5 +1,6 @@
 -- The uptime calculations as Spark SQL table functions. {table} is the measurements table.
--- Windows are cut into hours, or blocks of 1024 ticks, so that one busy device cannot fill a task.
+-- Windows over rows are cut into hours, and presence is packed into words as in presence.py, so that
+-- a busy device weighs no more on a task than any other.
 
 -- The ticks of a range, numbered from 1, each with its predecessor.
 CREATE OR REPLACE TEMPORARY FUNCTION fleet_ticks(since TIMESTAMP, until TIMESTAMP)
@@ -59,7 +60,7 @@ every_word AS (
     SELECT /*+ MERGE(words) */ du_id, word, coalesce(bits, 0L) AS bits
     FROM (
         SELECT du_id, explode(sequence(0L, (SELECT max(tick) div 60 FROM ticks))) AS word
-        FROM (SELECT DISTINCT du_id FROM {table})
+        FROM (SELECT /*+ REPARTITION({partitions}, du_id) */ DISTINCT du_id FROM {table})
     )
     LEFT JOIN words USING (du_id, word)
 ),

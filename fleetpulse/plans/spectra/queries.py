@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetpulse.functions.time import Moment, Period
 from fleetpulse.jobs import dashboards
 from fleetpulse.models import spectrum_shapes
-from fleetpulse.operators import radio_health, sketches, spectra
+from fleetpulse.operators import baseline, radio_health, sketches, spectra
 from fleetpulse.plans.defaults import LAST_7_DAYS, NOW
 from fleetpulse.schemas import FACT_KEY, FREQUENCY_AXES, MEASUREMENTS, SPECTRA, Schema
 from fleetpulse.sources.store import Store
@@ -112,7 +112,7 @@ def channel_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clipped_spectrum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's quiet baseline spectrum, with flashes removed."""
-    return radio_health.clipped_spectrum(*_spectra_and_axes(spark, data_dir))
+    return baseline.clipped_spectrum(*_spectra_and_axes(spark, data_dir))
 
 
 def spectra_with_conditions(spark: SparkSession, data_dir: str) -> DataFrame:

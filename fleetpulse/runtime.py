@@ -13,8 +13,9 @@ from fleetpulse.filesystem import ScratchFolder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SINGLE_MACHINE_CHECKPOINTS = "/tmp/fleetpulse-checkpoints"
 
-# Narrow lookup tables up to this size are broadcast: about four years of minutes, under 100 MB.
+# The most rows that are ever broadcast: of a few numbers each (four years of minutes), or of file names.
 BROADCAST_ROWS = 2_000_000
+BROADCAST_NAMES = 200_000
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -64,6 +65,20 @@ def broadcast_if_small(rows: DataFrame, count: int) -> DataFrame:
     return F.broadcast(rows) if count <= BROADCAST_ROWS else shuffled(rows)
 
 
+def lookup(rows: DataFrame) -> DataFrame:
+    """Compute and count a narrow join side before the join is planned.
+
+    Left to itself, Spark would learn that an aggregate is small only after shuffling the other side too.
+    """
+    rows = checkpoint(rows)
+    return broadcast_if_small(rows, rows.count())
+
+
+def narrowed(large: DataFrame, keys: DataFrame) -> DataFrame:
+    """Ahead of a join on `keys`: if they are few, drop the other rows of `large` as they are read."""
+    return large.join(F.broadcast(keys), keys.columns, "left_semi") if keys.count() <= BROADCAST_NAMES else large
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Repartition rows that are about to multiply; by their present size Spark would merge them into few tasks."""
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

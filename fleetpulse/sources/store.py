@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.filesystem import Folder
 from fleetpulse.functions.time import HOUR, MICROSECOND, Period, bucket, micros, utc_date
-from fleetpulse.runtime import checkpoint, scratch_folder, shuffled
+from fleetpulse.runtime import checkpoint, narrowed, scratch_folder, shuffled
 from fleetpulse.schemas import Schema, ddl
 
 # A date, or an undated table, is rewritten in one piece once it has taken this many appends.
@@ -110,6 +110,14 @@ class Table:
         within = (f"{time} BETWEEN timestamp_micros({a}) AND timestamp_micros({b})" for a, b in spans.values())
         return self.read(spans).where(" OR ".join(within) or "false")
 
+    def missing(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is not stored."""
+        if not self._commit.folders:
+            return rows
+        rows = checkpoint(rows)
+        stored = narrowed(self.overlapping(rows), rows.select(*self.schema.key))
+        return rows.join(shuffled(stored), list(self.schema.key), "left_anti")
+
     def overwrite(self, rows: DataFrame, batch: Batch | None = None) -> None:
         self._write(rows, kept=[], batch=batch)
 
@@ -126,7 +134,7 @@ class Table:
 
     def insert_missing(self, rows: DataFrame) -> None:
         """Append the rows whose key is not stored yet. Repeats within `rows` are the caller's concern."""
-        self.append(rows.join(shuffled(self.overlapping(rows)), list(self.schema.key), "left_anti"))
+        self.append(self.missing(rows))
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], batch: Batch | None = None

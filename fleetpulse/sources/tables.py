@@ -1,6 +1,7 @@
 """Read input tables with their declared schemas, as a batch or as a stream."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetpulse.filesystem import Folder
 from fleetpulse.functions.time import DAY, Period
@@ -8,18 +9,49 @@ from fleetpulse.schemas import Schema
 from fleetpulse.sources.store import Store
 
 
+def read_parquet(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
+    return spark.read.schema(schema.ddl).parquet(path)
+
+
+def read_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
+    """Read a table exported from a SQL database: CSV with a header, arrays written like {1.5,NULL}.
+
+    Columns are matched by name and times without a zone are UTC. A value that does not fit its
+    column fails the job, so that a load is all or nothing.
+    """
+
+    def typed(name: str, kind: str) -> Column:
+        text = F.col(name)
+        if kind.startswith("array"):
+            elements = F.array_remove(F.split(F.btrim(text, F.lit("{}")), ","), "")
+            element_kind = kind.removeprefix("array<").removesuffix(">")
+            return F.transform(elements, lambda one: _strict_cast(F.nullif(one, F.lit("NULL")), element_kind, name))
+        if kind == "timestamp":
+            text = F.regexp_replace(text, r"(\d\d:\d\d:\d\d(\.\d+)?)\z", "$1Z")
+        return _strict_cast(text, kind, name)
+
+    rows = spark.read.csv(path, header=True, mode="FAILFAST", escape='"')
+    return rows.select(*(typed(name, kind).alias(name) for name, kind in schema.columns.items()))
+
+
+def _strict_cast(text: Column, kind: str, column: str) -> Column:
+    refusal = F.raise_error(F.concat(F.lit(f"{column}: not a {kind}: "), text))
+    return F.when(text.isNotNull(), F.coalesce(text.try_cast(kind), refusal))
+
+
 def read_table(
     spark: SparkSession, folder: str, schema: Schema, days_of: Period | None = None, missing_ok: bool = False
 ) -> DataFrame:
-    """Read `folder/NAME.parquet`, or the stored table of that name if `folder` is a store.
+    """Read `folder/NAME.parquet`, `folder/NAME.csv`, or the stored table of that name if `folder` is a store.
 
     With `days_of`, only the whole UTC days that the period touches are read. With `missing_ok`, a
     table that does not exist is empty.
     """
     days = days_of and days_of.widened(DAY)
-    if Folder(spark, folder).exists(f"{schema.name}.parquet"):
-        rows = spark.read.schema(schema.ddl).parquet(f"{folder}/{schema.name}.parquet")
-        return rows.where(days.contains(schema.dated_by)) if days else rows
+    for name, read in ((f"{schema.name}.parquet", read_parquet), (f"{schema.name}.csv", read_csv)):
+        if Folder(spark, folder).exists(name):
+            rows = read(spark, f"{folder}/{name}", schema)
+            return rows.where(days.contains(schema.dated_by)) if days else rows
     table = Store(spark, folder)[schema]
     if not (missing_ok or table.exists()):
         raise FileNotFoundError(f"{folder} holds no table {schema.name}")

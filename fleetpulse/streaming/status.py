@@ -2,15 +2,15 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetpulse.functions.time import micros, micros_between
+from fleetpulse.functions.time import micros, micros_between, time_lit
 from fleetpulse.operators.as_of import last_known
 from fleetpulse.operators.reliability import SILENCE
 from fleetpulse.operators.uptime import with_next_report
-from fleetpulse.runtime import checkpoint, staged
+from fleetpulse.runtime import checkpoint, lookup, staged
 from fleetpulse.schemas import DEVICES, FACT_KEY, METRICS, Schema
 from fleetpulse.sources.store import Batch, Store
 from fleetpulse.streaming.run import UNTIL_CAUGHT_UP, Run
@@ -55,23 +55,24 @@ def alert_on_silence(
 ) -> StreamingQuery:
     """Open an alert when a device falls silent, and close the same alert when it returns.
 
-    Rows must come in time order. The clock is the latest datetime received from any device, so a
-    replay raises the same alerts as the live run did.
+    The clock is the latest datetime received from any device, so a replay in time order raises the
+    same alerts as the live run did. A row older than its device's last sign of life changes no alert.
     """
 
-    def step(rows: DataFrame, batch: Batch) -> None:
-        if store[LAST_SIGNS].has_applied(batch):
-            return
-        signs = store[LAST_SIGNS].read().unionByName(rows.withColumn("alerted", F.lit(False)))
+    def step(rows: DataFrame, _: Batch) -> None:
+        last_signs = store[LAST_SIGNS]
+        known = lookup(last_signs.read().select("du_id", F.col("datetime").alias("known")))
+        fresh = rows.join(known, "du_id", "left").where("known IS NULL OR datetime > known")
+        signs = last_signs.read().union(fresh.select("du_id", "datetime", F.lit(False)))
         latest = checkpoint(signs.groupBy("du_id").agg(F.max("datetime").alias("datetime")))
-        clock = F.timestamp_micros(F.lit(latest.select(F.unix_micros(F.max("datetime"))).first()[0]).cast("bigint"))
-
-        steps = with_next_report(signs, "resumed_at")
-        is_silence = micros_between("datetime", F.coalesce("resumed_at", clock)) > micros(silence)
-        is_news = F.col("resumed_at").isNotNull() | ~F.col("alerted")
-        alerts = steps.where(is_silence & is_news).withColumnRenamed("datetime", "last_seen")
-        store[SILENCE_ALERTS].upsert(alerts)
-        alerted = micros_between("datetime", clock) > micros(silence)
-        store[LAST_SIGNS].overwrite(latest.withColumn("alerted", alerted), batch)
+        clock = time_lit(latest.select(F.unix_micros(F.max("datetime"))).first()[0] or 0)
+
+        def silent_until(time: Column) -> Column:
+            return micros_between("datetime", time) > micros(silence)
+
+        opens, closes = silent_until(F.coalesce("resumed_at", clock)), F.col("resumed_at").isNotNull()
+        news = with_next_report(signs, "resumed_at").where(F.when(F.col("alerted"), closes).otherwise(opens))
+        store[SILENCE_ALERTS].upsert(news.withColumnRenamed("datetime", "last_seen"))
+        last_signs.overwrite(latest.withColumn("alerted", silent_until(clock)))
 
     return run.start("alert_on_silence", measurements.select(*FACT_KEY), store, step)

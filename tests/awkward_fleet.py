@@ -22,6 +22,13 @@ BOUNDS = (
     *map(instant, ("2025-03-30 06:14", "2025-03-30 06:16")),
 )
 
+AXES = {
+    4: [0.0, 125.0, 250.0],
+    6: [0.05, 0.1, 125.0, 125.0, None, 7.5, 250.0],
+    9: [],
+    40: [12.5 * step for step in range(21)],
+}
+
 SAMPLE = '{"du_id":7,"ts":1743724800000000'
 BAD_LINES = (
     SAMPLE,
@@ -65,7 +72,7 @@ class AwkwardFleet:
         measurements = list(self._measurements())
         return {
             "devices": list(self._devices()),
-            "frequency_axes": [(4, [0.0, 125.0, 250.0]), (6, [0.05, 0.1, 125.0, 125.0, None, 7.5, 250.0]), (9, [])],
+            "frequency_axes": list(AXES.items()),
             "measurements": measurements,
             "spectra": list(self._spectra()),
             "ledger": [(name, self._recent()) for name in self.random.sample(self.names, 14)],
@@ -133,7 +140,7 @@ class AwkwardFleet:
     def _spectra(self):
         for du_id in REPORTING[1:]:
             for tick in self.random.sample(self.ticks, 2 if du_id == 10002 else 70):
-                key, size = self._pick((4, 3), (4, 3), (6, 7), (6, 7), (9, 2), (11, 5))
+                key, size = self._pick(*[(4, 3), (6, 7), (40, 21)] * 3, (9, 2), (11, 5))
                 row = {"datetime": tick, "du_id": du_id, "len": key, "weight": self._pick(None, 0, -1, 1, 1, 2, 5)}
                 yield row | {name: self._series(size) for name in POWERS[: 3 if du_id == 7 else 4]}
 

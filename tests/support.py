@@ -102,7 +102,11 @@ def ask_duckdb(folder: Path | str, statement: str) -> pa.Table:
         for schema in INPUT_TABLES:
             path = Path(folder) / f"{schema.name}.parquet"
             connection.execute(f"CREATE VIEW {schema.name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
+
+
+def plan_of(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
 
 
 def _order(value: object) -> tuple:

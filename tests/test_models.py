@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.functions.time import MINUTE, time_lit
 from fleetpulse.models import dropout, environment, spectrum_shapes
-from fleetpulse.operators.radio_health import clipped_spectrum
+from fleetpulse.operators.baseline import clipped_spectrum
 from fleetpulse.plans.defaults import TODAY
 from fleetpulse.plans.spectra.queries import spectrum_anomaly_scores, spectrum_shape_clusters
 from fleetpulse.schemas import FREQUENCY_AXES, MEASUREMENTS, POWERS, SPECTRA
@@ -35,7 +35,8 @@ def clip_exactly(values: list[float]) -> list[float]:
 
 
 @pytest.mark.parametrize("spectra_per_task", [10**6, 69], ids=["in memory", "busy devices by aggregation"])
-def test_clipping_matches_exact_arithmetic(spark, fleet_dir, spectra_per_task):
+def test_clipping_matches_exact_arithmetic(spark, fleet_dir, setting, spectra_per_task):
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
     series = defaultdict(list)
     for row in spectra_with_axes(fleet_dir):
         for channel, name in enumerate(POWERS):
@@ -62,10 +63,9 @@ def test_clipping_keeps_equal_values_and_one_exactly_on_the_limit(spark, spectra
     assert rows_of(found, "channel", "n_total", "n_kept") == [(0, 20, 20), (1, 10, 10), (2, 20, 14)]
 
 
-@pytest.fixture(scope="module")
-def band_features(data_root) -> tuple[list, np.ndarray]:
+def band_features(folder) -> tuple[list, np.ndarray]:
     features = {}
-    for row in spectra_with_axes(data_root / "sf0.01"):
+    for row in spectra_with_axes(folder):
         points = [point for point in zip(row["freq"], row["powers_0"] or []) if None not in point]
         edges = pairwise([0.1, *range(25, 251, 25)])
         bands = [[power for freq, power in points if low < freq <= high] for low, high in edges]
@@ -74,23 +74,23 @@ def band_features(data_root) -> tuple[list, np.ndarray]:
     return sorted(features), np.array([features[key] for key in sorted(features)])
 
 
-def test_anomaly_scores_match_a_singular_value_decomposition(spark, data_root, band_features):
-    keys, features = band_features
+def test_anomaly_scores_match_a_singular_value_decomposition(spark, fleet_dir):
+    keys, features = band_features(fleet_dir)
     centred = features - features.mean(axis=0)
     leading = np.linalg.svd(centred, full_matrices=False).Vh[:3]
 
-    found = rows_of(spectrum_anomaly_scores(spark, str(data_root / "sf0.01")))
+    found = rows_of(spectrum_anomaly_scores(spark, fleet_dir))
 
     assert [row[:2] for row in found] == keys
     residuals = ((centred - centred @ leading.T @ leading) ** 2).sum(axis=1)
     assert [row[2] for row in found] == pytest.approx(residuals, rel=0, abs=1e-9)
 
 
-def test_shape_clusters_are_tight_and_settled(spark, data_root, band_features):
-    keys, features = band_features
+def test_shape_clusters_are_settled_and_real_families_are_tight(spark, fleet_dir, awkward_dir):
+    keys, features = band_features(fleet_dir)
     shapes = features - features.mean(axis=1, keepdims=True)
 
-    found = rows_of(spectrum_shape_clusters(spark, str(data_root / "sf0.01")))
+    found = rows_of(spectrum_shape_clusters(spark, fleet_dir))
 
     assert [row[:2] for row in found] == keys
     clusters, distances = (np.array([row[column] for row in found]) for column in (2, 3))
@@ -98,7 +98,8 @@ def test_shape_clusters_are_tight_and_settled(spark, data_root, band_features):
     to_means = np.linalg.norm(shapes[:, None] - means, axis=2)
     assert distances == pytest.approx(to_means[np.arange(len(keys)), clusters])
     assert np.mean(to_means.argmin(axis=1) == clusters) >= 0.98
-    assert (distances**2).sum() <= 0.3 * ((shapes - shapes.mean(axis=0)) ** 2).sum()
+    if fleet_dir != awkward_dir:
+        assert (distances**2).sum() <= 0.3 * ((shapes - shapes.mean(axis=0)) ** 2).sum()
 
 
 def test_spectra_that_differ_only_in_gain_have_one_shape(spark):

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.plans.catalog import all_queries, duckdb_statements
-from tests.support import ask_duckdb, assert_same, write_tables
+from tests.support import ask_duckdb, assert_same, plan_of, write_tables
 
 QUERIES = all_queries()
 STATEMENTS = duckdb_statements()
@@ -53,7 +53,7 @@ def results(request, spark, data_dir):
 
     def run(name: str) -> tuple[pa.Table, str]:
         result = without_error_wording(QUERIES[name](spark, data_dir))
-        return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
+        return result.toArrow(), plan_of(result)
 
     tests = (test for test in request.session.items if "results" in test.fixturenames)
     names = dict.fromkeys(test.callspec.params["name"] for test in tests)

@@ -136,13 +136,13 @@ def test_batches_stops_and_restarts_change_nothing(spark, awkward_dir, tmp_path,
     assert_same(result, expected.select(result.columns))
 
 
-def test_an_alert_opens_during_the_silence_and_closes_on_return(store, tmp_path):
+def test_an_alert_opens_during_the_silence_closes_on_return_and_ignores_old_rows(store, tmp_path):
     feed = Feed(tmp_path, MEASUREMENTS, status.alert_on_silence, store)
     feed.add([(at(0), 1), (at(0), 2), (at(2), 2)]).run()
     assert rows_of(store[status.SILENCE_ALERTS].read()) == []
     feed.add([(at(3), 2)]).run()
     assert rows_of(store[status.SILENCE_ALERTS].read()) == [(1, at(0), None)]
-    feed.add([(at(4), 1)]).run()
+    feed.add([(at(4), 1), (at(-60), 2)]).run()
     assert rows_of(store[status.SILENCE_ALERTS].read()) == [(1, at(0), at(4))]
 
 
