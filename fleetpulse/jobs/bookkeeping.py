@@ -7,7 +7,7 @@ from fleetpulse.operators import files, logs
 from fleetpulse.operators.ingest_audit import finished_files
 from fleetpulse.runtime import checkpoint, concurrently
 from fleetpulse.schemas import LEDGER, REJECTS, WATCHER_LOGS, Schema
-from fleetpulse.sources.decoders import Decoder, json_lines
+from fleetpulse.sources.decoders import JSON_LINES, Decoder
 from fleetpulse.sources.store import Store
 
 PROCESSED_NAMES = Schema(
@@ -56,7 +56,7 @@ def log_rejects(
     deliveries: DataFrame,
     ledger: DataFrame,
     rules: files.WatchRules = files.DEFAULT_RULES,
-    decoder: Decoder = json_lines,
+    decoder: Decoder = JSON_LINES,
 ) -> None:
     """Add the announced files that the watcher's checks refuse to the reject log, once each."""
     store[REJECTS].insert_missing(files.reject_log(file_events, listings, deliveries, ledger, rules, decoder))

@@ -3,38 +3,40 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.operators.files import convert_files
-from fleetpulse.runtime import concurrently, staged
+from fleetpulse.functions.paths import file_stem
+from fleetpulse.operators.decoding import DELIVERY_KEY, decode_files, delivery_verdicts, samples_except
+from fleetpulse.runtime import checkpoint, concurrently, staged
 from fleetpulse.schemas import SAMPLE_FIELDS, TRACES, Schema
-from fleetpulse.sources.decoders import Decoder, json_lines
+from fleetpulse.sources.decoders import JSON_LINES, Decoder
 from fleetpulse.sources.store import Store
 
-_DELIVERY = {"path": "string", "modified_at": "timestamp", "digest": "string", "stem": "string"}
-_DELIVERY_KEY = ("path", "modified_at", "digest")
+_DELIVERY = {"path": "string", "modified_at": "timestamp", "digest": "string"}
 
 CONVERTED_SAMPLES = Schema(
     "converted_samples",
     {**_DELIVERY, "line_no": "bigint", **SAMPLE_FIELDS},
-    key=(*_DELIVERY_KEY, "line_no"),
+    key=(*DELIVERY_KEY, "line_no"),
     dated_by="modified_at",
 )
-CORRUPT_FILES = Schema("quarantined_files", {**_DELIVERY, "error": "string"}, key=_DELIVERY_KEY, dated_by="modified_at")
+CORRUPT_FILES = Schema("quarantined_files", {**_DELIVERY, "error": "string"}, key=DELIVERY_KEY, dated_by="modified_at")
 
 
-def convert_deliveries(store: Store, deliveries: DataFrame, decoder: Decoder = json_lines) -> None:
+def convert_deliveries(store: Store, deliveries: DataFrame, decoder: Decoder = JSON_LINES) -> None:
     """Store the samples and waveforms of every new sound delivery, and quarantine corrupt ones with the reason."""
-    with staged(convert_files(deliveries, decoder)) as rows:
+    with staged(decode_files(deliveries, decoder)) as entries:
+        corrupt = checkpoint(delivery_verdicts(entries).where("error IS NOT NULL"))
         concurrently(
             store.spark,
-            lambda: store[CONVERTED_SAMPLES].insert_missing(rows.where("error IS NULL")),
-            lambda: store[CORRUPT_FILES].insert_missing(rows.where("error IS NOT NULL")),
+            lambda: store[CONVERTED_SAMPLES].insert_missing(samples_except(entries, corrupt)),
+            lambda: store[CORRUPT_FILES].insert_missing(corrupt),
         )
 
 
 def conversion_results(store: Store) -> DataFrame:
     """One row per converted sample and one per corrupt delivery."""
-    samples = store[CONVERTED_SAMPLES].read().withColumn("corrupt", F.lit(False))
-    return samples.unionByName(store[CORRUPT_FILES].read().withColumn("corrupt", F.lit(True)), allowMissingColumns=True)
+    rows = store[CONVERTED_SAMPLES].read().unionByName(store[CORRUPT_FILES].read(), allowMissingColumns=True)
+    stem, corrupt = file_stem("path").alias("stem"), F.col("error").isNotNull().alias("corrupt")
+    return rows.select(*DELIVERY_KEY, stem, "line_no", *SAMPLE_FIELDS, corrupt, "error")
 
 
 def conversion_summary(store: Store) -> DataFrame:
@@ -42,7 +44,7 @@ def conversion_summary(store: Store) -> DataFrame:
     waveforms = sum(F.count_if(F.array_size(trace) > 0) for trace in TRACES)
     return (
         conversion_results(store)
-        .groupBy(*_DELIVERY, "corrupt", "error")
+        .groupBy(*DELIVERY_KEY, "stem", "corrupt", "error")
         .agg(
             F.count("line_no").alias("events"),
             waveforms.alias("waveforms"),

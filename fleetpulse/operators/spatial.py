@@ -72,7 +72,8 @@ class _Cells:
 def _neighbourhoods(devices: DataFrame, metres: float) -> tuple[DataFrame, DataFrame]:
     """Each device's hub (du_id, hub), and the devices in reach of each hub (hub, du_id), itself included.
 
-    Devices that reach the same cells and the same single devices share one hub.
+    Devices that reach the same cells and the same single devices share one hub, which is a
+    128-bit hash of that set.
     """
     cells = _Cells(devices, metres)
     others = shuffled(cells.as_others(cells.points))
@@ -81,8 +82,8 @@ def _neighbourhoods(devices: DataFrame, metres: float) -> tuple[DataFrame, DataF
     parts = reach.where("covered").unionByName(singles, allowMissingColumns=True)
     digest = [F.bit_xor(F.xxhash64(F.lit(seed), "other_cell", "other_du_id")) for seed in range(2)]
     hubs = checkpoint(parts.groupBy("du_id").agg(F.struct(*digest).alias("hub")))
-    spokespersons = hubs.groupBy("hub").agg(F.min("du_id").alias("du_id"))
-    members = reach.join(spokespersons, "du_id").join(others, "other_cell").where(cells.other_in_reach())
+    leaders = hubs.groupBy("hub").agg(F.min("du_id").alias("du_id"))
+    members = reach.join(shuffled(leaders), "du_id").join(others, "other_cell").where(cells.other_in_reach())
     return hubs, members.select("hub", F.col("other_du_id").alias("du_id"))
 
 
@@ -115,7 +116,7 @@ def neighbour_temperature_check(
         F.col("neighbours") > 0, (among_others(0) + among_others(1)) / 2
     )
     return (
-        hourly.join(hubs, "du_id")
+        hourly.join(shuffled(hubs), "du_id")
         .join(shuffled(middles), ["time", "hub"])
         .select("time", "du_id", "temperature", "neighbours", median.alias("neighbour_median"))
     )

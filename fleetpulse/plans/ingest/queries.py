@@ -7,7 +7,7 @@ from fleetpulse.jobs import bookkeeping, convert, ingest
 from fleetpulse.operators import files, ingest_audit
 from fleetpulse.plans.workspace import store_with, with_match_flag
 from fleetpulse.schemas import FILE_EVENTS, LEDGER, LISTINGS, RAW_FILES, RAW_SAMPLES, REJECTS, WATCHER_LOGS
-from fleetpulse.sources.decoders import Decoder, json_lines
+from fleetpulse.sources.decoders import JSON_LINES, Decoder
 from fleetpulse.sources.store import Store
 from fleetpulse.sources.tables import read_table, read_tables
 
@@ -19,14 +19,14 @@ def backfill_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.delivery_report(outcomes, deliveries)
 
 
-def convert_raw_files(spark: SparkSession, data_dir: str, decoder: Decoder = json_lines) -> DataFrame:
+def convert_raw_files(spark: SparkSession, data_dir: str, decoder: Decoder = JSON_LINES) -> DataFrame:
     """Decode raw files into typed samples. A corrupt file gives one error row instead of stopping the job."""
     store = Store.temporary(spark)
     convert.convert_deliveries(store, read_table(spark, data_dir, RAW_FILES), decoder)
     return convert.conversion_results(store).drop("digest")
 
 
-def convert_native_files(spark: SparkSession, data_dir: str, decoder: Decoder = json_lines) -> DataFrame:
+def convert_native_files(spark: SparkSession, data_dir: str, decoder: Decoder = JSON_LINES) -> DataFrame:
     """Convert acquisition files into Parquet event files of samples and waveforms, and sum up each file."""
     store = Store.temporary(spark)
     convert.convert_deliveries(store, read_table(spark, data_dir, RAW_FILES), decoder)

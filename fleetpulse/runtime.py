@@ -60,9 +60,13 @@ def shuffled(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
+def _broadcast_limit(rows: DataFrame) -> int:
+    return BROADCAST_NAMES if "string" in dict(rows.dtypes).values() else BROADCAST_ROWS
+
+
 def broadcast_if_small(rows: DataFrame, count: int) -> DataFrame:
     """Broadcast a narrow join side of `count` rows if that is safe; otherwise join it by shuffle."""
-    return F.broadcast(rows) if count <= BROADCAST_ROWS else shuffled(rows)
+    return F.broadcast(rows) if count <= _broadcast_limit(rows) else shuffled(rows)
 
 
 def lookup(rows: DataFrame) -> DataFrame:
@@ -76,7 +80,9 @@ def lookup(rows: DataFrame) -> DataFrame:
 
 def narrowed(large: DataFrame, keys: DataFrame) -> DataFrame:
     """Ahead of a join on `keys`: if they are few, drop the other rows of `large` as they are read."""
-    return large.join(F.broadcast(keys), keys.columns, "left_semi") if keys.count() <= BROADCAST_NAMES else large
+    if keys.count() > _broadcast_limit(keys):
+        return large
+    return large.join(F.broadcast(keys), keys.columns, "left_semi")
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -84,12 +90,6 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
-def on_all_cores(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has too few splits. Large inputs are not shuffled."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
-
-
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> None:
     """Run independent Spark actions side by side, wait for all, and raise the first failure."""
     with ThreadPoolExecutor(len(actions) or 1) as pool:

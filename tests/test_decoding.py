@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from fleetpulse.functions.paths import file_stem, matches_glob
 from fleetpulse.functions.time import micros
-from fleetpulse.operators.files import convert_files, decode_files
+from fleetpulse.operators.decoding import decode_files, delivery_verdicts
 from fleetpulse.operators.rollup import power_spectrum
 from fleetpulse.schemas import RAW_FILES, RAW_SAMPLES
-from fleetpulse.sources.decoders import python_decoder
+from fleetpulse.sources.decoders import JSON_LINES, python_decoder
 from tests.awkward_fleet import BAD_LINES
 from tests.support import T0, at, frame, rows_of, sample_lines
 
@@ -23,16 +23,32 @@ def deliveries(spark, contents):
     return frame(spark, RAW_FILES, [(f"/in/{number:02d}", T0, content) for number, content in enumerate(contents)])
 
 
+def errors(files, decoder=JSON_LINES) -> list:
+    return [error for _, error in rows_of(delivery_verdicts(decode_files(files, decoder)), "path", "error")]
+
+
 def test_one_bad_line_spoils_its_file_and_is_named(spark):
     files = deliveries(spark, [sample_lines((1, at(0), 5.0)) + b"\r\n" + line.encode() for line in BAD_LINES])
-    decoded = rows_of(decode_files(files), "samples", "error")
-    assert [(samples, error[:8]) for samples, error in decoded] == [(None, "line 3: ")] * len(BAD_LINES)
+    assert [error[:8] for error in errors(files)] == ["line 3: "] * len(BAD_LINES)
 
 
 def test_files_without_text_or_samples_are_corrupt(spark):
     contents = [b"", b" \r\n\n", b'{"du_id":1,"ts":1,"note":"\xe9"}', b'{"du_id":1,"ts":-9223372036854775808}']
-    errors = [error for _, error in rows_of(decode_files(deliveries(spark, contents)), "path", "error")]
-    assert errors == ["no samples", "no samples", "not UTF-8 text", "line 1: ts is out of range"]
+    expected = ["no samples", "no samples", "not UTF-8 text", "line 1: ts is out of range"]
+    assert errors(deliveries(spark, contents)) == expected
+
+
+def test_a_large_file_is_shared_among_tasks_but_stays_sound_or_corrupt_as_a_whole(spark, setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    content = b"\n" * 2500 + sample_lines((1, at(0), 5.0)) * 20_000
+    files = deliveries(spark, [content, content + b"torn"])
+
+    entries = decode_files(files).where("path = '/in/00' AND line_no IS NOT NULL")
+
+    lines, tasks = zip(*rows_of(entries.select("line_no", F.spark_partition_id())))
+    assert lines == tuple(range(2501, 22_501))
+    assert len(set(tasks)) > 2
+    assert errors(files) == [None, "line 22501: not a JSON sample"]
 
 
 def test_a_python_decoder_reads_another_format_and_its_failures_stay_with_the_file(spark):
@@ -42,13 +58,14 @@ def test_a_python_decoder_reads_another_format_and_its_failures_stay_with_the_fi
 
     record = struct.pack("<Hq2h", 7, micros(at(1)), -3, 4)
     files = deliveries(spark, [record * 2, record[:-1], b"", bytes(len(record))])
+    decoder = python_decoder(read_records)
 
-    converted = convert_files(files, python_decoder(read_records))
+    samples = rows_of(decode_files(files, decoder).where("path = '/in/00'"), "line_no", "du_id", "ts", "trace_0")
+    sound, torn, *others = errors(files, decoder)
 
-    rows = rows_of(converted, "stem", "line_no", "du_id", "ts", "trace_0", "error")
-    assert rows[:2] == [("00", line_no, 7, at(1), [-3, 4], None) for line_no in (1, 2)]
-    assert "multiple of 14 bytes" in rows[2][-1]
-    assert [row[-1] for row in rows[3:]] == ["no samples", "line 1: du_id or ts is missing"]
+    assert samples == [(line_no, 7, at(1), [-3, 4]) for line_no in (1, 2)]
+    assert sound is None and "multiple of 14 bytes" in torn
+    assert others == ["no samples", "line 1: du_id or ts is missing"]
 
 
 def test_stems_and_patterns_follow_the_shell(spark):

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from fleetpulse.operators.files import convert_files, first_sound_delivery
+from fleetpulse.operators.decoding import decode_files
 from fleetpulse.operators.presence import Presence
 from fleetpulse.operators.uptime import time_to_next_sample
 from fleetpulse.plans.catalog import all_queries
@@ -57,9 +57,8 @@ def test_ticks_are_broadcast_only_while_they_are_few(plan, monkeypatch):
     assert "BroadcastExchange" not in plan("running_uptime")
 
 
-@pytest.mark.parametrize("operator", [convert_files, first_sound_delivery])
-def test_a_file_is_parsed_once_and_inside_the_jvm(spark, data_root, operator):
-    decoded = operator(read_table(spark, str(data_root / "sf0.001"), RAW_FILES))
+def test_a_file_is_parsed_once_and_inside_the_jvm(spark, data_root):
+    decoded = decode_files(read_table(spark, str(data_root / "sf0.001"), RAW_FILES))
     text = decoded._jdf.queryExecution().optimizedPlan().toString()
     assert text.count("from_json") == 1
     assert "Python" not in text
