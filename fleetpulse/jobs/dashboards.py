@@ -5,7 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.time import DAY, HOUR, Moment, Period, floor_instant, month_before, time_lit
+from fleetpulse.functions.time import DAY, HOUR, MINUTE, Moment, Period, floor_instant, month_before, time_lit
 from fleetpulse.operators import availability, report, resample
 from fleetpulse.operators import spectra as spectrum
 from fleetpulse.operators.ordered import numbered
@@ -130,6 +130,12 @@ def refresh_ladder_rollups(store: Store, measurements: DataFrame, changed_since:
     _refresh_from(store[LADDER_ROLLUPS], resample.bucket_ladder_rollups(measurements), changed_since)
 
 
+def zoom_level(store: Store, period: Period) -> DataFrame:
+    """The stored means for a chart of this period, read from the folders of one width and its dates only."""
+    width = resample.bucket_width(period)
+    return store[LADDER_ROLLUPS].scan(period.floored(width)).where(F.col("width_minutes") == width // MINUTE)
+
+
 def refresh_recent_spectra(
     store: Store, spectra: DataFrame, axes: DataFrame, now: Moment, changed_since: Moment | None = None
 ) -> None:

@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.time import MINUTE, Moment, instant, micros, micros_between, time_lit
-from fleetpulse.operators.reliability import tick_steps
+from fleetpulse.operators.timeline import Timeline
 from fleetpulse.operators.uptime import with_next_report
-from fleetpulse.runtime import broadcast_if_small, checkpoint, lookup
+from fleetpulse.runtime import broadcast_if_small, checkpoint
 
 HORIZON = 5 * MINUTE
 VOLTS_PER_LEVEL = 0.25
@@ -32,14 +32,12 @@ def _factors() -> dict[str, Column]:
 
 def dropout_cases(measurements: DataFrame, horizon: timedelta = HORIZON) -> DataFrame:
     """The rows after which the fleet went on within `horizon`; `dropped` if their own device did not."""
-
-    def lapses(next_time: str) -> Column:
-        return F.coalesce(micros_between("datetime", next_time) > micros(horizon), F.lit(True))
-
-    final_ticks = tick_steps(measurements).where(lapses("next_tick")).select("datetime")
+    lapses = F.coalesce(micros_between("datetime", "next_time") > micros(horizon), F.lit(True))
+    timeline = Timeline(measurements)
+    final_ticks = timeline.steps().where(lapses).select("datetime")
     rows = with_next_report(measurements.select("datetime", "du_id", "voltage", "weight"))
-    cases = rows.join(lookup(final_ticks), "datetime", "left_anti")
-    return cases.withColumn("dropped", lapses("next_time")).drop("next_time")
+    cases = rows.join(broadcast_if_small(final_ticks, timeline.size), "datetime", "left_anti")
+    return cases.withColumn("dropped", lapses).drop("next_time")
 
 
 def fit_effects(cases: DataFrame) -> tuple[float, DataFrame]:

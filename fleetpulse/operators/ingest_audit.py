@@ -57,6 +57,7 @@ def missing_run_files(names: DataFrame, form: str = RUN_FILE) -> DataFrame:
 def known_names(ledger: DataFrame, raw_samples: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Every file name that was recorded, converted or delivered."""
     delivered = deliveries.select(file_name("path"))
+    # Without the checkpoint, Spark would test a later pattern on every sample instead of every name.
     return checkpoint(ledger.select("filename").union(raw_samples.select("filename")).union(delivered).distinct())
 
 

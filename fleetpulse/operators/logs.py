@@ -29,7 +29,7 @@ def parse_reject_logs(watcher_logs: DataFrame) -> DataFrame:
         watcher_logs.where(F.col("log_name").isin(list(LINE_FORMS)))
         .groupBy("log_name", "line")
         .agg(F.count("*").alias("n"))
-        .withColumn("text", F.rtrim("line", F.lit(" \t\r")))
+        .withColumn("text", F.expr(r"TRIM(TRAILING ' \t\r' FROM line)"))
         .where(F.col("text") != "")
     )
 

@@ -6,10 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.time import (
-    HOUR,
     MINUTE,
     SECOND,
-    bucket_no,
     floor_div,
     micros,
     micros_between,
@@ -18,6 +16,7 @@ from fleetpulse.functions.time import (
 )
 from fleetpulse.operators.ordered import numbered, with_next
 from fleetpulse.operators.presence import Presence
+from fleetpulse.operators.timeline import Timeline
 from fleetpulse.operators.uptime import with_uptime
 from fleetpulse.runtime import lookup, shuffled
 from fleetpulse.schemas import SECONDS
@@ -76,16 +75,10 @@ def device_reliability(measurements: DataFrame) -> DataFrame:
     return numbered(per_device, F.desc("failures"), "du_id").rows
 
 
-def tick_steps(measurements: DataFrame) -> DataFrame:
-    """Every tick (datetime) with the next one (next_tick), null for the last."""
-    ticks = measurements.select("datetime").distinct()
-    return with_next(ticks, [], "datetime", bucket_no("datetime", HOUR), "next_tick")
-
-
 def fleet_outages(measurements: DataFrame, silence: timedelta = SILENCE) -> DataFrame:
     """The periods in which no device reported, and how many devices did not come back."""
-    long_steps = tick_steps(measurements).where(micros_between("datetime", "next_tick") > micros(silence))
-    outages = long_steps.withColumnRenamed("datetime", "last_tick")
+    long_steps = Timeline(measurements).steps().where(micros_between("datetime", "next_time") > micros(silence))
+    outages = long_steps.select(F.col("datetime").alias("last_tick"), F.col("next_time").alias("next_tick"))
     edges = outages.withColumn("datetime", F.explode(F.array("last_tick", "next_tick")))
     per_device = (
         measurements.join(lookup(edges), "datetime")

@@ -1,6 +1,7 @@
 """The distinct moments of a table, numbered in time order."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fleetpulse.operators.ordered import numbered
 from fleetpulse.runtime import broadcast_if_small
@@ -26,3 +27,8 @@ class Timeline:
     def with_time(self, rows: DataFrame, number: str, time: str) -> DataFrame:
         """Add `time`, the moment of the tick in the column `number`; null beyond the timeline."""
         return rows.join(self._lookup(number, time), number, "left")
+
+    def steps(self) -> DataFrame:
+        """Every tick's number (tick) and datetime, with the moment of the next one (next_time), null for the last."""
+        onward = self._ticks.withColumn("following", F.col("tick") + 1)
+        return self.with_time(onward, "following", "next_time").drop("following")

@@ -27,7 +27,7 @@ from fleetpulse.operators.ordered import with_next
 from fleetpulse.operators.presence import Presence
 from fleetpulse.operators.selection import observed_fleet, time_range
 from fleetpulse.operators.timeline import Timeline
-from fleetpulse.runtime import lookup
+from fleetpulse.runtime import broadcast_if_small, lookup
 from fleetpulse.schemas import SECONDS
 
 # The uptime rules: default start, look-back before a start, the time that a first tick stands
@@ -85,10 +85,9 @@ def uptime_in_range(measurements: DataFrame, period: Period, uncredited: timedel
     rows = time_range(measurements, period)
     timeline = Timeline(rows)
     reports = Presence(rows.where(F.col("temperature").isNotNull()), timeline).reports()
-    steps = timeline.with_time(reports, "tick", "since").withColumn("next_tick", F.col("tick") + 1)
-    steps = timeline.with_time(steps, "next_tick", "until")
+    steps = reports.join(broadcast_if_small(timeline.steps(), timeline.size), "tick")
 
-    length = micros_between("since", "until")
+    length = micros_between("datetime", "next_time")
     for_step = F.when(F.col("stays") & (length < micros(uncredited)), length).otherwise(0)
     for_first_tick = F.when(F.col("tick") == 1, micros(FIRST_TICK_CREDIT)).otherwise(0)
     credits = steps.groupBy("du_id").agg(as_seconds(F.sum(for_step + for_first_tick)).alias("seconds"))

@@ -4,7 +4,7 @@ from importlib.resources import files
 
 from pyspark.sql import SparkSession
 
-from fleetpulse.functions.time import micros
+from fleetpulse.functions.time import HOUR, micros
 from fleetpulse.operators import uptime
 
 
@@ -25,6 +25,7 @@ def register_uptime_functions(spark: SparkSession, table: str) -> None:
         partitions=int(spark.conf.get("spark.sql.shuffle.partitions")),
         default_start=uptime.DEFAULT_START,
         end_of_time=f"timestamp_micros({2**63 - 1})",
+        hour=micros(HOUR),
         look_back=micros(uptime.LOOK_BACK),
         first_tick_credit=micros(uptime.FIRST_TICK_CREDIT),
         uncredited_step=micros(uptime.UNCREDITED_STEP),

@@ -1,118 +1,107 @@
--- The uptime calculations as Spark SQL table functions. {table} is the measurements table.
--- Windows over rows are cut into hours, and presence is packed into words as in presence.py, so that
--- a busy device weighs no more on a task than any other.
+-- The uptime calculations as Spark SQL table functions over the measurements table.
+-- Windows over rows are cut into hours, and presence is packed into words of up to 60 ticks before
+-- the shuffle, so a busy device weighs no more on a task than any other.
 
--- The ticks of a range, numbered from 1, each with its predecessor.
+-- The ticks of a range. Each has a place in a word, and words are numbered in time order.
 CREATE OR REPLACE TEMPORARY FUNCTION fleet_ticks(since TIMESTAMP, until TIMESTAMP)
-RETURNS TABLE (datetime TIMESTAMP, tick BIGINT, previous TIMESTAMP)
+RETURNS TABLE (datetime TIMESTAMP, word BIGINT, place INT)
 RETURN
-WITH moments AS (
-    SELECT datetime, unix_micros(datetime) div 3600000000 AS hour
+WITH ticks AS (
+    SELECT datetime, unix_micros(datetime) - pmod(unix_micros(datetime), {hour}) AS hour
     FROM (SELECT DISTINCT datetime FROM {table} WHERE datetime BETWEEN since AND until)
 ),
-hours AS (
-    SELECT hour,
-           sum(count(*)) OVER (ORDER BY hour) - count(*) AS earlier,
-           lag(max(datetime)) OVER (ORDER BY hour) AS carried
-    FROM moments
-    GROUP BY hour
-)
-SELECT datetime, earlier + row_number() OVER in_hour, coalesce(lag(datetime) OVER in_hour, carried)
-FROM moments JOIN hours USING (hour)
-WINDOW in_hour AS (PARTITION BY hour ORDER BY datetime);
+ranked AS (SELECT *, row_number() OVER (PARTITION BY hour ORDER BY datetime) - 1 AS earlier FROM ticks)
+SELECT datetime, hour + earlier div 60, earlier % 60 FROM ranked;
 
--- Every device ever seen at every tick of a range.
-CREATE OR REPLACE TEMPORARY FUNCTION fleet_grid(since TIMESTAMP, until TIMESTAMP)
-RETURNS TABLE (datetime TIMESTAMP, tick BIGINT, du_id BIGINT)
+-- Every word of every device ever seen, with the times of its ticks. Bit 59 - place says whether the
+-- device has a row at that tick (reported), and whether the row holds a temperature (measured).
+CREATE OR REPLACE TEMPORARY FUNCTION fleet_words(since TIMESTAMP, until TIMESTAMP)
+RETURNS TABLE (du_id BIGINT, word BIGINT, times ARRAY<TIMESTAMP>, reported BIGINT, measured BIGINT)
 RETURN
 WITH ticks AS (SELECT * FROM fleet_ticks(since, until)),
-fleet AS (SELECT du_id, (SELECT max(tick) FROM ticks) AS size FROM (SELECT DISTINCT du_id FROM {table})),
-blocks AS (
-    SELECT /*+ REPARTITION({partitions}, du_id, opening) */ du_id, size, opening
-    FROM fleet LATERAL VIEW explode(sequence(1L, size, 1024)) AS opening
+words AS (SELECT word, sort_array(collect_list(datetime)) AS times FROM ticks GROUP BY word),
+bits AS (
+    SELECT du_id, word, shiftleft(1L, 59 - place) AS bit, temperature
+    FROM {table} LEFT JOIN ticks USING (datetime)
+    WHERE datetime BETWEEN since AND until
+    UNION ALL
+    SELECT du_id, explode((SELECT collect_list(word) FROM words)), 0, NULL
+    FROM (SELECT /*+ REPARTITION({partitions}, du_id) */ DISTINCT du_id FROM {table})
 ),
-cells AS (SELECT du_id, explode(sequence(opening, least(opening + 1023, size))) AS tick FROM blocks)
-SELECT datetime, tick, du_id FROM cells LEFT JOIN ticks USING (tick);
+packed AS (
+    SELECT du_id, word, bit_or(bit) AS reported, bit_or(if(temperature IS NULL, 0, bit)) AS measured
+    FROM bits
+    GROUP BY du_id, word
+)
+SELECT /*+ REPARTITION({partitions}, du_id) */ du_id, word, times, reported, measured
+FROM packed LEFT JOIN words USING (word);
 
 CREATE OR REPLACE TEMPORARY FUNCTION stored_uptime_series(start_ts TIMESTAMP, end_ts TIMESTAMP)
 RETURNS TABLE (dt TIMESTAMP, du STRING, uptime DECIMAL(20, 6))
 RETURN
-WITH stored AS (
-    SELECT datetime, du_id, uptime FROM {table} WHERE datetime BETWEEN start_ts AND end_ts AND uptime != 0
-)
-SELECT /*+ MERGE(stored) */ datetime, string(du_id), coalesce(uptime, 0)
-FROM fleet_grid(start_ts, end_ts) LEFT JOIN stored USING (datetime, du_id);
+SELECT datetime, string(du_id), coalesce(uptime, 0) FROM {table} WHERE datetime BETWEEN start_ts AND end_ts
+UNION ALL
+SELECT tick, string(du_id), 0
+FROM fleet_words(start_ts, end_ts) LATERAL VIEW posexplode(times) AS place, tick
+WHERE bit_get(reported, 59 - place) = 0;
 
+-- A streak is the number of ones at the low end of some bits: the ticks present in a row up to a place.
 CREATE OR REPLACE TEMPORARY FUNCTION running_uptime(startdate TIMESTAMP DEFAULT TIMESTAMP '{default_start}Z')
 RETURNS TABLE (dt TIMESTAMP, du BIGINT, uptime DECIMAL(20, 6))
 RETURN
-WITH ticks AS (
-    SELECT datetime, tick FROM fleet_ticks(timestamp_micros(unix_micros(startdate) - {look_back} + 1), {end_of_time})
-),
--- Bit k of a word says that the device reported at the word's k-th last tick.
-words AS (
-    SELECT du_id, tick div 60 AS word, bit_or(shiftleft(1L, int(59 - tick % 60))) AS bits
-    FROM {table} JOIN ticks USING (datetime)
-    WHERE datetime > timestamp_micros(unix_micros(startdate) - {look_back})
-    GROUP BY ALL
-),
-every_word AS (
-    SELECT /*+ MERGE(words) */ du_id, word, coalesce(bits, 0L) AS bits
-    FROM (
-        SELECT du_id, explode(sequence(0L, (SELECT max(tick) div 60 FROM ticks))) AS word
-        FROM (SELECT /*+ REPARTITION({partitions}, du_id) */ DISTINCT du_id FROM {table})
-    )
-    LEFT JOIN words USING (du_id, word)
+WITH words AS (
+    SELECT *, shiftright(reported, 60 - size(times)) AS whole, bit_count(whole & ~(whole + 1)) AS closing_streak
+    FROM fleet_words(timestamp_micros(unix_micros(startdate) - {look_back} + 1), {end_of_time})
 ),
+linked AS (SELECT *, lag(closing_streak, 1, 0) OVER (PARTITION BY du_id ORDER BY word) > 0 AS continues FROM words),
 carried AS (
-    SELECT /*+ REPARTITION({partitions}, du_id, word) */ du_id, word, bits,
-           max(CASE WHEN bit_count(bits) < 60 THEN word * 60 + 59 - bit_count(bits & ~(bits + 1)) END)
-               OVER (PARTITION BY du_id ORDER BY word ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS last_missed
-    FROM every_word
+    SELECT du_id, times, reported, continues,
+           max(if(continues AND closing_streak = size(times), NULL, get(times, size(times) - closing_streak)))
+               OVER (PARTITION BY du_id ORDER BY word ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS last_start
+    FROM linked
 ),
 cells AS (
-    SELECT du_id,
-           word * 60 + place AS tick,
-           shiftright(bits, 59 - place) AS so_far,
+    SELECT du_id, tick,
+           shiftright(reported, 59 - place) AS so_far,
            bit_count(so_far & ~(so_far + 1)) AS streak,
-           CASE WHEN streak > place THEN last_missed + 1 ELSE tick - greatest(streak - 1, 0) END AS run_start
-    FROM carried LATERAL VIEW explode(sequence(0, 59)) AS place
+           if(continues AND streak > place, last_start, times[place - greatest(streak - 1, 0)]) AS started
+    FROM carried LATERAL VIEW posexplode(times) AS place, tick
 )
-SELECT now.datetime, du_id, (unix_micros(now.datetime) - unix_micros(started.datetime)) * 0.000001
-FROM cells
-LEFT JOIN ticks AS now ON now.tick = cells.tick
-LEFT JOIN ticks AS started ON started.tick = run_start
-WHERE cells.tick BETWEEN 1 AND (SELECT max(tick) FROM ticks);
+SELECT tick, du_id, (unix_micros(tick) - unix_micros(started)) * 0.000001 FROM cells;
 
 CREATE OR REPLACE TEMPORARY FUNCTION uptime_in_range(start_time TIMESTAMP, end_time TIMESTAMP)
 RETURNS TABLE (du BIGINT, uptime_seconds DECIMAL(20, 6), uptime_percentage DECIMAL(5, 2))
 RETURN
-WITH in_range AS (SELECT datetime, du_id, temperature FROM {table} WHERE datetime BETWEEN start_time AND end_time),
-readings AS (SELECT datetime, du_id FROM in_range WHERE temperature IS NOT NULL),
-steps AS (
-    SELECT du_id, previous, unix_micros(datetime) - unix_micros(previous) AS length
-    FROM readings LEFT JOIN fleet_ticks(start_time, end_time) USING (datetime)
+WITH words AS (
+    SELECT du_id, times, measured,
+           lag(element_at(times, -1)) OVER own AS tick_before,
+           lag(bit_get(measured, 60 - size(times))) OVER own AS bit_before
+    FROM fleet_words(start_time, end_time)
+    WINDOW own AS (PARTITION BY du_id ORDER BY word)
 ),
-credits AS (
-    SELECT /*+ MERGE(before) */ steps.du_id,
-           sum(CASE WHEN previous IS NULL THEN {first_tick_credit}
-                    WHEN before.du_id IS NOT NULL AND length < {uncredited_step} THEN length END) AS credit
-    FROM steps LEFT JOIN readings AS before ON before.du_id = steps.du_id AND before.datetime = previous
-    GROUP BY steps.du_id
+steps AS (
+    SELECT du_id,
+           unix_micros(tick) AS moment,
+           moment - unix_micros(if(place = 0, tick_before, times[place - 1])) AS length,
+           if(place = 0, bit_before, bit_get(measured, 60 - place)) = 1 AS measured_before,
+           bit_get(measured, 59 - place) = 1 AS measured_now
+    FROM words LATERAL VIEW posexplode(times) AS place, tick
 ),
 totals AS (
     SELECT du_id,
-           coalesce(credit, 0) * 0.000001 AS seconds,
-           (SELECT unix_micros(max(datetime)) - unix_micros(min(datetime)) + {first_tick_credit} FROM in_range)
-               * 0.000001 AS span
-    FROM (SELECT DISTINCT du_id FROM {table}) LEFT JOIN credits USING (du_id)
+           sum(CASE WHEN measured_now AND length IS NULL THEN {first_tick_credit}
+                    WHEN measured_now AND measured_before AND length < {uncredited_step} THEN length
+                    ELSE 0 END) * 0.000001 AS seconds,
+           (max(moment) - min(moment) + {first_tick_credit}) * 0.000001 AS span
+    FROM steps
+    GROUP BY du_id
 )
-SELECT du_id, seconds, coalesce((20000 * seconds + span) div (2 * span), 0) * 0.01 FROM totals;
+SELECT du_id, seconds, (20000 * seconds + span) div (2 * span) * 0.01 FROM totals;
 
 CREATE OR REPLACE TEMPORARY FUNCTION time_to_next_sample()
 RETURNS TABLE (date TIMESTAMP, du BIGINT, uptime_seconds DECIMAL(20, 6))
 RETURN
-WITH reports AS (SELECT datetime, du_id, unix_micros(datetime) div 3600000000 AS hour FROM {table}),
+WITH reports AS (SELECT datetime, du_id, unix_micros(datetime) div {hour} AS hour FROM {table}),
 hours AS (
     SELECT du_id, hour, lead(min(datetime)) OVER (PARTITION BY du_id ORDER BY hour) AS resumed
     FROM reports

@@ -83,8 +83,10 @@ class Table:
         return self._commit.batches.get(batch.stream, -1) >= batch.number
 
     def superseded(self) -> list[str]:
-        """Folders that the table no longer uses, for a retention policy to expire while no job is running."""
-        return [f"{self.path}/{folder}" for folder in sorted(set(self._folders_of("*")) - set(self._commit.folders))]
+        """Folders and commit files no longer in use, for a retention policy to expire while no job is running."""
+        folders = sorted(set(self._folders_of("*")) - set(self._commit.folders))
+        commits = [f"_commits/{name}" for name in self._commits.find("*.json")[:-1]]
+        return [f"{self.path}/{name}" for name in (*folders, *commits)]
 
     def read(self, dates: Collection[date] | None = None) -> DataFrame:
         """The table, or some of its dates. Later writes do not affect the result."""

@@ -3,25 +3,24 @@
 import json
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import date, datetime, timedelta
 from itertools import count
 from pathlib import Path
-from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fleetpulse import schemas
-from fleetpulse.filesystem import Folder
 from fleetpulse.functions.time import instant, micros
 from fleetpulse.schemas import Schema
-from fleetpulse.sources.store import Table
+from fleetpulse.sources.store import Store, Table
 
 INPUT_TABLES = (
     *schemas.CORE_TABLES,
@@ -79,20 +78,41 @@ class Stopped(Exception):
     """A job was cut short on purpose."""
 
 
-@contextmanager
-def stop_at_commit(of: Schema | None = None, after: int = 0, committed: bool = False) -> Iterator[None]:
-    """Let `after` commits to one table, or to any, succeed. Stop just before each later one, or just after it."""
-    publish, commits = Folder.publish_text, count()
+class StoppingStore(Store):
+    """A view of a store that lets `after` commits to one table, or to any, succeed.
 
-    def publish_or_stop(folder: Folder, name: str, text: str) -> None:
-        stop = (of is None or Path(folder.path).parent.name == of.name) and next(commits) >= after
-        if committed or not stop:
-            publish(folder, name, text)
-        if stop:
-            raise Stopped
+    It stops the job just before each later commit or, with `committed`, just after it.
+    """
 
-    with patch.object(Folder, "publish_text", publish_or_stop):
-        yield
+    def __init__(self, store: Store, of: Schema | None = None, after: int = 0, committed: bool = False):
+        super().__init__(store.spark, store.root)
+        self.of, self.after, self.committed, self.commits = of, after, committed, count()
+
+    def __getitem__(self, schema: Schema) -> Table:
+        table = super().__getitem__(schema)
+        publish = table._commits.publish_text
+
+        def publish_or_stop(name: str, text: str) -> None:
+            stop = self.of in (None, schema) and next(self.commits) >= self.after
+            if self.committed or not stop:
+                publish(name, text)
+            if stop:
+                raise Stopped
+
+        table._commits.publish_text = publish_or_stop
+        return table
+
+
+def side_by_side(request: pytest.FixtureRequest, run: Callable[[str], object]) -> Iterator[dict[str, Future]]:
+    """The body of a fixture that starts `run(name)` for every selected test that uses it.
+
+    On tables this small Spark mostly waits, so several cases run at once.
+    """
+    tests = (test for test in request.session.items if request.fixturename in test.fixturenames)
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
+    with ThreadPoolExecutor(5) as pool:
+        yield {name: pool.submit(run, name) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
 def ask_duckdb(folder: Path | str, statement: str) -> pa.Table:

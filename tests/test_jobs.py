@@ -1,8 +1,9 @@
 """What the batch jobs write, and that a rerun after a stop at any commit gives the same tables."""
 
 import shutil
+from contextlib import suppress
 from datetime import date
-from itertools import count
+from uuid import uuid4
 
 import pytest
 
@@ -25,7 +26,17 @@ from fleetpulse.schemas import (
 )
 from fleetpulse.sources.store import Store
 from fleetpulse.sources.tables import read_tables
-from tests.support import Stopped, assert_same, at, files_by_date, frame, rows_of, sample_lines, stop_at_commit
+from tests.support import (
+    Stopped,
+    StoppingStore,
+    assert_same,
+    at,
+    files_by_date,
+    frame,
+    rows_of,
+    sample_lines,
+    side_by_side,
+)
 
 DAY_TWO = 1440
 
@@ -57,10 +68,11 @@ def history(spark, tmp_path_factory) -> Store:
     return store
 
 
-@pytest.fixture
+@pytest.fixture(scope="module")
 def new_store(spark, history, tmp_path_factory):
     """Makes stores that hold one registered device and three of its minutes."""
-    return lambda: Store(spark, shutil.copytree(history.root, tmp_path_factory.mktemp("copy") / "store"))
+    copies = tmp_path_factory.mktemp("copies")
+    return lambda: Store(spark, shutil.copytree(history.root, copies / uuid4().hex))
 
 
 def with_input(job, schema, rows):
@@ -101,19 +113,24 @@ def run(name: str, store: Store) -> Store:
     return store
 
 
+@pytest.fixture(scope="module")
+def trials(request, new_store):
+    """Per job: a store after one clean run, one after stops and reruns, and the latter's original first day."""
+
+    def trial(name: str) -> tuple[Store, Store, set[str]]:
+        troubled = new_store()
+        first_day = files_by_date(troubled[MEASUREMENTS])[date(2024, 1, 1)]
+        for commits in (0, 1, 3):
+            with suppress(Stopped):
+                run(name, StoppingStore(troubled, after=commits))
+        return run(name, new_store()), run(name, run(name, troubled)), first_day
+
+    yield from side_by_side(request, trial)
+
+
 @pytest.mark.parametrize("name", JOBS)
-def test_stops_and_reruns_change_nothing_and_untouched_dates_keep_their_files(new_store, name):
-    clean, troubled = run(name, new_store()), new_store()
-    first_day = files_by_date(troubled[MEASUREMENTS])[date(2024, 1, 1)]
-
-    for commits in count():
-        try:
-            with stop_at_commit(after=2**commits - 1):
-                run(name, troubled)
-            break
-        except Stopped:
-            continue
-    run(name, troubled)
+def test_stops_and_reruns_change_nothing_and_untouched_dates_keep_their_files(trials, name):
+    clean, troubled, first_day = trials[name].result()
 
     for schema in JOBS[name][1]:
         assert not clean[schema].read().isEmpty()
@@ -151,8 +168,8 @@ def test_ingest_adds_to_a_minute_from_elsewhere_and_records_only_what_it_loaded(
 
 def test_a_name_is_not_recorded_before_its_rows_are_stored(new_store):
     store = new_store()
-    with pytest.raises(Stopped), stop_at_commit(of=SPECTRA):
-        run("ingest_deliveries", store)
+    with pytest.raises(Stopped):
+        run("ingest_deliveries", StoppingStore(store, of=SPECTRA))
     assert store[LEDGER].read().isEmpty()
 
 
@@ -197,6 +214,8 @@ def test_rollups_can_be_refreshed_from_a_date_on(new_store):
 
     assert_same(store[dashboards.LADDER_ROLLUPS].read(), bucket_ladder_rollups(measurements))
     assert files_by_date(store[dashboards.LADDER_ROLLUPS])[date(2024, 1, 1)] == first_day
+    week = dashboards.zoom_level(store, Period(at(DAY_TWO + 1), at(days=8)))
+    assert rows_of(week, "width_minutes", "du_id", "temperature") == [(10, 1, 12.5), (10, 2, 6)]
 
 
 @pytest.mark.parametrize("changed_since", [None, at(days=30)], ids=["whole", "incremental"])

@@ -1,14 +1,12 @@
 """Every ready-made query against its DuckDB statement, on given, awkward and empty tables."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.plans.catalog import all_queries, duckdb_statements
-from tests.support import ask_duckdb, assert_same, plan_of, write_tables
+from tests.support import ask_duckdb, assert_same, plan_of, side_by_side, write_tables
 
 QUERIES = all_queries()
 STATEMENTS = duckdb_statements()
@@ -49,17 +47,13 @@ def data_dir(request, data_root, awkward_dir, tmp_path_factory) -> str:
 
 @pytest.fixture(scope="module")
 def results(request, spark, data_dir):
-    """The rows and plan of each selected query. On tables this small a query mostly waits, so several run at once."""
+    """The rows and plan of each selected query."""
 
     def run(name: str) -> tuple[pa.Table, str]:
         result = without_error_wording(QUERIES[name](spark, data_dir))
         return result.toArrow(), plan_of(result)
 
-    tests = (test for test in request.session.items if "results" in test.fixturenames)
-    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
-    with ThreadPoolExecutor(4) as pool:
-        yield {name: pool.submit(run, name) for name in names}
-        pool.shutdown(cancel_futures=True)
+    yield from side_by_side(request, run)
 
 
 @pytest.mark.parametrize("name", QUERIES)

@@ -29,7 +29,7 @@ def test_an_upsert_rewrites_only_its_dates_and_leaves_earlier_reads_alone(spark,
     assert rows_of(store[MEASUREMENTS].read(), "du_id", "temperature") == [(1, 0), (1, 2), (1, 9), (2, 8)]
     assert rows_of(before, "temperature") == [(0,), (1,), (2,)]
     assert [day for day, now in files_by_date(table).items() if now != files[day]] == [date(2024, 1, 2)]
-    assert [Path(folder).name for folder in table.superseded()] == ["date=2024-01-02"]
+    assert [Path(folder).name for folder in table.superseded()] == ["date=2024-01-02", "000000000001.json"]
 
 
 def test_a_range_read_opens_only_its_dates(spark, store, table):

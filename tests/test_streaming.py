@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from fleetpulse.functions.time import SECOND
 from fleetpulse.jobs.ingest import backfill_folder, ingested_minutes
 from fleetpulse.jobs.load import MIXED_SPECTRA
 from fleetpulse.jobs.uptime import UPTIME
@@ -32,9 +33,12 @@ from fleetpulse.schemas import (
     Schema,
 )
 from fleetpulse.sources.folders import poll_folder
+from fleetpulse.sources.store import Store
 from fleetpulse.sources.tables import stream_table
 from fleetpulse.streaming import files, minutes, status
+from fleetpulse.streaming.run import Run
 from tests.support import (
+    StoppingStore,
     arrow_table,
     ask_duckdb,
     assert_same,
@@ -43,28 +47,29 @@ from tests.support import (
     put_file,
     rows_of,
     sample_lines,
-    stop_at_commit,
+    side_by_side,
 )
 
 
 class Feed:
     """A table that gains one file at a time. Every `run` is a restart of the stream that follows it."""
 
-    def __init__(self, folder: Path, schema: Schema, job: Callable, store):
+    def __init__(self, folder: Path, schema: Schema, job: Callable, store: Store):
         self.folder, self.schema, self.job, self.store = folder, schema, job, store
         self.table = folder / f"{schema.name}.parquet"
-        self.table.mkdir()
+        self.table.mkdir(parents=True)
 
     def add(self, rows: pa.Table | list) -> "Feed":
         number = len(list(self.table.iterdir()))
-        file = self.table / f"{number}.parquet"
+        file = self.folder / "next.parquet"
         pq.write_table(rows if isinstance(rows, pa.Table) else arrow_table(self.schema, rows), file)
         os.utime(file, (number + 1, number + 1))
+        file.rename(self.table / f"{number}.parquet")
         return self
 
-    def run(self) -> None:
+    def run(self, store: Store | None = None) -> None:
         stream = stream_table(self.store.spark, str(self.folder), self.schema, files_per_batch=1)
-        self.job(stream, self.store).awaitTermination()
+        self.job(stream, store or self.store).awaitTermination()
 
 
 class Case(NamedTuple):
@@ -117,25 +122,48 @@ def thirds(rows: pa.Table, ordered_by: str | None) -> list[pa.Table]:
     return [rows.filter(batch == number) for number in range(3)]
 
 
+@pytest.fixture(scope="module")
+def streamed(request, spark, awkward_dir, tmp_path_factory):
+    """Per stream, its store after three batches. The second is stopped before its last commit, then after it."""
+    feeds = tmp_path_factory.mktemp("feeds")
+
+    def stream(name: str) -> Store:
+        case = CASES[name]
+        store = store_with(spark, awkward_dir, *case.seeded)
+        feed = Feed(feeds / name, case.source, case.job, store)
+        first, second, third = thirds(pq.read_table(f"{awkward_dir}/{case.source.name}.parquet"), case.ordered_by)
+
+        feed.add(first).run()
+        feed.add(second)
+        for committed in (False, True):
+            with pytest.raises(StreamingQueryException, match="Stopped"):
+                feed.run(StoppingStore(store, case.last_written, committed=committed))
+        feed.add(third).run()
+        return store
+
+    yield from side_by_side(request, stream)
+
+
 @pytest.mark.parametrize("name", CASES)
-def test_batches_stops_and_restarts_change_nothing(spark, awkward_dir, tmp_path, name):
-    case = CASES[name]
-    store = store_with(spark, awkward_dir, *case.seeded)
-    feed = Feed(tmp_path, case.source, case.job, store)
-    first, second, third = thirds(pq.read_table(f"{awkward_dir}/{case.source.name}.parquet"), case.ordered_by)
-
-    feed.add(first).run()
-    feed.add(second)
-    for committed in (False, True):
-        with pytest.raises(StreamingQueryException, match="Stopped"), stop_at_commit(case.last_written, 0, committed):
-            feed.run()
-    feed.add(third).run()
-
-    result = case.result(store)
+def test_batches_stops_and_restarts_change_nothing(streamed, awkward_dir, name):
+    result = CASES[name].result(streamed[name].result())
     expected = ask_duckdb(awkward_dir, duckdb_statements()[name])
     assert_same(result, expected.select(result.columns))
 
 
+def test_a_stream_with_an_interval_keeps_running(spark, store, tmp_path):
+    feed = Feed(tmp_path, MEASUREMENTS, minutes.count_active_devices, store).add([(at(0), 1)])
+    run = Run(str(tmp_path / "state"), interval=SECOND / 2)
+    query = minutes.count_active_devices(stream_table(spark, str(tmp_path), MEASUREMENTS), store, run)
+    try:
+        query.processAllAvailable()
+        feed.add([(at(1), 1), (at(1), 2)])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(store[minutes.ACTIVE_DEVICES].read()) == [(at(0), 2)]
+
+
 def test_an_alert_opens_during_the_silence_closes_on_return_and_ignores_old_rows(store, tmp_path):
     feed = Feed(tmp_path, MEASUREMENTS, status.alert_on_silence, store)
     feed.add([(at(0), 1), (at(0), 2), (at(2), 2)]).run()

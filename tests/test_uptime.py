@@ -29,7 +29,8 @@ def walked_uptime(keys: set[tuple]) -> dict[tuple, Decimal]:
 def keys() -> set[tuple]:
     """Runs that begin and end on, just before and just after the borders of the 60-tick words."""
     random = Random(3)
-    ticks = [at(minute, microseconds=minute % 7) for minute in chain(range(200), range(300, 500))]
+    minutes = chain(range(200), (300 + step / 3 for step in range(200)))
+    ticks = [at(minute, microseconds=number % 7) for number, minute in enumerate(minutes)]
     borders = [0, 57, 58, 59, 60, 117, 118, 119, 120, 238, 239, 399]
     absences = [set(), *({one} for one in borders)]
     absences += [set(range(*sorted(random.sample(borders, 2)))) for _ in range(12)]
@@ -66,7 +67,7 @@ def test_sql_functions_agree_with_the_operators(spark, keys, history):
     rows = frame(spark, MEASUREMENTS, filled)
     rows.createOrReplaceTempView("minutes")
     register_uptime_functions(spark, "minutes")
-    period = Period(at(58), at(420))
+    period = Period(at(58), at(363))
     start, end = f"TIMESTAMP '{period.start}'", f"TIMESTAMP '{period.end}'"
     calls = {
         "running_uptime()": uptime.running_uptime(rows),
