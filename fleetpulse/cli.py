@@ -2,19 +2,21 @@
 
 import argparse
 import inspect
+import shlex
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import SparkSession
 
 from fleetpulse.functions.time import Period, instant
-from fleetpulse.jobs import bookkeeping, dashboards, ingest, setup, uptime
+from fleetpulse.jobs import bookkeeping, convert, dashboards, ingest, setup, uptime
 from fleetpulse.operators.files import DEFAULT_RULES, WatchRules
 from fleetpulse.operators.uptime import DEFAULT_START
 from fleetpulse.plans.catalog import all_queries
 from fleetpulse.schemas import CORE_TABLES
 from fleetpulse.session import build_session
-from fleetpulse.sources.folders import read_log_folder, read_registry_batch
+from fleetpulse.sources.decoders import JSON_LINES, Decoder, program_decoder
+from fleetpulse.sources.folders import read_folder, read_log_folder, read_registry_batch
 from fleetpulse.sources.store import Store
 from fleetpulse.sources.tables import read_table
 from fleetpulse.streaming.files import watch_folder
@@ -35,6 +37,10 @@ def _rules(args: argparse.Namespace) -> WatchRules:
     return WatchRules(pattern=args.pattern, partial_suffixes=tuple(args.ignore_suffix))
 
 
+def _decoder(args: argparse.Namespace) -> Decoder:
+    return program_decoder(shlex.split(args.converter)) if args.converter else JSON_LINES
+
+
 def _list(_: argparse.Namespace) -> None:
     """List the ready-made queries."""
     for name, query in sorted(all_queries().items()):
@@ -73,13 +79,19 @@ def _watch(args: argparse.Namespace) -> None:
     """Load every file that arrives in a folder."""
     run = Run(args.restart_state, None if args.once else timedelta(seconds=args.interval))
     watch_folder(
-        args.folder, _store(args), run, _rules(args), archive=args.archive, files_per_batch=args.files_per_batch
+        args.folder, _store(args), run, _rules(args), _decoder(args), args.archive, args.files_per_batch
     ).awaitTermination()
 
 
 def _backfill(args: argparse.Namespace) -> None:
     """Load the backlog of a folder in one batch."""
-    ingest.backfill_folder(_store(args), args.folder, _rules(args)).groupBy("status").count().show()
+    ingest.backfill_folder(_store(args), args.folder, _rules(args), _decoder(args)).groupBy("status").count().show()
+
+
+def _convert(args: argparse.Namespace) -> None:
+    """Convert the files of a folder to typed samples, without loading them into the minute tables."""
+    store = _store(args)
+    convert.convert_deliveries(store, read_folder(store.spark, args.folder), _decoder(args))
 
 
 def _import_logs(args: argparse.Namespace) -> None:
@@ -126,7 +138,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--start", type=instant, metavar="TIME")
     query.add_argument("--output", help="write Parquet to this new folder instead of showing the first rows")
 
-    command("setup", _setup, "store").add_argument("--tables", help="a folder of NAME.parquet tables to start from")
+    command("setup", _setup, "store").add_argument("--tables", help="a folder of NAME.parquet or NAME.csv tables")
     command("register", _register, "file", "store").add_argument("--batch-id", type=int, required=True)
 
     watch = command("watch", _watch, "folder", "store")
@@ -136,7 +148,10 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("--files-per-batch", type=int)
     watch.add_argument("--once", action="store_true", help="stop after the files that are there now")
 
-    for sub in (watch, command("backfill", _backfill, "folder", "store")):
+    backfill = command("backfill", _backfill, "folder", "store")
+    for sub in (watch, backfill, command("convert", _convert, "folder", "store")):
+        sub.add_argument("--converter", help="a command that turns a native file on its input into JSON lines")
+    for sub in (watch, backfill):
         sub.add_argument("--pattern", default=DEFAULT_RULES.pattern, help="the names to load")
         sub.add_argument("--ignore-suffix", action="append", default=[], help="the ending of unfinished files")
 

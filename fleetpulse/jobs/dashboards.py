@@ -152,6 +152,7 @@ def refresh_recent_spectra(
 
 
 def refresh_device_sketches(store: Store, measurements: DataFrame) -> None:
+    """Store one small sketch per hour, from which the active devices of any range can be estimated."""
     store[DEVICE_SKETCHES].overwrite(hourly_device_sketches(measurements))
 
 

@@ -18,6 +18,7 @@ FLEET_PRIOR = 2.0
 
 
 def plausible_readings(measurements: DataFrame) -> DataFrame:
+    """The rows whose temperature is neither null nor a fault value."""
     return measurements.where((F.col("temperature") > COLDEST) & (F.col("temperature") < HOTTEST))
 
 

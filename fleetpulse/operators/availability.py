@@ -70,20 +70,22 @@ def _as_gauge(figures: DataFrame, definition: str) -> DataFrame:
 
 
 def availability_binned(measurements: DataFrame, devices: DataFrame, period: Period) -> DataFrame:
+    """The binned percentage of every registered device."""
     return _as_gauge(registered_availability(measurements, devices, period), "binned")
 
 
 def availability_effective(measurements: DataFrame, devices: DataFrame, period: Period) -> DataFrame:
-    """Null if both bounds lie in the same minute."""
+    """The effective percentage of every registered device; null if both bounds lie in the same minute."""
     return _as_gauge(registered_availability(measurements, devices, period), "effective")
 
 
 def availability_inclusive(measurements: DataFrame, period: Period) -> DataFrame:
+    """The inclusive percentage of every device ever seen."""
     return _as_gauge(observed_availability(measurements, period), "inclusive")
 
 
 def availability_half_open(measurements: DataFrame, period: Period) -> DataFrame:
-    """`position` ranks the devices, worst first."""
+    """The half-open percentage of every device ever seen. `position` ranks the devices, worst first."""
     figures = observed_availability(measurements, period).select(
         "du_id", "up_minutes", "total_minutes", F.col("half_open").alias("uptime_percentage")
     )

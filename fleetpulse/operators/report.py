@@ -37,8 +37,10 @@ def gap_markers(measurements: DataFrame, metric: str, threshold: timedelta = LIN
     return points.unionByName(markers, allowMissingColumns=True)
 
 
-def series_summary(rows: DataFrame, metrics: Sequence[str] = METRICS, time: str = "datetime") -> DataFrame:
-    """Count, extremes, mean and last known value of each device's series, one row per metric."""
+def series_summary(
+    rows: DataFrame, metrics: Sequence[str] = METRICS, keys: Sequence[str] = ("du_id",), time: str = "datetime"
+) -> DataFrame:
+    """Count, extremes, mean and last known value of each series, one row per `keys` and metric."""
     summaries = [
         F.struct(
             F.lit(metric).alias("metric"),
@@ -51,7 +53,7 @@ def series_summary(rows: DataFrame, metrics: Sequence[str] = METRICS, time: str
         )
         for metric in metrics
     ]
-    return rows.groupBy("du_id").agg(F.array(*summaries).alias("summaries")).select("du_id", F.inline("summaries"))
+    return rows.groupBy(*keys).agg(F.array(*summaries).alias("summaries")).select(*keys, F.inline("summaries"))
 
 
 def pivot_by_device(cells: DataFrame, row: str, value: str, du_ids: Sequence[int]) -> DataFrame:

@@ -24,4 +24,5 @@ def observed_fleet(rows: DataFrame) -> DataFrame:
 
 
 def device_positions(devices: DataFrame) -> DataFrame:
+    """Where every registered device stands."""
     return devices.select("longitude", "latitude", "du_id")

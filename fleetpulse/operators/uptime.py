@@ -154,5 +154,6 @@ def uptime_changes(stored: DataFrame, added: DataFrame) -> DataFrame:
     """
     old_keys = stored.select("datetime", "du_id")
     new_keys = old_keys.union(added.select("datetime", "du_id"))
-    both = with_uptime(with_uptime(new_keys, "old_uptime", among=old_keys), "new_uptime", among=new_keys)
+    exposed = new_keys.where(F.col("datetime") >= added.select(F.min("datetime")).scalar())
+    both = with_uptime(with_uptime(exposed, "old_uptime", among=old_keys), "new_uptime", among=new_keys)
     return both.where(~F.col("old_uptime").eqNullSafe(F.col("new_uptime")))

@@ -1,5 +1,7 @@
 """Queries that run a stream over an input table until it has caught up, and return the table it maintains."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetpulse.jobs.ingest import ingested_minutes
@@ -20,6 +22,10 @@ from fleetpulse.sources.store import Store
 from fleetpulse.sources.tables import stream_table
 from fleetpulse.streaming import files, minutes, status
 
+# Jobs that accept any order take a large table in batches. The others take it in one, because the
+# order of a table's files says nothing about the order of its rows.
+_in_batches = partial(stream_table, files_per_batch=10_000)
+
 
 def watch_folder_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each arriving file once into the minute tables, with ledger and reject log.
@@ -34,7 +40,7 @@ def watch_folder_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dedupe_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The work queue: each newly announced file name once, across repeated events and restarts."""
     store = store_with(spark, data_dir, LEDGER)
-    files.queue_new_files(stream_table(spark, data_dir, FILE_EVENTS), store).awaitTermination()
+    files.queue_new_files(_in_batches(spark, data_dir, FILE_EVENTS), store).awaitTermination()
     return store[files.WORK_QUEUE].read()
 
 
@@ -48,35 +54,35 @@ def stream_stable_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_rollup_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minute table kept current from a stream of samples, however late or repeated."""
     store = Store.temporary(spark)
-    minutes.roll_up_readings(stream_table(spark, data_dir, RAW_SAMPLES), store).awaitTermination()
+    minutes.roll_up_readings(_in_batches(spark, data_dir, RAW_SAMPLES), store).awaitTermination()
     return store[MEASUREMENTS].read().drop("uptime")
 
 
 def stream_active_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact count of active devices per hour, kept current without rescanning history."""
     store = Store.temporary(spark)
-    minutes.count_active_devices(stream_table(spark, data_dir, MEASUREMENTS), store).awaitTermination()
+    minutes.count_active_devices(_in_batches(spark, data_dir, MEASUREMENTS), store).awaitTermination()
     return store[minutes.ACTIVE_DEVICES].read()
 
 
 def stream_weighted_spectrum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's weighted mean spectrum per day, kept current as spectra arrive."""
     store = store_with(spark, data_dir, FREQUENCY_AXES)
-    minutes.sum_daily_spectra(stream_table(spark, data_dir, SPECTRA), store).awaitTermination()
+    minutes.sum_daily_spectra(_in_batches(spark, data_dir, SPECTRA), store).awaitTermination()
     return minutes.daily_spectra(store)
 
 
 def stream_uptime(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uptime of every measurement, repaired on all devices whenever rows come late."""
     store = Store.temporary(spark)
-    minutes.maintain_uptime(stream_table(spark, data_dir, MEASUREMENTS), store).awaitTermination()
+    minutes.maintain_uptime(_in_batches(spark, data_dir, MEASUREMENTS), store).awaitTermination()
     return store[UPTIME].read()
 
 
 def stream_device_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live status row per device with its last known readings."""
     store = store_with(spark, data_dir, DEVICES)
-    status.track_device_status(stream_table(spark, data_dir, MEASUREMENTS), store).awaitTermination()
+    status.track_device_status(_in_batches(spark, data_dir, MEASUREMENTS), store).awaitTermination()
     return store[status.DEVICE_STATUS].read()
 
 

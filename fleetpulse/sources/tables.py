@@ -64,6 +64,8 @@ def read_tables(spark: SparkSession, folder: str, *schemas: Schema) -> list[Data
 
 def stream_table(spark: SparkSession, folder: str, schema: Schema, files_per_batch: int | None = None) -> DataFrame:
     """Follow `folder/NAME.parquet`, a single file or a folder that gains files, oldest file first."""
+    if not Folder(spark, folder).exists(f"{schema.name}.parquet"):
+        raise FileNotFoundError(f"{folder} holds no {schema.name}.parquet to follow")
     reader = spark.readStream.schema(schema.ddl)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

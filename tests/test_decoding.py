@@ -2,6 +2,7 @@
 
 import os
 import struct
+import sys
 
 import numpy as np
 import pytest
@@ -14,7 +15,7 @@ from fleetpulse.functions.time import micros
 from fleetpulse.operators.decoding import decode_files, delivery_verdicts
 from fleetpulse.operators.rollup import power_spectrum
 from fleetpulse.schemas import RAW_FILES, RAW_SAMPLES
-from fleetpulse.sources.decoders import JSON_LINES, python_decoder
+from fleetpulse.sources.decoders import JSON_LINES, program_decoder, python_decoder
 from tests.awkward_fleet import BAD_LINES
 from tests.support import T0, at, frame, rows_of, sample_lines
 
@@ -68,6 +69,20 @@ def test_a_python_decoder_reads_another_format_and_its_failures_stay_with_the_fi
     assert others == ["no samples", "line 1: du_id or ts is missing"]
 
 
+def test_an_external_converter_runs_per_file_and_its_complaint_is_kept(spark):
+    script = """
+import struct, sys
+content = sys.stdin.buffer.read()
+if len(content) != 10:
+    sys.exit("torn record")
+print('{"du_id": %d, "ts": %d}' % struct.unpack("<Hq", content))
+"""
+    files = deliveries(spark, [struct.pack("<Hq", 7, micros(at(1))), b"short"])
+    entries = decode_files(files, program_decoder([sys.executable, "-c", script]))
+    expected = [(None, None, "ChildProcessError: exit code 1: torn record"), (7, at(1), None)]
+    assert rows_of(entries, "du_id", "ts", "fault") == expected
+
+
 def test_stems_and_patterns_follow_the_shell(spark):
     names = ["a.bin", "a.tar.gz", ".a", "..a.b", "a.", "...", "ab", "a\n.b\n", "b.bin\n"]
     rows = spark.createDataFrame([(name,) for name in names], "name string")
