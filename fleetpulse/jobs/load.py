@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from fleetpulse.functions.time import MINUTE
 from fleetpulse.operators import merge, rollup
-from fleetpulse.runtime import checkpoint, concurrently, shuffled, staged
+from fleetpulse.runtime import broadcast_if_small, checkpoint, concurrently, shuffled, staged
 from fleetpulse.schemas import FACT_KEY, FREQUENCY_AXES, MEASUREMENTS, METRICS, RAW_SAMPLES, SPECTRA
 from fleetpulse.sources.store import Store
 
@@ -77,11 +77,10 @@ def log_samples(store: Store, raw_samples: DataFrame, sample_rate: float | None
 def reprocess_minutes(store: Store, raw_samples: DataFrame) -> DataFrame:
     """Overwrite the stored temperature and voltage from samples, never inserting. Returns the keys updated."""
     table = store[MEASUREMENTS]
-    means = rollup.rollup_readings(rollup.distinct_samples(raw_samples)).select(*FACT_KEY, *METRICS)
-    stored = table.overlapping(rollup.with_minute(raw_samples.where(rollup.has_key())))
-    changes = checkpoint(means.join(shuffled(stored), list(FACT_KEY), "left_semi"))
+    means = checkpoint(rollup.rollup_readings(rollup.distinct_samples(raw_samples)).select(*FACT_KEY, *METRICS))
+    changes = checkpoint(means.join(shuffled(table.overlapping(means)), list(FACT_KEY), "left_semi"))
     dates = table.dates_of(changes)
-    table.replace_dates(merge.keyed_update(table.read(dates), changes, FACT_KEY, METRICS), dates)
+    table.replace_dates(merge.keyed_update(table.read(dates), broadcast_if_small(changes), FACT_KEY, METRICS), dates)
     return changes.select(*FACT_KEY)
 
 

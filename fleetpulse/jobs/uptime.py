@@ -45,7 +45,7 @@ def load_and_repair_uptime(store: Store, raw_samples: DataFrame) -> None:
         repairs = store[UPTIME_REPAIRS].read().withColumnRenamed("new_uptime", "uptime")
         dates.update(store[UPTIME_REPAIRS].dates())
         loaded = merge_measurements(table.read(dates), minutes)
-        table.replace_dates(keyed_update(loaded, repairs, FACT_KEY, ["uptime"]), dates)
+        table.replace_dates(keyed_update(loaded, shuffled(repairs), FACT_KEY, ["uptime"]), dates)
 
 
 def extend_uptime(store: Store, measurements: DataFrame) -> None:

@@ -17,7 +17,7 @@ def keyed_update(target: DataFrame, changes: DataFrame, keys: Sequence[str], col
     """
     updated = F.col("_change").isNotNull()
     values = {column: F.when(updated, F.col("_change")[column]).otherwise(F.col(column)) for column in columns}
-    joined = target.join(shuffled(changes.select(*keys, F.struct(*columns).alias("_change"))), list(keys), "left")
+    joined = target.join(changes.select(*keys, F.struct(*columns).alias("_change")), list(keys), "left")
     return joined.withColumns(values).select(*target.columns, updated.alias("updated"))
 
 

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.runtime import concurrently, shuffled
+from fleetpulse.runtime import broadcast_if_small, concurrently
 from fleetpulse.schemas import Schema
 from fleetpulse.sources.store import Store
 from fleetpulse.sources.tables import read_table
@@ -20,5 +20,5 @@ def store_with(spark: SparkSession, data_dir: str, *schemas: Schema) -> Store:
 
 def with_match_flag(rows: DataFrame, others: DataFrame, schema: Schema, name: str, matched: bool = True) -> DataFrame:
     """Add `name`, which is `matched` for rows whose key is among `others` and the opposite for the rest."""
-    flags = shuffled(others.select(*schema.key, F.lit(matched).alias(name)))
+    flags = broadcast_if_small(others.select(*schema.key, F.lit(matched).alias(name)))
     return rows.join(flags, list(schema.key), "left").fillna(not matched, name)

@@ -60,13 +60,18 @@ def shuffled(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
-def _broadcast_limit(rows: DataFrame) -> int:
-    return BROADCAST_NAMES if "string" in dict(rows.dtypes).values() else BROADCAST_ROWS
+def _is_small(rows: DataFrame, count: int | None = None) -> bool:
+    """Whether narrow rows are few enough to broadcast."""
+    limit = BROADCAST_NAMES if "string" in dict(rows.dtypes).values() else BROADCAST_ROWS
+    return (rows.count() if count is None else count) <= limit
 
 
-def broadcast_if_small(rows: DataFrame, count: int) -> DataFrame:
-    """Broadcast a narrow join side of `count` rows if that is safe; otherwise join it by shuffle."""
-    return F.broadcast(rows) if count <= _broadcast_limit(rows) else shuffled(rows)
+def broadcast_if_small(rows: DataFrame, count: int | None = None) -> DataFrame:
+    """Broadcast a narrow join side if it has few enough rows; otherwise join it by shuffle.
+
+    The rows are counted unless `count` gives an upper bound.
+    """
+    return F.broadcast(rows) if _is_small(rows, count) else shuffled(rows)
 
 
 def lookup(rows: DataFrame) -> DataFrame:
@@ -74,15 +79,12 @@ def lookup(rows: DataFrame) -> DataFrame:
 
     Left to itself, Spark would learn that an aggregate is small only after shuffling the other side too.
     """
-    rows = checkpoint(rows)
-    return broadcast_if_small(rows, rows.count())
+    return broadcast_if_small(checkpoint(rows))
 
 
 def narrowed(large: DataFrame, keys: DataFrame) -> DataFrame:
     """Ahead of a join on `keys`: if they are few, drop the other rows of `large` as they are read."""
-    if keys.count() > _broadcast_limit(keys):
-        return large
-    return large.join(F.broadcast(keys), keys.columns, "left_semi")
+    return large.join(F.broadcast(keys), keys.columns, "left_semi") if _is_small(keys) else large
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
