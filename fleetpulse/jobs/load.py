@@ -60,8 +60,8 @@ def load_spectra(store: Store, raw_samples: DataFrame, sample_rate: float = roll
 def log_samples(store: Store, raw_samples: DataFrame, sample_rate: float | None = rollup.SAMPLE_RATE) -> None:
     """Keep the samples, and rebuild every minute they touch from all samples kept so far.
 
-    The tables end up the same however the samples are divided among calls, and in any order.
-    Without a `sample_rate`, no spectra are made.
+    The tables end up the same however the samples are divided among calls; for the spectra, the
+    calls must follow the order of receipt. Without a `sample_rate`, no spectra are made.
     """
     log = store[SAMPLE_LOG]
     keyed = rollup.with_minute(raw_samples.where(rollup.has_key()))
