@@ -2,7 +2,10 @@
 
 import os
 from collections.abc import Callable
+from datetime import UTC, datetime
+from itertools import count
 from pathlib import Path
+from threading import Event, Thread
 from typing import NamedTuple
 
 import numpy as np
@@ -12,7 +15,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from fleetpulse.functions.time import SECOND
+from fleetpulse.functions.time import MINUTE, SECOND
 from fleetpulse.jobs.ingest import backfill_folder, ingested_minutes
 from fleetpulse.jobs.load import MIXED_SPECTRA
 from fleetpulse.jobs.uptime import UPTIME
@@ -214,11 +217,36 @@ def test_watching_a_real_folder(store, tmp_path):
     assert {file.name for file in archive.rglob("SITE*")} == {"SITE1_MD_a-10s-1 (copy).art", *rejects}
 
 
+def test_the_watcher_waits_for_a_slow_copy_and_gives_up_on_an_endless_one(store, tmp_path):
+    slow, endless, done = tmp_path / "in" / "SITE1_MD_a-10s-1", tmp_path / "in" / "SITE1_MD_a-10s-2", Event()
+
+    def keep_writing() -> None:
+        for number in count(1):
+            for file in (slow, endless) if number < 30 else (endless,):
+                with file.open("ab") as writer:
+                    writer.write(sample_lines((1 if file is slow else 2, at(seconds=number), 0.0)))
+            if done.wait(0.2):
+                return
+
+    put_file(slow, sample_lines((1, at(0), 0.0)))
+    writers = Thread(target=keep_writing)
+    writers.start()
+    try:
+        rules = WatchRules(settling_time=2 * SECOND, timeout=10 * SECOND)
+        files.watch_folder(str(slow.parent), store, rules=rules).awaitTermination()
+    finally:
+        done.set()
+        writers.join()
+
+    assert rows_of(store[MEASUREMENTS].read(), "du_id", "weight") == [(1, 30)]
+    assert rows_of(store[REJECTS].read(), "status", "message") == [("unstable", "Unstable/timeout")]
+
+
 def test_a_backfill_loads_a_mended_file_and_waits_for_a_growing_one(store, tmp_path):
     inbox = tmp_path / "in"
-    put_file(inbox / "SITE1_MD_a-10s-1", sample_lines((1, at(0), 1.0)))
+    put_file(inbox / "SITE1_MD_a-10s-1", sample_lines((1, at(0), 1.0)), modified=at(days=36500))
     put_file(inbox / "SITE1_MD_a-10s-2", b"torn, as made up for the test")
-    put_file(inbox / "SITE1_MD_a-10s-3", sample_lines((3, at(0), 1.0)), modified=at(days=36500))
+    put_file(inbox / "SITE1_MD_a-10s-3", sample_lines((3, at(0), 1.0)), modified=datetime.now(UTC) + 4 * MINUTE)
     assert rows_of(backfill_folder(store, str(inbox)), "status") == [("error",), ("loaded",)]
 
     put_file(inbox / "SITE1_MD_a-10s-2", sample_lines((2, at(0), 1.0)))
