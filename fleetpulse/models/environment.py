@@ -1,11 +1,13 @@
 """Per-device models of battery voltage and of the daily temperature cycle."""
 
 import math
+from collections.abc import Callable
+from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.time import DAY, HOUR, Moment, Period, bucket, floor_instant, micros, time_lit
+from fleetpulse.functions.time import DAY, HOUR, Moment, Period, bucket, floor_instant, micros, shifted, time_lit
 from fleetpulse.operators.resample import bucket_means, fill_time_spine
 from fleetpulse.operators.selection import time_range
 from fleetpulse.runtime import checkpoint
@@ -16,6 +18,9 @@ COLDEST, HOTTEST = -60, 80
 # How strongly a device's cycle leans on the fleet's: as much as four well-spread hours of its own.
 FLEET_PRIOR = 2.0
 
+# The fleet's own cycle leans toward a flat line just enough to be defined for any data.
+FLAT_PRIOR = 1e-3
+
 
 def plausible_readings(measurements: DataFrame) -> DataFrame:
     """The rows whose temperature is neither null nor a fault value."""
@@ -37,42 +42,42 @@ def voltage_temperature_fit(measurements: DataFrame) -> DataFrame:
     )
 
 
-def _daily_phase(time: str, offset_micros: int = 0) -> Column:
-    return F.pmod(F.unix_micros(time) + offset_micros, F.lit(micros(DAY))) * (2 * math.pi / micros(DAY))
+def _daily_phase(time: Column | str) -> Column:
+    return F.pmod(F.unix_micros(time), F.lit(micros(DAY))) * (2 * math.pi / micros(DAY))
+
 
+def _amplitudes(total: Callable[[str], Column], ridge: float, prior_cos: Column, prior_sin: Column) -> Column:
+    """Solve the two normal equations for the amplitudes (cos, sin), pulled toward a prior by `ridge`.
 
-def _cycle(sums: dict[str, Column], ridge: float, toward: tuple[Column, Column]) -> Column:
-    """Ridge solution (c, s) of y = level + c * cos + s * sin, from centred sums of products."""
-    cc, ss, cs = sums["cc"] + ridge, sums["ss"] + ridge, sums["cs"]
-    cy, sy = sums["cy"] + ridge * toward[0], sums["sy"] + ridge * toward[1]
-    determinant = cc * ss - cs * cs
-    return F.struct(((cy * ss - sy * cs) / determinant).alias("c"), ((sy * cc - cy * cs) / determinant).alias("s"))
+    `total` gives the centred sum of products of that name.
+    """
+    cos_cos, sin_sin, cos_sin = total("cos_cos") + ridge, total("sin_sin") + ridge, total("cos_sin")
+    on_cos = total("cos_temperature") + ridge * prior_cos
+    on_sin = total("sin_temperature") + ridge * prior_sin
+    determinant = cos_cos * sin_sin - cos_sin * cos_sin
+    return F.struct(
+        ((on_cos * sin_sin - on_sin * cos_sin) / determinant).alias("cos"),
+        ((on_sin * cos_cos - on_cos * cos_sin) / determinant).alias("sin"),
+    )
 
 
 def daily_cycles(readings: DataFrame) -> DataFrame:
-    """Fit level + c * cos + s * sin of the time of day to each device's hourly means.
+    """Fit a sine wave of one day to each device's hourly means: du_id, level, and the amplitudes cos and sin.
 
     A device seen at few times of day borrows the shape of the cycle from the fleet.
     """
     phase = _daily_phase("datetime")
-    hours = readings.groupBy("du_id", bucket("datetime", HOUR)).agg(
-        F.avg(F.cos(phase)).alias("c"), F.avg(F.sin(phase)).alias("s"), F.avg("temperature").alias("y")
-    )
-    products = ("cc", "ss", "cs", "cy", "sy")
-    devices = checkpoint(
-        hours.groupBy("du_id").agg(
-            *(F.avg(name).alias(f"mean_{name}") for name in "csy"),
-            *((F.covar_pop(*pair) * F.count("*")).alias(pair) for pair in products),
-        )
-    )
-    flat = (F.lit(0.0), F.lit(0.0))
-    fleet = devices.select(_cycle({pair: F.sum(pair) for pair in products}, 1e-3, flat)).scalar()
-    toward_fleet = (F.col("fleet.c"), F.col("fleet.s"))
-    fitted = devices.withColumn("fleet", fleet).withColumn(
-        "cycle", _cycle({pair: F.col(pair) for pair in products}, FLEET_PRIOR, toward_fleet)
-    )
-    level = F.col("mean_y") - F.col("cycle.c") * F.col("mean_c") - F.col("cycle.s") * F.col("mean_s")
-    return fitted.select("du_id", level.alias("level"), "cycle.c", "cycle.s")
+    terms = {"cos": F.cos(phase), "sin": F.sin(phase), "temperature": F.col("temperature")}
+    hours = readings.groupBy("du_id", bucket("datetime", HOUR)).agg(*(F.avg(terms[name]).alias(name) for name in terms))
+    pairs = combinations_with_replacement(terms, 2)
+    products = ((F.covar_pop(a, b) * F.count("*")).alias(f"{a}_{b}") for a, b in pairs)
+    devices = checkpoint(hours.groupBy("du_id").agg(*(F.avg(name).alias(f"mean_{name}") for name in terms), *products))
+
+    fleet = devices.select(_amplitudes(F.sum, FLAT_PRIOR, F.lit(0.0), F.lit(0.0))).scalar()
+    own = _amplitudes(F.col, FLEET_PRIOR, F.col("fleet.cos"), F.col("fleet.sin"))
+    level = F.col("mean_temperature") - F.col("own.cos") * F.col("mean_cos") - F.col("own.sin") * F.col("mean_sin")
+    fitted = devices.withColumn("fleet", fleet).withColumn("own", own)
+    return fitted.select("du_id", level.alias("level"), "own.cos", "own.sin")
 
 
 def temperature_forecast(measurements: DataFrame, start: Moment) -> DataFrame:
@@ -82,8 +87,8 @@ def temperature_forecast(measurements: DataFrame, start: Moment) -> DataFrame:
     readings = plausible_readings(measurements)
     cycles = daily_cycles(readings.where(F.col("datetime") < time_lit(start)))
     actual = fill_time_spine(bucket_means(time_range(readings, day), HOUR, ["temperature"]), day, HOUR, {}, cycles)
-    phase = _daily_phase("time", micros(HOUR / 2))
-    predicted = F.col("level") + F.col("c") * F.cos(phase) + F.col("s") * F.sin(phase)
+    phase = _daily_phase(shifted("time", HOUR / 2))
+    predicted = F.col("level") + F.col("cos") * F.cos(phase) + F.col("sin") * F.sin(phase)
     return actual.join(cycles, "du_id", "left").select(
         "du_id", "time", F.col("temperature").alias("actual"), predicted.alias("predicted")
     )

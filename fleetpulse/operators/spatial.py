@@ -1,8 +1,7 @@
 """Comparing devices with the devices around them.
 
-Devices are sorted into cubic cells half the radius wide, so that those of one cell are all in
-reach of each other. Work is done per cell wherever that settles the matter, and a crowded spot
-never produces all pairs of its devices.
+Work is done per cell wherever that settles the matter, so a crowded spot never produces all pairs
+of its devices.
 """
 
 from functools import partial
@@ -10,20 +9,12 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.geo import (
-    AXES,
-    CELL_BITS,
-    SMALLEST_CELL,
-    cartesian,
-    cell_code,
-    chord,
-    no_longer_than,
-    tile_code,
-)
+from fleetpulse.functions.geo import CELL_BITS, tile_code
 from fleetpulse.functions.time import HOUR
+from fleetpulse.operators.cells import Cells, as_others
 from fleetpulse.operators.components import with_component
 from fleetpulse.operators.resample import active_hours, bucket_means, in_every_bucket, with_time_bucket
-from fleetpulse.runtime import checkpoint, lookup, shuffled, spread
+from fleetpulse.runtime import checkpoint, shuffled
 
 NEIGHBOUR_METRES = 1500.0
 LINK_METRES = 1000.0
@@ -32,52 +23,15 @@ LINK_METRES = 1000.0
 TILE_LEVELS = (7, 11, CELL_BITS)
 
 
-class _Cells:
-    """The registry in cells, for one radius."""
-
-    def __init__(self, devices: DataFrame, metres: float):
-        self.radius = chord(metres)
-        side = self.radius / 2
-        if side < SMALLEST_CELL:
-            raise ValueError(f"the radius must be at least {2 * SMALLEST_CELL:.0f} m")
-        points = devices.select("du_id", *cartesian())
-        self.points = points.withColumn("cell", cell_code(F.floor(F.col(axis) / side) for axis in AXES))
-
-        around = spread(self.points, "du_id")
-        for axis in AXES:
-            ends = (F.floor((F.col(axis) + offset) / side) for offset in (-self.radius, self.radius))
-            around = around.withColumn(f"index_{axis}", F.explode(F.sequence(*ends)))
-        around = around.withColumn("other_cell", cell_code(F.col(f"index_{axis}") for axis in AXES))
-        boxes = self.points.groupBy(F.col("cell").alias("other_cell")).agg(
-            *(F.min(axis).alias(f"low_{axis}") for axis in AXES), *(F.max(axis).alias(f"high_{axis}") for axis in AXES)
-        )
-        outside = [(F.col(f"low_{axis}") - F.col(axis), F.col(axis) - F.col(f"high_{axis}")) for axis in AXES]
-        touched = no_longer_than((F.greatest(*sides, F.lit(0.0)) for sides in outside), self.radius)
-        covered = no_longer_than((F.least(*sides) for sides in outside), self.radius)
-        # Per device, the cells that may hold a device in reach, and whether all of their devices are.
-        self.reach = (
-            around.join(lookup(boxes), "other_cell")
-            .where(touched)
-            .select(*self.points.columns, "other_cell", covered.alias("covered"))
-        )
-
-    @staticmethod
-    def as_others(points: DataFrame) -> DataFrame:
-        return points.withColumnsRenamed({name: f"other_{name}" for name in ("du_id", "cell", *AXES)})
-
-    def other_in_reach(self) -> Column:
-        return no_longer_than((F.col(axis) - F.col(f"other_{axis}") for axis in AXES), self.radius)
-
-
 def _neighbourhoods(devices: DataFrame, metres: float) -> tuple[DataFrame, DataFrame]:
     """Each device's hub (du_id, hub), and the devices in reach of each hub (hub, du_id), itself included.
 
     Devices that reach the same cells and the same single devices share one hub, which is a
     128-bit hash of that set.
     """
-    cells = _Cells(devices, metres)
-    others = shuffled(cells.as_others(cells.points))
-    reach = checkpoint(cells.reach)
+    cells = Cells(devices, metres)
+    others = shuffled(as_others(cells.points))
+    reach = checkpoint(cells.reach())
     singles = reach.where(~F.col("covered")).join(others, "other_cell").where(cells.other_in_reach())
     parts = reach.where("covered").unionByName(singles, allowMissingColumns=True)
     digest = [F.bit_xor(F.xxhash64(F.lit(seed), "other_cell", "other_du_id")) for seed in range(2)]
@@ -127,16 +81,16 @@ def outage_clusters(measurements: DataFrame, devices: DataFrame, metres: float =
 
     Only hours in which some device reported count. A cluster is named after its least du_id.
     """
-    cells = _Cells(devices, metres)
+    cells = Cells(devices, metres)
     grid = in_every_bucket(devices, with_time_bucket(measurements, HOUR))
     silent = grid.join(shuffled(active_hours(measurements)), ["time", "du_id"], "left_anti")
     silent = checkpoint(silent.select(F.unix_micros("time").alias("hour"), "du_id"))
     down = silent.join(cells.points, "du_id", "left")
 
     # Two cells are linked if any down device of one finds a down device of the other in reach.
-    onward = cells.reach.where(F.col("cell") < F.col("other_cell"))
+    onward = cells.reach().where(F.col("cell") < F.col("other_cell"))
     seekers = silent.join(shuffled(onward), "du_id").withColumnsRenamed({"cell": "a", "other_cell": "b"})
-    targets = cells.as_others(down).withColumnRenamed("hour", "other_hour")
+    targets = as_others(down).withColumnRenamed("hour", "other_hour")
     found = (F.col("hour") == F.col("other_hour")) & (F.col("b") == F.col("other_cell")) & cells.other_in_reach()
     links = seekers.join(shuffled(targets), found, "left_semi").select("hour", "a", "b")
 

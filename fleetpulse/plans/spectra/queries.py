@@ -5,19 +5,17 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetpulse.functions.time import Moment, Period
-from fleetpulse.jobs import dashboards
+from fleetpulse.jobs import dashboards, shapes
 from fleetpulse.models import spectrum_shapes
 from fleetpulse.operators import baseline, radio_health, sketches, spectra
 from fleetpulse.plans.defaults import LAST_7_DAYS, NOW
-from fleetpulse.schemas import FACT_KEY, FREQUENCY_AXES, MEASUREMENTS, SPECTRA, Schema
+from fleetpulse.schemas import FREQUENCY_AXES, MEASUREMENTS, SPECTRA
 from fleetpulse.sources.store import Store
 from fleetpulse.sources.tables import read_table
 
 PICKED_TIME = "2025-03-30 06:15:00"
 BOTH_TIERS = Period.between("2025-03-01", NOW)
 
-MEAN_SHAPES = Schema("mean_shapes", {"cluster": "int", "n_spectra": "bigint", "shape": "array<double>"})
-
 
 def _spectra_and_axes(spark: SparkSession, data_dir: str, period: Period | None = None) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, SPECTRA, period), read_table(spark, data_dir, FREQUENCY_AXES)
@@ -133,6 +131,4 @@ def spectrum_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spectrum_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort the spectra into four typical shapes, which reveal hardware families, and store those shapes."""
-    clustered = spectrum_shapes.shape_clusters(spectrum_shapes.band_features(*_spectra_and_axes(spark, data_dir)))
-    Store.temporary(spark)[MEAN_SHAPES].overwrite(spectrum_shapes.mean_shapes(clustered))
-    return clustered.select(*FACT_KEY, "cluster", "distance")
+    return shapes.refresh_mean_shapes(Store.temporary(spark), *_spectra_and_axes(spark, data_dir))
