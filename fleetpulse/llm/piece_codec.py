@@ -10,7 +10,9 @@ piece relaxes a position only if it may follow the piece before it, which leaves
 
 import re
 from array import array
-from functools import lru_cache
+from collections import defaultdict
+from collections.abc import Iterator
+from itertools import count
 from math import inf
 
 import numpy as np
@@ -27,9 +29,9 @@ UNDECODABLE = re.compile("[\udc80-\udcff]")
 # How far below the worst piece an unknown character scores.
 UNKNOWN_PENALTY = 10.0
 
-# A worker remembers the encodings of this many recent words, if they are no longer than this.
-REMEMBERED_WORDS = 1 << 18
-REMEMBERED_LENGTH = 48
+# How many distinct words a worker sorts and encodes together, and how much of a word the next one may reuse.
+WORDS_AT_ONCE = 1 << 18
+LONGEST_SHARED = 64
 
 
 class PieceAutomaton:
@@ -37,13 +39,14 @@ class PieceAutomaton:
 
     def __init__(self, pieces: list[str]):
         self.children: list[dict[str, int]] = [{}]
-        self.piece: dict[int, str] = {}
+        self.piece = [""]
         for piece in pieces:
             state = 0
             for char in piece:
                 state = self.children[state].setdefault(char, len(self.children))
                 if state == len(self.children):
                     self.children.append({})
+                    self.piece.append("")
             self.piece[state] = piece
 
         self.failure = [0] * len(self.children)
@@ -52,7 +55,7 @@ class PieceAutomaton:
         for state in breadth_first:
             for char, child in self.children[state].items():
                 suffix = self.failure[child] = self.step(self.failure[state], char)
-                self.output[child] = suffix if suffix in self.piece else self.output[suffix]
+                self.output[child] = suffix if self.piece[suffix] else self.output[suffix]
                 breadth_first.append(child)
 
     def step(self, state: int, char: str) -> int:
@@ -62,57 +65,74 @@ class PieceAutomaton:
 
 
 class _Coder:
-    """Encodes and decodes single texts inside a worker."""
+    """Encodes and decodes texts inside a worker."""
 
     def __init__(self, model_file: bytes):
         self.vocabulary = Vocabulary(model_file)
         self.automaton = PieceAutomaton(list(self.vocabulary.ids))
         self.unknown_score = min(self.vocabulary.scores.values()) - UNKNOWN_PENALTY
+        self.packed_ids = {piece: array("i", [number]).tobytes() for piece, number in self.vocabulary.ids.items()}
         self.surfaces = np.array(self.vocabulary.surfaces, object)
-        self.remembered = lru_cache(REMEMBERED_WORDS)(self.encode_word)
 
-    def best_pieces(self, word: str) -> list[str]:
+    def encode_words(self, words: list[str]) -> Iterator[bytes]:
+        """The packed ids of each word. The pass over a word resumes where it parts from the word before it."""
         step, piece_at, output = self.automaton.step, self.automaton.piece, self.automaton.output
-        scores, may_follow, any_order = self.vocabulary.scores, self.vocabulary.may_follow, not self.vocabulary.is_bpe
-        best, last, state = [0.0], [""], 0
-        for char in word:
-            state = step(state, char)
-            top, winner = -inf, char
-            match = state if state in piece_at else output[state]
-            while match:
-                piece = piece_at[match]
-                start = -len(piece)
-                score = best[start] + scores[piece]
-                if score > top and (any_order or may_follow(last[start], piece)):
-                    top, winner = score, piece
-                match = output[match]
-            if char not in scores and (top == -inf or any_order and best[-1] + self.unknown_score > top):
-                top, winner = best[-1] + self.unknown_score, char
-            best.append(top)
-            last.append(winner)
-
-        path, end = [], len(word)
+        scores, may_follow, is_bpe = self.vocabulary.scores, self.vocabulary.may_follow, self.vocabulary.is_bpe
+        # Per position: the automaton's state, the best score, and the last piece on the way to that score.
+        trellis, shared = [(0, 0.0, "")], ""
+        for word in words:
+            while not word.startswith(shared):
+                shared = shared[:-1]
+            del trellis[len(shared) + 1 :]
+            for char in word[len(shared) :]:
+                state, score_before, _ = trellis[-1]
+                state = step(state, char)
+                best, winner = -inf, char
+                match = state if piece_at[state] else output[state]
+                while match:
+                    piece = piece_at[match]
+                    _, score, previous = trellis[-len(piece)]
+                    if not is_bpe:
+                        if score + scores[piece] > best:
+                            best, winner = score + scores[piece], piece
+                    elif may_follow(previous, piece):
+                        best, winner = score + scores[piece], piece
+                        break
+                    match = output[match]
+                if best == -inf or not is_bpe and char not in scores and score_before + self.unknown_score > best:
+                    best, winner = score_before + self.unknown_score, char
+                trellis.append((state, best, winner))
+            yield self._trace_back(trellis)
+            shared = word[:LONGEST_SHARED]
+
+    def _trace_back(self, trellis: list[tuple[int, float, str]]) -> bytes:
+        path, end = [], len(trellis) - 1
         while end:
-            path.append(last[end])
-            end -= len(last[end])
-        return path[::-1]
-
-    def encode_word(self, word: str) -> bytes:
-        known, byte_ids, unknown = self.vocabulary.ids, self.vocabulary.byte_ids, self.vocabulary.unknown_id
-        ids = array("i")
-        for piece in self.best_pieces(word):
-            if piece in known:
-                ids.append(known[piece])
-            elif byte_ids:
-                ids.extend(byte_ids[byte] for byte in piece.encode())
-            elif not ids or ids[-1] != unknown:
-                ids.append(unknown)
-        return ids.tobytes()
-
-    def encode(self, text: str) -> np.ndarray:
-        words, remembered = WORDS.findall(self.vocabulary.normalised(text)), self.remembered
-        encoded = [remembered(word) if len(word) <= REMEMBERED_LENGTH else self.encode_word(word) for word in words]
-        return np.frombuffer(b"".join(encoded), np.int32)
+            piece = trellis[end][2]
+            path.append(self.packed_ids.get(piece) or self._spell_out(piece))
+            end -= len(piece)
+        return b"".join(reversed(path))
+
+    def _spell_out(self, char: str) -> bytes:
+        byte_ids = self.vocabulary.byte_ids
+        ids = [byte_ids[byte] for byte in char.encode()] if byte_ids else [self.vocabulary.unknown_id]
+        return array("i", ids).tobytes()
+
+    def encode(self, texts: Iterator[str]) -> Iterator[np.ndarray]:
+        """The ids of each text. Texts are gathered, and each of their distinct words is encoded once."""
+        while True:
+            numbers, gathered = defaultdict(count().__next__), []
+            while len(numbers) < WORDS_AT_ONCE and (text := next(texts, None)) is not None:
+                words = WORDS.findall(self.vocabulary.normalised(text))
+                gathered.append(np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)))
+            if not gathered:
+                return
+            words, encoded = sorted(numbers), np.empty(len(numbers), object)
+            encoded[[numbers[word] for word in words]] = np.fromiter(self.encode_words(words), object, len(words))
+            for text in gathered:
+                ids = np.frombuffer(b"".join(encoded[text].tolist()), np.int32)
+                unknown = ids == self.vocabulary.unknown_id
+                yield np.delete(ids, np.flatnonzero(unknown[1:] & unknown[:-1])) if unknown.any() else ids
 
     def decode(self, ids: pa.Array) -> str:
         ids = ids.fill_null(-1).to_numpy() if ids.null_count else ids.to_numpy()
@@ -141,7 +161,7 @@ class PieceCodec:
 
         @F.arrow_udf("array<int>")
         def encode_pieces(texts: pa.Array) -> pa.Array:
-            return pa.array(map(coder().encode, decoded(texts)), pa.list_(pa.int32()), size=len(texts))
+            return pa.array(list(coder().encode(decoded(texts))), pa.list_(pa.int32()))
 
         return encode_pieces(text.cast("binary"))
 
