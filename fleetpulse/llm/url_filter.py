@@ -185,6 +185,8 @@ def judge_urls(
     """
     url, host, path = F.col(url_col), F.col("host"), F.col("path")
     parsed = pages.select(F.col(id_col).alias("id"), url_host(url).alias("host"), url_path(url).alias("path"))
+    # This changes no partition. It keeps Spark from scoring an in-memory table before it has folded the weights.
+    parsed = parsed.coalesce(2**31 - 1)
     scored = parsed.withColumn("features", ngram_features(host, path, len(model.weights) - 1)).withColumns(
         {"rule": _fitting_rule(host, path, rules), "block_probability": model.block_probability(F.col("features"))}
     )
