@@ -139,7 +139,8 @@ class _Coder:
         ids = np.where((ids >= 0) & (ids < len(self.surfaces)), ids, self.vocabulary.unknown_id)
         data = b"".join(self.surfaces[ids].tolist())
         first = next((number for number in ids if self.surfaces[number]), None)
-        if self.vocabulary.adds_space and first != self.vocabulary.byte_ids.get(ord(" ")):
+        literal_spaces = (self.vocabulary.byte_ids.get(ord(" ")), self.vocabulary.unknown_id)
+        if self.vocabulary.adds_space and first not in literal_spaces:
             data = data.removeprefix(b" ")
         try:
             return data.decode()
