@@ -1,5 +1,7 @@
 """Ready-made corpus queries. Each takes `(spark, data_dir)` and applies one operator to a whole table there."""
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +38,11 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def duckdb_statement(query: str) -> str:
+    """The same result as the query of this name, for those that plain SQL can state."""
+    return files(__package__).joinpath(f"{query}.sql").read_text()
+
+
 def _text() -> Column:
     return F.coalesce("text", F.lit(""))
 
