@@ -45,8 +45,11 @@ class Folder:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> None:
-        """Create a file that readers see whole or not at all. An existing file is never replaced."""
-        draft = self._at(f"_draft-{uuid4().hex}")
+        """Create a file that readers see whole or not at all, unless it exists.
+
+        Two calls at the same instant exclude each other only where renaming refuses to replace, as on HDFS.
+        """
+        draft = self._new_path(self._at(name).getParent(), f"_draft-{uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:
             stream.write(bytearray(text.encode()))
@@ -56,14 +59,25 @@ class Folder:
             raise FileExistsError(f"{self.path}/{name} was written by another job")
 
 
-class ScratchFolder(Folder):
-    """A new, uniquely named folder that lasts until `discard` or the end of the application."""
+class NewFolder(Folder):
+    """A uniquely named folder under `parent`. Nobody else knows of it, so it is safe to `discard`."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.name = f"{prefix}{uuid4().hex}"
+        super().__init__(spark, f"{parent.rstrip('/')}/{self.name}")
+
+    def discard(self) -> None:
+        self._fs.delete(self._at(), True)
+
+
+class ScratchFolder(NewFolder):
+    """A new folder that lasts until `discard` or the end of the application."""
 
     def __init__(self, spark: SparkSession, parent: str):
-        super().__init__(spark, f"{parent.rstrip('/')}/fleetpulse-{uuid4().hex}")
+        super().__init__(spark, parent, "fleetpulse-")
         self._fs.mkdirs(self._at())
         self._fs.deleteOnExit(self._at())
 
     def discard(self) -> None:
         self._fs.cancelDeleteOnExit(self._at())
-        self._fs.delete(self._at(), True)
+        super().discard()

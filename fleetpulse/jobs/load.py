@@ -7,11 +7,13 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from fleetpulse.functions.spans import Spans
 from fleetpulse.functions.time import MINUTE
 from fleetpulse.operators import merge, rollup
 from fleetpulse.runtime import broadcast_if_small, checkpoint, concurrently, shuffled, staged
-from fleetpulse.schemas import FACT_KEY, FREQUENCY_AXES, MEASUREMENTS, METRICS, RAW_SAMPLES, SPECTRA
+from fleetpulse.schemas import FACT_KEY, FREQUENCY_AXES, MEASUREMENTS, METRICS, POWERS, RAW_SAMPLES, SPECTRA, Schema
 from fleetpulse.sources.store import Store
 
 SAMPLE_LOG = RAW_SAMPLES.named("samples", key=("ts", "du_id", "filename", "entry_no"), dated_by="ts")
@@ -19,21 +21,42 @@ UNKEYED_SAMPLES = RAW_SAMPLES.named("quarantined_samples", key=("filename", "ent
 MIXED_SPECTRA = SPECTRA.named("quarantined_spectra", key=(*FACT_KEY, "len"))
 
 
+def _originals(schema: Schema) -> Schema:
+    """Rows from elsewhere, as they were before the first logged sample touched their minute."""
+    return schema.named(f"original_{schema.name}")
+
+
 def quarantine_unkeyed(store: Store, raw_samples: DataFrame) -> None:
-    """Set aside the rows that lack du_id or ts."""
-    store[UNKEYED_SAMPLES].insert_missing(raw_samples.where(~rollup.has_key()).distinct())
+    """Set aside the rows that lack du_id or ts, or whose ts lies beyond any calendar."""
+    unusable = raw_samples.where(~rollup.is_loadable())
+    store[UNKEYED_SAMPLES].insert_missing(unusable.dropDuplicates(list(UNKEYED_SAMPLES.key)))
 
 
 def _merge_readings(store: Store, samples: DataFrame, rebuild: bool) -> None:
-    store[MEASUREMENTS].merge(rollup.minute_readings(samples), partial(merge.merge_measurements, rebuild=rebuild))
+    def combine(stored: DataFrame, minutes: DataFrame) -> DataFrame:
+        if rebuild:
+            originals = store[_originals(MEASUREMENTS)].overlapping(minutes)
+            times = minutes.withColumn("ts_list", F.col("readings.at"))
+            stored = merge.rewound(stored, originals, times, (*METRICS, "weight", "ts_list"))
+        return merge.merge_measurements(stored, minutes)
+
+    store[MEASUREMENTS].merge(rollup.minute_readings(samples), combine)
 
 
 def _merge_waveforms(store: Store, samples: DataFrame, sample_rate: float, rebuild: bool) -> None:
     """Write the minute spectra of distinct samples and their axes; quarantine minutes of mixed length."""
+
+    def combine(stored: DataFrame, minutes: DataFrame) -> DataFrame:
+        if rebuild:
+            originals = store[_originals(SPECTRA)].overlapping(minutes)
+            times = minutes.groupBy(*FACT_KEY).agg(F.flatten(F.collect_list("ts_list")).alias("ts_list"))
+            stored = merge.rewound(stored, originals, times, ("len", *POWERS, "weight", "ts_list")).dropna(subset="len")
+        return merge.merge_spectra(stored, minutes)
+
     with staged(merge.with_mixed_flag(rollup.rollup_spectra(rollup.power_spectrum(samples)))) as minutes:
         concurrently(
             store.spark,
-            lambda: store[SPECTRA].merge(minutes, partial(merge.merge_spectra, rebuild=rebuild)),
+            lambda: store[SPECTRA].merge(minutes, combine),
             lambda: store[MIXED_SPECTRA].upsert(minutes.where("mixed")),
             lambda: store[FREQUENCY_AXES].insert_missing(rollup.frequency_axes(minutes, sample_rate)),
         )
@@ -57,21 +80,39 @@ def load_spectra(store: Store, raw_samples: DataFrame, sample_rate: float = roll
     )
 
 
-def log_samples(store: Store, raw_samples: DataFrame, sample_rate: float | None = rollup.SAMPLE_RATE) -> None:
-    """Keep the samples, and rebuild every minute they touch from all samples kept so far.
+def log_samples(store: Store, raw_samples: DataFrame, sample_rate: float | None = rollup.SAMPLE_RATE) -> Spans:
+    """Keep the samples, and rebuild every minute they touch from all samples kept so far. Returns those minutes.
 
-    The tables end up the same however the samples are divided among calls; for the spectra, the
-    calls must follow the order of receipt. Without a `sample_rate`, no spectra are made.
+    However the samples are divided among calls, the tables end up as if all had been loaded at once; for
+    the spectra, the calls must follow the order of receipt. Without a `sample_rate`, no spectra are made.
     """
     log = store[SAMPLE_LOG]
-    keyed = rollup.with_minute(raw_samples.where(rollup.has_key()))
-    touched = shuffled(keyed.select(*FACT_KEY).distinct())
-    earlier = rollup.with_minute(log.overlapping(keyed, MINUTE)).join(touched, list(FACT_KEY), "left_semi")
-    samples = rollup.distinct_samples(earlier.unionByName(keyed))
-    writes = [partial(log.insert_missing, keyed), partial(_merge_readings, store, samples, rebuild=True)]
-    if sample_rate:
-        writes.append(partial(_merge_waveforms, store, samples, sample_rate, rebuild=True))
-    concurrently(store.spark, *writes)
+    keyed = rollup.with_minute(raw_samples.where(rollup.is_loadable()))
+    spans, touched = Spans.of(keyed, "ts", MINUTE), shuffled(keyed.select(*FACT_KEY).distinct())
+    if not spans.ranges:
+        quarantine_unkeyed(store, raw_samples)
+        return spans
+    earlier = rollup.with_minute(log.within(spans)).join(touched, list(FACT_KEY), "left_semi")
+
+    def keep_originals(schema: Schema) -> None:
+        if not (stored := store[schema].within(spans)).isEmpty():
+            unlogged = touched.join(shuffled(earlier.select(*FACT_KEY).distinct()), list(FACT_KEY), "left_anti")
+            store[_originals(schema)].insert_missing(stored.join(unlogged, list(FACT_KEY), "left_semi"))
+
+    with staged(rollup.distinct_samples(earlier.unionByName(keyed))) as samples:
+        # A stored row counts as original while its minute has no logged sample, hence this order of writes.
+        concurrently(
+            store.spark,
+            partial(keep_originals, MEASUREMENTS),
+            partial(keep_originals, SPECTRA),
+            partial(quarantine_unkeyed, store, raw_samples),
+        )
+        log.insert_missing(samples)
+        writes = [partial(_merge_readings, store, samples, rebuild=True)]
+        if sample_rate:
+            writes.append(partial(_merge_waveforms, store, samples, sample_rate, rebuild=True))
+        concurrently(store.spark, *writes)
+    return spans
 
 
 def reprocess_minutes(store: Store, raw_samples: DataFrame) -> DataFrame:

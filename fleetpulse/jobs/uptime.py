@@ -3,18 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.time import Moment, instant, time_lit
+from fleetpulse.functions.spans import Spans
+from fleetpulse.functions.time import Moment, instant
 from fleetpulse.operators.merge import keyed_update, merge_measurements
 from fleetpulse.operators.rollup import distinct_samples, minute_readings
 from fleetpulse.operators.uptime import DEFAULT_START, incremental_uptime, uptime_changes, with_uptime
 from fleetpulse.runtime import checkpoint, shuffled, staged
-from fleetpulse.schemas import FACT_KEY, MEASUREMENTS, SECONDS, Schema
+from fleetpulse.schemas import FACT_KEY, MEASUREMENTS, SECONDS
 from fleetpulse.sources.store import Store
 
 _KEY_COLUMNS = {name: MEASUREMENTS.columns[name] for name in FACT_KEY}
 
-# Uptime on its own, so that a row that is weeks late rewrites weeks of narrow rows only.
-UPTIME = Schema("uptime", {**_KEY_COLUMNS, "uptime": SECONDS}, key=FACT_KEY, dated_by="datetime")
+# The stored measurements, for reading their uptime alone.
+UPTIME = MEASUREMENTS.named(MEASUREMENTS.name, columns={**_KEY_COLUMNS, "uptime": SECONDS})
 UPTIME_REPAIRS = UPTIME.named("uptime_repairs", columns={**_KEY_COLUMNS, "old_uptime": SECONDS, "new_uptime": SECONDS})
 
 
@@ -48,22 +49,23 @@ def load_and_repair_uptime(store: Store, raw_samples: DataFrame) -> None:
         table.replace_dates(keyed_update(loaded, shuffled(repairs), FACT_KEY, ["uptime"]), dates)
 
 
-def extend_uptime(store: Store, measurements: DataFrame) -> None:
-    """Add rows to the uptime table, and recompute all devices from the date of the earliest new row on.
+def repair_uptime(store: Store, since: Moment, added: DataFrame | None = None) -> None:
+    """Make the stored uptime of all devices right from `since` on, adding the rows `added` in the same write.
 
-    Runs continue from the last tick before that date, so earlier history is neither read nor written.
+    Runs continue from the last tick before `since`, whose stored uptime is trusted. Earlier history is
+    not read, and only the times at which a value changes are written.
     """
-    table = store[UPTIME]
-    with staged(table.missing(measurements.select(*FACT_KEY).distinct())) as added:
-        first_date = min(table.dates_of(added), default=None)
-        if first_date is None:
-            return
-        rewritten = [day for day in table.dates() if day >= first_date]
-        rows = table.read(rewritten).unionByName(added, allowMissingColumns=True)
-        if earlier := [day for day in table.dates() if day < first_date]:
-            eve = table.read(earlier[-1:])
-            last_tick = eve.select(F.unix_micros(F.max("datetime"))).first()[0]
-            rows = incremental_uptime(eve.union(rows), last_tick).where(F.col("datetime") > time_lit(last_tick))
-        else:
-            rows = with_uptime(rows)
-        table.replace_dates(rows, rewritten)
+    table = store[MEASUREMENTS]
+    last_tick = table.last_time_before(since)
+    rows = table.within(Spans.between(since if last_tick is None else last_tick)).withColumn("stored", F.col("uptime"))
+    if added is not None:
+        rows = rows.unionByName(added, allowMissingColumns=True)
+    judged = with_uptime(rows) if last_tick is None else incremental_uptime(rows, last_tick)
+    table.upsert(judged.where(Spans.between(since).contains("datetime") & ~F.col("uptime").eqNullSafe(F.col("stored"))))
+
+
+def extend_uptime(store: Store, measurements: DataFrame) -> None:
+    """Store the measurements that are new, with their uptime, and correct what they change on any device."""
+    with staged(store[MEASUREMENTS].missing(measurements)) as added:
+        if (since := added.select(F.unix_micros(F.min("datetime"))).first()[0]) is not None:
+            repair_uptime(store, since, added)

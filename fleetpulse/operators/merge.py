@@ -21,10 +21,19 @@ def keyed_update(target: DataFrame, changes: DataFrame, keys: Sequence[str], col
     return joined.withColumns(values).select(*target.columns, updated.alias("updated"))
 
 
-def _made_only_of(times: Column) -> Column:
-    """Whether a stored row lists all of its samples, and all of them are among `times`."""
-    fully_listed = F.col("weight") == F.array_size("ts_list")
-    return F.coalesce(fully_listed & (F.array_size(F.array_except("ts_list", times)) == 0), F.lit(False))
+def rewound(stored: DataFrame, originals: DataFrame, samples: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Set `columns` back to what they were before any of `samples` (datetime, du_id, ts_list) was merged in.
+
+    That is the row in `originals`, or nulls if the samples made the row. A row that lists a time from
+    neither source has been changed by someone else, and stays as it is.
+    """
+    times = samples.select(*FACT_KEY, F.col("ts_list").alias("_times"))
+    earlier = originals.select(*FACT_KEY, F.struct(*columns).alias("_original"))
+    rows = stored.join(shuffled(times), list(FACT_KEY), "left").join(shuffled(earlier), list(FACT_KEY), "left")
+    foreign = F.array_except(or_empty("ts_list"), F.concat("_times", or_empty("_original.ts_list")))
+    rows = rows.withColumn("_explained", F.array_size(foreign) == 0)
+    restored = {name: F.when(F.col("_explained"), F.col("_original")[name]).otherwise(F.col(name)) for name in columns}
+    return rows.withColumns(restored).select(*stored.columns)
 
 
 def _unlisted(readings: Column) -> Column:
@@ -39,16 +48,12 @@ def _unlisted(readings: Column) -> Column:
     return F.when(overlap > 0, F.array_compact(F.map_values(unmatched))).otherwise(readings)
 
 
-def merge_measurements(stored: DataFrame, minutes: DataFrame, rebuild: bool = False) -> DataFrame:
+def merge_measurements(stored: DataFrame, minutes: DataFrame) -> DataFrame:
     """Add `minute_readings` to the stored minutes, skipping those that a minute already lists.
 
-    A stored mean counts as many times as its weight says, and stored uptime is kept. With
-    `rebuild`, a stored minute made only of the given readings is computed afresh from them.
+    A stored mean counts as many times as its weight says, and stored uptime is kept.
     """
     rows = stored.join(shuffled(minutes), list(FACT_KEY), "full")
-    if rebuild:
-        rows = rows.withColumn("_kept", ~_made_only_of(F.col("readings.at")))
-        rows = rows.withColumns({name: F.when(F.col("_kept"), F.col(name)) for name in (*METRICS, "weight", "ts_list")})
     new = F.col("_new")
     has_new = F.array_size(new) > 0
     stored_weight = F.greatest("weight", F.lit(0))
@@ -74,15 +79,8 @@ def with_mixed_flag(minute_spectra: DataFrame) -> DataFrame:
     return minute_spectra.withColumn("mixed", F.count("*").over(Window.partitionBy(*FACT_KEY)) > 1)
 
 
-def merge_spectra(stored: DataFrame, minutes: DataFrame, rebuild: bool = False) -> DataFrame:
-    """Insert the unmixed rows of `with_mixed_flag`; one replaces a stored row only if more samples are behind it.
-
-    With `rebuild`, a stored row made only of these minutes' samples goes in any case, even if its
-    minute has since become mixed.
-    """
-    if rebuild:
-        times = minutes.groupBy(*FACT_KEY).agg(F.flatten(F.collect_list("ts_list")).alias("_times"))
-        stored = stored.join(shuffled(times), list(FACT_KEY), "left").where(~_made_only_of(F.col("_times")))
+def merge_spectra(stored: DataFrame, minutes: DataFrame) -> DataFrame:
+    """Insert the unmixed rows of `with_mixed_flag`; one replaces a stored row only if more samples are behind it."""
     formed = minutes.where("NOT mixed").drop("mixed")
     candidates = stored.select(*formed.columns, F.lit(False).alias("_new")).union(formed.select("*", F.lit(True)))
     best_first = Window.partitionBy(*FACT_KEY).orderBy(F.coalesce("weight", F.lit(0)).desc(), "_new")

@@ -1,14 +1,20 @@
 """From raw samples to one row per device and minute."""
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.arrays import longest
 from fleetpulse.functions.signal import fft_power
-from fleetpulse.functions.time import MINUTE, bucket
+from fleetpulse.functions.time import DAY, MINUTE, SECOND, bucket, bucket_no, micros
 from fleetpulse.schemas import FACT_KEY, METRICS, POWERS, TRACES
 
 SAMPLE_RATE = 500
+INSTANT = SECOND / 100
+
+# Beyond this many microseconds from the epoch, a sample's day no longer fits in 64 bits.
+FARTHEST_TIME = 2**63 - micros(DAY)
 
 
 def has_key() -> Column:
@@ -16,19 +22,24 @@ def has_key() -> Column:
     return F.col("du_id").isNotNull() & F.col("ts").isNotNull()
 
 
+def is_loadable() -> Column:
+    """Whether a raw row has a key, and a time that can be placed in a minute and a day."""
+    return has_key() & F.unix_micros("ts").between(-FARTHEST_TIME, FARTHEST_TIME)
+
+
 def with_minute(samples: DataFrame) -> DataFrame:
     """Add `datetime`, the minute that a sample belongs to."""
     return samples.withColumn("datetime", bucket("ts", MINUTE))
 
 
 def distinct_samples(raw_samples: DataFrame) -> DataFrame:
-    """One row per (du_id, ts): the one received first. Rows without that key are left out.
+    """One row per (du_id, ts): the one received first. Rows that are not loadable are left out.
 
     Spark keeps only the first row of each key in every task before the shuffle, so a flood of
     copies does not meet in one place.
     """
     arrival = Window.partitionBy("ts", "du_id").orderBy("received_at", "filename", "entry_no")
-    copies = raw_samples.where(has_key()).withColumn("_copy", F.row_number().over(arrival))
+    copies = raw_samples.where(is_loadable()).withColumn("_copy", F.row_number().over(arrival))
     return copies.where("_copy = 1").drop("_copy")
 
 
@@ -63,24 +74,32 @@ def power_spectrum(samples: DataFrame) -> DataFrame:
     return traced.select("du_id", "ts", "len", *powers)
 
 
+def _added(arrays: Column) -> Column:
+    """The element-wise sum of an array of equally long arrays; null if there are none."""
+    rest = F.slice(arrays, 2, F.size(arrays))
+    return F.aggregate(rest, F.get(arrays, 0), lambda total, more: F.zip_with(total, more, lambda a, b: a + b))
+
+
 def rollup_spectra(sample_spectra: DataFrame) -> DataFrame:
-    """The element-wise mean of `power_spectrum` rows per device, minute and length.
+    """The element-wise mean of `power_spectrum` rows of distinct samples per device, minute and length.
 
-    Means are taken per frequency bin, so a burst is combined before the shuffle and only its
-    sample times end up together. They travel as an extra bin, -1.
+    Whole arrays are added, first per instant of a minute, so a burst is spread over many tasks and no
+    group holds more arrays than an instant has microseconds or a minute has instants.
     """
-    key = (*FACT_KEY, "len")
-    is_time = F.col("bin") < 0
-    bins = with_minute(sample_spectra).withColumn("bin", F.explode(F.expr("sequence(-1, int(len div 2))")))
-    means = bins.groupBy(*key, "bin", F.when(is_time, F.unix_micros("ts")).alias("at")).agg(
-        *(F.avg(F.get(powers, "bin")).alias(powers) for powers in POWERS)
-    )
-    minutes = means.groupBy(*key).agg(
-        F.sort_array(F.collect_list(F.when(~is_time, F.struct("bin", *POWERS)))).alias("bins"),
-        F.sort_array(F.collect_list("at")).alias("ts_list"),
-    )
-    arrays = (F.when(F.col("bins")[0][powers].isNotNull(), F.col("bins")[powers]).alias(powers) for powers in POWERS)
-    return minutes.select(*key, *arrays, F.array_size("ts_list").alias("weight"), "ts_list")
+    key, counts = (*FACT_KEY, "len"), {powers: f"n_{powers}" for powers in POWERS}
+
+    def totals(groups: GroupedData, count: Callable[[str], Column], times: Column) -> DataFrame:
+        sums = (_added(F.collect_list(powers)).alias(powers) for powers in POWERS)
+        return groups.agg(*sums, *(count(powers).alias(n) for powers, n in counts.items()), times.alias("ts_list"))
+
+    def mean(powers: str) -> Column:
+        return F.transform(powers, lambda total: total / F.col(counts[powers])).alias(powers)
+
+    by_instant = with_minute(sample_spectra).groupBy(*key, bucket_no("ts", INSTANT))
+    instants = totals(by_instant, F.count, F.collect_list(F.unix_micros("ts")))
+    all_times = F.sort_array(F.flatten(F.collect_list("ts_list")))
+    minutes = totals(instants.groupBy(*key), lambda powers: F.sum(counts[powers]), all_times)
+    return minutes.select(*key, *map(mean, POWERS), F.array_size("ts_list").alias("weight"), "ts_list")
 
 
 def waveform_lengths(raw_samples: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.time import Period
+from fleetpulse.functions.time import Period, micros
 from fleetpulse.jobs.setup import set_up_store
 from fleetpulse.operators.constraints import ConstraintError
 from fleetpulse.schemas import CORE_TABLES, DEVICES, LEDGER, MEASUREMENTS, REJECTS
@@ -69,6 +69,50 @@ def test_many_appends_are_folded_into_few_folders(spark, store, monkeypatch):
         assert (store[schema].read().count(), len(store[schema].read().inputFiles())) == (3, 1)
 
 
+def test_a_late_row_rewrites_only_its_own_hour(spark, store):
+    table = store[MEASUREMENTS]
+    table.overwrite(frame(spark, MEASUREMENTS, [(at(minute), 1, 0.0) for minute in range(0, 600, 20)]))
+    before = set(table.read().inputFiles())
+
+    table.upsert(frame(spark, MEASUREMENTS, [(at(80), 1, 9.0), (at(590), 1, 8.0)]))
+
+    assert [Path(file).parts[-3] for file in before - set(table.read().inputFiles())] == ["slice=1"]
+    assert rows_of(table.read().where("temperature > 0"), "datetime") == [(at(80),), (at(590),)]
+    assert table.read().count() == 31
+    assert [table.last_time_before(at(minute)) for minute in (0, 60, 81)] == [None, micros(at(40)), micros(at(80))]
+
+
+def test_a_write_without_rows_leaves_no_trace(table):
+    before = sorted(Path(table.path).rglob("*"))
+    table.insert_missing(table.read())
+    table.upsert(table.read().limit(0))
+    assert sorted(Path(table.path).rglob("*")) == before
+
+
+def test_a_small_batch_skips_most_of_the_ledger_and_misses_no_repeat(spark, store):
+    ledger = store[LEDGER]
+    for day in range(10):
+        ledger.append(frame(spark, LEDGER, [(f"SITE1_2024010{day}_{number:03d}", at(0)) for number in range(100)]))
+    new = ["'\\é", *(f"SITE1_20240109_{number}" for number in range(100, 160)), "notes.txt"]
+    batch = frame(spark, LEDGER, [(name, at(0)) for name in [*new, "SITE1_20240100_000", "SITE1_20240109_099"]])
+
+    nearby = ledger.overlapping(batch)
+    nearby.collect()
+
+    scan = nearby._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 200
+    assert rows_of(ledger.missing(batch), "filename") == [(name,) for name in new]
+
+
+def test_folded_names_are_not_rewritten_by_the_next_fold(spark, store, monkeypatch):
+    monkeypatch.setattr("fleetpulse.sources.store.MOST_APPENDS", 3)
+    files = []
+    for number in range(6):
+        store[LEDGER].append(frame(spark, LEDGER, [(str(number), at(0))]))
+        files.append(set(store[LEDGER].read().inputFiles()))
+    assert files[2] < files[5] and len(files[5]) == 2
+
+
 def test_times_beyond_the_calendar_are_stored_and_found_again(spark, store):
     wild = frame(spark, MEASUREMENTS, [(None, -(10**18)), (None, 10**18)]).withColumn(
         "datetime", F.timestamp_micros("du_id")
