@@ -30,12 +30,17 @@ AXES = {
 }
 
 SAMPLE = '{"du_id":7,"ts":1743724800000000'
+SETTLED_NOTES = "/data/raw/settled notes"
 BAD_LINES = (
     SAMPLE,
     SAMPLE + "} trailing",
     SAMPLE + "}" + SAMPLE + "}",
     SAMPLE + "}," + SAMPLE + "}",
     SAMPLE + "}]}",
+    SAMPLE + '}],"x":[1',
+    SAMPLE + '}],"closed":true} junk',
+    SAMPLE + "}} junk",
+    '],"closed":true} junk',
     "[" + SAMPLE + "}]",
     SAMPLE + ',"temperature":"12.5"}',
     SAMPLE + ',"temperature":"NaN"}',
@@ -70,7 +75,7 @@ class AwkwardFleet:
 
     def tables(self) -> dict[str, list]:
         measurements = list(self._measurements())
-        return {
+        tables = {
             "devices": list(self._devices()),
             "frequency_axes": list(AXES.items()),
             "measurements": measurements,
@@ -83,6 +88,9 @@ class AwkwardFleet:
             "watcher_logs": self._with_repeats(self._watcher_logs()),
             "registry_lines": list(self._registry_lines()),
         }
+        tables["raw_files"].append((SETTLED_NOTES, NOW, b"not a sample"))
+        tables["listings"] += self._polls_of_deliveries()
+        return tables
 
     def _maybe(self, value, chance: float = 0.8):
         return value if self.random.random() < chance else None
@@ -191,6 +199,14 @@ class AwkwardFleet:
             for poll in [*range(self.random.randint(1, 9)), 1]:
                 yield path, start + timedelta(seconds=poll * step), self._pick(*sizes)
 
+    def _polls_of_deliveries(self):
+        yield from ((SETTLED_NOTES, NOW + poll * SECOND, 12) for poll in range(4))
+        for path in self.paths[::3] + self.paths[1::3]:
+            for hours in (1, 2, 3):
+                step, sizes = self._pick(1, 1, 100, 100.000001), self._pick([0], [5], [5, 5, 5, None], [5, 6])
+                for poll in range(self.random.randint(2, 8)):
+                    yield path, NOW + timedelta(hours=hours, seconds=poll * step), self._pick(*sizes)
+
     def _watcher_logs(self):
         real = [f"2025-03-0{day}T00:17:49+00:00" for day in range(1, 8)] + ["2024-02-29T23:59:59+00:00"]
         unreal = ["2025-02-29T00:00:00+00:00", "2025-03-01T24:00:00+00:00", "2025-03-01T00:00:60+00:00"]

@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 
 from fleetpulse.functions.paths import file_stem, matches_glob
 from fleetpulse.functions.time import micros
+from fleetpulse.jobs.ingest import ingest_deliveries
+from fleetpulse.jobs.load import UNKEYED_SAMPLES
 from fleetpulse.operators.decoding import decode_files, delivery_verdicts
 from fleetpulse.operators.rollup import power_spectrum
-from fleetpulse.schemas import RAW_FILES, RAW_SAMPLES
+from fleetpulse.plans.ingest.queries import convert_native_files
+from fleetpulse.schemas import MEASUREMENTS, RAW_FILES, RAW_SAMPLES
 from fleetpulse.sources.decoders import JSON_LINES, program_decoder, python_decoder
 from tests.awkward_fleet import BAD_LINES
-from tests.support import T0, at, frame, rows_of, sample_lines
+from tests.support import T0, at, frame, rows_of, sample_lines, write_tables
 
 
 def deliveries(spark, contents):
@@ -28,15 +31,46 @@ def errors(files, decoder=JSON_LINES) -> list:
     return [error for _, error in rows_of(delivery_verdicts(decode_files(files, decoder)), "path", "error")]
 
 
-def test_one_bad_line_spoils_its_file_and_is_named(spark):
+@pytest.mark.parametrize("decoder", [JSON_LINES, program_decoder(["cat"])], ids=["direct", "converted"])
+def test_one_bad_line_spoils_its_file_and_is_named(spark, decoder):
     files = deliveries(spark, [sample_lines((1, at(0), 5.0)) + b"\r\n" + line.encode() for line in BAD_LINES])
-    assert [error[:8] for error in errors(files)] == ["line 3: "] * len(BAD_LINES)
+    assert [error[:8] for error in errors(files, decoder)] == ["line 3: "] * len(BAD_LINES)
 
 
-def test_files_without_text_or_samples_are_corrupt(spark):
-    contents = [b"", b" \r\n\n", b'{"du_id":1,"ts":1,"note":"\xe9"}', b'{"du_id":1,"ts":-9223372036854775808}']
-    expected = ["no samples", "no samples", "not UTF-8 text", "line 1: ts is out of range"]
-    assert errors(deliveries(spark, contents)) == expected
+@pytest.mark.parametrize("decoder", [JSON_LINES, program_decoder(["cat"])], ids=["direct", "converted"])
+def test_files_without_text_or_samples_are_corrupt_but_any_time_or_extra_field_will_do(spark, decoder):
+    corrupt = [b"", b" \r\n\n", b'{"du_id":1,"ts":1,"note":"\xe9"}']
+    sound = [b'{"du_id":1,"ts":-9223372036854775808}', b'{"du_id":1,"ts":1,"fault":"none","closed":false}']
+    expected = ["no samples", "no samples", "not UTF-8 text", None, None]
+    assert errors(deliveries(spark, corrupt + sound), decoder) == expected
+
+
+def test_a_time_beyond_any_calendar_costs_only_its_own_sample(spark, store):
+    content = sample_lines((1, -(2**63), 1.0), (1, at(0), 2.0), (1, 2**63 - 1, 3.0))
+    ingest_deliveries(store, frame(spark, RAW_FILES, [("/data/raw/SITE1_MD_a-10s-1", T0, content)]))
+    assert rows_of(store[MEASUREMENTS].read(), "datetime", "temperature") == [(at(0), 2)]
+    assert rows_of(store[UNKEYED_SAMPLES].read().select("entry_no")) == [(0,), (2,)]
+
+
+def test_a_python_decoder_is_held_to_the_sample_schema(spark):
+    changes = [{"du_id": 1.9}, {"temperature": True}, {"ts": b"1"}, {"fault": object}, {"trace_0": np.arange(3)}]
+    decoder = python_decoder(lambda content: [{"du_id": np.int16(1), "ts": 1} | changes[content[0]]])
+    found = errors(deliveries(spark, [bytes([number]) for number in range(len(changes))]), decoder)
+    assert found == ["line 1: not a JSON sample"] * 3 + [None] * 2
+
+
+def test_native_files_are_converted_and_summed_up(spark, tmp_path):
+    def read_records(content: bytes):
+        for du_id, ts, *trace in struct.iter_unpack("<Hq2h", content):
+            yield {"du_id": du_id, "ts": ts, "trace_1": trace}
+
+    content = b"".join(struct.pack("<Hq2h", minute % 2, micros(at(minute)), -3, 4) for minute in range(3))
+    folder = write_tables(tmp_path, {"raw_files": [("/in/whole.bin", T0, content), ("/in/torn.bin", T0, content[:-1])]})
+
+    summary = convert_native_files(spark, folder, python_decoder(read_records))
+
+    found = rows_of(summary, "stem", "corrupt", "events", "waveforms", "devices", "last_ts")
+    assert found == [("torn", True, 0, 0, 0, None), ("whole", False, 3, 3, 2, at(2))]
 
 
 def test_a_large_file_is_shared_among_tasks_but_stays_sound_or_corrupt_as_a_whole(spark, setting):
