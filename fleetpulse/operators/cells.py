@@ -1,56 +1,28 @@
-"""Finding the devices within a radius of each other through a grid of cubic cells.
+"""Finding the devices within a radius of each other through a grid of cubic cells."""
 
-A cell is half the radius wide, so the devices of one cell are all in reach of each other.
-"""
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.geo import AXES, SMALLEST_CELL, cartesian, cell_code, chord, no_longer_than
-from fleetpulse.runtime import lookup, spread
-
-
-def as_others(points: DataFrame) -> DataFrame:
-    """Prefix the columns of `Cells.points` with other_, for the far side of a join."""
-    return points.withColumnsRenamed({name: f"other_{name}" for name in ("du_id", "cell", *AXES)})
+from fleetpulse.functions.geo import AXES, SMALLEST_CELL, cartesian, cell_code, chord
+from fleetpulse.runtime import spread
 
 
 class Cells:
-    """The registry in cells, for one great-circle radius. `points` holds du_id, x, y, z and cell."""
+    """The registry in cells that are `radii` times a great-circle radius wide. `points` holds du_id, x, y, z, cell."""
 
-    def __init__(self, devices: DataFrame, metres: float):
-        self._radius = chord(metres)
-        self._side = self._radius / 2
+    def __init__(self, devices: DataFrame, metres: float, radii: float):
+        self.radius = chord(metres)
+        self._side = self.radius * radii
         if self._side < SMALLEST_CELL:
-            raise ValueError(f"the radius must be at least {2 * SMALLEST_CELL:.1f} m")
+            raise ValueError(f"the radius must be at least {SMALLEST_CELL / radii:.1f} m")
         cell = cell_code(F.floor(F.col(axis) / self._side) for axis in AXES)
         self.points = devices.select("du_id", *cartesian()).withColumn("cell", cell)
 
-    def reach(self) -> DataFrame:
-        """Each point with every `other_cell` that may hold a device in reach; `covered` if all of its devices are."""
-        beyond_box = [(F.col(f"low_{axis}") - F.col(axis), F.col(axis) - F.col(f"high_{axis}")) for axis in AXES]
-        to_nearest_point = (F.greatest(*sides, F.lit(0.0)) for sides in beyond_box)
-        to_farthest_corner = (F.least(*sides) for sides in beyond_box)
-        covered = no_longer_than(to_farthest_corner, self._radius)
-        return (
-            self._with_cells_around()
-            .join(lookup(self._bounding_boxes()), "other_cell")
-            .where(no_longer_than(to_nearest_point, self._radius))
-            .select(*self.points.columns, "other_cell", covered.alias("covered"))
-        )
-
-    def other_in_reach(self) -> Column:
-        """Whether a point and the `as_others` point beside it lie within the radius."""
-        return no_longer_than((F.col(axis) - F.col(f"other_{axis}") for axis in AXES), self._radius)
-
-    def _with_cells_around(self) -> DataFrame:
+    def around(self) -> DataFrame:
+        """Each point with every `other_cell` that may hold a device in its reach, its own included."""
         around = spread(self.points, "du_id")
         for axis in AXES:
-            ends = (F.floor((F.col(axis) + offset) / self._side) for offset in (-self._radius, self._radius))
+            ends = (F.floor((F.col(axis) + offset) / self._side) for offset in (-self.radius, self.radius))
             around = around.withColumn(f"index_{axis}", F.explode(F.sequence(*ends)))
-        return around.withColumn("other_cell", cell_code(F.col(f"index_{axis}") for axis in AXES))
-
-    def _bounding_boxes(self) -> DataFrame:
-        return self.points.groupBy(F.col("cell").alias("other_cell")).agg(
-            *(F.min(axis).alias(f"low_{axis}") for axis in AXES), *(F.max(axis).alias(f"high_{axis}") for axis in AXES)
-        )
+        other_cell = cell_code(F.col(f"index_{axis}") for axis in AXES)
+        return around.select(*self.points.columns, other_cell.alias("other_cell"))

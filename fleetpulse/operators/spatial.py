@@ -1,44 +1,43 @@
-"""Comparing devices with the devices around them.
-
-Work is done per cell wherever that settles the matter, so a crowded spot never produces all pairs
-of its devices.
-"""
+"""Comparing devices with the devices around them. Even in a crowded area, no rows are made for pairs of devices."""
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.geo import CELL_BITS, tile_code
+from fleetpulse.functions.crowds import MIDDLES, any_within, middles_within
+from fleetpulse.functions.geo import AXES, CELL_BITS, tile_code
 from fleetpulse.functions.time import HOUR
-from fleetpulse.operators.cells import Cells, as_others
+from fleetpulse.operators.cells import Cells
 from fleetpulse.operators.components import with_component
 from fleetpulse.operators.resample import active_hours, bucket_means, in_every_bucket, with_time_bucket
-from fleetpulse.runtime import checkpoint, shuffled
+from fleetpulse.runtime import broadcast_if_small, checkpoint, lookup, shuffled
 
 NEIGHBOUR_METRES = 1500.0
 LINK_METRES = 1000.0
 
+# Medians are found per cell of this many radii. A cell with more devices than this shares them among tasks.
+MEDIAN_CELL_RADII = 8
+DEVICES_PER_TASK = 2048
+
+# The down devices of a cell travel as arrays of about this many points at most.
+POINTS_PER_ARRAY = 4096
+
 # Clusters are merged in tiles of 128 cells to a side, then 2,048, then everywhere.
 TILE_LEVELS = (7, 11, CELL_BITS)
 
 
-def _neighbourhoods(devices: DataFrame, metres: float) -> tuple[DataFrame, DataFrame]:
-    """Each device's hub (du_id, hub), and the devices in reach of each hub (hub, du_id), itself included.
+def neighbourhoods(cells: Cells) -> DataFrame:
+    """Each device in every group (cell, share) that needs its readings; in one of them it `asks` for its own median.
 
-    Devices that reach the same cells and the same single devices share one hub, which is a
-    128-bit hash of that set.
+    The shares of a crowded cell grow with the square root of its devices, as does the work per device.
     """
-    cells = Cells(devices, metres)
-    others = shuffled(as_others(cells.points))
-    reach = checkpoint(cells.reach())
-    singles = reach.where(~F.col("covered")).join(others, "other_cell").where(cells.other_in_reach())
-    parts = reach.where("covered").unionByName(singles, allowMissingColumns=True)
-    digest = [F.bit_xor(F.xxhash64(F.lit(seed), "other_cell", "other_du_id")) for seed in range(2)]
-    hubs = checkpoint(parts.groupBy("du_id").agg(F.struct(*digest).alias("hub")))
-    leaders = hubs.groupBy("hub").agg(F.min("du_id").alias("du_id"))
-    members = reach.join(shuffled(leaders), "du_id").join(others, "other_cell").where(cells.other_in_reach())
-    return hubs, members.select("hub", F.col("other_du_id").alias("du_id"))
+    shares = F.ceil(F.sqrt(F.count("*") / DEVICES_PER_TASK))
+    occupied = cells.points.groupBy(F.col("cell").alias("other_cell")).agg(shares.alias("shares"))
+    members = cells.around().join(lookup(occupied), "other_cell")
+    members = members.withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
+    asks = (F.col("cell") == F.col("other_cell")) & (F.pmod(F.hash("du_id"), "shares") == F.col("share"))
+    return members.select("du_id", *AXES, F.col("other_cell").alias("cell"), "share", asks.alias("asks"))
 
 
 def neighbour_temperature_check(
@@ -46,53 +45,50 @@ def neighbour_temperature_check(
 ) -> DataFrame:
     """Each registered device's hourly temperature beside the exact median of its neighbours'.
 
-    A neighbourhood is sorted once per hour with the device itself in it. Leaving the device out
-    shifts the middle by at most one place, so three values serve every device that shares it.
+    The middle of a neighbourhood is found with the device itself in it. Leaving the device out shifts
+    the middle by at most one place, so three values suffice.
     """
-    hubs, members = _neighbourhoods(devices, metres)
-    readings = measurements.where(F.col("temperature").isNotNull())
-    hourly = bucket_means(readings, HOUR, ["temperature"]).drop("n_rows")
-
-    ordered = Window.partitionBy("time", "hub").orderBy("temperature")
-    everyone = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = hourly.join(shuffled(members), "du_id").withColumn("n", F.count("*").over(everyone))
-    ranked = ranked.withColumn("place", F.row_number().over(ordered) - F.floor(F.col("n") / 2))
-    middles = ranked.groupBy("time", "hub").agg(
-        (F.count("*") - 1).alias("neighbours"),
-        *(F.max(F.when(F.col("place") == place, F.col("temperature"))).alias(f"middle_{place}") for place in range(3)),
-    )
+    cells = Cells(devices, metres, MEDIAN_CELL_RADII)
+    hourly = bucket_means(measurements.where(F.col("temperature").isNotNull()), HOUR, ["temperature"])
+    readings = hourly.select(F.unix_micros("time").alias("hour"), "du_id", F.col("temperature").alias("value"))
+    groups = readings.join(shuffled(neighbourhoods(cells)), "du_id").groupBy("hour", "cell", "share")
+    schema = f"hour bigint, du_id bigint, value double, n bigint, {', '.join(f'{name} double' for name in MIDDLES)}"
+    middles = groups.applyInArrow(middles_within(cells.radius, readings.columns), schema)
 
     def among_others(place: int) -> Column:
-        here, after = F.col(f"middle_{place}"), F.col(f"middle_{place + 1}")
-        return F.when(here < F.col("temperature"), here).otherwise(after)
+        here, after = F.col(MIDDLES[place]), F.col(MIDDLES[place + 1])
+        return F.when(here < F.col("value"), here).otherwise(after)
 
-    median = F.when(F.col("neighbours") % 2 == 1, among_others(0)).when(
-        F.col("neighbours") > 0, (among_others(0) + among_others(1)) / 2
-    )
-    return (
-        hourly.join(shuffled(hubs), "du_id")
-        .join(shuffled(middles), ["time", "hub"])
-        .select("time", "du_id", "temperature", "neighbours", median.alias("neighbour_median"))
-    )
+    others = F.col("n") - 1
+    median = F.when(others % 2 == 1, among_others(0)).when(others > 0, (among_others(0) + among_others(1)) / 2)
+    columns = {"temperature": F.col("value"), "neighbours": others, "neighbour_median": median}
+    return middles.withColumns(columns).select(F.timestamp_micros("hour").alias("time"), "du_id", *columns)
+
+
+def cell_links(down: DataFrame, cells: Cells) -> DataFrame:
+    """(hour, a, b) for the cells of which some `down` points (hour, du_id, cell, x, y, z) are in reach of each other."""
+    arrays = checkpoint(cells.points.groupBy("cell").agg(F.ceil(F.count("*") / POINTS_PER_ARRAY).alias("arrays")))
+    nearby = cells.around().where("cell < other_cell").select(F.col("cell").alias("a"), F.col("other_cell").alias("b"))
+    nearby = nearby.join(broadcast_if_small(arrays.select(F.col("cell").alias("b"))), "b", "left_semi").distinct()
+
+    grouped = down.join(broadcast_if_small(arrays), "cell").groupBy("hour", "cell", F.pmod(F.hash("du_id"), "arrays"))
+    crowds = grouped.agg(F.collect_list(F.array(*AXES)).alias("points"))
+    here, there = (crowds.selectExpr("hour", f"cell AS {end}", f"points AS points_{end}") for end in "ab")
+    pairs = here.join(shuffled(nearby), "a").join(shuffled(there), ["hour", "b"])
+    return pairs.where(any_within(F.col("points_a"), F.col("points_b"), cells.radius)).select("hour", "a", "b")
 
 
 def outage_clusters(measurements: DataFrame, devices: DataFrame, metres: float = LINK_METRES) -> DataFrame:
     """Group the registered devices that were down in the same hour into connected areas.
 
-    Only hours in which some device reported count. A cluster is named after its least du_id.
+    Only hours in which some device reported count. A cluster is named after its least du_id. Cells are
+    half a radius wide, so the devices of one are all linked, and only cells need connecting.
     """
-    cells = Cells(devices, metres)
+    cells = Cells(devices, metres, radii=0.5)
     grid = in_every_bucket(devices, with_time_bucket(measurements, HOUR))
     silent = grid.join(shuffled(active_hours(measurements)), ["time", "du_id"], "left_anti")
-    silent = checkpoint(silent.select(F.unix_micros("time").alias("hour"), "du_id"))
-    down = silent.join(cells.points, "du_id", "left")
-
-    # Two cells are linked if any down device of one finds a down device of the other in reach.
-    onward = cells.reach().where(F.col("cell") < F.col("other_cell"))
-    seekers = silent.join(shuffled(onward), "du_id").withColumnsRenamed({"cell": "a", "other_cell": "b"})
-    targets = as_others(down).withColumnRenamed("hour", "other_hour")
-    found = (F.col("hour") == F.col("other_hour")) & (F.col("b") == F.col("other_cell")) & cells.other_in_reach()
-    links = seekers.join(shuffled(targets), found, "left_semi").select("hour", "a", "b")
+    down = checkpoint(silent.select(F.unix_micros("time").alias("hour"), "du_id").join(cells.points, "du_id"))
+    links = cell_links(down, cells)
 
     tiles = [partial(tile_code, level=level) for level in TILE_LEVELS]
     labelled = with_component(down.select("hour", "du_id", "cell"), links, "hour", "cell", tiles)
