@@ -1,40 +1,40 @@
 -- The uptime calculations as Spark SQL table functions over the measurements table.
--- Windows over rows are cut into hours, and presence is packed into words of up to 60 ticks before
--- the shuffle, so a busy device weighs no more on a task than any other.
+-- Rows are gathered per device and hour before the shuffle and never joined one by one, so a busy
+-- device weighs no more on a task than any other.
 
--- The ticks of a range. Each has a place in a word, and words are numbered in time order.
-CREATE OR REPLACE TEMPORARY FUNCTION fleet_ticks(since TIMESTAMP, until TIMESTAMP)
-RETURNS TABLE (datetime TIMESTAMP, word BIGINT, place INT)
-RETURN
-WITH ticks AS (
-    SELECT datetime, unix_micros(datetime) - pmod(unix_micros(datetime), {hour}) AS hour
-    FROM (SELECT DISTINCT datetime FROM {table} WHERE datetime BETWEEN since AND until)
-),
-ranked AS (SELECT *, row_number() OVER (PARTITION BY hour ORDER BY datetime) - 1 AS earlier FROM ticks)
-SELECT datetime, hour + earlier div 60, earlier % 60 FROM ranked;
-
--- Every word of every device ever seen, with the times of its ticks. Bit 59 - place says whether the
--- device has a row at that tick (reported), and whether the row holds a temperature (measured).
+-- Every device ever seen with every word: up to 60 ticks of one hour, numbered in time order. Bit
+-- 59 - place of `reported` says whether the device has a row at that tick. Devices are dealt into
+-- stripes, and each stripe gets its own copy of the words.
 CREATE OR REPLACE TEMPORARY FUNCTION fleet_words(since TIMESTAMP, until TIMESTAMP)
-RETURNS TABLE (du_id BIGINT, word BIGINT, times ARRAY<TIMESTAMP>, reported BIGINT, measured BIGINT)
+RETURNS TABLE (du_id BIGINT, word BIGINT, times ARRAY<TIMESTAMP>, reported BIGINT)
 RETURN
-WITH ticks AS (SELECT * FROM fleet_ticks(since, until)),
-words AS (SELECT word, sort_array(collect_list(datetime)) AS times FROM ticks GROUP BY word),
-bits AS (
-    SELECT du_id, word, shiftleft(1L, 59 - place) AS bit, temperature
-    FROM {table} LEFT JOIN ticks USING (datetime)
+WITH reports AS (
+    SELECT datetime, du_id, unix_micros(datetime) - pmod(unix_micros(datetime), {hour}) AS hour
+    FROM {table}
     WHERE datetime BETWEEN since AND until
-    UNION ALL
-    SELECT du_id, explode((SELECT collect_list(word) FROM words)), 0, NULL
-    FROM (SELECT /*+ REPARTITION({partitions}, du_id) */ DISTINCT du_id FROM {table})
 ),
-packed AS (
-    SELECT du_id, word, bit_or(bit) AS reported, bit_or(if(temperature IS NULL, 0, bit)) AS measured
-    FROM bits
-    GROUP BY du_id, word
+ticks AS (
+    SELECT *, hour + (row_number() OVER (PARTITION BY hour ORDER BY datetime) - 1) div 60 AS word
+    FROM (SELECT DISTINCT hour, datetime FROM reports)
+),
+words AS (
+    SELECT *, explode(sequence(0, {partitions} - 1)) AS stripe
+    FROM (SELECT hour, word, sort_array(collect_list(datetime)) AS times FROM ticks GROUP BY hour, word)
+),
+fleet AS (
+    SELECT /*+ REPARTITION({partitions}, stripe) */ du_id, pmod(hash(du_id), {partitions}) AS stripe
+    FROM (SELECT DISTINCT du_id FROM {table})
+),
+own AS (SELECT du_id, hour, collect_list(datetime) AS seen FROM reports GROUP BY du_id, hour),
+compared AS (
+    SELECT /*+ MERGE(words, own), REPARTITION({partitions}, du_id) */
+           du_id, word, times, array_except(times, seen) AS missed
+    FROM fleet JOIN words USING (stripe) LEFT JOIN own USING (du_id, hour)
 )
-SELECT /*+ REPARTITION({partitions}, du_id) */ du_id, word, times, reported, measured
-FROM packed LEFT JOIN words USING (word);
+SELECT du_id, word, times,
+       coalesce(aggregate(missed, shiftleft(shiftleft(1L, size(times)) - 1, 60 - size(times)),
+                          (bits, tick) -> bits - shiftleft(1L, int(60 - array_position(times, tick)))), 0)
+FROM compared;
 
 CREATE OR REPLACE TEMPORARY FUNCTION stored_uptime_series(start_ts TIMESTAMP, end_ts TIMESTAMP)
 RETURNS TABLE (dt TIMESTAMP, du STRING, uptime DECIMAL(20, 6))
@@ -69,34 +69,52 @@ cells AS (
 )
 SELECT tick, du_id, (unix_micros(tick) - unix_micros(started)) * 0.000001 FROM cells;
 
+-- A step leads from a tick to the next. A device earns the steps that its own readings also make, so only
+-- the hours in which it has any are looked at. A credited step spans at most the turn of one hour.
 CREATE OR REPLACE TEMPORARY FUNCTION uptime_in_range(start_time TIMESTAMP, end_time TIMESTAMP)
 RETURNS TABLE (du BIGINT, uptime_seconds DECIMAL(20, 6), uptime_percentage DECIMAL(5, 2))
 RETURN
-WITH words AS (
-    SELECT du_id, times, measured,
-           lag(element_at(times, -1)) OVER own AS tick_before,
-           lag(bit_get(measured, 60 - size(times))) OVER own AS bit_before
-    FROM fleet_words(start_time, end_time)
-    WINDOW own AS (PARTITION BY du_id ORDER BY word)
+WITH reports AS (
+    SELECT du_id, temperature, unix_micros(datetime) AS moment, moment - pmod(moment, {hour}) AS hour
+    FROM {table}
+    WHERE datetime BETWEEN start_time AND end_time
 ),
-steps AS (
-    SELECT du_id,
-           unix_micros(tick) AS moment,
-           moment - unix_micros(if(place = 0, tick_before, times[place - 1])) AS length,
-           if(place = 0, bit_before, bit_get(measured, 60 - place)) = 1 AS measured_before,
-           bit_get(measured, 59 - place) = 1 AS measured_now
-    FROM words LATERAL VIEW posexplode(times) AS place, tick
+hours AS (SELECT hour, sort_array(collect_set(moment)) AS ticks FROM reports GROUP BY hour),
+measured AS (
+    SELECT du_id, hour, sort_array(collect_list(moment)) AS own
+    FROM reports
+    WHERE temperature IS NOT NULL
+    GROUP BY du_id, hour
+),
+inside AS (
+    SELECT /*+ MERGE(hours) */ du_id, hour, own[0] AS earliest,
+           if(own[0] = ticks[0], own[0], NULL) AS opening,
+           if(element_at(own, -1) = element_at(ticks, -1), element_at(own, -1), NULL) AS closing,
+           if(size(own) = size(ticks), element_at(own, -1) - own[0], aggregate(
+               transform(own, (moment, place) -> if(
+                   get(ticks, int(array_position(ticks, moment))) = get(own, place + 1), own[place + 1] - moment, 0
+               )),
+               0L, (total, step) -> total + step
+           )) AS credit
+    FROM measured JOIN hours USING (hour)
+),
+turns AS (SELECT *, opening - lag(closing) OVER (PARTITION BY du_id ORDER BY hour) AS turn FROM inside),
+credits AS (
+    SELECT du_id, min(earliest) AS earliest, sum(credit + if(turn < {uncredited_step}, turn, 0)) AS credit
+    FROM turns
+    GROUP BY du_id
+),
+fleet AS (
+    SELECT du_id, (SELECT array(min(moment), max(moment)) FROM reports) AS ends
+    FROM (SELECT DISTINCT du_id FROM {table})
 ),
 totals AS (
     SELECT du_id,
-           sum(CASE WHEN measured_now AND length IS NULL THEN {first_tick_credit}
-                    WHEN measured_now AND measured_before AND length < {uncredited_step} THEN length
-                    ELSE 0 END) * 0.000001 AS seconds,
-           (max(moment) - min(moment) + {first_tick_credit}) * 0.000001 AS span
-    FROM steps
-    GROUP BY du_id
+           coalesce(credit + if(earliest = ends[0], {first_tick_credit}, 0), 0) * 0.000001 AS seconds,
+           (ends[1] - ends[0] + {first_tick_credit}) * 0.000001 AS span
+    FROM fleet LEFT JOIN credits USING (du_id)
 )
-SELECT du_id, seconds, (20000 * seconds + span) div (2 * span) * 0.01 FROM totals;
+SELECT du_id, seconds, coalesce((20000 * seconds + span) div (2 * span) * 0.01, 0) FROM totals;
 
 CREATE OR REPLACE TEMPORARY FUNCTION time_to_next_sample()
 RETURNS TABLE (date TIMESTAMP, du BIGINT, uptime_seconds DECIMAL(20, 6))

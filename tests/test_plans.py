@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from fleetpulse.operators.decoding import decode_files
 from fleetpulse.operators.presence import Presence
 from fleetpulse.operators.uptime import time_to_next_sample
+from fleetpulse.operators.uptime_functions import register_uptime_functions
 from fleetpulse.plans.catalog import all_queries
-from fleetpulse.schemas import RAW_FILES
+from fleetpulse.schemas import MEASUREMENTS, RAW_FILES
 from fleetpulse.sources.tables import read_table
 from tests.support import plan_of
 
@@ -57,6 +58,18 @@ def test_ticks_are_broadcast_only_while_they_are_few(plan, monkeypatch):
     assert "BroadcastExchange" not in plan("running_uptime")
 
 
+def test_the_sql_functions_scan_sparingly_and_build_a_grid_only_to_return_it(spark, plan, data_root):
+    read_table(spark, str(data_root / "sf0.001"), MEASUREMENTS).createOrReplaceTempView("minutes")
+    register_uptime_functions(spark, "minutes")
+    period = "TIMESTAMP '2025-03-01', TIMESTAMP '2025-04-01'"
+    most_scans = {"running_uptime()": 3, f"stored_uptime_series({period})": 4, f"uptime_in_range({period})": 4}
+    for call, scans in most_scans.items():
+        text = plan_of(spark.sql(f"SELECT * FROM {call}"))
+        assert len(set(re.findall(r"FileScan.*", text))) <= scans
+        assert not re.search(r"keys=\[\], functions=\[collect", text)
+        assert ("Generate" in text) != call.startswith("uptime_in_range")
+
+
 def test_a_file_is_parsed_once_and_inside_the_jvm(spark, data_root):
     decoded = decode_files(read_table(spark, str(data_root / "sf0.001"), RAW_FILES))
     text = decoded._jdf.queryExecution().optimizedPlan().toString()
