@@ -6,10 +6,10 @@ import shlex
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from fleetpulse.functions.time import Period, instant
-from fleetpulse.jobs import bookkeeping, convert, dashboards, ingest, setup, uptime
+from fleetpulse.jobs import bookkeeping, convert, dashboards, folders, setup, uptime
 from fleetpulse.operators.files import DEFAULT_RULES, WatchRules
 from fleetpulse.operators.uptime import DEFAULT_START
 from fleetpulse.plans.catalog import all_queries
@@ -19,10 +19,12 @@ from fleetpulse.sources.decoders import JSON_LINES, Decoder, program_decoder
 from fleetpulse.sources.folders import read_folder, read_log_folder, read_registry_batch
 from fleetpulse.sources.store import Store
 from fleetpulse.sources.tables import read_table
-from fleetpulse.streaming.files import watch_folder
+from fleetpulse.streaming.files import ingest_live
+from fleetpulse.streaming.live_fleet import FLEET_STATUS, follow_fleet, silence_alerts
+from fleetpulse.streaming.live_spectra import follow_spectra
 from fleetpulse.streaming.run import Run
 
-QUERY_OPTIONS = ("period", "du_ids", "at", "start")
+QUERY_OPTIONS = ("period", "du_ids", "at", "start", "stored_tier")
 
 
 def _session() -> SparkSession:
@@ -38,7 +40,14 @@ def _rules(args: argparse.Namespace) -> WatchRules:
 
 
 def _decoder(args: argparse.Namespace) -> Decoder:
-    return program_decoder(shlex.split(args.converter)) if args.converter else JSON_LINES
+    return program_decoder(shlex.split(args.converter), args.converter_timeout) if args.converter else JSON_LINES
+
+
+def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=80)
 
 
 def _list(_: argparse.Namespace) -> None:
@@ -53,11 +62,7 @@ def _query(args: argparse.Namespace) -> None:
     options = {name: getattr(args, name) for name in QUERY_OPTIONS if getattr(args, name) is not None}
     if unknown := options.keys() - inspect.signature(query).parameters.keys():
         raise SystemExit(f"{args.name} takes no {', '.join(sorted(unknown))}")
-    result = query(_session(), args.tables, **options)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(truncate=80)
+    _deliver(query(_session(), args.tables, **options), args)
 
 
 def _setup(args: argparse.Namespace) -> None:
@@ -78,14 +83,30 @@ def _register(args: argparse.Namespace) -> None:
 def _watch(args: argparse.Namespace) -> None:
     """Load every file that arrives in a folder."""
     run = Run(args.restart_state, None if args.once else timedelta(seconds=args.interval))
-    watch_folder(
-        args.folder, _store(args), run, _rules(args), _decoder(args), args.archive, args.files_per_batch
-    ).awaitTermination()
+    followers = (follow_fleet, follow_spectra) if args.live else ()
+    options = {"archive": args.archive, "files_per_batch": args.files_per_batch}
+    query = ingest_live(args.folder, _store(args), followers, run, rules=_rules(args), decoder=_decoder(args), **options)
+    query.awaitTermination()
+
+
+def _status(args: argparse.Namespace) -> None:
+    """Give each device's status, as kept by watch --live."""
+    _deliver(_store(args)[FLEET_STATUS].read(), args)
+
+
+def _alerts(args: argparse.Namespace) -> None:
+    """Give the open and closed silence alerts, as kept by watch --live."""
+    _deliver(silence_alerts(_store(args)), args)
+
+
+def _chart(args: argparse.Namespace) -> None:
+    """Give temperature and voltage for a period from the rollups kept by watch --live, at the fitting zoom."""
+    _deliver(dashboards.zoom_level(_store(args), args.period or Period.last(dashboards.DEFAULT_LENGTH)), args)
 
 
 def _backfill(args: argparse.Namespace) -> None:
     """Load the backlog of a folder in one batch."""
-    ingest.backfill_folder(_store(args), args.folder, _rules(args), _decoder(args)).groupBy("status").count().show()
+    folders.backfill_folder(_store(args), args.folder, _rules(args), _decoder(args)).groupBy("status").count().show()
 
 
 def _convert(args: argparse.Namespace) -> None:
@@ -136,7 +157,11 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--du-ids", nargs="+", type=int, metavar="DU_ID")
     query.add_argument("--at", type=instant, metavar="TIME")
     query.add_argument("--start", type=instant, metavar="TIME")
-    query.add_argument("--output", help="write Parquet to this new folder instead of showing the first rows")
+    query.add_argument("--stored-tier", action="store_const", const=True, help="read the store's expanded spectra")
+
+    chart = command("chart", _chart, "store")
+    for sub in (query, chart, command("status", _status, "store"), command("alerts", _alerts, "store")):
+        sub.add_argument("--output", help="write Parquet to this new folder instead of showing the first rows")
 
     command("setup", _setup, "store").add_argument("--tables", help="a folder of NAME.parquet or NAME.csv tables")
     command("register", _register, "file", "store").add_argument("--batch-id", type=int, required=True)
@@ -146,11 +171,13 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("--restart-state", help="the stream's checkpoint folder; by default inside the store")
     watch.add_argument("--interval", type=float, default=5, help="seconds between looks at the folder")
     watch.add_argument("--files-per-batch", type=int)
+    watch.add_argument("--live", action="store_true", help="also keep uptime, status, alerts and panels current")
     watch.add_argument("--once", action="store_true", help="stop after the files that are there now")
 
     backfill = command("backfill", _backfill, "folder", "store")
     for sub in (watch, backfill, command("convert", _convert, "folder", "store")):
         sub.add_argument("--converter", help="a command that turns a native file on its input into JSON lines")
+        sub.add_argument("--converter-timeout", type=float, help="seconds per file; by default there is no limit")
     for sub in (watch, backfill):
         sub.add_argument("--pattern", default=DEFAULT_RULES.pattern, help="the names to load")
         sub.add_argument("--ignore-suffix", action="append", default=[], help="the ending of unfinished files")
@@ -158,7 +185,7 @@ def _parser() -> argparse.ArgumentParser:
     command("import-logs", _import_logs, "folder", "store")
     command("update-uptime", _update_uptime, "store").add_argument("--start", type=instant, default=DEFAULT_START)
 
-    for sub in (query, command("dashboards", _dashboards, "store")):
+    for sub in (query, chart, command("dashboards", _dashboards, "store")):
         sub.add_argument("--period", nargs=2, type=instant, action=_PeriodOption, metavar=("FROM", "TO"))
     return parser
 

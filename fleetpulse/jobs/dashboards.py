@@ -151,6 +151,12 @@ def refresh_recent_spectra(
         table.replace_dates(table.read({cutoff.date()}).where(F.col("datetime") >= time_lit(cutoff)), expiring)
 
 
+def tiered_panel(store: Store, period: Period, du_ids: Collection[int] | None = None) -> DataFrame:
+    """`tiered_spectrum` from the stored recent tier, which must reach back a month from the period's end."""
+    recent, spectra = store[RECENT_SPECTRA].scan(period), store[SPECTRA].scan(period)
+    return spectrum.tiered_spectrum(recent, spectra, store[FREQUENCY_AXES].read(), period.end, period, du_ids)
+
+
 def refresh_device_sketches(store: Store, measurements: DataFrame) -> None:
     """Store one small sketch per hour, from which the active devices of any range can be estimated."""
     store[DEVICE_SKETCHES].overwrite(hourly_device_sketches(measurements))

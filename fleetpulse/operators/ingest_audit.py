@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetpulse.functions.arrays import longest
 from fleetpulse.functions.paths import directly_in, file_name
 from fleetpulse.functions.time import DAY, HOUR, SECOND, bucket, floor_div, micros, micros_between
 from fleetpulse.operators.files import DEFAULT_RULES, WatchRules, arrivals
 from fleetpulse.operators.logs import logged_failures
 from fleetpulse.operators.ordered import values_at_ranks, with_next
 from fleetpulse.operators.rollup import has_key, with_minute
-from fleetpulse.runtime import checkpoint
+from fleetpulse.runtime import checkpoint, narrowed, shuffled
+from fleetpulse.schemas import TRACES
 
 # An acquisition file's name, capturing its run, station and sequence number.
 RUN_FILE = r"\ASITE1_\d{8}_\d{6}_RUN(\d{1,9})_MD_st(\d{1,9})-10s-(\d{1,9})\.bin\z"
@@ -113,3 +115,37 @@ def raw_traffic_profile(raw_samples: DataFrame) -> DataFrame:
     return devices.select(
         "du_id", "n_rows", "samples", share.alias("share"), "peak_samples", "peak_minute", "late_hour", "late_day"
     )
+
+
+def verify_loaded_files(
+    raw_samples: DataFrame, measurements: DataFrame, spectra: DataFrame, ledger: DataFrame
+) -> DataFrame:
+    """Per converted file, how many of its samples and waveforms no stored row lists, and whether the ledger is right.
+
+    A recorded file is verified or incomplete; any other is unrecorded if all of it is stored, else waiting.
+    """
+    rows = raw_samples.withColumn("at", F.when(has_key(), F.unix_micros("ts")))
+    samples = rows.groupBy("filename", "du_id", "at").agg(F.bool_or(longest(TRACES).isNotNull()).alias("traced"))
+    hour = F.expr(f"at div {micros(HOUR)}").alias("hour")
+    hours = checkpoint(rows.select(hour).distinct())
+
+    def listed_in(table: DataFrame, is_spectrum: bool) -> DataFrame:
+        return table.select("du_id", F.explode("ts_list").alias("at"), F.lit(is_spectrum).alias("is_spectrum"))
+
+    # Of all history, only the hours that the files touch are shuffled.
+    listed = narrowed(listed_in(measurements, False).union(listed_in(spectra, True)).select("*", hour), hours)
+    held = listed.groupBy("du_id", "at").agg(
+        F.bool_or(~F.col("is_spectrum")).alias("has_reading"), F.bool_or("is_spectrum").alias("has_spectrum")
+    )
+    checked = samples.where("at IS NOT NULL").join(shuffled(held), ["du_id", "at"], "left").fillna(False)
+    unkeyed = samples.where("at IS NULL").select("filename")
+    files = checked.unionByName(unkeyed, allowMissingColumns=True).groupBy("filename").agg(
+        F.count("at").alias("samples"),
+        F.count_if("traced").alias("waveforms"),
+        F.count_if(~F.col("has_reading")).alias("missing_samples"),
+        F.count_if(F.col("traced") & ~F.col("has_spectrum")).alias("missing_waveforms"),
+    )
+    complete = F.expr("samples > 0 AND missing_samples = 0 AND missing_waveforms = 0")
+    recorded = F.col("date_record").isNotNull()
+    status = F.when(recorded & complete, "verified").when(recorded, "incomplete").when(complete, "unrecorded")
+    return files.join(ledger, "filename", "left").select(*files.columns, status.otherwise("waiting").alias("status"))

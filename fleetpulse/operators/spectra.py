@@ -171,5 +171,5 @@ def tiered_spectrum(
     return (
         points.where(F.col("frequency") > LOW_CUT_OFF)
         .groupBy("du_id", "tier", "frequency")
-        .agg(*(F.avg(channel).alias(channel) for channel in TIER_CHANNELS))
+        .agg(F.count("*").alias("n_points"), *(F.avg(channel).alias(channel) for channel in TIER_CHANNELS))
     )

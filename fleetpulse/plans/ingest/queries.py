@@ -4,9 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.jobs import bookkeeping, convert, ingest
-from fleetpulse.operators import files, ingest_audit
+from fleetpulse.operators import acquisition, files, ingest_audit
 from fleetpulse.plans.workspace import store_with, with_match_flag
-from fleetpulse.schemas import FILE_EVENTS, LEDGER, LISTINGS, RAW_FILES, RAW_SAMPLES, REJECTS, WATCHER_LOGS
+from fleetpulse.schemas import (
+    FILE_EVENTS,
+    LEDGER,
+    LISTINGS,
+    MEASUREMENTS,
+    RAW_FILES,
+    RAW_SAMPLES,
+    REJECTS,
+    SPECTRA,
+    WATCHER_LOGS,
+)
 from fleetpulse.sources.decoders import JSON_LINES, Decoder
 from fleetpulse.sources.store import Store
 from fleetpulse.sources.tables import read_table, read_tables
@@ -97,6 +107,16 @@ def retry_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_audit.retry_backlog(*read_tables(spark, data_dir, WATCHER_LOGS, LEDGER, RAW_FILES, RAW_SAMPLES))
 
 
+def verify_loaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Before raw files are deleted: whether each one's samples and waveforms are stored, and the ledger agrees."""
+    return ingest_audit.verify_loaded_files(*read_tables(spark, data_dir, RAW_SAMPLES, MEASUREMENTS, SPECTRA, LEDGER))
+
+
+def acquisition_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each acquisition run yielded in files, devices, minutes of data and spectra."""
+    return acquisition.run_report(*read_tables(spark, data_dir, LEDGER, MEASUREMENTS, SPECTRA))
+
+
 def raw_traffic_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's raw traffic: flooding, repeats and how late its samples come."""
     return ingest_audit.raw_traffic_profile(read_table(spark, data_dir, RAW_SAMPLES))

@@ -81,11 +81,21 @@ def expand_recent_spectra(spark: SparkSession, data_dir: str, at: Moment = NOW)
 
 
 def tiered_spectrum(
-    spark: SparkSession, data_dir: str, period: Period = BOTH_TIERS, du_ids: Collection[int] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    period: Period = BOTH_TIERS,
+    du_ids: Collection[int] | None = None,
+    stored_tier: bool = False,
 ) -> DataFrame:
-    """Each device's unweighted mean spectrum for the period's last month, and for everything older."""
+    """Each device's unweighted mean spectrum for the period's last month, and for everything older.
+
+    With `stored_tier`, `data_dir` is a store whose expanded recent tier serves the last month.
+    """
+    if stored_tier:
+        return dashboards.tiered_panel(Store(spark, data_dir), period, du_ids).drop("n_points")
     rows, axes = _spectra_and_axes(spark, data_dir, period)
-    return spectra.tiered_spectrum(spectra.recent_tier(rows, axes, period.end), rows, axes, period.end, period, du_ids)
+    recent = spectra.recent_tier(rows, axes, period.end)
+    return spectra.tiered_spectrum(recent, rows, axes, period.end, period, du_ids).drop("n_points")
 
 
 def fleet_spectrogram(spark: SparkSession, data_dir: str) -> DataFrame:

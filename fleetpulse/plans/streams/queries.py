@@ -4,8 +4,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetpulse.functions.spans import NO_TIME
+from fleetpulse.functions.time import DAY, Period
+from fleetpulse.jobs.dashboards import tiered_panel
 from fleetpulse.jobs.ingest import ingested_minutes
 from fleetpulse.jobs.uptime import UPTIME
+from fleetpulse.plans.defaults import NOW
 from fleetpulse.plans.workspace import store_with
 from fleetpulse.schemas import (
     DEVICES,
@@ -20,7 +24,9 @@ from fleetpulse.schemas import (
 )
 from fleetpulse.sources.store import Store
 from fleetpulse.sources.tables import stream_table
-from fleetpulse.streaming import files, minutes, status
+from fleetpulse.streaming import files, live_fleet, live_spectra, minutes, status
+
+UNTIL_TOMORROW = Period.between("2025-03-01", NOW + DAY)
 
 # Jobs that accept any order take a large table in batches. The others take it in one, because the
 # order of a table's files says nothing about the order of its rows.
@@ -30,13 +36,40 @@ _in_batches = partial(stream_table, files_per_batch=10_000)
 def watch_folder_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each arriving file once into the minute tables, with ledger and reject log.
 
-    `fleetpulse.streaming.files.watch_folder` runs the same stream on a real folder and archives it.
+    `fleetpulse.streaming.files.watch_folder` loads a real folder in the same way, and archives it.
     """
     store = store_with(spark, data_dir, LEDGER)
     files.ingest_stream(stream_table(spark, data_dir, RAW_FILES), store).awaitTermination()
     return ingested_minutes(store)
 
 
+def ingest_settled_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wait for each delivery's size to settle, load it once, and try again when a failed file returns.
+
+    `fleetpulse.streaming.files.watch_folder` runs the same cycle on a real folder.
+    """
+    store = store_with(spark, data_dir, LEDGER)
+    deliveries, listings = (stream_table(spark, data_dir, schema) for schema in (RAW_FILES, LISTINGS))
+    files.ingest_settled(deliveries, listings, store).awaitTermination()
+    return files.attempt_report(store)
+
+
+def live_fleet_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest arriving files into a store, keeping its uptime, status, alerts and charts current; return the status."""
+    store = store_with(spark, data_dir, LEDGER, MEASUREMENTS)
+    files.ingest_live(stream_table(spark, data_dir, RAW_FILES), store, [live_fleet.follow_fleet]).awaitTermination()
+    return store[live_fleet.FLEET_STATUS].read()
+
+
+def live_spectrum_panel(spark: SparkSession, data_dir: str, period: Period = UNTIL_TOMORROW) -> DataFrame:
+    """Ingest a day of arriving waveforms while the recent tier ages, and serve the spectrum panel from that tier."""
+    store = store_with(spark, data_dir, LEDGER, SPECTRA, FREQUENCY_AXES)
+    live_spectra.follow_spectra(store, NO_TIME, now=period.end - DAY)
+    follower = partial(live_spectra.follow_spectra, now=period.end)
+    files.ingest_live(stream_table(spark, data_dir, RAW_FILES), store, [follower]).awaitTermination()
+    return tiered_panel(store, period)
+
+
 def stream_dedupe_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The work queue: each newly announced file name once, across repeated events and restarts."""
     store = store_with(spark, data_dir, LEDGER)

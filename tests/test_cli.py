@@ -1,3 +1,5 @@
+from uuid import uuid4
+
 import pytest
 
 from fleetpulse.cli import main
@@ -5,6 +7,7 @@ from fleetpulse.jobs.bookkeeping import LOGGED_REJECTS
 from fleetpulse.jobs.dashboards import GAUGE_PANELS, SPECTRUM_PANEL
 from fleetpulse.plans.catalog import all_queries
 from fleetpulse.schemas import MEASUREMENTS
+from fleetpulse.streaming.minutes import ACTIVE_DEVICES
 from tests.support import at, put_file, rows_of, sample_lines
 
 
@@ -18,12 +21,42 @@ def test_an_option_that_a_query_lacks_is_refused():
         main(["query", "device_positions", "anywhere", "--du-ids", "1"])
 
 
-def test_from_an_empty_store_to_a_dashboard(spark, store, tmp_path):
-    """The files and log lines are made up for the test."""
+def run(*arguments) -> None:
+    main([str(argument) for argument in arguments])
+
+
+def test_files_dropped_into_a_folder_update_uptime_status_alerts_and_charts(spark, store, tmp_path):
+    """The files are made up for the test. The second is late, and ends one silence while it starts another."""
+
+    def drop(number: int, *samples: tuple) -> None:
+        put_file(tmp_path / "in" / f"SITE1_MD_a-10s-{number}", sample_lines(*samples))
+        run("watch", tmp_path / "in", store.root, "--once", "--live", "--archive", tmp_path / "archive")
 
-    def run(*arguments) -> None:
-        main([str(argument) for argument in arguments])
+    def output(*command):
+        run(*command, "--output", folder := tmp_path / uuid4().hex)
+        return spark.read.parquet(str(folder))
 
+    drop(1, (1, at(58), 4.0), (1, at(62), 6.0), (2, at(58), 1.0), (3, at(62), 0.0))
+    assert rows_of(output("alerts", store.root)) == [(1, at(58), at(62)), (2, at(58), None)]
+
+    drop(2, (1, at(60), 8.0), (2, at(65), None))
+
+    assert rows_of(output("alerts", store.root)) == [(1, at(62), None), (2, at(58), at(65)), (3, at(62), None)]
+    assert rows_of(output("status", store.root)) == [
+        (1, 3, 2, at(62), 240, 360, 6, None, 0, True),
+        (2, 2, 2, at(65), 0, 0, 1, None, 1, False),
+        (3, 1, 1, at(62), 0, 0, 0, None, 0, True),
+    ]
+    month = ("--period", "2024-01-01", "2024-02-01")
+    served = output("query", "stored_uptime_series", store.root, *month).where("du = '1'")
+    assert rows_of(served, "dt", "uptime") == [(at(58), 0), (at(60), 120), (at(62), 240), (at(65), 0)]
+    chart = output("chart", store.root, *month).where("du_id = 1")
+    assert rows_of(chart, "time", "temperature") == [(at(0), 4), (at(60), 7)]
+    assert rows_of(store[ACTIVE_DEVICES].read()) == [(at(0), 2), (at(60), 3)]
+
+
+def test_from_an_empty_store_to_a_dashboard(spark, store, tmp_path):
+    """The files and log lines are made up for the test."""
     put_file(tmp_path / "devices.csv", b"10.5,45,1,\n10.6,45,2,900\n")
     put_file(tmp_path / "logs" / "processed", b"SITE1_MD_a-10s-0\r\n")
     put_file(tmp_path / "logs" / "error.log", b"2024-01-01T00:00:00+00:00 | /in/x | ERROR: full\n")
@@ -38,7 +71,7 @@ def test_from_an_empty_store_to_a_dashboard(spark, store, tmp_path):
         run("register", tmp_path / "devices.csv", store.root, "--batch-id", 2)
     run("import-logs", tmp_path / "logs", store.root)
     run("backfill", tmp_path / "old", store.root)
-    run("watch", tmp_path / "in", store.root, "--once", "--pattern", "RUN_*")
+    run("watch", tmp_path / "in", store.root, "--once", "--pattern", "RUN_*", "--converter", "cat")
     run("update-uptime", store.root)
     run("dashboards", store.root, *period)
     run("query", "bucketed_temperature", store.root, *period, "--output", tmp_path / "chart")

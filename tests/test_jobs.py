@@ -7,10 +7,12 @@ from uuid import uuid4
 
 import pytest
 
+from fleetpulse.functions.spans import NO_TIME
 from fleetpulse.functions.time import Period, micros
 from fleetpulse.jobs import bookkeeping, convert, dashboards, ingest, load, setup, uptime
 from fleetpulse.operators.resample import bucket_ladder_rollups
 from fleetpulse.operators.spectra import recent_tier
+from fleetpulse.plans.spectra.queries import tiered_spectrum
 from fleetpulse.schemas import (
     DEVICES,
     FILE_EVENTS,
@@ -26,6 +28,8 @@ from fleetpulse.schemas import (
 )
 from fleetpulse.sources.store import Store
 from fleetpulse.sources.tables import read_tables
+from fleetpulse.streaming.live_spectra import follow_spectra
+from fleetpulse.streaming.minutes import daily_spectra
 from tests.support import (
     Stopped,
     StoppingStore,
@@ -229,3 +233,43 @@ def test_a_later_refresh_of_the_recent_tier_drops_expired_rows_and_repeats_none(
 
     assert store[dashboards.RECENT_SPECTRA].read().count() == 8
     assert_same(store[dashboards.RECENT_SPECTRA].read(), recent_tier(spectra, axes, now))
+
+
+def test_logged_samples_rebuild_a_minute_from_the_row_that_was_there_first(spark, store):
+    """The stored minute already lists the first sample, with another value. The last waveform makes it mixed."""
+    store[MEASUREMENTS].overwrite(frame(spark, MEASUREMENTS, [(at(0), 1, 10.0, None, 1, None, [micros(at(0))])]))
+    store[SPECTRA].overwrite(frame(spark, SPECTRA, [(at(0), 1, 8, [5.0])]))
+    batches = [[(0, 99.0, [1.0]), (10, None, None)], [(20, 40.0, [1.0, 1.0])]]
+    lengths = []
+    for name, batch in enumerate(batches):
+        rows = [(str(name), s, 1, at(seconds=s), value, None, trace, None, None, None, at(9)) for s, value, trace in batch]
+        load.log_samples(store, frame(spark, RAW_SAMPLES, rows * 2))
+        lengths += rows_of(store[SPECTRA].read(), "len")
+
+    assert rows_of(store[MEASUREMENTS].read(), "temperature", "weight") == [(25, 3)]
+    assert lengths == [(1,), (8,)]
+    assert store[load.SAMPLE_LOG].read().count() == 3
+
+
+def test_the_live_tier_ages_and_a_new_axis_serves_older_spectra(spark, store):
+    spectra = ((1, 2, 3.0), (9, 2, 5.0), (9.5, 3, 7.0))
+    rows = [(at(days=day), 1, key, [0.0, power], None, None, None, 2) for day, key, power in spectra]
+    store[SPECTRA].overwrite(frame(spark, SPECTRA, rows))
+    store[FREQUENCY_AXES].overwrite(frame(spark, FREQUENCY_AXES, [(2, [0.0, 250.0])]))
+    follow_spectra(store, NO_TIME, now=at(days=30))
+    store[FREQUENCY_AXES].append(frame(spark, FREQUENCY_AXES, [(3, [0.0, 250.0])]))
+
+    follow_spectra(store, NO_TIME, now=at(days=35))
+
+    assert rows_of(store[dashboards.RECENT_SPECTRA].read().where("idx = 2"), "chan_x") == [(5,), (7,)]
+    assert rows_of(daily_spectra(store), "total_weight", "chan_0") == [(2, 3), (4, 6)]
+    panel = tiered_spectrum(spark, store.root, Period(at(0), at(days=35)), stored_tier=True)
+    assert rows_of(panel, "tier", "chan_x") == [("old", 3), ("recent", 6)]
+
+
+def test_the_matrix_is_stored_with_the_device_at_each_position(spark, store):
+    devices = frame(spark, DEVICES, [(du_id, 0.0, 0.0) for du_id in (10, -1, 9)])
+    measurements = frame(spark, MEASUREMENTS, [(at(0), 10, 1.0), (at(59), 10, 2.0), (at(1), -1, 5.0), (at(60), 77, 9.0)])
+    dashboards.refresh_temperature_matrix(store, measurements, devices)
+    assert rows_of(store[dashboards.MATRIX_DEVICES].read()) == [(1, -1), (2, 9), (3, 10)]
+    assert rows_of(store[dashboards.TEMPERATURE_MATRIX].read()) == [(at(0), [5, None, 1.5]), (at(60), [None] * 3)]

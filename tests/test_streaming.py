@@ -1,11 +1,8 @@
 """Streams fed in several batches, and stopped halfway through one, against the result over all rows."""
 
-import os
 from collections.abc import Callable
-from datetime import UTC, datetime
-from itertools import count
+from functools import partial
 from pathlib import Path
-from threading import Event, Thread
 from typing import NamedTuple
 
 import numpy as np
@@ -15,12 +12,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from fleetpulse.functions.time import MINUTE, SECOND
-from fleetpulse.jobs.ingest import backfill_folder, ingested_minutes
-from fleetpulse.jobs.load import MIXED_SPECTRA
+from fleetpulse.functions.time import HOUR, SECOND
+from fleetpulse.jobs.dashboards import tiered_panel
+from fleetpulse.jobs.ingest import ingested_minutes
 from fleetpulse.jobs.uptime import UPTIME
-from fleetpulse.operators.files import WatchRules, stable_files
 from fleetpulse.plans.catalog import duckdb_statements
+from fleetpulse.plans.defaults import NOW
+from fleetpulse.plans.streams.queries import UNTIL_TOMORROW
 from fleetpulse.plans.workspace import store_with
 from fleetpulse.schemas import (
     DEVICES,
@@ -35,46 +33,24 @@ from fleetpulse.schemas import (
     SPECTRA,
     Schema,
 )
-from fleetpulse.sources.folders import poll_folder
 from fleetpulse.sources.store import Store
 from fleetpulse.sources.tables import stream_table
 from fleetpulse.streaming import files, minutes, status
+from fleetpulse.streaming.live_fleet import FLEET_STATUS, follow_fleet
+from fleetpulse.streaming.live_spectra import follow_spectra
 from fleetpulse.streaming.run import Run
 from tests.support import (
+    Feed,
     StoppingStore,
-    arrow_table,
     ask_duckdb,
     assert_same,
     at,
     files_by_date,
-    put_file,
     rows_of,
-    sample_lines,
     side_by_side,
 )
 
 
-class Feed:
-    """A table that gains one file at a time. Every `run` is a restart of the stream that follows it."""
-
-    def __init__(self, folder: Path, schema: Schema, job: Callable, store: Store):
-        self.folder, self.schema, self.job, self.store = folder, schema, job, store
-        self.table = folder / f"{schema.name}.parquet"
-        self.table.mkdir(parents=True)
-
-    def add(self, rows: pa.Table | list) -> "Feed":
-        number = len(list(self.table.iterdir()))
-        file = self.folder / "next.parquet"
-        pq.write_table(rows if isinstance(rows, pa.Table) else arrow_table(self.schema, rows), file)
-        os.utime(file, (number + 1, number + 1))
-        file.rename(self.table / f"{number}.parquet")
-        return self
-
-    def run(self, store: Store | None = None) -> None:
-        stream = stream_table(self.store.spark, str(self.folder), self.schema, files_per_batch=1)
-        self.job(stream, store or self.store).awaitTermination()
-
-
 class Case(NamedTuple):
     source: Schema
     ordered_by: str | None
@@ -105,13 +81,29 @@ CASES = {
     "stream_weighted_spectrum": Case(
         SPECTRA, None, minutes.sum_daily_spectra, minutes.daily_spectra, minutes.DAILY_SPECTRUM_SUMS, (FREQUENCY_AXES,)
     ),
-    "stream_uptime": Case(MEASUREMENTS, None, minutes.maintain_uptime, table(UPTIME), UPTIME),
+    "stream_uptime": Case(MEASUREMENTS, None, minutes.maintain_uptime, table(UPTIME), MEASUREMENTS),
     "stream_device_status": Case(
         MEASUREMENTS, None, status.track_device_status, table(status.DEVICE_STATUS), status.DEVICE_STATUS, (DEVICES,)
     ),
     "stream_silence_alerts": Case(
         MEASUREMENTS, "datetime", status.alert_on_silence, table(status.SILENCE_ALERTS), status.LAST_SIGNS
     ),
+    "live_fleet_monitor": Case(
+        RAW_FILES,
+        "modified_at",
+        partial(files.ingest_live, followers=[follow_fleet]),
+        table(FLEET_STATUS),
+        FLEET_STATUS,
+        (LEDGER, MEASUREMENTS),
+    ),
+    "live_spectrum_panel": Case(
+        RAW_FILES,
+        "modified_at",
+        partial(files.ingest_live, followers=[partial(follow_spectra, now=UNTIL_TOMORROW.end)]),
+        partial(tiered_panel, period=UNTIL_TOMORROW),
+        SPECTRA,
+        (LEDGER, SPECTRA, FREQUENCY_AXES),
+    ),
 }
 
 
@@ -189,75 +181,62 @@ def test_uptime_continues_over_days_and_a_late_row_leaves_earlier_dates_alone(st
     assert files_by_date(store[UPTIME])[at(0).date()] == first_day
 
 
-def test_watching_a_real_folder(store, tmp_path):
-    """The files, the torn one included, are made up for the test."""
-    inbox, archive = tmp_path / "in box", tmp_path / "archive"
-    rules = WatchRules(partial_suffixes=(".part", ".tmp", "~"))
-    put_file(inbox / "SITE1_MD_a-10s-1 (copy).art", sample_lines((1, at(0), 10.0, [1.0, 1.0]), (2, at(0), 1.0, [2.0])))
-    put_file(inbox / "SITE1_MD_a-10s-2.bin", b'{"du_id": 1, "ts')
-    for name in ("SITE1_CD_a-10s-3.bin", "SITE1_MD_a-10s-4.part", ".SITE1_MD_a-10s-5.bin", "old/SITE1_MD_a-10s-6.bin"):
-        put_file(inbox / name, sample_lines((9, at(0), 0.0)))
-    files.watch_folder(str(inbox), store, rules=rules, archive=str(archive)).awaitTermination()
-    assert rows_of(store[SPECTRA].read(), "du_id", "powers_0") == [(1, [2, 0]), (2, [4])]
-
-    later = sample_lines((1, at(0), 77.0), (1, at(0.5), 20.0, [3.0, 3.0]), (2, at(0.5), None, [1.0, 1.0]))
-    last = inbox / "SITE1_MD_a-10s-7.bin"
-    put_file(last, later, modified=at(9))
-    files.watch_folder(str(inbox), store, rules=rules, archive=str(archive)).awaitTermination()
-
-    assert rows_of(ingested_minutes(store), "du_id", "temperature", "weight", "traced") == [(1, 15, 2, 2), (2, 1, 2, 2)]
-    assert rows_of(store[SPECTRA].read(), "du_id", "powers_0") == [(1, [10, 0])]
-    assert rows_of(store[MIXED_SPECTRA].read(), "du_id", "len") == [(2, 1), (2, 2)]
-    assert rows_of(store[LEDGER].read(), "filename") == [("SITE1_MD_a-10s-1 (copy).art",), (last.name,)]
-    rejects = {Path(path).name: verdict for path, verdict in rows_of(store[REJECTS].read(), "path", "status")}
-    assert rejects == {"SITE1_MD_a-10s-2.bin": "error", "SITE1_CD_a-10s-3.bin": "notprocessed"}
-    left = {file.name for file in inbox.rglob("*SITE*")}
-    unhandled, latest_batch = {"SITE1_MD_a-10s-4.part", ".SITE1_MD_a-10s-5.bin", "SITE1_MD_a-10s-6.bin"}, {last.name}
-    assert left == unhandled | latest_batch
-    assert {file.name for file in archive.rglob("SITE*")} == {"SITE1_MD_a-10s-1 (copy).art", *rejects}
-
-
-def test_the_watcher_waits_for_a_slow_copy_and_gives_up_on_an_endless_one(store, tmp_path):
-    slow, endless, done = tmp_path / "in" / "SITE1_MD_a-10s-1", tmp_path / "in" / "SITE1_MD_a-10s-2", Event()
-
-    def keep_writing() -> None:
-        for number in count(1):
-            for file in (slow, endless) if number < 30 else (endless,):
-                with file.open("ab") as writer:
-                    writer.write(sample_lines((1 if file is slow else 2, at(seconds=number), 0.0)))
-            if done.wait(0.2):
-                return
-
-    put_file(slow, sample_lines((1, at(0), 0.0)))
-    writers = Thread(target=keep_writing)
-    writers.start()
-    try:
-        rules = WatchRules(settling_time=2 * SECOND, timeout=10 * SECOND)
-        files.watch_folder(str(slow.parent), store, rules=rules).awaitTermination()
-    finally:
-        done.set()
-        writers.join()
+def test_attempts_that_span_batches_and_stops_are_judged_once(spark, awkward_dir, tmp_path):
+    store = store_with(spark, awkward_dir, LEDGER)
+    feeds = [Feed(tmp_path, schema, files.ingest_settled, store) for schema in (RAW_FILES, LISTINGS)]
 
-    assert rows_of(store[MEASUREMENTS].read(), "du_id", "weight") == [(1, 30)]
-    assert rows_of(store[REJECTS].read(), "status", "message") == [("unstable", "Unstable/timeout")]
+    def run(target: Store) -> None:
+        streams = (stream_table(spark, str(tmp_path), feed.schema) for feed in feeds)
+        files.ingest_settled(*streams, target).awaitTermination()
+
+    cut = NOW + 2 * HOUR + 1.5 * SECOND
+    for is_early in (True, False):
+        for feed, time in zip(feeds, ("modified_at", "observed_at")):
+            rows = pq.read_table(f"{awkward_dir}/{feed.schema.name}.parquet")
+            feed.add(rows.filter(pc.equal(pc.less(rows[time], cut), is_early)))
+        if is_early:
+            with pytest.raises(StreamingQueryException, match="Stopped"):
+                run(StoppingStore(store, LEDGER, committed=True))
+        run(store)
+
+    expected = ask_duckdb(awkward_dir, duckdb_statements()["ingest_settled_files"])
+    attempts = rows_of(expected, "path", "modified_at", "status")
+    assert_same(files.attempt_report(store), expected)
+    assert len({verdict for *_, verdict in attempts}) == 6
+    refused = [attempt for attempt in attempts if attempt[-1] in ("unstable", "notprocessed", "error")]
+    assert rows_of(store[REJECTS].read(), "path", "logged_at", "status") == refused
 
 
-def test_a_backfill_loads_a_mended_file_and_waits_for_a_growing_one(store, tmp_path):
-    inbox = tmp_path / "in"
-    put_file(inbox / "SITE1_MD_a-10s-1", sample_lines((1, at(0), 1.0)), modified=at(days=36500))
-    put_file(inbox / "SITE1_MD_a-10s-2", b"torn, as made up for the test")
-    put_file(inbox / "SITE1_MD_a-10s-3", sample_lines((3, at(0), 1.0)), modified=datetime.now(UTC) + 4 * MINUTE)
-    assert rows_of(backfill_folder(store, str(inbox)), "status") == [("error",), ("loaded",)]
+def samples_of(batch: int) -> list:
+    """Each batch completes one minute and begins the next."""
+    return [(f"file {batch}", n, n % 2, at(batch, seconds=30 + 10 * n), 1.0, *[None] * 5, at(batch)) for n in range(6)]
 
-    put_file(inbox / "SITE1_MD_a-10s-2", sample_lines((2, at(0), 1.0)))
 
-    assert rows_of(backfill_folder(store, str(inbox)), "status") == [("loaded",), ("skipped",)]
-    assert rows_of(store[MEASUREMENTS].read(), "du_id") == [(1,), (2,)]
+IN_ORDER = {
+    "readings": (RAW_SAMPLES, minutes.roll_up_readings, MEASUREMENTS, samples_of),
+    "uptime": (MEASUREMENTS, minutes.maintain_uptime, MEASUREMENTS, lambda batch: [(at(batch), 1), (at(batch + 1), 2)]),
+    "spectra": (SPECTRA, minutes.sum_daily_spectra, minutes.DAILY_SPECTRUM_SUMS, lambda batch: [(at(batch), batch, 4)]),
+}
+
+
+@pytest.fixture(scope="module")
+def rows_per_write(request, spark, awkward_dir, tmp_path_factory):
+    feeds = tmp_path_factory.mktemp("in_order")
+
+    def stream(name: str) -> list[int]:
+        source, job, target, rows_of_batch = IN_ORDER[name]
+        feed = Feed(feeds / name, source, job, store_with(spark, awkward_dir, FREQUENCY_AXES))
+        for batch in range(20):
+            feed.add(rows_of_batch(batch))
+        feed.run()
+        writes = sorted(Path(feed.store[target].path).glob("write=*"), key=lambda write: write.stat().st_mtime)
+        return [sum(pq.read_metadata(file).num_rows for file in write.rglob("*.parquet")) for write in writes]
+
+    yield from side_by_side(request, stream)
 
 
-def test_polling_a_real_folder_tells_finished_files_from_growing_ones(spark, store, tmp_path):
-    put_file(tmp_path / "in" / "done", b"abc")
-    for size in range(1, 5):
-        put_file(tmp_path / "in" / "growing", bytes(size))
-        store[LISTINGS].append(poll_folder(spark, str(tmp_path / "in")))
-    assert rows_of(stable_files(store[LISTINGS].read()), "status", "size") == [("pending", None), ("stable", 3)]
+@pytest.mark.parametrize("name", IN_ORDER)
+def test_the_rows_written_per_batch_do_not_grow_with_the_day(rows_per_write, name):
+    written = rows_per_write[name].result()
+    assert len(written) == 20
+    assert set(written[2:]) == {max(written)} and max(written) <= 3 * written[0]
