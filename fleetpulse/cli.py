@@ -84,9 +84,8 @@ def _watch(args: argparse.Namespace) -> None:
     """Load every file that arrives in a folder."""
     run = Run(args.restart_state, None if args.once else timedelta(seconds=args.interval))
     followers = (follow_fleet, follow_spectra) if args.live else ()
-    options = {"archive": args.archive, "files_per_batch": args.files_per_batch}
-    query = ingest_live(args.folder, _store(args), followers, run, rules=_rules(args), decoder=_decoder(args), **options)
-    query.awaitTermination()
+    options = {"rules": _rules(args), "decoder": _decoder(args), "files_per_batch": args.files_per_batch}
+    ingest_live(args.folder, _store(args), followers, run, archive=args.archive, **options).awaitTermination()
 
 
 def _status(args: argparse.Namespace) -> None:

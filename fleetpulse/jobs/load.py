@@ -43,23 +43,26 @@ def _merge_readings(store: Store, samples: DataFrame, rebuild: bool) -> None:
     store[MEASUREMENTS].merge(rollup.minute_readings(samples), combine)
 
 
-def _merge_waveforms(store: Store, samples: DataFrame, sample_rate: float, rebuild: bool) -> None:
-    """Write the minute spectra of distinct samples and their axes; quarantine minutes of mixed length."""
+def _minute_spectra(samples: DataFrame) -> DataFrame:
+    return checkpoint(merge.with_mixed_flag(rollup.rollup_spectra(rollup.power_spectrum(samples))))
 
-    def combine(stored: DataFrame, minutes: DataFrame) -> DataFrame:
+
+def _merge_spectra(store: Store, minutes: DataFrame, sample_rate: float, rebuild: bool) -> None:
+    """Write minute spectra and their axes; quarantine minutes of mixed length."""
+
+    def combine(stored: DataFrame, formed: DataFrame) -> DataFrame:
         if rebuild:
-            originals = store[_originals(SPECTRA)].overlapping(minutes)
-            times = minutes.groupBy(*FACT_KEY).agg(F.flatten(F.collect_list("ts_list")).alias("ts_list"))
+            originals = store[_originals(SPECTRA)].overlapping(formed)
+            times = formed.groupBy(*FACT_KEY).agg(F.flatten(F.collect_list("ts_list")).alias("ts_list"))
             stored = merge.rewound(stored, originals, times, ("len", *POWERS, "weight", "ts_list")).dropna(subset="len")
-        return merge.merge_spectra(stored, minutes)
+        return merge.merge_spectra(stored, formed)
 
-    with staged(merge.with_mixed_flag(rollup.rollup_spectra(rollup.power_spectrum(samples)))) as minutes:
-        concurrently(
-            store.spark,
-            lambda: store[SPECTRA].merge(minutes, combine),
-            lambda: store[MIXED_SPECTRA].upsert(minutes.where("mixed")),
-            lambda: store[FREQUENCY_AXES].insert_missing(rollup.frequency_axes(minutes, sample_rate)),
-        )
+    concurrently(
+        store.spark,
+        lambda: store[SPECTRA].merge(minutes, combine),
+        lambda: store[MIXED_SPECTRA].upsert(minutes.where("mixed")),
+        lambda: store[FREQUENCY_AXES].insert_missing(rollup.frequency_axes(minutes, sample_rate)),
+    )
 
 
 def load_measurements(store: Store, raw_samples: DataFrame) -> None:
@@ -73,9 +76,10 @@ def load_measurements(store: Store, raw_samples: DataFrame) -> None:
 
 def load_spectra(store: Store, raw_samples: DataFrame, sample_rate: float = rollup.SAMPLE_RATE) -> None:
     """Turn waveforms into minute spectra and upsert them, adding an axis for each new length."""
+    samples = rollup.distinct_samples(raw_samples)
     concurrently(
         store.spark,
-        lambda: _merge_waveforms(store, rollup.distinct_samples(raw_samples), sample_rate, rebuild=False),
+        lambda: _merge_spectra(store, _minute_spectra(samples), sample_rate, rebuild=False),
         lambda: quarantine_unkeyed(store, raw_samples),
     )
 
@@ -99,18 +103,21 @@ def log_samples(store: Store, raw_samples: DataFrame, sample_rate: float | None
             unlogged = touched.join(shuffled(earlier.select(*FACT_KEY).distinct()), list(FACT_KEY), "left_anti")
             store[_originals(schema)].insert_missing(stored.join(unlogged, list(FACT_KEY), "left_semi"))
 
-    with staged(rollup.distinct_samples(earlier.unionByName(keyed))) as samples:
+    def keep(samples: DataFrame) -> None:
         # A stored row counts as original while its minute has no logged sample, hence this order of writes.
-        concurrently(
+        concurrently(store.spark, partial(keep_originals, MEASUREMENTS), partial(keep_originals, SPECTRA))
+        log.insert_missing(samples)
+
+    with staged(rollup.distinct_samples(earlier.unionByName(keyed))) as samples:
+        spectra, *_ = concurrently(
             store.spark,
-            partial(keep_originals, MEASUREMENTS),
-            partial(keep_originals, SPECTRA),
+            lambda: _minute_spectra(samples) if sample_rate else None,
+            partial(keep, samples),
             partial(quarantine_unkeyed, store, raw_samples),
         )
-        log.insert_missing(samples)
         writes = [partial(_merge_readings, store, samples, rebuild=True)]
         if sample_rate:
-            writes.append(partial(_merge_waveforms, store, samples, sample_rate, rebuild=True))
+            writes.append(partial(_merge_spectra, store, spectra, sample_rate, rebuild=True))
         concurrently(store.spark, *writes)
     return spans
 

@@ -66,7 +66,7 @@ def neighbour_temperature_check(
 
 
 def cell_links(down: DataFrame, cells: Cells) -> DataFrame:
-    """(hour, a, b) for the cells of which some `down` points (hour, du_id, cell, x, y, z) are in reach of each other."""
+    """(hour, a, b) for each two cells with `down` points (hour, du_id, cell, x, y, z) in reach of each other."""
     arrays = checkpoint(cells.points.groupBy("cell").agg(F.ceil(F.count("*") / POINTS_PER_ARRAY).alias("arrays")))
     nearby = cells.around().where("cell < other_cell").select(F.col("cell").alias("a"), F.col("other_cell").alias("b"))
     nearby = nearby.join(broadcast_if_small(arrays.select(F.col("cell").alias("b"))), "b", "left_semi").distinct()

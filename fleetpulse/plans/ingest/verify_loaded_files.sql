@@ -11,7 +11,8 @@ files AS (
            count(*) FILTER (traced AND transformed IS NULL) AS missing_waveforms
     FROM (SELECT DISTINCT filename FROM raw_samples)
     LEFT JOIN samples USING (filename)
-    LEFT JOIN (SELECT DISTINCT du_id, unnest(ts_list) AS moment, true AS measured FROM measurements) USING (du_id, moment)
+    LEFT JOIN (SELECT DISTINCT du_id, unnest(ts_list) AS moment, true AS measured FROM measurements)
+        USING (du_id, moment)
     LEFT JOIN (SELECT DISTINCT du_id, unnest(ts_list) AS moment, true AS transformed FROM spectra) USING (du_id, moment)
     GROUP BY filename
 )

@@ -23,7 +23,8 @@ alone AS (
                    WHEN NOT filename GLOB 'SITE*_MD_*-10s-*' THEN 'notprocessed'
                    WHEN any_sound THEN 'loaded' ELSE 'error' END AS verdict
     FROM attempts
-    LEFT JOIN (SELECT path, modified_at, min(observed_at) AS settled FROM fourths GROUP BY ALL) USING (path, modified_at)
+    LEFT JOIN (SELECT path, modified_at, min(observed_at) AS settled FROM fourths GROUP BY ALL)
+        USING (path, modified_at)
     LEFT JOIN (SELECT path, modified_at, bool_or(observed_at > deadline) AS overdue FROM polls GROUP BY ALL)
         USING (path, modified_at)
 ),

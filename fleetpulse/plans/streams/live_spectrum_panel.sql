@@ -1,4 +1,6 @@
-WITH arrived AS MATERIALIZED (WITH raw_samples AS $ingested_samples SELECT * EXCLUDE (datetime, len) FROM $distinct_samples),
+WITH arrived AS MATERIALIZED (
+    WITH raw_samples AS $ingested_samples SELECT * EXCLUDE (datetime, len) FROM $distinct_samples
+),
 loaded AS (WITH raw_samples AS (FROM arrived) FROM $load_spectra),
 axes AS (WITH raw_samples AS (FROM arrived) FROM $extend_frequency_axes),
 points AS (

@@ -242,7 +242,7 @@ def test_logged_samples_rebuild_a_minute_from_the_row_that_was_there_first(spark
     batches = [[(0, 99.0, [1.0]), (10, None, None)], [(20, 40.0, [1.0, 1.0])]]
     lengths = []
     for name, batch in enumerate(batches):
-        rows = [(str(name), s, 1, at(seconds=s), value, None, trace, None, None, None, at(9)) for s, value, trace in batch]
+        rows = [(str(name), s, 1, at(seconds=s), value, None, trace, *[None] * 3, at(9)) for s, value, trace in batch]
         load.log_samples(store, frame(spark, RAW_SAMPLES, rows * 2))
         lengths += rows_of(store[SPECTRA].read(), "len")
 
@@ -269,7 +269,7 @@ def test_the_live_tier_ages_and_a_new_axis_serves_older_spectra(spark, store):
 
 def test_the_matrix_is_stored_with_the_device_at_each_position(spark, store):
     devices = frame(spark, DEVICES, [(du_id, 0.0, 0.0) for du_id in (10, -1, 9)])
-    measurements = frame(spark, MEASUREMENTS, [(at(0), 10, 1.0), (at(59), 10, 2.0), (at(1), -1, 5.0), (at(60), 77, 9.0)])
-    dashboards.refresh_temperature_matrix(store, measurements, devices)
+    rows = [(at(0), 10, 1.0), (at(59), 10, 2.0), (at(1), -1, 5.0), (at(60), 77, 9.0)]
+    dashboards.refresh_temperature_matrix(store, frame(spark, MEASUREMENTS, rows), devices)
     assert rows_of(store[dashboards.MATRIX_DEVICES].read()) == [(1, -1), (2, 9), (3, 10)]
     assert rows_of(store[dashboards.TEMPERATURE_MATRIX].read()) == [(at(0), [5, None, 1.5]), (at(60), [None] * 3)]

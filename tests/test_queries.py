@@ -1,8 +1,10 @@
 """Every ready-made query against its DuckDB statement, on given, awkward and empty tables."""
 
+from collections.abc import Callable
+
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from fleetpulse.plans.catalog import all_queries, duckdb_statements
@@ -46,7 +48,27 @@ def data_dir(request, data_root, awkward_dir, tmp_path_factory) -> str:
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, data_dir):
+def scalable_steps(spark, data_dir, awkward_dir):
+    """A job's result is only a read of what it wrote, so the plans of its writes and checkpoints are checked too."""
+
+    def checked(action: Callable, rows_of: Callable) -> Callable:
+        def run(target, *arguments, **options):
+            plan = plan_of(rows_of(target))
+            assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+            return action(target, *arguments, **options)
+
+        return run
+
+    with pytest.MonkeyPatch.context() as patch:
+        if data_dir == awkward_dir:
+            frames = type(spark.range(0))
+            patch.setattr(frames, "checkpoint", checked(frames.checkpoint, lambda rows: rows))
+            patch.setattr(DataFrameWriter, "parquet", checked(DataFrameWriter.parquet, lambda writer: writer._df))
+        yield
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir, scalable_steps):
     """The rows and plan of each selected query."""
 
     def run(name: str) -> tuple[pa.Table, str]:
