@@ -1,138 +1,73 @@
-"""SentencePiece encoding and decoding of text columns.
-
-An Aho-Corasick automaton over the pieces reads each word once. At every position its output links
-give all pieces that end there, and each relaxes the best score of that position (Viterbi).
-
-A unigram model ranks paths by the sum of their scores. The scores of a BPE model are merge
-priorities, and the best sum would be another tokenisation than the model was trained on. So there a
-piece relaxes a position only if it may follow the piece before it, which leaves exactly the BPE path.
-"""
+"""SentencePiece encoding and decoding of text columns. `viterbi` finds the pieces of each distinct word."""
 
 import re
-from array import array
-from collections import defaultdict
 from collections.abc import Iterator
-from itertools import count
-from math import inf
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from fleetpulse.llm.viterbi import UNKNOWN, Segmenter
 from fleetpulse.llm.vocabulary import Vocabulary, read_model
 from fleetpulse.llm.workers import decoded, per_worker
 
-WORDS = re.compile(r" *[^ ]+| +")
 UNDECODABLE = re.compile("[\udc80-\udcff]")
 
-# How far below the worst piece an unknown character scores.
-UNKNOWN_PENALTY = 10.0
-
-# How many distinct words a worker sorts and encodes together, and how much of a word the next one may reuse.
-WORDS_AT_ONCE = 1 << 18
-LONGEST_SHARED = 64
-
+# How much text is encoded together. The more, the fewer words are encoded twice.
+BYTES_AT_ONCE = 1 << 22
 
-class PieceAutomaton:
-    """An Aho-Corasick automaton. State 0 is the root, and also ends every chain of output links."""
 
-    def __init__(self, pieces: list[str]):
-        self.children: list[dict[str, int]] = [{}]
-        self.piece = [""]
-        for piece in pieces:
-            state = 0
-            for char in piece:
-                state = self.children[state].setdefault(char, len(self.children))
-                if state == len(self.children):
-                    self.children.append({})
-                    self.piece.append("")
-            self.piece[state] = piece
-
-        self.failure = [0] * len(self.children)
-        self.output = [0] * len(self.children)
-        breadth_first = list(self.children[0].values())
-        for state in breadth_first:
-            for char, child in self.children[state].items():
-                suffix = self.failure[child] = self.step(self.failure[state], char)
-                self.output[child] = suffix if self.piece[suffix] else self.output[suffix]
-                breadth_first.append(child)
-
-    def step(self, state: int, char: str) -> int:
-        while state and char not in self.children[state]:
-            state = self.failure[state]
-        return self.children[state].get(char, 0)
+def _distinct_words(texts: list[bytes]) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """All words of the texts, each with the spaces before it, and how many words precede each text and the end."""
+    data, text_bounds = b"".join(texts), np.cumsum([0, *map(len, texts)])
+    is_space, is_bound = np.frombuffer(data, np.uint8) == ord(" "), np.zeros(len(data) + 1, bool)
+    is_bound[1:-1] = is_space[1:] & ~is_space[:-1]
+    is_bound[text_bounds] = True
+    bounds = np.flatnonzero(is_bound)
+    words = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(data)])
+    return words.dictionary_encode(), np.searchsorted(bounds, text_bounds)
 
 
 class _Coder:
     """Encodes and decodes texts inside a worker."""
 
     def __init__(self, model_file: bytes):
-        self.vocabulary = Vocabulary(model_file)
-        self.automaton = PieceAutomaton(list(self.vocabulary.ids))
-        self.unknown_score = min(self.vocabulary.scores.values()) - UNKNOWN_PENALTY
-        self.packed_ids = {piece: array("i", [number]).tobytes() for piece, number in self.vocabulary.ids.items()}
-        self.surfaces = np.array(self.vocabulary.surfaces, object)
-
-    def encode_words(self, words: list[str]) -> Iterator[bytes]:
-        """The packed ids of each word. The pass over a word resumes where it parts from the word before it."""
-        step, piece_at, output = self.automaton.step, self.automaton.piece, self.automaton.output
-        scores, may_follow, is_bpe = self.vocabulary.scores, self.vocabulary.may_follow, self.vocabulary.is_bpe
-        # Per position: the automaton's state, the best score, and the last piece on the way to that score.
-        trellis, shared = [(0, 0.0, "")], ""
-        for word in words:
-            while not word.startswith(shared):
-                shared = shared[:-1]
-            del trellis[len(shared) + 1 :]
-            for char in word[len(shared) :]:
-                state, score_before, _ = trellis[-1]
-                state = step(state, char)
-                best, winner = -inf, char
-                match = state if piece_at[state] else output[state]
-                while match:
-                    piece = piece_at[match]
-                    _, score, previous = trellis[-len(piece)]
-                    if not is_bpe:
-                        if score + scores[piece] > best:
-                            best, winner = score + scores[piece], piece
-                    elif may_follow(previous, piece):
-                        best, winner = score + scores[piece], piece
-                        break
-                    match = output[match]
-                if best == -inf or not is_bpe and char not in scores and score_before + self.unknown_score > best:
-                    best, winner = score_before + self.unknown_score, char
-                trellis.append((state, best, winner))
-            yield self._trace_back(trellis)
-            shared = word[:LONGEST_SHARED]
-
-    def _trace_back(self, trellis: list[tuple[int, float, str]]) -> bytes:
-        path, end = [], len(trellis) - 1
-        while end:
-            piece = trellis[end][2]
-            path.append(self.packed_ids.get(piece) or self._spell_out(piece))
-            end -= len(piece)
-        return b"".join(reversed(path))
-
-    def _spell_out(self, char: str) -> bytes:
-        byte_ids = self.vocabulary.byte_ids
-        ids = [byte_ids[byte] for byte in char.encode()] if byte_ids else [self.vocabulary.unknown_id]
-        return array("i", ids).tobytes()
-
-    def encode(self, texts: Iterator[str]) -> Iterator[np.ndarray]:
-        """The ids of each text. Texts are gathered, and each of their distinct words is encoded once."""
+        self.vocabulary = vocabulary = Vocabulary(model_file)
+        self.segmenter = Segmenter(vocabulary)
+        self.byte_ids = np.array([vocabulary.byte_ids.get(one, vocabulary.unknown_id) for one in range(256)], np.int32)
+        self.surfaces = np.array(vocabulary.surfaces, object)
+
+    def _word_ids(self, words: pa.LargeBinaryArray) -> pa.ListArray:
+        """An unknown character gives the id of each of its bytes; without such ids, a run of them gives one mark."""
+        bounds = np.frombuffer(words.buffers()[1], np.int64, len(words) + 1)
+        data = np.frombuffer(words.buffers()[2] or b"", np.uint8, bounds[-1])
+        opens_char = data >> 6 != 0b10
+        char_of = opens_char.cumsum() - 1
+        symbols = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
+        last, on_path = self.segmenter.best_paths(symbols, np.diff(char_of[bounds[:-1]], append=len(symbols)))
+
+        spelled = (last == UNKNOWN)[char_of]
+        ids = np.where(spelled, self.byte_ids[data], self.segmenter.ids[last][char_of])
+        emits = on_path[char_of] & (spelled | opens_char)
+        marks = emits & (ids == self.vocabulary.unknown_id)
+        repeats = marks & np.roll(marks, 1)
+        repeats[bounds[:-1]] = False
+        emits &= ~repeats
+        return pa.ListArray.from_arrays(np.append(0, emits.cumsum())[bounds], ids[emits])
+
+    def encode(self, texts: Iterator[str]) -> Iterator[pa.ListArray]:
+        """The ids of the texts, some texts at a time."""
         while True:
-            numbers, gathered = defaultdict(count().__next__), []
-            while len(numbers) < WORDS_AT_ONCE and (text := next(texts, None)) is not None:
-                words = WORDS.findall(self.vocabulary.normalised(text))
-                gathered.append(np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)))
-            if not gathered:
+            gathered, size = [], 0
+            while size < BYTES_AT_ONCE and (text := next(texts, None)) is not None:
+                gathered.append(self.vocabulary.normalised(text).encode())
+                size += len(gathered[-1])
+            words, words_before = _distinct_words(gathered)
+            per_word = self._word_ids(words.dictionary).take(words.indices)
+            yield pa.ListArray.from_arrays(per_word.offsets.take(words_before), per_word.values)
+            if size < BYTES_AT_ONCE:
                 return
-            words, encoded = sorted(numbers), np.empty(len(numbers), object)
-            encoded[[numbers[word] for word in words]] = np.fromiter(self.encode_words(words), object, len(words))
-            for text in gathered:
-                ids = np.frombuffer(b"".join(encoded[text].tolist()), np.int32)
-                unknown = ids == self.vocabulary.unknown_id
-                yield np.delete(ids, np.flatnonzero(unknown[1:] & unknown[:-1])) if unknown.any() else ids
 
     def decode(self, ids: pa.Array) -> str:
         ids = ids.fill_null(-1).to_numpy() if ids.null_count else ids.to_numpy()
@@ -162,7 +97,7 @@ class PieceCodec:
 
         @F.arrow_udf("array<int>")
         def encode_pieces(texts: pa.Array) -> pa.Array:
-            return pa.array(list(coder().encode(decoded(texts))), pa.list_(pa.int32()))
+            return pa.concat_arrays(list(coder().encode(decoded(texts))))
 
         return encode_pieces(text.cast("binary"))
 

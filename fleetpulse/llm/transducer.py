@@ -6,69 +6,18 @@ vocabulary would not fit in memory, so a transition is compiled when it is first
 is one lookup in a flat table.
 """
 
-from collections.abc import Callable
-
 import numpy as np
 
-from fleetpulse.llm.vocabulary import Vocabulary
+from fleetpulse.llm.lazy_table import LazyTable
+from fleetpulse.llm.vocabulary import SYMBOL_BITS, Vocabulary
 
 START = 0
 
 # Ends a text and leads back to the start. It is a lone surrogate, which no decoded text holds.
 END = "\ud800"
 
-SYMBOL_BITS = 21
 COUNT_BITS = 24
 
-# 2**64 divided by the golden ratio: the multiplier of Fibonacci hashing.
-SCRAMBLE = np.uint64(0x9E3779B97F4A7C15)
-FREE = -1
-
-
-class LazyTable:
-    """An open-addressing map of non-negative numbers, looked up an array at a time. `compute` fills the gaps."""
-
-    def __init__(self, compute: Callable[[int], int]):
-        self.size = 0
-        self._compute = compute
-        self._allocate(bits=12)
-
-    def __getitem__(self, keys: np.ndarray) -> np.ndarray:
-        slots, absent = self._probe(keys)
-        values = self._values[slots]
-        if len(absent):
-            new, which = np.unique(keys[absent], return_inverse=True)
-            computed = np.array([self._compute(key) for key in new.tolist()], np.int64)
-            values[absent] = computed[which]
-            self._add(new, computed)
-        return values
-
-    def _allocate(self, bits: int) -> None:
-        self._keys, self._values = np.full(1 << bits, FREE, np.int64), np.zeros(1 << bits, np.int64)
-        self._shift = np.uint64(64 - bits)
-
-    def _probe(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The slot that holds each key or would take it, and the positions of the keys that are absent."""
-        slots = (keys.view(np.uint64) * SCRAMBLE >> self._shift).view(np.int64)
-        searching = displaced = np.flatnonzero(self._keys[slots] != keys)
-        while len(searching := searching[self._keys[slots[searching]] != FREE]):
-            slots[searching] = (slots[searching] + 1) % len(self._keys)
-            searching = searching[self._keys[slots[searching]] != keys[searching]]
-        return slots, displaced[self._keys[slots[displaced]] == FREE]
-
-    def _add(self, keys: np.ndarray, values: np.ndarray) -> None:
-        self.size += len(keys)
-        if 2 * self.size > len(self._keys):
-            taken = self._keys != FREE
-            keys, values = np.append(keys, self._keys[taken]), np.append(values, self._values[taken])
-            self._allocate((2 * self.size).bit_length())
-        while len(keys):
-            slots, _ = self._probe(keys)
-            self._keys[slots] = keys
-            placed = self._keys[slots] == keys
-            self._values[slots[placed]] = values[placed]
-            keys, values = keys[~placed], values[~placed]
-
 
 class CountingTransducer:
     def __init__(self, model_file: bytes):

@@ -12,6 +12,9 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 # How a model file writes a space. Here, pieces and texts use the plain space instead.
 SPACE_MARK = "\u2581"
 
+# The bits of a code point.
+SYMBOL_BITS = 21
+
 REMEMBERED_PAIRS = 1 << 18
 
 

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
-from fleetpulse.llm.piece_codec import PieceAutomaton, PieceCodec
+from fleetpulse.llm.piece_codec import PieceCodec
 from fleetpulse.llm.queries import piece_round_trip, token_counts
 from fleetpulse.llm.token_counts import CHUNK, count_tokens
 from fleetpulse.llm.transducer import CountingTransducer
+from fleetpulse.llm.viterbi import PieceAutomaton
 from fleetpulse.llm.vocabulary import read_model
 from tests.llm.support import DOCS, ODD_TEXTS, frame, write_table
 from tests.support import rows_of
@@ -81,7 +82,8 @@ def test_counts_hold_across_windows_and_a_forgetful_transducer(library, transduc
 @settings(max_examples=100, deadline=None, derandomize=True, database=None)
 @given(texts=st.lists(st.text(max_size=150) | st.text("ehtinr .", max_size=150), max_size=8))
 def test_any_text_is_counted_like_the_library_does(library, transducer, texts):
-    assert count_tokens(transducer, pa.array(texts, pa.binary())).tolist() == [len(library.encode(one)) for one in texts]
+    counts = count_tokens(transducer, pa.array(texts, pa.binary()))
+    assert counts.tolist() == [len(library.encode(text)) for text in texts]
 
 
 def test_any_ids_decode_like_the_library_does(spark, library):
