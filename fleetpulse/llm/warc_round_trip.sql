@@ -1,7 +1,7 @@
 -- The result of warc_round_trip, stated for DuckDB.
 WITH captures AS (
     SELECT page_id, strlen(payload) AS payload_bytes, sha256(payload) AS payload_digest,
-           CASE WHEN payload_bytes >= 100 THEN nullif(min(page_id) OVER (PARTITION BY payload), page_id) END AS refers_to
+           if(payload_bytes >= 100, nullif(min(page_id) OVER (PARTITION BY payload), page_id), NULL) AS refers_to
     FROM (SELECT page_id, coalesce(html, '') AS payload FROM pages)
 )
 SELECT page_id, payload_bytes, payload_digest, if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to,

@@ -21,13 +21,14 @@ def test_a_key_with_half_of_all_rows_is_joined_by_all_tasks(spark, setting):
     joined = attach(rows, answers, "key", spread_by="id").withColumn("task", F.spark_partition_id())
 
     found = rows_of(joined, "id", "key", "answer", "task")
-    assert [row[:3] for row in found] == [(n, n % 2 * n, -(n % 2 * n) if n % 2 * n < 4000 else None) for n in range(8000)]
+    keys = [n % 2 * n for n in range(8000)]
+    assert [row[:3] for row in found] == [(n, key, -key if key < 4000 else None) for n, key in enumerate(keys)]
     assert max(Counter(task for *_, task in found).values()) < 3000
 
 
 def test_members_of_a_bucket_meet_once_and_a_clique_is_not_compared_with_itself(spark):
-    sizes = {"single": [None], "small": [None] * 5, "crowd": [None] * 60, "clique": [1] * 300 + [2] * 4 + [None] * 9}
-    rows = [(0, key, 1000 * key + n, one) for key, cliques in enumerate(sizes.values()) for n, one in enumerate(cliques)]
+    buckets = [[None], [None] * 5, [None] * 60, [1] * 300 + [2] * 4 + [None] * 9]
+    rows = [(0, key, 1000 * key + n, one) for key, cliques in enumerate(buckets) for n, one in enumerate(cliques)]
     members = spark.createDataFrame(table("table int, key long, node long, clique int", rows))
 
     tiled = tiles(members, part_size=8).toArrow()
@@ -48,4 +49,5 @@ def test_chains_hubs_and_tangles_end_at_their_least_node(spark):
 
     roots = component_roots(spark.createDataFrame(table("a long, b long", links)))
 
-    assert rows_of(roots) == [(node, min(group)) for node, group in enumerate(components(400, links)) if node != min(group)]
+    least = map(min, components(400, links))
+    assert rows_of(roots) == [(node, root) for node, root in enumerate(least) if node != root]

@@ -37,10 +37,11 @@ def test_scores_equal_naive_bayes_on_unhashed_counts(spark, model):
         odds = {}
         for language, seen in counts.items():
             total = seen.total() + 0.1 * BUCKETS
-            odds[language] = total * exp(sum(n * log((seen[gram] + 0.1) / total) for gram, n in ngrams(text).items()) / 3)
+            evidence = sum(n * log((seen[gram] + 0.1) / total) for gram, n in ngrams(text).items())
+            odds[language] = total * exp(evidence / 3)
         return max(odds, key=odds.get), pytest.approx(max(odds.values()) / sum(odds.values()), abs=1e-4)
 
-    predicted = frame(spark, LABELLED, enumerate(texts)).select("doc_id", model.predict(spark, F.col("text")).alias("p"))
+    predicted = frame(spark, LABELLED, enumerate(texts)).withColumn("p", model.predict(spark, F.col("text")))
     assert [row[1:] for row in rows_of(predicted.select("doc_id", "p.*"))] == list(map(posterior, texts))
 
 

@@ -44,10 +44,10 @@ def assert_gapless(places: list[tuple]) -> None:
 
 
 @pytest.mark.parametrize(
-    ("shares", "rows", "moved_bytes", "untouched_files"),
+    ("shares", "rows", "moved_bytes", "untouched"),
     [([1, 1, 1], [400] * 3, 0, 12), ([1] * 5, [240] * 5, 4800, 6), ([3, 0, 1], [900, 0, 300], 5000, 7)],
 )
-def test_only_the_surplus_moves_and_other_files_stay(three_shards, tmp_path, shares, rows, moved_bytes, untouched_files):
+def test_only_the_surplus_moves_and_other_files_stay(three_shards, tmp_path, shares, rows, moved_bytes, untouched):
     result = reshard(three_shards, shares, str(tmp_path / "new"), F.length("text"))
 
     table = ShardedTable.load(three_shards.spark, str(tmp_path / "new"))
@@ -56,7 +56,7 @@ def test_only_the_surplus_moves_and_other_files_stay(three_shards, tmp_path, sha
     assert rows_of(placed, "doc_id") == [(number,) for number in range(1200)]
     assert_gapless(rows_of(placed, "shard", "slot"))
     assert result.moved_bytes == moved_bytes == result.flow.sum() - result.flow.trace()
-    assert len(set(table.files) & set(three_shards.files)) == untouched_files
+    assert len(set(table.files) & set(three_shards.files)) == untouched
     assert len(list(Path(tmp_path / "old 100%").iterdir())) == 12
 
 
