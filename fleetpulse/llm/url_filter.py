@@ -12,7 +12,7 @@ from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.runtime import staged
@@ -61,13 +61,6 @@ def _feature_value(features: Column) -> Column:
     return 1 / F.sqrt(F.greatest(F.size(features), F.lit(1)))
 
 
-def _log_odds(features: Column, weights: np.ndarray) -> Column:
-    # Spark folds this into one array constant, far faster than it takes thousands of literals.
-    table = F.from_json(F.lit(json.dumps(weights.tolist())), "array<double>")
-    total = F.aggregate(features, F.lit(0.0), lambda so_far, bucket: so_far + table[bucket])
-    return total * _feature_value(features) + float(weights[-1])
-
-
 def _sigmoid(log_odds: Column) -> Column:
     return 1 / (1 + F.exp(-log_odds))
 
@@ -128,34 +121,43 @@ class UrlModel:
         allowed, blocked = (drawn.where(F.col("label") == value).limit(most_examples // 2) for value in (0, 1))
         features = ngram_features(F.col("host"), F.col("path"), buckets).alias("features")
 
-        with staged(allowed.union(blocked).select("label", features)) as stored:
-            examples = stored.coalesce(1)
-            counts = dict(examples.groupBy("label").count().collect())
+        with staged(_sparse_matrix(allowed.union(blocked).select("label", features), intercept=buckets)) as stored:
+            cells = stored.coalesce(1)
+            counts = dict(cells.where(F.col("bucket") == buckets).groupBy("label").count().collect())
             importance = 0.5 / F.when(F.col("label") == 1, counts.get(1, 1)).otherwise(counts.get(0, 1))
 
             def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
-                sums = np.zeros(buckets + 2)
-                for slot, total in _gradient_and_loss(examples, importance, weights).collect():
-                    sums[slot] = total
-                return sums[-1] + penalty / 2 * weights @ weights, sums[:-1] + penalty * weights
+                sums = np.zeros((len(weights), 2))
+                for bucket, *totals in _gradient_and_loss(cells, importance, weights).collect():
+                    sums[bucket] = totals
+                return sums[-1, 1] + penalty / 2 * weights @ weights, sums[:, 0] + penalty * weights
 
             return cls(_minimise(objective, buckets + 1, passes))
 
     def block_probability(self, features: Column) -> Column:
-        return _sigmoid(_log_odds(features, self.weights))
-
-
-def _gradient_and_loss(examples: DataFrame, importance: Column, weights: np.ndarray) -> DataFrame:
-    """(slot, sum): the gradient of the logistic loss for each weight, and the loss itself in the slot after them."""
-    features, log_odds, label = F.col("features"), F.col("log_odds"), F.col("label")
+        # Spark folds this into one array constant, far faster than it takes thousands of literals.
+        weights = F.from_json(F.lit(json.dumps(self.weights.tolist())), "array<float>")
+        total = F.aggregate(features, F.lit(0.0), lambda so_far, bucket: so_far + weights[bucket])
+        return _sigmoid(total * _feature_value(features) + float(self.weights[-1]))
+
+
+def _sparse_matrix(examples: DataFrame, intercept: int) -> DataFrame:
+    """(example, label, bucket, value) for the non-zero features of each example, and for the constant."""
+    numbered = examples.withColumn("example", F.monotonically_increasing_id())
+    cells = numbered.withColumn("bucket", F.explode(F.array_append("features", intercept)))
+    value = F.when(F.col("bucket") == intercept, 1.0).otherwise(_feature_value(F.col("features")))
+    return cells.select("example", "label", "bucket", value.alias("value"))
+
+
+def _gradient_and_loss(cells: DataFrame, importance: Column, weights: np.ndarray) -> DataFrame:
+    """Per bucket, the gradient of the logistic loss, and the loss of the examples that have the bucket."""
+    as_text = cells.sparkSession.sql("VALUES (:weights) AS model (weights)", {"weights": json.dumps(weights.tolist())})
+    weight = as_text.select(F.from_json("weights", "array<double>")).scalar()[F.col("bucket")]
+    scored = cells.withColumn("log_odds", F.sum(weight * F.col("value")).over(Window.partitionBy("example")))
+    log_odds, label = F.col("log_odds"), F.col("label")
     loss = F.log1p(F.exp(-F.abs(log_odds))) + F.greatest(log_odds, F.lit(0.0)) - label * log_odds
-    error = importance * (_sigmoid(log_odds) - label)
-    scored = examples.withColumn("log_odds", _log_odds(features, weights)).select(
-        F.concat(features, F.lit([len(weights) - 1, len(weights)])).alias("slots"),
-        F.array(error * _feature_value(features), error, importance * loss).alias("terms"),
-    )
-    terms = scored.select(F.explode_outer("slots").alias("slot"), "terms")
-    return terms.groupBy("slot").agg(F.sum(F.col("terms")[F.greatest(F.col("slot") - (len(weights) - 2), F.lit(0))]))
+    slope = (_sigmoid(log_odds) - label) * F.col("value")
+    return scored.groupBy("bucket").agg(F.sum(importance * slope), F.sum(importance * loss))
 
 
 def _fitting_rule(host: Column, path: Column, rules: Iterable[Rule]) -> Column:
