@@ -82,9 +82,9 @@ def lookup(rows: DataFrame) -> DataFrame:
     return broadcast_if_small(checkpoint(rows))
 
 
-def narrowed(large: DataFrame, keys: DataFrame) -> DataFrame:
+def narrowed(large: DataFrame, keys: DataFrame, count: int | None = None) -> DataFrame:
     """Ahead of a join on `keys`: if they are few, drop the other rows of `large` as they are read."""
-    return large.join(F.broadcast(keys), keys.columns, "left_semi") if _is_small(keys) else large
+    return large.join(F.broadcast(keys), keys.columns, "left_semi") if _is_small(keys, count) else large
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
