@@ -28,7 +28,7 @@ class Spans(NamedTuple):
     def of(cls, rows: DataFrame, time: str, grain: timedelta = MICROSECOND) -> "Spans":
         """The times that `rows` cover, widened to whole `grain`s. An hour without rows parts two ranges.
 
-        One row per hour reaches the driver, however many devices there are.
+        One row per hour is collected, however many devices there are.
         """
         moment, ranges, previous = F.unix_micros(time), [], None
         for hour, low, high in sorted(rows.groupBy(bucket_no(time, HOUR)).agg(F.min(moment), F.max(moment)).collect()):
