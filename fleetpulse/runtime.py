@@ -3,10 +3,12 @@
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from fleetpulse.filesystem import ScratchFolder
 
@@ -17,6 +19,9 @@ SINGLE_MACHINE_CHECKPOINTS = "/tmp/fleetpulse-checkpoints"
 BROADCAST_ROWS = 2_000_000
 BROADCAST_NAMES = 200_000
 
+# The most bytes that the texts, binary values and arrays of those rows may hold together.
+BROADCAST_BYTES = 32 << 20
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder for intermediate results. It must outlive any one executor."""
@@ -60,31 +65,49 @@ def shuffled(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
-def _is_small(rows: DataFrame, count: int | None = None) -> bool:
-    """Whether narrow rows are few enough to broadcast."""
-    limit = BROADCAST_NAMES if "string" in dict(rows.dtypes).values() else BROADCAST_ROWS
-    return (rows.count() if count is None else count) <= limit
+class Size(NamedTuple):
+    """The number of rows of a join side, and whether they are few and short enough to broadcast."""
 
+    rows: int
+    small: bool
 
-def broadcast_if_small(rows: DataFrame, count: int | None = None) -> DataFrame:
-    """Broadcast a narrow join side if it has few enough rows; otherwise join it by shuffle.
 
-    The rows are counted unless `count` gives an upper bound.
-    """
-    return F.broadcast(rows) if _is_small(rows, count) else shuffled(rows)
+def _open_lengths(value: Column, kind: DataType) -> list[Column]:
+    """The bytes of each part of `value` whose type does not bound its length, however deeply it is nested."""
+    if isinstance(kind, StructType):
+        return [length for field in kind for length in _open_lengths(value[field.name], field.dataType)]
+    if isinstance(kind, ArrayType):
+        zero = F.lit(0).cast("long")
+        total = F.aggregate(value, zero, lambda so_far, one: sum(_open_lengths(one, kind.elementType), so_far + 8))
+        return [F.coalesce(total, zero)]
+    return [F.coalesce(F.octet_length(value), F.lit(0))] if isinstance(kind, StringType | BinaryType) else []
+
+
+def measure(rows: DataFrame, count: int | None = None) -> Size:
+    """Count and weigh a join side in one pass. A `count` bounds rows that are known to be short, and spares it."""
+    lengths, totals = _open_lengths(F.struct("*"), rows.schema), []
+    if count is None:
+        count, *totals = rows.agg(F.count("*"), *map(F.sum, lengths)).first()
+    most_rows = BROADCAST_NAMES if lengths else BROADCAST_ROWS
+    return Size(count, count <= most_rows and sum(filter(None, totals)) <= BROADCAST_BYTES)
+
+
+def broadcast_if_small(rows: DataFrame, count: int | None = None) -> DataFrame:
+    """Broadcast a join side if `measure` finds it small; otherwise join it by shuffle."""
+    return F.broadcast(rows) if measure(rows, count).small else shuffled(rows)
 
 
 def lookup(rows: DataFrame) -> DataFrame:
-    """Compute and count a narrow join side before the join is planned.
+    """Compute and measure a join side before the join is planned.
 
     Left to itself, Spark would learn that an aggregate is small only after shuffling the other side too.
     """
     return broadcast_if_small(checkpoint(rows))
 
 
-def narrowed(large: DataFrame, keys: DataFrame, count: int | None = None) -> DataFrame:
+def narrowed(large: DataFrame, keys: DataFrame) -> DataFrame:
     """Ahead of a join on `keys`: if they are few, drop the other rows of `large` as they are read."""
-    return large.join(F.broadcast(keys), keys.columns, "left_semi") if _is_small(keys, count) else large
+    return large.join(F.broadcast(keys), keys.columns, "left_semi") if measure(keys).small else large
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from fleetpulse.filesystem import Folder, NewFolder
 from fleetpulse.functions.spans import Spans, near_names
 from fleetpulse.functions.time import HOUR, MICROSECOND, Moment, Period, bucket_no, micros, utc_date
-from fleetpulse.runtime import BROADCAST_NAMES, broadcast_if_small, checkpoint, narrowed, scratch_folder, shuffled
+from fleetpulse.runtime import BROADCAST_NAMES, checkpoint, measure, scratch_folder, shuffled
 from fleetpulse.schemas import Schema, ddl
 
 # Small writes are folded together once a date, or one generation of an undated table, has this many.
@@ -169,13 +169,14 @@ class Table:
         """The rows whose key is not stored."""
         if self.is_empty():
             return rows
-        rows = checkpoint(rows)
-        if not (count := rows.count()):
+        rows, key = checkpoint(rows), list(self.schema.key)
+        if not (size := measure(wanted := rows.select(*key))).rows:
             return rows.limit(0)
-        key = list(self.schema.key)
-        # Stored keys are unique, so the count of `rows` bounds this side too.
-        stored = narrowed(self.overlapping(rows).select(*key), rows.select(*key), count)
-        return rows.join(broadcast_if_small(stored, count), key, "left_anti")
+        stored = self.overlapping(rows).select(*key)
+        if not size.small:
+            return rows.join(shuffled(stored), key, "left_anti")
+        # Stored keys are unique, so the size of the wanted keys bounds those found too.
+        return rows.join(F.broadcast(stored.join(F.broadcast(wanted), key, "left_semi")), key, "left_anti")
 
     def overwrite(self, rows: DataFrame, batch: Batch | None = None) -> None:
         self._write(rows, self._commit.folders, batch)

@@ -5,6 +5,7 @@ from urllib.parse import urlparse
 import pytest
 
 from fleetpulse import runtime
+from tests.support import plan_of
 
 
 def session_on(master: str, settings: dict) -> SimpleNamespace:
@@ -26,6 +27,26 @@ def test_staged_rows_lie_in_the_shared_folder_only_while_needed(spark):
     assert not file.exists()
 
 
+@pytest.mark.parametrize(
+    "value",
+    [
+        "repeat('é', 500)",
+        "binary(repeat('x', 1000))",
+        "named_struct('name', repeat('x', 1000), 'note', string(NULL), 'size', id)",
+        "sequence(1, 125)",
+        "array(repeat('x', 984), NULL)",
+    ],
+)
+def test_a_few_long_rows_are_not_broadcast(spark, monkeypatch, value):
+    monkeypatch.setattr(runtime, "BROADCAST_BYTES", 2000)
+    sides = [spark.range(rows).selectExpr("id", f"IF(id > 0, {value}, NULL) AS value") for rows in (0, 3, 4)]
+
+    plans = [plan_of(spark.range(9).join(runtime.broadcast_if_small(side), "id")) for side in sides[1:]]
+
+    assert list(map(runtime.measure, sides)) == [(0, True), (3, True), (4, False)]
+    assert ["BroadcastHashJoin" in plan for plan in plans] == [True, False]
+
+
 def test_a_failing_action_lets_the_others_finish(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):

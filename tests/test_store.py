@@ -11,7 +11,7 @@ from fleetpulse.operators.constraints import ConstraintError
 from fleetpulse.schemas import CORE_TABLES, DEVICES, LEDGER, MEASUREMENTS, REJECTS
 from fleetpulse.sources.store import Batch
 from fleetpulse.sources.tables import read_table
-from tests.support import assert_same, at, files_by_date, frame, rows_of
+from tests.support import assert_same, at, files_by_date, frame, plan_of, rows_of
 
 
 @pytest.fixture
@@ -104,6 +104,17 @@ def test_a_small_batch_skips_most_of_the_ledger_and_misses_no_repeat(spark, stor
     assert rows_of(ledger.missing(batch), "filename") == [(name,) for name in new]
 
 
+def test_names_too_long_to_broadcast_are_looked_up_by_shuffle(spark, store, monkeypatch):
+    monkeypatch.setattr("fleetpulse.runtime.BROADCAST_BYTES", 1000)
+    known, new = "a" * 600, "b" * 600
+    store[LEDGER].append(frame(spark, LEDGER, [(known, at(0))]))
+
+    missing = store[LEDGER].missing(frame(spark, LEDGER, [(known, at(1)), (new, at(1))]))
+
+    assert "Broadcast" not in plan_of(missing)
+    assert rows_of(missing, "filename") == [(new,)]
+
+
 def test_folded_names_are_not_rewritten_by_the_next_fold(spark, store, monkeypatch):
     monkeypatch.setattr("fleetpulse.sources.store.MOST_APPENDS", 3)
     files = []
