@@ -3,6 +3,9 @@
 Training counts n-grams inside each task and sums the counts in one small shuffle. The model is a
 matrix of languages by hash buckets, whose size does not depend on the corpus. It is broadcast, and
 tasks multiply it with the sparse n-gram counts of many texts at a time.
+
+A background class, to which all buckets are equally likely, competes with the learned languages.
+Without it, a text in any other script would go to the least bad of them with a score near 1.
 """
 
 from collections import defaultdict
@@ -23,6 +26,9 @@ LONGEST_NGRAM = 3
 BUCKET_BITS = 16
 BUCKETS = 1 << BUCKET_BITS
 
+# The prior odds of the background class against all learned languages together.
+BACKGROUND_ODDS = 0.01
+
 # Bounds the model, and so the broadcast, to 64 MB.
 MOST_LANGUAGES = 256
 
@@ -122,19 +128,22 @@ class LanguageModel:
         """A struct (language, score) for a whole text of any length; ties go to the first language.
 
         The score is the posterior probability, with the evidence divided by the number of n-gram lengths
-        because each of them sees the same characters. A null text, or one without a letter, is `und` with 0.
+        because each of them sees the same characters. A text that the background explains better gets the
+        nearest language with a score near 0. A null text, or one without a letter, is `und` with 0.
         """
         if not self.languages:
             return F.struct(F.lit(UNDETERMINED).alias("language"), F.lit(0.0).alias("score"))
-        names, log_priors = np.array(self.languages, object), self.log_priors
-        matrix = spark.sparkContext.broadcast(self.log_probabilities)
+        names, log_priors = np.array(self.languages, object), np.append(self.log_priors, np.log(BACKGROUND_ODDS))
+        background = np.full(BUCKETS, -np.log(BUCKETS), np.float32)
+        matrix = spark.sparkContext.broadcast(np.vstack([self.log_probabilities, background]))
 
         @F.arrow_udf("language string, score double")
         def identify(texts: pa.Array) -> pa.Array:
             likelihoods, lettered = _log_likelihoods(texts, matrix.value)
             evidence = likelihoods / LONGEST_NGRAM + log_priors
-            score = 1 / np.exp(evidence - evidence.max(axis=1, keepdims=True)).sum(axis=1)
-            language = pa.array(np.where(lettered, names[evidence.argmax(axis=1)], UNDETERMINED), pa.string())
+            learned = evidence[:, :-1]
+            score = np.exp(learned.max(axis=1) - np.logaddexp.reduce(evidence, axis=1))
+            language = pa.array(np.where(lettered, names[learned.argmax(axis=1)], UNDETERMINED), pa.string())
             return pa.StructArray.from_arrays([language, pa.array(score * lettered)], ["language", "score"])
 
         return identify(text.cast("binary"))

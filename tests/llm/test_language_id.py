@@ -31,7 +31,7 @@ def model(spark) -> LanguageModel:
 
 def test_scores_equal_naive_bayes_on_unhashed_counts(spark, model):
     counts = {language: ngrams(text) for language, text in TRAINING.items()}
-    texts = ["AB", "bc", "cab bb", "abc abc", "ba cb"]
+    texts = ["AB", "bc", "cab bb", "abc abc", "ba cb", "abz", "ab zy"]
 
     def posterior(text: str) -> tuple:
         odds = {}
@@ -39,7 +39,9 @@ def test_scores_equal_naive_bayes_on_unhashed_counts(spark, model):
             total = seen.total() + 0.1 * BUCKETS
             evidence = sum(n * log((seen[gram] + 0.1) / total) for gram, n in ngrams(text).items())
             odds[language] = total * exp(evidence / 3)
-        return max(odds, key=odds.get), pytest.approx(max(odds.values()) / sum(odds.values()), abs=1e-4)
+        everything = sum(seen.total() + 0.1 * BUCKETS for seen in counts.values())
+        background = 0.01 * everything * BUCKETS ** (-ngrams(text).total() / 3)
+        return max(odds, key=odds.get), pytest.approx(max(odds.values()) / sum(odds.values(), background), abs=1e-4)
 
     predicted = frame(spark, LABELLED, enumerate(texts)).withColumn("p", model.predict(spark, F.col("text")))
     assert [row[1:] for row in rows_of(predicted.select("doc_id", "p.*"))] == list(map(posterior, texts))
@@ -54,6 +56,17 @@ def test_the_filter_reads_whole_texts_and_drops_those_without_a_letter(spark, mo
     assert keep_identified(docs, model).count() == 4
 
 
+def test_a_language_that_was_never_learned_scores_low_and_is_dropped(spark, model):
+    foreign = [prose(Random(3), 40, letters) for letters in ("абвгде", "αβγδε", "日本語文章", "wxyz")]
+    quoting = f"{TRAINING['aa'][:1000]} {foreign[0]}"
+    docs = frame(spark, LABELLED, enumerate([quoting, *foreign]))
+
+    _, *predicted = rows_of(docs.withColumn("p", model.predict(spark, F.col("text"))).select("doc_id", "p.*"))
+
+    assert all(language in model.languages and 0 <= score < 0.01 for _, language, score in predicted)
+    assert rows_of(keep_identified(docs, model), "text") == [(quoting,)]
+
+
 def test_held_out_documents_are_recognised_and_their_labels_are_not_learned(spark, data_root, tmp_path):
     given = rows_of(pq.read_table(data_root / "sf0.01" / "documents.parquet"), "doc_id", "text", "lang")
     held_out = [crc32(str(doc_id).encode()) % 4 == 2 for doc_id, *_ in given]
