@@ -4,20 +4,25 @@ Each stage takes `(spark, docs, sf_dir)` and works on all that the stage before
 return their rows unchanged; the last stage returns where each document's tokens lie in the sequences.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetpulse.filesystem import Folder
 from fleetpulse.llm.exact_dedup import drop_copies
 from fleetpulse.llm.language_id import LanguageModel, keep_identified
 from fleetpulse.llm.queries import pack_documents, read_corpus_table
 from fleetpulse.llm.simhash import drop_near_copies
 from fleetpulse.llm.tables import written
+from fleetpulse.session import build_session
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are clearly in one of the languages learned from the labelled ones.
 
-    A document needs no label of its own. Null texts and texts without a letter go, as does everything
-    if no document has a label.
+    A document needs no label of its own. Null texts, texts without a letter and texts unlike every
+    learned language go, as does everything if no document has a label.
     """
     return keep_identified(docs, LanguageModel.train(docs))
 
@@ -51,3 +56,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = written(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline as a job. The stages' own tables end with the application, so the result is written out."""
+    parser = ArgumentParser(description="Filter, deduplicate and pack a corpus into training sequences.")
+    parser.add_argument("corpus", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the place of every document's tokens, as Parquet")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session()
+    if Folder(spark, options.output).exists():
+        parser.error(f"{options.output} exists already")
+    run(spark, options.corpus).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
