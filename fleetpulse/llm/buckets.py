@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.llm.tables import written
+from fleetpulse.llm.workers import portions
 from fleetpulse.runtime import broadcast_if_small
 
 # How many members a task unpacks at a time.
@@ -78,10 +79,9 @@ class Unpacked(NamedTuple):
 def unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[Unpacked]:
     """Unpack batches of `tiles`, many small tiles at a time."""
     for batch in batches:
-        all_sizes = batch["members"].value_lengths().to_numpy().astype(np.int64)
-        _, starts, counts = np.unique(all_sizes.cumsum() // MEMBERS_AT_ONCE, return_index=True, return_counts=True)
-        for start, count in zip(starts, counts):
-            some, sizes = batch.slice(start, count), all_sizes[start : start + count]
+        for rows in portions(batch["members"].value_lengths(), MEMBERS_AT_ONCE):
+            some = batch[rows]
+            sizes = some["members"].value_lengths().to_numpy().astype(np.int64)
             table, key, split = (some[name].to_numpy().repeat(sizes) for name in ("table", "key", "split"))
             stop = sizes.cumsum().repeat(sizes)
             position, back = np.arange(len(stop)), stop - sizes.repeat(sizes) + split

@@ -5,18 +5,22 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.llm.viterbi import UNKNOWN, Segmenter
 from fleetpulse.llm.vocabulary import Vocabulary, read_model
-from fleetpulse.llm.workers import decoded, per_worker
+from fleetpulse.llm.workers import decoded, per_worker, portions
 
 UNDECODABLE = re.compile("[\udc80-\udcff]")
 
 # How much text is encoded together. The more, the fewer words are encoded twice.
 BYTES_AT_ONCE = 1 << 22
 
+# How many ids are decoded together.
+IDS_AT_ONCE = 1 << 18
+
 
 def _distinct_words(texts: list[bytes]) -> tuple[pa.DictionaryArray, np.ndarray]:
     """All words of the texts, each with the spaces before it, and how many words precede each text and the end."""
@@ -29,14 +33,13 @@ def _distinct_words(texts: list[bytes]) -> tuple[pa.DictionaryArray, np.ndarray]
     return words.dictionary_encode(), np.searchsorted(bounds, text_bounds)
 
 
-class _Coder:
-    """Encodes and decodes texts inside a worker."""
+class _Encoder:
+    """Encodes texts inside a worker."""
 
     def __init__(self, model_file: bytes):
         self.vocabulary = vocabulary = Vocabulary(model_file)
         self.segmenter = Segmenter(vocabulary)
         self.byte_ids = np.array([vocabulary.byte_ids.get(one, vocabulary.unknown_id) for one in range(256)], np.int32)
-        self.surfaces = np.array(vocabulary.surfaces, object)
 
     def _word_ids(self, words: pa.LargeBinaryArray) -> pa.ListArray:
         """An unknown character gives the id of each of its bytes; without such ids, a run of them gives one mark."""
@@ -56,31 +59,42 @@ class _Coder:
         emits &= ~repeats
         return pa.ListArray.from_arrays(np.append(0, emits.cumsum())[bounds], ids[emits])
 
-    def encode(self, texts: Iterator[str]) -> Iterator[pa.ListArray]:
-        """The ids of the texts, some texts at a time."""
-        while True:
-            gathered, size = [], 0
-            while size < BYTES_AT_ONCE and (text := next(texts, None)) is not None:
-                gathered.append(self.vocabulary.normalised(text).encode())
-                size += len(gathered[-1])
-            words, words_before = _distinct_words(gathered)
-            per_word = self._word_ids(words.dictionary).take(words.indices)
-            yield pa.ListArray.from_arrays(per_word.offsets.take(words_before), per_word.values)
-            if size < BYTES_AT_ONCE:
-                return
-
-    def decode(self, ids: pa.Array) -> str:
-        ids = ids.fill_null(-1).to_numpy() if ids.null_count else ids.to_numpy()
-        ids = np.where((ids >= 0) & (ids < len(self.surfaces)), ids, self.vocabulary.unknown_id)
-        data = b"".join(self.surfaces[ids].tolist())
-        first = next((number for number in ids if self.surfaces[number]), None)
-        literal_spaces = (self.vocabulary.byte_ids.get(ord(" ")), self.vocabulary.unknown_id)
-        if self.vocabulary.adds_space and first not in literal_spaces:
-            data = data.removeprefix(b" ")
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        words, words_before = _distinct_words([self.vocabulary.normalised(text).encode() for text in decoded(texts)])
+        per_word = self._word_ids(words.dictionary).take(words.indices)
+        return pa.ListArray.from_arrays(per_word.offsets.take(words_before), per_word.values)
+
+
+def _mended(data: bytes | None) -> str | None:
+    return None if data is None else UNDECODABLE.sub("\ufffd", data.decode(errors="surrogateescape"))
+
+
+class _Decoder:
+    """Decodes ids inside a worker. Each piece has a second spelling, without the added space, for opening a text."""
+
+    def __init__(self, model_file: bytes):
+        vocabulary = Vocabulary(model_file)
+        literal_spaces = (vocabulary.byte_ids.get(ord(" ")), vocabulary.unknown_id)
+        openings = (
+            surface.removeprefix(b" ") if vocabulary.adds_space and number not in literal_spaces else surface
+            for number, surface in enumerate(vocabulary.surfaces)
+        )
+        self.spellings = pa.array([*vocabulary.surfaces, *openings], pa.binary())
+        self.is_visible = np.array(list(map(bool, vocabulary.surfaces)))
+        self.unknown_id = vocabulary.unknown_id
+
+    def decode(self, lists: pa.ListArray) -> pa.StringArray:
+        bounds, pieces = np.append(0, lists.value_lengths().fill_null(0).to_numpy().cumsum()), len(self.is_visible)
+        ids = lists.flatten().cast(pa.int64()).fill_null(-1).to_numpy()
+        ids = np.where((ids >= 0) & (ids < pieces), ids, self.unknown_id)
+        visible = np.append(np.flatnonzero(self.is_visible[ids]), len(ids))
+        opening = visible[np.searchsorted(visible, bounds[:-1])]
+        ids[opening[opening < bounds[1:]]] += pieces
+        texts = pc.binary_join(pa.ListArray.from_arrays(bounds, self.spellings.take(ids), mask=lists.is_null()), b"")
         try:
-            return data.decode()
-        except UnicodeDecodeError:
-            return UNDECODABLE.sub("\ufffd", data.decode(errors="surrogateescape"))
+            return texts.cast(pa.string())
+        except pa.ArrowInvalid:
+            return pa.array(map(_mended, texts.to_pylist()), pa.string())
 
 
 class PieceCodec:
@@ -89,15 +103,18 @@ class PieceCodec:
     def __init__(self, spark: SparkSession, model_path: str | None = None):
         model_file = read_model(model_path)
         self.vocabulary = Vocabulary(model_file)
-        self._coder = per_worker(spark, _Coder, model_file)
+        self._encoder = per_worker(spark, _Encoder, model_file)
+        self._decoder = per_worker(spark, _Decoder, model_file)
 
     def encode(self, text: Column) -> Column:
         """The piece ids of a whole text of any length, without begin or end marks. Null and empty give no ids."""
-        coder = self._coder
+        encoder = self._encoder
 
         @F.arrow_udf("array<int>")
-        def encode_pieces(texts: pa.Array) -> pa.Array:
-            return pa.concat_arrays(list(coder().encode(decoded(texts))))
+        def encode_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for texts in batches:
+                for rows in portions(pc.binary_length(texts), BYTES_AT_ONCE):
+                    yield encoder().encode(texts[rows])
 
         return encode_pieces(text.cast("binary"))
 
@@ -107,11 +124,12 @@ class PieceCodec:
         Control ids give nothing, a null or foreign id gives the model's mark for the unknown, and each byte
         that is not UTF-8 gives U+FFFD. As always in SentencePiece, U+2581 in a text comes back as a space.
         """
-        coder = self._coder
+        decoder = self._decoder
 
         @F.arrow_udf("string")
-        def decode_pieces(lists: pa.Array) -> pa.Array:
-            decode = coder().decode
-            return pa.array([decode(one.values) if one.is_valid else None for one in lists], pa.string())
+        def decode_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for lists in batches:
+                for rows in portions(lists.value_lengths(), IDS_AT_ONCE):
+                    yield decoder().decode(lists[rows])
 
         return decode_pieces(ids)

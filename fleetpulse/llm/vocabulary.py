@@ -15,7 +15,8 @@ SPACE_MARK = "\u2581"
 # The bits of a code point.
 SYMBOL_BITS = 21
 
-REMEMBERED_PAIRS = 1 << 18
+# Callers keep their own compact tables of results, so only the pairs met most lately need remembering here.
+REMEMBERED_PAIRS = 1 << 15
 
 
 def read_model(path: str | None = None) -> bytes:

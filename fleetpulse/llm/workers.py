@@ -28,6 +28,13 @@ def decoded(texts: pa.Array) -> Iterator[str]:
     return ((text.as_py() or b"").decode(errors="replace") for text in texts)
 
 
+def portions(sizes: pa.Array, at_once: int) -> Iterator[slice]:
+    """Cut rows of these `sizes` into consecutive slices, each with less than `at_once` beyond its first row."""
+    running = sizes.fill_null(0).to_numpy().cumsum(dtype=np.int64)
+    _, starts = np.unique(running // at_once, return_index=True)
+    return map(slice, starts.tolist(), [*starts[1:].tolist(), len(sizes)])
+
+
 class Window(NamedTuple):
     """Stretches of text laid end to end: the row and length of each, and all their code points."""
 

@@ -4,15 +4,25 @@ from collections import Counter
 from itertools import combinations, pairwise
 from random import Random
 
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from fleetpulse.llm.buckets import ranges, tiles, unpacked
 from fleetpulse.llm.components import component_roots
 from fleetpulse.llm.tables import attach
+from fleetpulse.llm.workers import portions
 from tests.llm.support import components, table
 from tests.support import rows_of
 
 
+@pytest.mark.parametrize("sizes", [[], [None], [0, 0], [100], [3, None, 4, 100, 0, 9, 1, 1], [2**31 - 1] * 3])
+def test_portions_hold_every_row_once_and_stay_small(sizes):
+    cut = [sizes[rows] for rows in portions(pa.array(sizes, pa.int32()), 10)]
+    assert sum(cut, []) == sizes
+    assert all(some and sum(filter(None, some[1:])) < 10 for some in cut)
+
+
 def test_a_key_with_half_of_all_rows_is_joined_by_all_tasks(spark, setting):
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows = spark.range(8000).withColumn("key", F.col("id") % 2 * F.col("id"))

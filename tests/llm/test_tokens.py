@@ -95,6 +95,18 @@ def test_any_ids_decode_like_the_library_does(spark, library):
     assert [text for _, text in decoded] == expected
 
 
+def test_rows_keep_their_place_when_a_batch_is_coded_in_portions(spark, library, hard_texts, monkeypatch):
+    monkeypatch.setattr("fleetpulse.llm.piece_codec.BYTES_AT_ONCE", 700)
+    monkeypatch.setattr("fleetpulse.llm.piece_codec.IDS_AT_ONCE", 90)
+    texts, codec = [None, "", *hard_texts[-60:], *ODD_TEXTS, None], PieceCodec(spark)
+    docs = frame(spark, DOCS, enumerate(texts)).coalesce(1).withColumn("ids", codec.encode(F.col("text")))
+
+    found = rows_of(docs.select("doc_id", "ids", codec.decode(F.when(F.col("text").isNotNull(), F.col("ids")))))
+
+    ids = library.encode([text or "" for text in texts])
+    assert [row[1:] for row in found] == [(one, text and library.decode(one)) for one, text in zip(ids, texts)]
+
+
 @pytest.mark.parametrize("byte_fallback", [True, False])
 def test_a_unigram_model_takes_the_best_sum_of_scores(spark, hard_texts, tmp_path, byte_fallback):
     """The model is made up for the test: the BPE pieces under random scores."""
