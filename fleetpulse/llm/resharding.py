@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.llm.min_cost_flow import cheapest_flow
 from fleetpulse.llm.shards import ShardedTable, ShardFile, row_counts
-from fleetpulse.llm.tables import free_name, written
+from fleetpulse.llm.tables import attach_stored, free_name, written
 from fleetpulse.runtime import broadcast_if_small
 
 # Blocks above this share of a shard are placed first, largest first, so that light ones can fill the gaps.
@@ -115,7 +115,7 @@ def reshard(
     n_homes = homes.count()
 
     def following_groups(rows: DataFrame) -> DataFrame:
-        joined = rows.join(broadcast_if_small(homes, n_homes), "group", "left")
+        joined = attach_stored(rows, homes, "group", spread_by="block", count=n_homes)
         return joined.withColumn("block", F.coalesce("home", "block"))
 
     blocks = following_groups(parts).groupBy("block").agg(F.sum("size").alias("size")).toArrow().sort_by("block")

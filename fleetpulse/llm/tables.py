@@ -3,7 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.runtime import broadcast_if_small, scratch_folder, shuffled
+from fleetpulse.runtime import broadcast_if_small, measure, scratch_folder, shuffled
+
+# Salts fall on tasks at random. Rows that carry whole texts get this many per task, which evens the tasks out.
+SALTS_FOR_WIDE_ROWS = 16
 
 
 def written(rows: DataFrame) -> DataFrame:
@@ -30,18 +33,25 @@ def precedence(identifier: Column) -> Column:
     )
 
 
-def attach(rows: DataFrame, answers: DataFrame, key: str, spread_by: str) -> DataFrame:
+def attach(rows: DataFrame, answers: DataFrame, key: str, spread_by: str, salts_per_task: int = 1) -> DataFrame:
     """Left-join `answers`, one row per `key`, to `rows`, of which any share may have the same key.
 
     Rows are salted by their `spread_by` column, and an answer is copied only for the salts that ask
     for it. A hot key is thus spread over all tasks, while a rare key still costs one row.
     """
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = salts_per_task * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(salts)))
     copies = salted.select(key, "_salt").distinct().join(shuffled(answers), key)
     return salted.join(shuffled(copies), [key, "_salt"], "left").drop("_salt")
 
 
+def attach_stored(rows: DataFrame, answers: DataFrame, key: str, spread_by: str, count: int | None = None) -> DataFrame:
+    """`attach` `written` answers to wide rows, which do not move at all if `measure` allows a broadcast."""
+    if measure(answers, count).small:
+        return rows.join(F.broadcast(answers), key, "left")
+    return attach(rows, answers, key, spread_by, SALTS_FOR_WIDE_ROWS)
+
+
 def kept_rows(docs: DataFrame, verdicts: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """The rows of `docs` that `verdicts` (`id_col`, text_hash, kept; one per row) keep, with all their columns.
 

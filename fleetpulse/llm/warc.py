@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from fleetpulse.filesystem import Folder
-from fleetpulse.llm.tables import attach, written
+from fleetpulse.llm.tables import attach, attach_stored, written
 from fleetpulse.llm.warc_format import compress_archive, format_record, parse_archive
-from fleetpulse.runtime import broadcast_if_small
 
 SUFFIX = ".warc.zst"
 ID_HEADER = "WARC-Page-ID"
@@ -80,7 +79,7 @@ def _with_originals(captures: DataFrame, least_bytes: int) -> DataFrame:
     per_payload = captures.where(F.length("payload") >= least_bytes).groupBy("digest")
     per_payload = per_payload.agg(F.min("page").alias("original"), F.count("*").alias("copies"))
     originals = written(per_payload.where("copies > 1").drop("copies"))
-    return captures.join(broadcast_if_small(originals), "digest", "left")
+    return attach_stored(captures, originals, "digest", spread_by="page")
 
 
 def write_archives(
@@ -102,7 +101,8 @@ def write_archives(
     empty table gives no archive.
 
     A task moves its archive to its final name when it is whole, so a retried task leaves no duplicate.
-    Pages are shuffled only if the repeated payloads are too many to broadcast.
+    Pages are shuffled only if the repeated payloads are too many to broadcast, and the copies of one
+    payload are then spread over all tasks.
     """
     target = Folder(pages.sparkSession, folder)
     if target.find_last(f"*{SUFFIX}"):

@@ -12,6 +12,7 @@ from fleetpulse.llm.min_cost_flow import cheapest_flow
 from fleetpulse.llm.queries import balanced_shards
 from fleetpulse.llm.resharding import reshard
 from fleetpulse.llm.shards import ShardedTable
+from fleetpulse.runtime import BROADCAST_ROWS
 from tests.llm.support import DOCS, ask_duckdb, frame, write_table
 from tests.support import assert_same, rows_of
 
@@ -68,7 +69,9 @@ def test_dear_routes_are_avoided(three_shards, tmp_path):
     assert result.flow.tolist() == [[0, 4000, 0, 0], [0, 0, 4000, 0], [0, 0, 0, 4000]]
 
 
-def test_odd_rows_survive_and_only_a_group_beyond_a_shard_is_split(spark, tmp_path):
+@pytest.mark.parametrize("broadcast_rows", [BROADCAST_ROWS, 0])
+def test_odd_rows_survive_and_only_a_group_beyond_a_shard_is_split(spark, tmp_path, monkeypatch, broadcast_rows):
+    monkeypatch.setattr("fleetpulse.runtime.BROADCAST_ROWS", broadcast_rows)
     texts = [*(f"text {n % 150:03d}" for n in range(450)), *["hot text"] * 400, None, None, "", "x" * 1500]
     docs = frame(spark, DOCS, [*enumerate(texts), (None, "nameless"), (None, "nameless")])
     docs.coalesce(2).write.parquet(str(tmp_path / "old"))
