@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from fleetpulse.llm.embedding_dedup import find_similar_vectors
 from fleetpulse.llm.exact_dedup import find_copies
 from fleetpulse.llm.language_id import LanguageModel
+from fleetpulse.llm.lexical_search import LexicalIndex
 from fleetpulse.llm.packing import pack
 from fleetpulse.llm.piece_codec import PieceCodec
+from fleetpulse.llm.quality import LEAST_GOOD_SCORE, QualityModel
 from fleetpulse.llm.resharding import reshard
 from fleetpulse.llm.shards import ShardedTable
 from fleetpulse.llm.simhash import find_near_copies
@@ -21,9 +23,7 @@ from fleetpulse.runtime import scratch_folder
 SHARDS = 24
 ROW_OVERHEAD_BYTES = 8
 CONTEXT_TOKENS = 4096
-
-# One in four documents is held out of language training, by the CRC-32 of its id.
-FOLDS, HELD_OUT_FOLD = 4, 2
+MATCHES_PER_ITEM = 20
 
 URL_RULES = (
     Rule(ALLOW, "com", "/"),
@@ -47,6 +47,11 @@ def _text() -> Column:
     return F.coalesce("text", F.lit(""))
 
 
+def _in_fold(fold: int, folds: int) -> Column:
+    """Whether a document is held out of training, by the CRC-32 of its id."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the copy that stays among the texts equal to it up to white space."""
     return find_copies(read_corpus_table(spark, data_dir, "documents")).drop("text_hash")
@@ -126,7 +131,22 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language, by a model learned from the three quarters that are not held out."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS).eqNullSafe(HELD_OUT_FOLD)
+    held_out = _in_fold(2, folds=4)
     prediction = LanguageModel.train(docs.where(~held_out)).predict(spark, F.col("text"))
     predicted = docs.select("doc_id", held_out.alias("held_out"), prediction.alias("prediction"))
     return predicted.selectExpr("doc_id", "held_out", "prediction.language AS lang_pred", "prediction.score AS score")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality, by a network that learned from labels outside the held-out fifth."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = _in_fold(0, folds=5)
+    score = QualityModel.train(docs, labels.where(~held_out)).score(F.col("text"))
+    scored = docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= LEAST_GOOD_SCORE).cast("int"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every benchmark item, the 20 documents that share most of its rare terms, and so may have leaked it."""
+    index = LexicalIndex.build(read_corpus_table(spark, data_dir, "documents"), f"{scratch_folder(spark).path}/index")
+    return index.search(read_corpus_table(spark, data_dir, "benchmark"), MATCHES_PER_ITEM)
