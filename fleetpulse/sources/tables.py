@@ -8,6 +8,9 @@ from fleetpulse.functions.time import DAY, Period
 from fleetpulse.schemas import Schema
 from fleetpulse.sources.store import Store
 
+# By default, Spark's file streams silently skip a file that is a week older than the newest one.
+ANY_AGE = "1000000000d"
+
 
 def read_parquet(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     return spark.read.schema(schema.ddl).parquet(path)
@@ -63,10 +66,13 @@ def read_tables(spark: SparkSession, folder: str, *schemas: Schema) -> list[Data
 
 
 def stream_table(spark: SparkSession, folder: str, schema: Schema, files_per_batch: int | None = None) -> DataFrame:
-    """Follow `folder/NAME.parquet`, a single file or a folder that gains files, oldest file first."""
+    """Follow `folder/NAME.parquet`, a single file or a folder that gains files, oldest file first.
+
+    A file counts whatever its time, so the stream remembers the name of every file that it has read.
+    """
     if not Folder(spark, folder).exists(f"{schema.name}.parquet"):
         raise FileNotFoundError(f"{folder} holds no {schema.name}.parquet to follow")
-    reader = spark.readStream.schema(schema.ddl)
+    reader = spark.readStream.schema(schema.ddl).option("maxFileAge", ANY_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The braces make the path a glob; Spark takes any other path for a folder.

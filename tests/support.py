@@ -83,11 +83,11 @@ class Feed:
         self.table = folder / f"{schema.name}.parquet"
         self.table.mkdir(parents=True)
 
-    def add(self, rows: pa.Table | list) -> "Feed":
+    def add(self, rows: pa.Table | list, modified: datetime = T0) -> "Feed":
         number = len(list(self.table.iterdir()))
         file = self.folder / "next.parquet"
         pq.write_table(rows if isinstance(rows, pa.Table) else arrow_table(self.schema, rows), file)
-        os.utime(file, (number + 1, number + 1))
+        os.utime(file, (modified.timestamp() + number,) * 2)
         file.rename(self.table / f"{number}.parquet")
         return self
 

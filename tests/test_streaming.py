@@ -119,7 +119,10 @@ def thirds(rows: pa.Table, ordered_by: str | None) -> list[pa.Table]:
 
 @pytest.fixture(scope="module")
 def streamed(request, spark, awkward_dir, tmp_path_factory):
-    """Per stream, its store after three batches. The second is stopped before its last commit, then after it."""
+    """Per stream, its store after three batches. The second is stopped before its last commit, then after it.
+
+    The first file is dated far ahead, and the third is a year older than the second.
+    """
     feeds = tmp_path_factory.mktemp("feeds")
 
     def stream(name: str) -> Store:
@@ -128,12 +131,12 @@ def streamed(request, spark, awkward_dir, tmp_path_factory):
         feed = Feed(feeds / name, case.source, case.job, store)
         first, second, third = thirds(pq.read_table(f"{awkward_dir}/{case.source.name}.parquet"), case.ordered_by)
 
-        feed.add(first).run()
+        feed.add(first, modified=at(days=36500)).run()
         feed.add(second)
         for committed in (False, True):
             with pytest.raises(StreamingQueryException, match="Stopped"):
                 feed.run(StoppingStore(store, case.last_written, committed=committed))
-        feed.add(third).run()
+        feed.add(third, modified=at(days=-365)).run()
         return store
 
     yield from side_by_side(request, stream)
@@ -193,7 +196,7 @@ def test_attempts_that_span_batches_and_stops_are_judged_once(spark, awkward_dir
     for is_early in (True, False):
         for feed, time in zip(feeds, ("modified_at", "observed_at")):
             rows = pq.read_table(f"{awkward_dir}/{feed.schema.name}.parquet")
-            feed.add(rows.filter(pc.equal(pc.less(rows[time], cut), is_early)))
+            feed.add(rows.filter(pc.equal(pc.less(rows[time], cut), is_early)), modified=at(days=365 * is_early))
         if is_early:
             with pytest.raises(StreamingQueryException, match="Stopped"):
                 run(StoppingStore(store, LEDGER, committed=True))
