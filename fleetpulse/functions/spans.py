@@ -1,18 +1,23 @@
-"""Sets of time ranges, and of name ranges, as filters that reach the Parquet scan."""
+"""Sets of time ranges, as filters that reach the Parquet scan."""
 
-from collections.abc import Sequence
-from datetime import timedelta
-from os.path import commonprefix
+from collections.abc import Iterable, Mapping, Sequence
+from datetime import date, timedelta
+from math import inf
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.time import HOUR, MICROSECOND, Moment, bucket_no, micros
+from fleetpulse.functions.time import DAY, HOUR, Moment, bucket_no, micros
 
 EARLIEST, LATEST = -(2**63), 2**63 - 1
 
-MOST_NAME_RANGES = 32
+
+def any_of(conditions: Sequence[str]) -> str:
+    """SQL conditions joined by OR, in a tree that stays shallow however many they are."""
+    if len(conditions) < 2:
+        return conditions[0] if conditions else "false"
+    return f"({any_of(conditions[::2])} OR {any_of(conditions[1::2])})"
 
 
 class Spans(NamedTuple):
@@ -24,17 +29,23 @@ class Spans(NamedTuple):
     def between(cls, first: Moment = EARLIEST, last: Moment = LATEST) -> "Spans":
         return cls(((micros(first), micros(last)),))
 
-    @classmethod
-    def of(cls, rows: DataFrame, time: str, grain: timedelta = MICROSECOND) -> "Spans":
-        """The times that `rows` cover, widened to whole `grain`s. An hour without rows parts two ranges.
+    @staticmethod
+    def metric(first: Column | str, last: Column | str | None = None) -> Column:
+        """An aggregate of the times, or intervals, in some rows. It grows with their hours, not with their number."""
+        last = first if last is None else last
+        hours = F.collect_set(F.array(bucket_no(first, HOUR), bucket_no(last, HOUR))).alias("hours")
+        return F.struct(F.unix_micros(F.min(first)).alias("low"), F.unix_micros(F.max(last)).alias("high"), hours)
 
-        One row per hour is collected, however many devices there are.
-        """
-        moment, ranges, previous = F.unix_micros(time), [], None
-        for hour, low, high in sorted(rows.groupBy(bucket_no(time, HOUR)).agg(F.min(moment), F.max(moment)).collect()):
-            ranges.append((ranges.pop()[0] if previous == hour - 1 else low, high))
-            previous = hour
-        return cls(tuple(ranges)).widened(grain)
+    @classmethod
+    def observed(cls, metric: Mapping) -> "Spans":
+        """The whole hours in a `metric`, less the time before its first moment and after its last."""
+        ranges = []
+        for first, last in sorted(hours for hours in metric["hours"] if None not in hours):
+            low, high = max(first * micros(HOUR), metric["low"]), min((last + 1) * micros(HOUR) - 1, metric["high"])
+            if ranges and low <= ranges[-1][1] + 1:
+                low, high = ranges[-1][0], max(high, ranges.pop()[1])
+            ranges.append((low, high))
+        return cls(tuple(ranges))
 
     def widened(self, grain: timedelta) -> "Spans":
         """The same ranges, extended to whole `grain`s."""
@@ -42,25 +53,27 @@ class Spans(NamedTuple):
         whole = ((low - low % step, high - high % step + step - 1) for low, high in self.ranges)
         return Spans(tuple((max(low, EARLIEST), min(high, LATEST)) for low, high in whole))
 
-    def meets(self, low: float, high: float) -> bool:
-        return any(max(start, low) <= min(end, high) for start, end in self.ranges)
+    def dates_among(self, dates: Iterable[date]) -> set[date]:
+        """The UTC dates that the ranges touch. The ends of the calendar stand for all time beyond them too."""
 
-    def contains(self, time: str) -> Column:
-        def bound(sign: str, moment: int, open_end: int) -> str:
-            return "true" if moment == open_end else f"`{time}` {sign} timestamp_micros({moment})"
+        def touched(day: date) -> bool:
+            low = -inf if day == date.min else micros(day.isoformat())
+            high = inf if day == date.max else micros(day.isoformat()) + micros(DAY) - 1
+            return any(max(start, low) <= min(end, high) for start, end in self.ranges)
 
-        within = (f"{bound('>=', low, EARLIEST)} AND {bound('<=', high, LATEST)}" for low, high in self.ranges)
-        return F.expr(" OR ".join(within) or "false")
+        return set(filter(touched, dates))
 
+    def meets(self, first: str, last: str) -> Column:
+        """Whether the interval between two columns shares a moment with the ranges."""
 
-NO_TIME = Spans(())
-ALL_TIME = Spans.between()
+        def bound(column: str, sign: str, moment: int, open_end: int) -> str:
+            return "true" if moment == open_end else f"`{column}` {sign} timestamp_micros({moment})"
 
+        sides = ((bound(last, ">=", low, EARLIEST), bound(first, "<=", high, LATEST)) for low, high in self.ranges)
+        return F.expr(any_of(list(map(" AND ".join, sides))))
 
-def near_names(column: str, names: Sequence[str]) -> Column:
-    """A filter of a few ranges that holds all `names`. They are parted where neighbours have least in common."""
-    names = sorted(names)
-    steps = sorted(range(1, len(names)), key=lambda at: len(commonprefix(names[at - 1 : at + 1])))
-    cuts = sorted({0, *steps[: MOST_NAME_RANGES - 1], len(names)})
-    ends = ((names[start].encode().hex(), names[stop - 1].encode().hex()) for start, stop in zip(cuts, cuts[1:]))
-    return F.expr(" OR ".join(f"`{column}` BETWEEN string(X'{a}') AND string(X'{b}')" for a, b in ends) or "false")
+    def contains(self, time: str) -> Column:
+        return self.meets(time, time)
+
+
+NO_TIME = Spans(())

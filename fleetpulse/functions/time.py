@@ -75,6 +75,11 @@ def utc_date(time: Column | str) -> Column:
     return F.date_from_unix_date(bucket_no(time, DAY).cast("int"))
 
 
+def calendar_date(time: Column | str) -> Column:
+    """`utc_date`, except that the times of a clock gone wild share the first or last date of the calendar."""
+    return F.greatest(F.least(utc_date(time), F.expr("DATE '9999-12-31'")), F.expr("DATE '0001-01-01'"))
+
+
 def utc_text(time: Column) -> Column:
     """`time` in the form 2025-03-30 06:15:00, with fractions of a second cut off."""
     elapsed = F.make_dt_interval(secs=bucket_no(time, SECOND))

@@ -1,12 +1,14 @@
-"""Shared scratch space, lineage cuts, join strategies and concurrent writes."""
+"""Shared scratch space, lineage cuts, observed sizes, join strategies and concurrent writes."""
 
-from collections.abc import Callable, Iterator
+import json
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import NamedTuple
+from dataclasses import dataclass
+from typing import Any, NamedTuple
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
@@ -34,6 +36,15 @@ def shared_root(spark: SparkSession) -> str:
     raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like `spark` but for some settings, which thus reach no other job."""
+    session = spark.newSession()
+    for name, value in (spark.conf.getAll | settings).items() - session.conf.getAll.items():
+        if session.conf.isModifiable(name):
+            session.conf.set(name, value)
+    return session
+
+
 def scratch_folder(spark: SparkSession) -> ScratchFolder:
     return ScratchFolder(spark, shared_root(spark))
 
@@ -83,13 +94,56 @@ def _open_lengths(value: Column, kind: DataType) -> list[Column]:
     return [F.coalesce(F.octet_length(value), F.lit(0))] if isinstance(kind, StringType | BinaryType) else []
 
 
+def _weights(rows: DataFrame, columns: Sequence[str]) -> list[Column]:
+    """Aggregates of the bytes in those `columns` that can be of any length."""
+    return [F.sum(length) for name in columns for length in _open_lengths(rows[name], rows.schema[name].dataType)]
+
+
+def _size(count: int, weights: Sequence[int | None]) -> Size:
+    most_rows = BROADCAST_NAMES if weights else BROADCAST_ROWS
+    return Size(count, count <= most_rows and sum(filter(None, weights)) <= BROADCAST_BYTES)
+
+
 def measure(rows: DataFrame, count: int | None = None) -> Size:
     """Count and weigh a join side in one pass. A `count` bounds rows that are known to be short, and spares it."""
-    lengths, totals = _open_lengths(F.struct("*"), rows.schema), []
-    if count is None:
-        count, *totals = rows.agg(F.count("*"), *map(F.sum, lengths)).first()
-    most_rows = BROADCAST_NAMES if lengths else BROADCAST_ROWS
-    return Size(count, count <= most_rows and sum(filter(None, totals)) <= BROADCAST_BYTES)
+    weights = _weights(rows, rows.columns)
+    if count is not None:
+        return _size(count, [0] * len(weights))
+    count, *totals = rows.agg(F.count("*"), *weights).first()
+    return _size(count, totals)
+
+
+@dataclass(frozen=True)
+class Kept:
+    """Checkpointed rows, the size of their `key` columns, and the other figures `seen` while they were written."""
+
+    rows: DataFrame
+    key: Sequence[str]
+    size: Size
+    seen: Mapping[str, Any]
+
+    def side(self, part: DataFrame | None = None) -> DataFrame:
+        """The keys as a join side, or a `part` that cannot be larger: broadcast if they are small, else shuffled."""
+        part = self.rows.select(*self.key) if part is None else part
+        return F.broadcast(part) if self.size.small else shuffled(part)
+
+    def few(self, part: DataFrame) -> DataFrame:
+        """Like `side`, for a `part` that is usually far smaller, and so worth measuring if the whole is not small."""
+        return F.broadcast(part) if self.size.small else lookup(part)
+
+
+def keep(rows: DataFrame, key: Sequence[str] | None = None, **metrics: Column) -> Kept:
+    """Checkpoint `rows`, observing their size and some aggregate `metrics` in the same job.
+
+    The observation sits in the last stage, where Spark counts each partition once however often its task is retried.
+    """
+    key, observation = key or rows.columns, Observation()
+    metrics["size"] = F.array(F.count(F.lit(1)), *_weights(rows, key))
+    report = F.struct(*(metric.alias(name) for name, metric in metrics.items()))
+    kept = checkpoint(rows.observe(observation, F.to_json(report, {"ignoreNullFields": "false"}).alias("report")))
+    seen = json.loads(observation.get["report"])
+    count, *weights = seen.pop("size")
+    return Kept(kept, key, _size(count, weights), seen)
 
 
 def broadcast_if_small(rows: DataFrame, count: int | None = None) -> DataFrame:
@@ -102,7 +156,7 @@ def lookup(rows: DataFrame) -> DataFrame:
 
     Left to itself, Spark would learn that an aggregate is small only after shuffling the other side too.
     """
-    return broadcast_if_small(checkpoint(rows))
+    return keep(rows).side()
 
 
 def narrowed(large: DataFrame, keys: DataFrame) -> DataFrame:

@@ -13,6 +13,10 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Split a hot join key even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A task that writes many small files is slow however few its bytes, so small shuffles stay parallel.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64KB",
+    # Listing a few hundred folders takes less time than starting a job to do it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # Spark's default encoding of timestamps has no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A long-running stream would otherwise keep every checkpoint it ever made.
