@@ -24,6 +24,10 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._at(name))
 
+    def size(self, name: str = "") -> int:
+        """The bytes of all files at or below `name`."""
+        return self._fs.getContentSummary(self._at(name)).getLength()
+
     def find(self, pattern: str) -> list[str]:
         """Sorted relative paths that match a glob."""
         skip = len(self.qualified) + 1

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetpulse.jobs.changes import insert_missing
 from fleetpulse.operators import files, logs
 from fleetpulse.operators.ingest_audit import finished_files
 from fleetpulse.runtime import checkpoint, concurrently
@@ -26,7 +27,7 @@ LOGGED_REJECTS = Schema(
 
 def record_processed(store: Store, raw_samples: DataFrame) -> None:
     """Enter the files of these samples in the ledger. A name that is already there keeps its date."""
-    store[LEDGER].insert_missing(finished_files(raw_samples))
+    insert_missing(store[LEDGER], finished_files(raw_samples))
 
 
 def restore_processed_names(store: Store, watcher_logs: DataFrame) -> None:
@@ -59,4 +60,4 @@ def log_rejects(
     decoder: Decoder = JSON_LINES,
 ) -> None:
     """Add the announced files that the watcher's checks refuse to the reject log, once each."""
-    store[REJECTS].insert_missing(files.reject_log(file_events, listings, deliveries, ledger, rules, decoder))
+    insert_missing(store[REJECTS], files.reject_log(file_events, listings, deliveries, ledger, rules, decoder))

@@ -32,8 +32,10 @@ TIME_CHOICES = Schema("time_choices", {"time_str": "string", "position": "bigint
 LADDER_ROLLUPS = Schema(
     "ladder_rollups",
     {"width_minutes": "int", **_CELL, "n_rows": "bigint", **_MEANS},
+    key=("width_minutes", *_CELL),
     dated_by="time",
     split_by="width_minutes",
+    bucketed=True,
 )
 DEVICE_SKETCHES = Schema("device_sketches", {"time": "timestamp", "n_rows": "bigint", "sketch": "binary"})
 TEMPERATURE_MATRIX = Schema("temperature_matrix", {"time": "timestamp", "temperatures": "array<double>"})
@@ -43,6 +45,7 @@ RECENT_SPECTRA = Schema(
     {"datetime": "timestamp", "du_id": "bigint", "idx": "int", "frequency": "double"}
     | dict.fromkeys(spectrum.TIER_CHANNELS, "double"),
     dated_by="datetime",
+    hourly=True,
 )
 
 

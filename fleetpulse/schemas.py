@@ -18,7 +18,8 @@ class Schema:
     """A table's columns, constraints and layout.
 
     `dated_by` names the timestamp whose UTC date partitions the stored table, and `split_by`
-    a column that partitions it ahead of the date. Key columns are always required.
+    a column that partitions it ahead of the date. So that a change rewrites only part of a date, it
+    can be `bucketed` by device or cut `hourly`. Key columns are always required.
     """
 
     name: str
@@ -27,6 +28,13 @@ class Schema:
     required: tuple[str, ...] = ()
     dated_by: str | None = None
     split_by: str | None = None
+    bucketed: bool = False
+    hourly: bool = False
+
+    @property
+    def keyed_by_name(self) -> bool:
+        """Whether rows are looked up by the text in the first key column, for which a Bloom filter is stored."""
+        return bool(self.key) and not self.dated_by and self.columns[self.key[0]] == "string"
 
     @property
     def ddl(self) -> str:
@@ -71,6 +79,7 @@ MEASUREMENTS = Schema(
     },
     key=FACT_KEY,
     dated_by="datetime",
+    bucketed=True,
 )
 
 SPECTRA = Schema(
@@ -86,6 +95,7 @@ SPECTRA = Schema(
     key=FACT_KEY,
     required=("len",),
     dated_by="datetime",
+    bucketed=True,
 )
 
 LEDGER = Schema(

@@ -1,43 +1,26 @@
-"""Parquet tables that a job can update in part and safely rerun.
+"""Parquet tables whose writes appear entirely or not at all.
 
 Overwriting Parquet in place loses data when a job stops halfway, and cannot read the files it
-replaces. So Spark writes each change to new folders, one per hour of data, and a small commit file
-then lists the folders that make up the table:
-
-    measurements/write=4f1c.../slice=17/date=2025-03-01/part-....parquet
-    measurements/_commits/000000000/000000000002.json
-
-A write becomes visible entirely or not at all, and no stored row is ever deleted. A change rewrites
-only the folders that hold rows in the time it covers, so rows that come in order are just appended.
+replaces. So Spark stages every write in new folders, and a pointer file then names the folders that
+make up the table. `layout` says which folders there are; `jobs.changes` changes rows by key.
 """
 
 import json
-from collections import defaultdict
-from collections.abc import Callable, Collection, Iterable
-from datetime import date, timedelta
-from math import inf
+from collections.abc import Callable, Collection
+from datetime import date
+from functools import cached_property, partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from fleetpulse.filesystem import Folder, NewFolder
-from fleetpulse.functions.spans import Spans, near_names
-from fleetpulse.functions.time import HOUR, MICROSECOND, Moment, Period, bucket_no, micros, utc_date
-from fleetpulse.runtime import BROADCAST_NAMES, checkpoint, measure, scratch_folder, shuffled
-from fleetpulse.schemas import Schema, ddl
-
-# Small writes are folded together once a date, or one generation of an undated table, has this many.
-MOST_APPENDS = 64
-
-COMMITS_PER_FOLDER = 1000
-
-# In a dated table, a slice is the hour of the day. Rows that a change merely carries over are set
-# apart by adding a day, so that the next change nearby does not rewrite them again. In an undated
-# table, a slice is a generation: how often its rows have been folded.
-HOURS = 24
+from fleetpulse.functions.spans import Spans
+from fleetpulse.functions.time import Period
+from fleetpulse.runtime import scratch_folder
+from fleetpulse.schemas import MEASUREMENTS, Schema
+from fleetpulse.sources.layout import DEFAULT_BUCKETS, Layout, date_of
 
-Combine = Callable[[DataFrame, DataFrame], DataFrame]
+Commit = Callable[[], None]
 
 
 class Batch(NamedTuple):
@@ -47,268 +30,99 @@ class Batch(NamedTuple):
     number: int
 
 
-class _Commit(NamedTuple):
-    number: int
-    folders: list[str]
-    batches: dict[str, int]
-
-
-def _labels(folder: str) -> dict[str, str]:
-    return dict(part.split("=") for part in folder.split("/"))
-
-
-def _date_of(folder: str) -> date | None:
-    _, dated, day = folder.rpartition("/date=")
-    return date.fromisoformat(day) if dated else None
-
-
-def _hour_of(folder: str) -> tuple[float, float]:
-    """The first and last epoch microsecond that a dated folder can hold."""
-    if (day := _date_of(folder)) in (date.min, date.max):
-        return -inf, inf
-    start = micros(day.isoformat()) + int(_labels(folder)["slice"]) % HOURS * micros(HOUR)
-    return start, start + micros(HOUR) - 1
-
-
-def _storage_date(time: str) -> Column:
-    """The UTC date of `time`. Rows of a clock gone wild share the first or last date of the calendar."""
-    return F.greatest(F.least(utc_date(time), F.expr(f"DATE '{date.max}'")), F.expr(f"DATE '{date.min}'"))
-
-
-def _grouped(folders: Iterable[str], key: Callable[[str], object]) -> list[list[str]]:
-    groups = defaultdict(list)
-    for folder in folders:
-        groups[key(folder)].append(folder)
-    return list(groups.values())
-
-
-def _writes(folders: Iterable[str]) -> int:
-    return len({folder.partition("/")[0] for folder in folders})
-
-
 class Table:
     """A stored table as it was when this object was made, plus the writes made through it.
 
     One job writes at a time. If another has written since, a write raises FileExistsError and changes nothing.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: Schema):
-        self.spark = spark
-        self.schema = schema
-        self.path = path
-        self._partitions = [name for name in (schema.split_by, "slice", schema.dated_by and "date") if name]
-        self._commits = Folder(spark, f"{path}/_commits")
-        self._commit = _Commit(0, [], {})
+    def __init__(self, store: "Store", schema: Schema, buckets: int):
+        self.store, self.spark, self.schema, self.path = store, store.spark, schema, f"{store.root}/{schema.name}"
+        self._commits = Folder(self.spark, f"{self.path}/_commits")
+        self._number, self.folders, self.batches = 0, [], {}
         for thousand in reversed(self._commits.find("[0-9]*")):
             if latest := self._commits.find_last(f"{thousand}/*.json"):
-                self._commit = _Commit(**json.loads(self._commits.read_text(f"{thousand}/{latest}")))
+                pointer = self._commits.read_text(f"{thousand}/{latest}")
+                self._number, buckets, self.batches, self.folders = json.loads(pointer)
                 break
+        self.layout = Layout(self.spark, self.path, schema, buckets)
 
     def exists(self) -> bool:
-        return self._commit.number > 0
+        return self._number > 0
 
-    def is_empty(self) -> bool:
-        return not self._commit.folders
+    def has_applied(self, batch: Batch) -> bool:
+        """Whether a write tagged with this micro-batch, or a later one, has been committed."""
+        return self.batches.get(batch.stream, -1) >= batch.number
 
     def dates(self) -> list[date]:
         """The UTC dates that hold rows, ascending."""
-        return sorted(set(map(_date_of, self._commit.folders)))
-
-    def dates_of(self, rows: DataFrame) -> set[date]:
-        """The dates on which `rows` belong."""
-        return {day for (day,) in rows.select(_storage_date(self.schema.dated_by)).distinct().collect()}
-
-    def has_applied(self, batch: Batch) -> bool:
-        """Whether a write tagged with this micro-batch, or a later one, has been committed."""
-        return self._commit.batches.get(batch.stream, -1) >= batch.number
+        return sorted(set(map(date_of, self.folders)))
 
-    def superseded(self) -> list[str]:
-        """Folders and commit files no longer in use, for a retention policy to expire while no job is running."""
-        folders = sorted(set(self._folders_of("write=*")) - set(self._commit.folders))
-        commits = [f"_commits/{name}" for name in self._commits.find("*/*.json")[:-1]]
-        return [f"{self.path}/{name}" for name in (*folders, *commits)]
+    def folders_on(self, dates: Collection[date]) -> list[str]:
+        return [folder for folder in self.folders if date_of(folder) in dates]
 
     def read(self, dates: Collection[date] | None = None) -> DataFrame:
         """The table, or some of its dates. Later writes do not affect the result."""
-        return self._read([folder for folder in self._commit.folders if dates is None or _date_of(folder) in dates])
+        return self.layout.read(self.folders if dates is None else self.folders_on(dates))
+
+    def within(self, spans: Spans) -> DataFrame:
+        """The rows of some time ranges. Other dates are neither listed nor opened."""
+        return self.read(spans.dates_among(self.dates())).where(spans.contains(self.schema.dated_by))
 
     def scan(self, period: Period) -> DataFrame:
-        """The rows of a time range. Other dates are neither listed nor opened."""
-        dates = {day for day in self.dates() if period.start.date() <= day <= period.end.date()}
-        return self.read(dates).where(period.contains(self.schema.dated_by))
+        return self.within(Spans.between(period.start, period.end))
 
-    def within(self, spans: Spans) -> DataFrame:
-        """The rows of some time ranges. Other hours are neither listed nor opened."""
-        return self._read(self._folders_near(spans)).where(spans.contains(self.schema.dated_by))
-
-    def last_time_before(self, moment: Moment) -> int | None:
-        """The latest stored epoch microsecond before `moment`, found in the last hours that can hold it."""
-        earlier = Spans.between(last=micros(moment) - 1)
-        if not (folders := self._folders_near(earlier)):
-            return None
-        floor = max((low for low, high in map(_hour_of, folders) if high < micros(moment)), default=-inf)
-        rows = self._read([folder for folder in folders if _hour_of(folder)[1] >= floor])
-        time = self.schema.dated_by
-        return rows.where(earlier.contains(time)).select(F.unix_micros(F.max(time))).first()[0]
-
-    def overlapping(self, rows: DataFrame, grain: timedelta = MICROSECOND) -> DataFrame:
-        """The stored rows that may share a key with `rows`, for which the scan can skip most of the table.
-
-        They lie in the time that `rows` cover, widened to whole `grain`s, or else near their leading names.
-        """
-        if self.is_empty():
-            return self.read()
-        if self.schema.dated_by:
-            return self.within(Spans.of(rows, self.schema.dated_by, grain))
-        if self.schema.columns[name := self.schema.key[0]] != "string":
-            return self.read()
-        names = rows.select(name).dropna().limit(BROADCAST_NAMES + 1).toArrow()[name].to_pylist()
-        return self.read() if len(names) > BROADCAST_NAMES else self.read().where(near_names(name, names))
-
-    def missing(self, rows: DataFrame) -> DataFrame:
-        """The rows whose key is not stored."""
-        if self.is_empty():
-            return rows
-        rows, key = checkpoint(rows), list(self.schema.key)
-        if not (size := measure(wanted := rows.select(*key))).rows:
-            return rows.limit(0)
-        stored = self.overlapping(rows).select(*key)
-        if not size.small:
-            return rows.join(shuffled(stored), key, "left_anti")
-        # Stored keys are unique, so the size of the wanted keys bounds those found too.
-        return rows.join(F.broadcast(stored.join(F.broadcast(wanted), key, "left_semi")), key, "left_anti")
+    def stage(
+        self, rows: DataFrame, replaced: Collection[str] = (), batch: Batch | None = None, in_place: bool = False
+    ) -> Commit:
+        """Write `rows` out of sight. Calling the result puts them in the place of the `replaced` folders."""
+        write = NewFolder(self.spark, self.path, "write=")
+        self.layout.write(rows, write.qualified, in_place)
+        if not (added := self.layout.folders_of(write.name)):
+            write.discard()
+        return partial(self._commit, added, replaced, batch)
+
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        self.stage(rows, (), batch)()
 
     def overwrite(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        self._write(rows, self._commit.folders, batch)
+        self.stage(rows, self.folders, batch)()
 
     def replace_dates(self, rows: DataFrame, dates: Collection[date]) -> None:
         """Drop `dates` and add `rows`, in one step. Files of other dates stay as they are."""
-        self._write(rows, [folder for folder in self._commit.folders if _date_of(folder) in dates])
-
-    def replace_within(self, rows: DataFrame, spans: Spans) -> None:
-        """Drop the rows within `spans` and add `rows`, in one step. Folders that lose no row stay as they are."""
-        inside, touched = spans.contains(self.schema.dated_by), self._folders_near(spans)
-        if touched:
-            labels = (F.concat(F.lit(f"{name}="), name) for name in ("write", *self._partitions))
-            holding = self._labelled(touched).where(inside).select(F.concat_ws("/", *labels)).distinct()
-            touched = [folder for (folder,) in holding.collect()]
-        carried = self._read(touched).where(~inside)
-        self._write(self._typed(rows).union(carried), touched, offset=F.when(inside, 0).otherwise(HOURS))
-        self._fold_small_writes()
-
-    def append(
-        self, rows: DataFrame, batch: Batch | None = None, fold: Callable[[DataFrame], DataFrame] | None = None
-    ) -> None:
-        """Add `rows`. Where small writes are put together, `fold` may condense their rows."""
-        self._write(rows, [], batch)
-        self._fold_small_writes(fold)
-
-    def insert_missing(self, rows: DataFrame) -> None:
-        """Append the rows whose key is not stored yet. `rows` must not repeat a key."""
-        self.append(self.missing(rows))
-
-    def merge(self, changes: DataFrame, combine: Combine) -> None:
-        """Replace the rows in the time that `changes` cover, or all undated ones, by `combine(those rows, changes)`."""
-        if not self.schema.dated_by or self.is_empty():
-            self.overwrite(combine(self.read(), changes))
-            return
-        changes = checkpoint(changes)
-        if (spans := Spans.of(changes, self.schema.dated_by)).ranges:
-            self.replace_within(combine(self.within(spans), changes), spans)
-
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert `rows`, replacing stored rows with the same key. `rows` must not repeat a key."""
-
-        def replace_by_key(stored: DataFrame, changes: DataFrame) -> DataFrame:
-            return stored.join(shuffled(changes), list(self.schema.key), "left_anti").unionByName(changes)
-
-        self.merge(rows.select(*self.schema.columns), replace_by_key)
-
-    def _labelled(self, folders: list[str]) -> DataFrame:
-        labels = {"write": "string", "slice": "int", **({"date": "date"} if self.schema.dated_by else {})}
-        reader = self.spark.read.schema(ddl({**self.schema.columns, **labels})).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
-
-    def _read(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            # The limit lets the optimiser see that the frame is empty and drop the joins with it.
-            return self.spark.createDataFrame([], self.schema.ddl).limit(0)
-        return self._labelled(folders).selectExpr(*self.schema.columns)
-
-    def _folders_near(self, spans: Spans) -> list[str]:
-        return [folder for folder in self._commit.folders if spans.meets(*_hour_of(folder))]
-
-    def _folders_of(self, write: str) -> list[str]:
-        return Folder(self.spark, self.path).find("/".join([write, *(f"{name}=*" for name in self._partitions)]))
-
-    def _fold_small_writes(self, fold: Callable[[DataFrame], DataFrame] | None = None) -> None:
-        """Rewrite the scattered hours of a date, or a full generation. What is in one piece is left alone."""
-
-        def rewrite(folders: list[str], offset: int) -> None:
-            rows = self._read(folders)
-            self._write(fold(rows) if fold else rows, folders, offset=F.lit(offset), folding=True)
-
-        if self.schema.dated_by:
-            for day in _grouped(self._commit.folders, _date_of):
-                scattered = [hour for hour in _grouped(day, _hour_of) if _writes(hour) > 1]
-                if sum(map(_writes, scattered)) >= MOST_APPENDS:
-                    rewrite([folder for hour in scattered for folder in hour], 0)
-        else:
-            for generation in _grouped(self._commit.folders, lambda folder: _labels(folder)["slice"]):
-                if _writes(generation) >= MOST_APPENDS:
-                    rewrite(generation, int(_labels(generation[0])["slice"]) + 1)
-
-    def _write(
-        self,
-        rows: DataFrame,
-        replaced: Collection[str],
-        batch: Batch | None = None,
-        offset: Column | int = 0,
-        folding: bool = False,
-    ) -> None:
-        write = NewFolder(self.spark, self.path, "write=")
-        self._laid_out(self._typed(rows), offset, folding).write.partitionBy(*self._partitions).parquet(write.path)
-        if not (added := self._folders_of(write.name)):
-            write.discard()
-            if self.exists() and not replaced:
-                return
-        batches = self._commit.batches | ({batch.stream: batch.number} if batch else {})
-        commit = _Commit(self._commit.number + 1, sorted({*self._commit.folders, *added} - {*replaced}), batches)
-        name = f"{commit.number // COMMITS_PER_FOLDER:09d}/{commit.number:012d}.json"
-        self._commits.publish_text(name, json.dumps(commit._asdict()))
-        self._commit = commit
-
-    def _typed(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in self.schema.columns.items()))
-
-    def _laid_out(self, rows: DataFrame, offset: Column | int, folding: bool) -> DataFrame:
-        """Rows in evenly sized files, sorted by time or else by key, so that statistics let a scan skip them.
-
-        Spark splits an hour that is too large for one task. Folded undated rows are sorted across files too.
-        """
-        time, key = self.schema.dated_by, self.schema.key
-        if not time:
-            dealt = rows.repartitionByRange(*key) if folding and key else rows.hint("rebalance")
-            return dealt.withColumn("slice", F.lit(offset)).sortWithinPartitions(*self._partitions, *key)
-        hour = bucket_no(time, HOUR)
-        dated = rows.withColumns({"date": _storage_date(time), "slice": F.pmod(hour, F.lit(HOURS)) + offset})
-        return dated.hint("rebalance", "date", "slice").sortWithinPartitions(*self._partitions, time)
+        self.stage(rows, self.folders_on(dates))()
+
+    def _commit(self, added: list[str], replaced: Collection[str], batch: Batch | None) -> None:
+        if added or replaced or not self.exists():
+            number, folders = self._number + 1, sorted({*self.folders, *added} - {*replaced})
+            batches = self.batches | dict([batch] if batch else [])
+            pointer = json.dumps([number, self.layout.buckets, batches, folders])
+            self._commits.publish_text(f"{number // 1000:09d}/{number:012d}.json", pointer)
+            self._number, self.folders, self.batches = number, folders, batches
+            self.store.written[self.schema.name] = self.schema
 
 
 class Store:
-    """A folder of tables: `store[MEASUREMENTS].read()`."""
+    """A folder of tables: `store[MEASUREMENTS].read()`. `written` are those changed through this object.
+
+    The number of device `buckets` is fixed by the first write of the measurements.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = str(root).rstrip("/")
+    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
+        self.spark, self.root, self._buckets_if_new = spark, str(root).rstrip("/"), buckets
+        self.written: dict[str, Schema] = {}
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Store":
         """An empty store in the shared scratch folder that lasts as long as the application."""
         return cls(spark, scratch_folder(spark).path)
 
+    @cached_property
+    def buckets(self) -> int:
+        return Table(self, MEASUREMENTS, self._buckets_if_new).layout.buckets
+
     def __getitem__(self, schema: Schema) -> Table:
-        return Table(self.spark, f"{self.root}/{schema.name}", schema)
+        return Table(self, schema, self.buckets)
 
     def restart_state(self, stream: str) -> str:
         """The default checkpoint location of a stream that writes to this store."""

@@ -2,12 +2,13 @@
 
 from datetime import UTC, datetime
 
-from fleetpulse.functions.spans import Spans
+from fleetpulse.functions.spans import NO_TIME, Spans
 from fleetpulse.functions.time import HOUR, Moment, micros, month_before
+from fleetpulse.jobs.changes import Located, replace_within
 from fleetpulse.jobs.dashboards import RECENT_SPECTRA
 from fleetpulse.operators.resample import with_time_bucket
 from fleetpulse.operators.spectra import recent_tier, weighted_sums
-from fleetpulse.runtime import checkpoint, concurrently
+from fleetpulse.runtime import concurrently, keep
 from fleetpulse.schemas import FREQUENCY_AXES, SPECTRA, Schema
 from fleetpulse.sources.store import Store
 from fleetpulse.streaming.minutes import DAILY_SPECTRUM_SUMS
@@ -16,7 +17,7 @@ from fleetpulse.streaming.minutes import DAILY_SPECTRUM_SUMS
 APPLIED_AXES = Schema("applied_axes", {"len": "bigint"}, key=("len",))
 
 
-def follow_spectra(store: Store, changed: Spans, now: Moment | None = None) -> None:
+def follow_spectra(store: Store, changed: Located | None = None, now: Moment | None = None) -> None:
     """Bring the expanded recent tier and the daily weighted spectra up to date for `changed` minutes.
 
     Rows over a month older than `now`, by default the present, leave the tier but stay in the spectra.
@@ -24,18 +25,20 @@ def follow_spectra(store: Store, changed: Spans, now: Moment | None = None) -> N
     """
     now = now or datetime.now(UTC)
     spectra, axes = store[SPECTRA], store[FREQUENCY_AXES].read()
-    new_axes = checkpoint(store[APPLIED_AXES].missing(axes.select("len")))
-    if has_new_axes := not new_axes.isEmpty():
-        changed = Spans(changed.ranges + Spans.of(spectra.read().join(new_axes, "len", "left_semi"), "datetime").ranges)
-    expired, hours = Spans.between(last=micros(month_before(now)) - 1), changed.widened(HOUR)
+    new_axes = keep(axes.select("len").join(store[APPLIED_AXES].read(), "len", "left_anti"))
+    spans = changed.spans if changed else NO_TIME
+    if new_axes.size.rows:
+        served = spectra.read().join(new_axes.side(), "len", "left_semi").select(Spans.metric("datetime")).first()[0]
+        spans = Spans(spans.ranges + Spans.observed(served).ranges)
+    expired, hours = Spans.between(last=micros(month_before(now)) - 1), spans.widened(HOUR)
 
     # A stored spectrum can be replaced, so the sums are kept per hour and made anew rather than added to.
     sums = weighted_sums(with_time_bucket(spectra.within(hours), HOUR), axes, ["time", "du_id"])
-    expanded = recent_tier(spectra.within(changed), axes, now)
+    expanded = recent_tier(spectra.within(spans), axes, now)
     concurrently(
         store.spark,
-        lambda: store[RECENT_SPECTRA].replace_within(expanded, Spans(expired.ranges + changed.ranges)),
-        lambda: store[DAILY_SPECTRUM_SUMS].replace_within(sums, hours),
+        lambda: replace_within(store[RECENT_SPECTRA], expanded, Spans(expired.ranges + spans.ranges)),
+        lambda: replace_within(store[DAILY_SPECTRUM_SUMS], sums, hours),
     )
-    if has_new_axes:
-        store[APPLIED_AXES].append(new_axes)
+    if new_axes.size.rows:
+        store[APPLIED_AXES].append(new_axes.rows)

@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from fleetpulse.jobs.maintenance import compact
 from fleetpulse.sources.store import Batch, Store
 
 Step = Callable[[DataFrame, Batch], object]
@@ -23,19 +24,27 @@ class Run:
     restart_state: str | None = None
     interval: timedelta | None = None
 
+    def state_of(self, name: str, store: Store) -> str:
+        return self.restart_state or store.restart_state(name)
+
     def start(self, name: str, stream: DataFrame, store: Store, step: Step, mode: str = "append") -> StreamingQuery:
-        """Spark repeats an unfinished micro-batch after a stop, so `step` must be safe to repeat."""
+        """Spark repeats an unfinished micro-batch after a stop, so `step` must be safe to repeat.
+
+        The tables that it writes through `store` are compacted when due, so give each running stream its own object.
+        """
 
         def on_batch(rows: DataFrame, number: int) -> None:
             query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             step(rows, Batch(query_id, number))
+            while store.written:
+                compact(store[store.written.popitem()[1]])
 
         writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch)
         if self.interval is None:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{self.interval.total_seconds()} seconds")
-        return writer.start(checkpointLocation=self.restart_state or store.restart_state(name))
+        return writer.start(checkpointLocation=self.state_of(name, store))
 
 
 UNTIL_CAUGHT_UP = Run()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetpulse.functions.time import micros, micros_between, time_lit
+from fleetpulse.jobs.changes import merge, upsert
 from fleetpulse.operators.as_of import last_known
 from fleetpulse.operators.reliability import SILENCE
 from fleetpulse.operators.uptime import with_next_report
@@ -45,7 +46,7 @@ def track_device_status(measurements: DataFrame, store: Store, run: Run = UNTIL_
 
     def step(updates: DataFrame, _: Batch) -> None:
         with staged(updates) as changed:
-            store[DEVICE_STATUS].merge(changed, with_registry)
+            merge(store[DEVICE_STATUS], changed, with_registry)
 
     return run.start("track_device_status", status, store, step, mode="update")
 
@@ -72,7 +73,7 @@ def alert_on_silence(
 
         opens, closes = silent_until(F.coalesce("resumed_at", clock)), F.col("resumed_at").isNotNull()
         news = with_next_report(signs, "resumed_at").where(F.when(F.col("alerted"), closes).otherwise(opens))
-        store[SILENCE_ALERTS].upsert(news.withColumnRenamed("datetime", "last_seen"))
+        upsert(store[SILENCE_ALERTS], news.withColumnRenamed("datetime", "last_seen"))
         last_signs.overwrite(latest.withColumn("alerted", silent_until(clock)))
 
     return run.start("alert_on_silence", measurements.select(*FACT_KEY), store, step)

@@ -63,7 +63,8 @@ def scalable_steps(spark, data_dir, awkward_dir):
         if data_dir == awkward_dir:
             frames = type(spark.range(0))
             patch.setattr(frames, "checkpoint", checked(frames.checkpoint, lambda rows: rows))
-            patch.setattr(DataFrameWriter, "parquet", checked(DataFrameWriter.parquet, lambda writer: writer._df))
+            for write in (DataFrameWriter.parquet, DataFrameWriter.insertInto):
+                patch.setattr(DataFrameWriter, write.__name__, checked(write, lambda writer: writer._df))
         yield
 
 

@@ -5,11 +5,14 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.time import Period, micros
+from fleetpulse.functions.time import Period
+from fleetpulse.jobs.changes import insert_missing, locate, missing, near, update_by_key, upsert
+from fleetpulse.jobs.maintenance import compact, superseded
 from fleetpulse.jobs.setup import set_up_store
 from fleetpulse.operators.constraints import ConstraintError
 from fleetpulse.schemas import CORE_TABLES, DEVICES, LEDGER, MEASUREMENTS, REJECTS
-from fleetpulse.sources.store import Batch
+from fleetpulse.sources.layout import Layout
+from fleetpulse.sources.store import Batch, Store
 from fleetpulse.sources.tables import read_table
 from tests.support import assert_same, at, files_by_date, frame, plan_of, rows_of
 
@@ -24,12 +27,12 @@ def table(spark, store):
 def test_an_upsert_rewrites_only_its_dates_and_leaves_earlier_reads_alone(spark, store, table):
     before, files = table.read(), files_by_date(table)
 
-    table.upsert(frame(spark, MEASUREMENTS, [(at(days=1, hours=23), 1, 9.0), (at(days=1), 2, 8.0)]))
+    upsert(table, frame(spark, MEASUREMENTS, [(at(days=1, hours=23), 1, 9.0), (at(days=1), 2, 8.0)]))
 
     assert rows_of(store[MEASUREMENTS].read(), "du_id", "temperature") == [(1, 0), (1, 2), (1, 9), (2, 8)]
     assert rows_of(before, "temperature") == [(0,), (1,), (2,)]
     assert [day for day, now in files_by_date(table).items() if now != files[day]] == [date(2024, 1, 2)]
-    assert [Path(folder).name for folder in table.superseded()] == ["date=2024-01-02", "000000000001.json"]
+    assert [Path(folder).name for folder in superseded(table)] == ["date=2024-01-02", "000000000001.json"]
 
 
 def test_a_range_read_opens_only_its_dates(spark, store, table):
@@ -60,48 +63,72 @@ def test_a_table_remembers_the_batches_it_took(store, table):
     assert [store[MEASUREMENTS].has_applied(batch) for batch in batches] == [True, False, False]
 
 
-def test_many_appends_are_folded_into_few_folders(spark, store, monkeypatch):
-    monkeypatch.setattr("fleetpulse.sources.store.MOST_APPENDS", 3)
+def test_many_appends_are_folded_into_few_folders(spark, store):
     for number in range(3):
         store[MEASUREMENTS].append(frame(spark, MEASUREMENTS, [(at(number), 1)]))
         store[REJECTS].append(frame(spark, REJECTS, [(str(number), at(0), "error")]))
     for schema in (MEASUREMENTS, REJECTS):
+        compact(store[schema], at_least=3)
         assert (store[schema].read().count(), len(store[schema].read().inputFiles())) == (3, 1)
 
 
-def test_a_late_row_rewrites_only_its_own_hour(spark, store):
-    table = store[MEASUREMENTS]
-    table.overwrite(frame(spark, MEASUREMENTS, [(at(minute), 1, 0.0) for minute in range(0, 600, 20)]))
-    before = set(table.read().inputFiles())
+@pytest.fixture
+def fleet(spark, tmp_path):
+    """Two dates of 64 devices in 16 buckets."""
+    rows = [(at(minute, days=day), du_id, 0.0) for day in range(2) for minute in range(10) for du_id in range(64)]
+    Store(spark, str(tmp_path / "it's a store"), buckets=16)[MEASUREMENTS].overwrite(frame(spark, MEASUREMENTS, rows))
+    return Store(spark, str(tmp_path / "it's a store"))[MEASUREMENTS]
+
+
+def test_a_late_row_rewrites_only_its_devices_bucket_and_a_new_key_nothing(spark, fleet):
+    before = set(fleet.folders)
+
+    upsert(fleet, frame(spark, MEASUREMENTS, [(at(3), 1, 9.0), (at(3.5, days=1), 2, 8.0)]))
+
+    assert len(before) == 32 and len(before - set(fleet.folders)) == 1
+    assert fleet.layout.read(sorted(set(fleet.folders) - before)).count() < 640 / 6
+    assert rows_of(fleet.read().where("temperature > 0"), "datetime") == [(at(3),), (at(3.5, days=1),)]
+    assert fleet.read().count() == 1281
+
+
+def test_a_keyed_update_too_large_to_broadcast_does_not_shuffle_the_stored_rows(spark, fleet, monkeypatch):
+    plans, write, before = [], Layout.write, set(fleet.folders)
+    monkeypatch.setattr("fleetpulse.runtime.BROADCAST_ROWS", 0)
+    monkeypatch.setattr(Layout, "write", lambda *given: (plans.append((plan_of(given[1]), given[3])), write(*given)))
+    changes = [(at(3), 1, 9.0), (at(3), 7, None), (at(3.5), 1, 5.0), (at(0.5, days=1), 9, 5.0)]
 
-    table.upsert(frame(spark, MEASUREMENTS, [(at(80), 1, 9.0), (at(590), 1, 8.0)]))
+    updated = update_by_key(fleet, frame(spark, MEASUREMENTS, changes), ["temperature"])
 
-    assert [Path(file).parts[-3] for file in before - set(table.read().inputFiles())] == ["slice=1"]
-    assert rows_of(table.read().where("temperature > 0"), "datetime") == [(at(80),), (at(590),)]
-    assert table.read().count() == 31
-    assert [table.last_time_before(at(minute)) for minute in (0, 60, 81)] == [None, micros(at(40)), micros(at(80))]
+    [(plan, in_place)] = plans
+    stored_side, _, changes_side = plan.partition("FileScan")
+    assert in_place and "SortMergeJoin" in stored_side and "Exchange" not in stored_side
+    assert "Bucketed: true" in changes_side and changes_side.count("Exchange") == 1
+    assert rows_of(updated) == [(at(3), 1), (at(3), 7)] and len(before - set(fleet.folders)) <= 2
+    assert rows_of(fleet.read().where("NOT temperature <=> 0"), "du_id", "temperature") == [(1, 9), (7, None)]
+    assert fleet.read().count() == 1280
 
 
 def test_a_write_without_rows_leaves_no_trace(table):
     before = sorted(Path(table.path).rglob("*"))
-    table.insert_missing(table.read())
-    table.upsert(table.read().limit(0))
+    insert_missing(table, table.read())
+    upsert(table, table.read().limit(0))
     assert sorted(Path(table.path).rglob("*")) == before
 
 
-def test_a_small_batch_skips_most_of_the_ledger_and_misses_no_repeat(spark, store):
+def test_scattered_names_skip_most_of_the_ledger_and_no_repeat_is_missed(spark, store):
+    """Every file of the ledger spans the whole range of names, and so does the batch."""
     ledger = store[LEDGER]
-    for day in range(10):
-        ledger.append(frame(spark, LEDGER, [(f"SITE1_2024010{day}_{number:03d}", at(0)) for number in range(100)]))
-    new = ["'\\é", *(f"SITE1_20240109_{number}" for number in range(100, 160)), "notes.txt"]
-    batch = frame(spark, LEDGER, [(name, at(0)) for name in [*new, "SITE1_20240100_000", "SITE1_20240109_099"]])
+    for file in range(10):
+        ledger.append(frame(spark, LEDGER, [(f"SITE1_{number:05d}", at(0)) for number in range(file, 20_000, 10)]))
+    new = ["'\\é", *(f"SITE1_{number:05d}.new" for number in range(0, 20_000, 40)), "notes.txt"]
+    batch = frame(spark, LEDGER, [(name, at(0)) for name in [*new, "SITE1_00000", "SITE1_19999"]])
 
-    nearby = ledger.overlapping(batch)
+    nearby = near(ledger, locate(ledger, batch))
     nearby.collect()
 
     scan = nearby._jdf.queryExecution().executedPlan().collectLeaves().head()
-    assert scan.metrics().apply("numOutputRows").value() == 200
-    assert rows_of(ledger.missing(batch), "filename") == [(name,) for name in new]
+    assert scan.metrics().apply("numOutputRows").value() == 4000
+    assert rows_of(missing(ledger, batch), "filename") == [(name,) for name in new]
 
 
 def test_names_too_long_to_broadcast_are_looked_up_by_shuffle(spark, store, monkeypatch):
@@ -109,17 +136,17 @@ def test_names_too_long_to_broadcast_are_looked_up_by_shuffle(spark, store, monk
     known, new = "a" * 600, "b" * 600
     store[LEDGER].append(frame(spark, LEDGER, [(known, at(0))]))
 
-    missing = store[LEDGER].missing(frame(spark, LEDGER, [(known, at(1)), (new, at(1))]))
+    absent = missing(store[LEDGER], frame(spark, LEDGER, [(known, at(1)), (new, at(1))]))
 
-    assert "Broadcast" not in plan_of(missing)
-    assert rows_of(missing, "filename") == [(new,)]
+    assert "Broadcast" not in plan_of(absent)
+    assert rows_of(absent, "filename") == [(new,)]
 
 
-def test_folded_names_are_not_rewritten_by_the_next_fold(spark, store, monkeypatch):
-    monkeypatch.setattr("fleetpulse.sources.store.MOST_APPENDS", 3)
+def test_folded_names_are_not_rewritten_by_the_next_fold(spark, store):
     files = []
     for number in range(6):
-        store[LEDGER].append(frame(spark, LEDGER, [(str(number), at(0))]))
+        store[LEDGER].append(frame(spark, LEDGER, [(f"{number}-{hash((number, n))}", at(0)) for n in range(1000)]))
+        compact(store[LEDGER], at_least=3, small_bytes=60_000)
         files.append(set(store[LEDGER].read().inputFiles()))
     assert files[2] < files[5] and len(files[5]) == 2
 
@@ -129,7 +156,7 @@ def test_times_beyond_the_calendar_are_stored_and_found_again(spark, store):
         "datetime", F.timestamp_micros("du_id")
     )
     for _ in range(2):
-        store[MEASUREMENTS].insert_missing(wild)
+        insert_missing(store[MEASUREMENTS], wild)
     assert rows_of(store[MEASUREMENTS].read().select(F.unix_micros("datetime"))) == [(-(10**18),), (10**18,)]
 
 
