@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.paths import file_stem
+from fleetpulse.jobs.changes import insert_missing
 from fleetpulse.operators.decoding import DELIVERY_KEY, decode_files, delivery_verdicts, samples_except
-from fleetpulse.runtime import checkpoint, concurrently, staged
+from fleetpulse.runtime import concurrently, keep, staged
 from fleetpulse.schemas import SAMPLE_FIELDS, TRACES, Schema
 from fleetpulse.sources.decoders import JSON_LINES, Decoder
 from fleetpulse.sources.store import Store
@@ -24,11 +25,11 @@ CORRUPT_FILES = Schema("quarantined_files", {**_DELIVERY, "error": "string"}, ke
 def convert_deliveries(store: Store, deliveries: DataFrame, decoder: Decoder = JSON_LINES) -> None:
     """Store the samples and waveforms of every new sound delivery, and quarantine corrupt ones with the reason."""
     with staged(decode_files(deliveries, decoder)) as entries:
-        corrupt = checkpoint(delivery_verdicts(entries).where("error IS NOT NULL"))
+        corrupt = keep(delivery_verdicts(entries).where("error IS NOT NULL"), DELIVERY_KEY)
         concurrently(
             store.spark,
-            lambda: store[CONVERTED_SAMPLES].insert_missing(samples_except(entries, corrupt)),
-            lambda: store[CORRUPT_FILES].insert_missing(corrupt),
+            lambda: insert_missing(store[CONVERTED_SAMPLES], samples_except(entries, corrupt.side())),
+            lambda: insert_missing(store[CORRUPT_FILES], corrupt.rows),
         )
 
 
