@@ -4,17 +4,19 @@
 `log_samples` keeps them, and can therefore rebuild a minute exactly when more of it arrives.
 """
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.spans import Spans
 from fleetpulse.functions.time import MINUTE
+from fleetpulse.jobs import changes
+from fleetpulse.jobs.changes import Located
 from fleetpulse.operators import merge, rollup
-from fleetpulse.runtime import broadcast_if_small, checkpoint, concurrently, shuffled, staged
+from fleetpulse.runtime import Kept, concurrently, keep, staged
 from fleetpulse.schemas import FACT_KEY, FREQUENCY_AXES, MEASUREMENTS, METRICS, POWERS, RAW_SAMPLES, SPECTRA, Schema
-from fleetpulse.sources.store import Store
+from fleetpulse.sources.store import Commit, Store
 
 SAMPLE_LOG = RAW_SAMPLES.named("samples", key=("ts", "du_id", "filename", "entry_no"), dated_by="ts")
 UNKEYED_SAMPLES = RAW_SAMPLES.named("quarantined_samples", key=("filename", "entry_no"), dated_by="received_at")
@@ -29,109 +31,120 @@ def _originals(schema: Schema) -> Schema:
 def quarantine_unkeyed(store: Store, raw_samples: DataFrame) -> None:
     """Set aside the rows that lack du_id or ts, or whose ts lies beyond any calendar."""
     unusable = raw_samples.where(~rollup.is_loadable())
-    store[UNKEYED_SAMPLES].insert_missing(unusable.dropDuplicates(list(UNKEYED_SAMPLES.key)))
+    changes.insert_missing(store[UNKEYED_SAMPLES], unusable.dropDuplicates(list(UNKEYED_SAMPLES.key)))
 
 
-def _merge_readings(store: Store, samples: DataFrame, rebuild: bool) -> None:
-    def combine(stored: DataFrame, minutes: DataFrame) -> DataFrame:
-        if rebuild:
-            originals = store[_originals(MEASUREMENTS)].overlapping(minutes)
-            times = minutes.withColumn("ts_list", F.col("readings.at"))
-            stored = merge.rewound(stored, originals, times, (*METRICS, "weight", "ts_list"))
-        return merge.merge_measurements(stored, minutes)
+def _minute_spectra(samples: DataFrame) -> Kept:
+    minutes = merge.with_mixed_flag(rollup.rollup_spectra(rollup.power_spectrum(samples)))
+    return keep(minutes, FACT_KEY, mixed=F.count_if("mixed"), lengths=F.collect_set("len"))
 
-    store[MEASUREMENTS].merge(rollup.minute_readings(samples), combine)
 
-
-def _minute_spectra(samples: DataFrame) -> DataFrame:
-    return checkpoint(merge.with_mixed_flag(rollup.rollup_spectra(rollup.power_spectrum(samples))))
-
-
-def _merge_spectra(store: Store, minutes: DataFrame, sample_rate: float, rebuild: bool) -> None:
-    """Write minute spectra and their axes; quarantine minutes of mixed length."""
-
-    def combine(stored: DataFrame, formed: DataFrame) -> DataFrame:
-        if rebuild:
-            originals = store[_originals(SPECTRA)].overlapping(formed)
-            times = formed.groupBy(*FACT_KEY).agg(F.flatten(F.collect_list("ts_list")).alias("ts_list"))
-            stored = merge.rewound(stored, originals, times, ("len", *POWERS, "weight", "ts_list")).dropna(subset="len")
-        return merge.merge_spectra(stored, formed)
-
-    concurrently(
-        store.spark,
-        lambda: store[SPECTRA].merge(minutes, combine),
-        lambda: store[MIXED_SPECTRA].upsert(minutes.where("mixed")),
-        lambda: store[FREQUENCY_AXES].insert_missing(rollup.frequency_axes(minutes, sample_rate)),
-    )
+def _file_lengths(store: Store, minutes: Kept, sample_rate: float) -> None:
+    """Quarantine the minutes of mixed length, and give each new length an axis."""
+    if minutes.seen["mixed"]:
+        changes.upsert(store[MIXED_SPECTRA], minutes.rows.where("mixed"))
+    axes = store[FREQUENCY_AXES]
+    if new := set(minutes.seen["lengths"]) - {length for (length,) in axes.read().select("len").collect()}:
+        axes.append(rollup.frequency_axes(minutes.rows.where(F.col("len").isin(new)), sample_rate))
 
 
 def load_measurements(store: Store, raw_samples: DataFrame) -> None:
     """Merge samples into the stored minutes without counting any of them twice."""
+    minutes = rollup.minute_readings(rollup.distinct_samples(raw_samples))
     concurrently(
         store.spark,
-        lambda: _merge_readings(store, rollup.distinct_samples(raw_samples), rebuild=False),
+        lambda: changes.merge(store[MEASUREMENTS], minutes, merge.merge_measurements),
         lambda: quarantine_unkeyed(store, raw_samples),
     )
 
 
 def load_spectra(store: Store, raw_samples: DataFrame, sample_rate: float = rollup.SAMPLE_RATE) -> None:
     """Turn waveforms into minute spectra and upsert them, adding an axis for each new length."""
-    samples = rollup.distinct_samples(raw_samples)
+    minutes = _minute_spectra(rollup.distinct_samples(raw_samples))
     concurrently(
         store.spark,
-        lambda: _merge_spectra(store, _minute_spectra(samples), sample_rate, rebuild=False),
+        lambda: changes.merge(store[SPECTRA], minutes.rows, merge.merge_spectra),
+        lambda: _file_lengths(store, minutes, sample_rate),
         lambda: quarantine_unkeyed(store, raw_samples),
     )
 
 
-def log_samples(store: Store, raw_samples: DataFrame, sample_rate: float | None = rollup.SAMPLE_RATE) -> Spans:
+def _hold_minutes(store: Store, schema: Schema, touched: Located, logged: DataFrame) -> Kept | None:
+    """The stored rows of the `touched` minutes. Those whose minute has no `logged` sample are saved as originals."""
+    if held := changes.holding(store[schema], touched):
+        if (foreign := keep(held.rows.join(logged, list(FACT_KEY), "left_anti"), FACT_KEY)).size.rows:
+            changes.insert_missing(store[_originals(schema)], foreign.rows)
+    return held
+
+
+def _rebuild_readings(store: Store, samples: DataFrame, touched: Located, logged: DataFrame) -> Commit:
+    table, minutes = store[MEASUREMENTS], rollup.minute_readings(samples)
+    stored = changes.held_rows(table, held := _hold_minutes(store, MEASUREMENTS, touched, logged))
+    if held:
+        originals = changes.near(store[_originals(MEASUREMENTS)], touched)
+        times = minutes.withColumn("ts_list", F.col("readings.at"))
+        stored = merge.rewound(stored, originals, times, (*METRICS, "weight", "ts_list"))
+    return changes.stage_swap(table, held, merge.merge_measurements(stored, minutes))
+
+
+def _rebuild_spectra(store: Store, samples: DataFrame, touched: Located, logged: DataFrame, rate: float) -> Commit:
+    table, hold = store[SPECTRA], partial(_hold_minutes, store, SPECTRA, touched, logged)
+    minutes, held = concurrently(store.spark, partial(_minute_spectra, samples), hold)
+    stored = changes.held_rows(table, held)
+    if held:
+        originals = changes.near(store[_originals(SPECTRA)], touched)
+        times = minutes.rows.groupBy(*FACT_KEY).agg(F.flatten(F.collect_list("ts_list")).alias("ts_list"))
+        stored = merge.rewound(stored, originals, times, ("len", *POWERS, "weight", "ts_list")).dropna(subset="len")
+    stage = partial(changes.stage_swap, table, held, merge.merge_spectra(stored, minutes.rows))
+    return concurrently(store.spark, stage, partial(_file_lengths, store, minutes, rate))[0]
+
+
+def _touched_minutes(store: Store, raw_samples: DataFrame) -> Located:
+    """The distinct keys of the loadable samples. Whether there are others is seen as `unkeyed`."""
+    keyed = raw_samples.select(*(F.when(rollup.is_loadable(), F.col(name)).alias(name) for name in ("ts", "du_id")))
+    keys = rollup.with_minute(keyed).select(*FACT_KEY).distinct()
+    touched = changes.locate(store[MEASUREMENTS], keys, unkeyed=F.bool_or(F.isnull("du_id")))
+    return replace(touched, rows=touched.rows.dropna())
+
+
+def log_samples(store: Store, raw_samples: DataFrame, sample_rate: float | None = rollup.SAMPLE_RATE) -> Located:
     """Keep the samples, and rebuild every minute they touch from all samples kept so far. Returns those minutes.
 
     However the samples are divided among calls, the tables end up as if all had been loaded at once; for
     the spectra, the calls must follow the order of receipt. Without a `sample_rate`, no spectra are made.
     """
-    log = store[SAMPLE_LOG]
-    keyed = rollup.with_minute(raw_samples.where(rollup.is_loadable()))
-    spans, touched = Spans.of(keyed, "ts", MINUTE), shuffled(keyed.select(*FACT_KEY).distinct())
-    if not spans.ranges:
+    log, touched = store[SAMPLE_LOG], _touched_minutes(store, raw_samples)
+    if touched.seen["unkeyed"]:
         quarantine_unkeyed(store, raw_samples)
-        return spans
-    earlier = rollup.with_minute(log.within(spans)).join(touched, list(FACT_KEY), "left_semi")
-
-    def keep_originals(schema: Schema) -> None:
-        if not (stored := store[schema].within(spans)).isEmpty():
-            unlogged = touched.join(shuffled(earlier.select(*FACT_KEY).distinct()), list(FACT_KEY), "left_anti")
-            store[_originals(schema)].insert_missing(stored.join(unlogged, list(FACT_KEY), "left_semi"))
-
-    def keep(samples: DataFrame) -> None:
-        # A stored row counts as original while its minute has no logged sample, hence this order of writes.
-        concurrently(store.spark, partial(keep_originals, MEASUREMENTS), partial(keep_originals, SPECTRA))
-        log.insert_missing(samples)
-
-    with staged(rollup.distinct_samples(earlier.unionByName(keyed))) as samples:
-        spectra, *_ = concurrently(
-            store.spark,
-            lambda: _minute_spectra(samples) if sample_rate else None,
-            partial(keep, samples),
-            partial(quarantine_unkeyed, store, raw_samples),
-        )
-        writes = [partial(_merge_readings, store, samples, rebuild=True)]
+    if not touched.spans.ranges:
+        return touched
+
+    earlier = rollup.with_minute(log.within(touched.spans.widened(MINUTE))).join(touched.side(), list(FACT_KEY), "semi")
+    logged = earlier.select(*FACT_KEY)
+    if touched.spans.dates_among(log.dates()):
+        earlier, logged = (kept := keep(earlier, FACT_KEY)).rows, kept.side()
+    both = earlier.withColumn("is_logged", F.lit(True)).unionByName(raw_samples, allowMissingColumns=True)
+
+    with staged(rollup.distinct_samples(both, F.desc("is_logged"))) as samples:
+        # A stored row counts as original while its minute has no logged sample, so the log is committed first.
+        writes = [
+            partial(log.stage, samples.where("is_logged IS NULL")),
+            partial(_rebuild_readings, store, samples, touched, logged),
+        ]
         if sample_rate:
-            writes.append(partial(_merge_spectra, store, spectra, sample_rate, rebuild=True))
-        concurrently(store.spark, *writes)
-    return spans
+            writes.append(partial(_rebuild_spectra, store, samples, touched, logged, sample_rate))
+        for commit in concurrently(store.spark, *writes):
+            commit()
+    return touched
 
 
 def reprocess_minutes(store: Store, raw_samples: DataFrame) -> DataFrame:
     """Overwrite the stored temperature and voltage from samples, never inserting. Returns the keys updated."""
-    table = store[MEASUREMENTS]
-    means = checkpoint(rollup.rollup_readings(rollup.distinct_samples(raw_samples)).select(*FACT_KEY, *METRICS))
-    changes = checkpoint(means.join(shuffled(table.overlapping(means)), list(FACT_KEY), "left_semi"))
-    dates = table.dates_of(changes)
-    table.replace_dates(merge.keyed_update(table.read(dates), broadcast_if_small(changes), FACT_KEY, METRICS), dates)
-    return changes.select(*FACT_KEY)
+    means = rollup.rollup_readings(rollup.distinct_samples(raw_samples))
+    return changes.update_by_key(store[MEASUREMENTS], means, METRICS)
 
 
 def extend_frequency_axes(store: Store, raw_samples: DataFrame, sample_rate: float = rollup.SAMPLE_RATE) -> None:
     """Store an axis for every waveform length that has none."""
-    store[FREQUENCY_AXES].insert_missing(rollup.frequency_axes(rollup.waveform_lengths(raw_samples), sample_rate))
+    axes = rollup.frequency_axes(rollup.waveform_lengths(raw_samples), sample_rate)
+    changes.insert_missing(store[FREQUENCY_AXES], axes)

@@ -32,13 +32,13 @@ def with_minute(samples: DataFrame) -> DataFrame:
     return samples.withColumn("datetime", bucket("ts", MINUTE))
 
 
-def distinct_samples(raw_samples: DataFrame) -> DataFrame:
+def distinct_samples(raw_samples: DataFrame, *tie_breaks: Column) -> DataFrame:
     """One row per (du_id, ts): the one received first. Rows that are not loadable are left out.
 
     Spark keeps only the first row of each key in every task before the shuffle, so a flood of
     copies does not meet in one place.
     """
-    arrival = Window.partitionBy("ts", "du_id").orderBy("received_at", "filename", "entry_no")
+    arrival = Window.partitionBy("ts", "du_id").orderBy("received_at", "filename", "entry_no", *tie_breaks)
     copies = raw_samples.where(is_loadable()).withColumn("_copy", F.row_number().over(arrival))
     return copies.where("_copy = 1").drop("_copy")
 

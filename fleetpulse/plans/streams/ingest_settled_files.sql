@@ -1,16 +1,16 @@
 WITH attempts AS (
     SELECT path, filename, modified_at, bool_or(sound) AS any_sound, arg_min(samples, content) FILTER (sound) AS lines,
-           modified_at + INTERVAL 300 SECOND AS deadline,
            lead(modified_at) OVER (PARTITION BY path ORDER BY modified_at) AS next_attempt
     FROM $judged_deliveries
     WHERE path = '/data/raw/' || filename AND NOT starts_with(filename, '.')
     GROUP BY path, filename, modified_at
 ),
 polls AS (
-    SELECT path, modified_at, deadline, observed_at, max(size) AS size
+    SELECT path, modified_at, observed_at, max(size) AS size,
+           min(observed_at) OVER (PARTITION BY path, modified_at) + INTERVAL 300 SECOND AS deadline
     FROM attempts JOIN listings USING (path)
     WHERE observed_at >= modified_at AND (observed_at < next_attempt OR next_attempt IS NULL)
-    GROUP BY ALL
+    GROUP BY path, modified_at, observed_at
 ),
 fourths AS (
     SELECT * FROM polls

@@ -7,7 +7,6 @@ from uuid import uuid4
 
 import pytest
 
-from fleetpulse.functions.spans import NO_TIME
 from fleetpulse.functions.time import Period, micros
 from fleetpulse.jobs import bookkeeping, convert, dashboards, ingest, load, setup, uptime
 from fleetpulse.operators.resample import bucket_ladder_rollups
@@ -256,10 +255,10 @@ def test_the_live_tier_ages_and_a_new_axis_serves_older_spectra(spark, store):
     rows = [(at(days=day), 1, key, [0.0, power], None, None, None, 2) for day, key, power in spectra]
     store[SPECTRA].overwrite(frame(spark, SPECTRA, rows))
     store[FREQUENCY_AXES].overwrite(frame(spark, FREQUENCY_AXES, [(2, [0.0, 250.0])]))
-    follow_spectra(store, NO_TIME, now=at(days=30))
+    follow_spectra(store, now=at(days=30))
     store[FREQUENCY_AXES].append(frame(spark, FREQUENCY_AXES, [(3, [0.0, 250.0])]))
 
-    follow_spectra(store, NO_TIME, now=at(days=35))
+    follow_spectra(store, now=at(days=35))
 
     assert rows_of(store[dashboards.RECENT_SPECTRA].read().where("idx = 2"), "chan_x") == [(5,), (7,)]
     assert rows_of(daily_spectra(store), "total_weight", "chan_0") == [(2, 3), (4, 6)]
@@ -273,3 +272,19 @@ def test_the_matrix_is_stored_with_the_device_at_each_position(spark, store):
     dashboards.refresh_temperature_matrix(store, frame(spark, MEASUREMENTS, rows), devices)
     assert rows_of(store[dashboards.MATRIX_DEVICES].read()) == [(1, -1), (2, 9), (3, 10)]
     assert rows_of(store[dashboards.TEMPERATURE_MATRIX].read()) == [(at(0), [5, None, 1.5]), (at(60), [None] * 3)]
+
+
+def test_an_ingest_batch_runs_few_spark_jobs(spark, store):
+    """Each batch completes a minute and its spectrum, begins the next, and brings a torn file."""
+    context = spark.sparkContext
+
+    def jobs_of(batch: int) -> int:
+        content = sample_lines(*((1, at(batch, seconds=30 + 10 * step), 1.0, [1.0, 2.0]) for step in range(6)))
+        files = [(f"/data/raw/SITE1_MD_a-10s-{batch}{end}", at(batch), content + end.encode()) for end in ("", "torn")]
+        context.setLocalProperty("spark.jobGroup.id", group := uuid4().hex)
+        ingest.ingest_deliveries(store, frame(spark, RAW_FILES, files))
+        context.setLocalProperty("spark.jobGroup.id", None)
+        return len(context.statusTracker().getJobIdsForGroup(group))
+
+    assert 0 < max(map(jobs_of, range(2))) <= 60
+    assert rows_of(store[SPECTRA].read(), "weight") == [(3,), (3,), (6,)]
