@@ -1,13 +1,17 @@
 """Keeping stored uptime right as rows arrive, late ones included."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.spans import Spans
-from fleetpulse.functions.time import Moment, instant
+from fleetpulse.functions.time import DAY, MICROSECOND, Moment, calendar_date, instant, micros, shifted
+from fleetpulse.jobs.changes import locate, missing, near, update_by_key
+from fleetpulse.jobs.run_index import Revision, RunIndex
 from fleetpulse.operators.merge import keyed_update, merge_measurements
 from fleetpulse.operators.rollup import distinct_samples, minute_readings
-from fleetpulse.operators.uptime import DEFAULT_START, incremental_uptime, uptime_changes, with_uptime
+from fleetpulse.operators.runs import on_each_date, with_run_uptime
+from fleetpulse.operators.uptime import DEFAULT_START, incremental_uptime, uptime_changes
 from fleetpulse.runtime import checkpoint, shuffled, staged
 from fleetpulse.schemas import FACT_KEY, MEASUREMENTS, SECONDS
 from fleetpulse.sources.store import Store
@@ -49,23 +53,42 @@ def load_and_repair_uptime(store: Store, raw_samples: DataFrame) -> None:
         table.replace_dates(keyed_update(loaded, shuffled(repairs), FACT_KEY, ["uptime"]), dates)
 
 
-def repair_uptime(store: Store, since: Moment, added: DataFrame | None = None) -> None:
-    """Make the stored uptime of all devices right from `since` on, adding the rows `added` in the same write.
+def _parts_by_date(revision: Revision, dates: set[date], only_moved: bool) -> DataFrame:
+    pieces = revision.pieces.rows.where(f"first <= last AND (moved OR NOT {only_moved})")
+    return on_each_date(pieces.select("du_id", "first", "last", "started"), "first", "last", dates)
+
+
+def repair_uptime(store: Store, revision: Revision, trusted: bool = True) -> DataFrame:
+    """Correct the uptime column where a revision of the runs changes it. Returns the keys of the rows it checked.
 
-    Runs continue from the last tick before `since`, whose stored uptime is trusted. Earlier history is
-    not read, and only the times at which a value changes are written.
+    Only the rows that are new to their run are read, on their dates and in their devices' buckets; unless the
+    column is `trusted`, all rows of the revision's pieces are.
     """
     table = store[MEASUREMENTS]
-    last_tick = table.last_time_before(since)
-    rows = table.within(Spans.between(since if last_tick is None else last_tick)).withColumn("stored", F.col("uptime"))
-    if added is not None:
-        rows = rows.unionByName(added, allowMissingColumns=True)
-    judged = with_uptime(rows) if last_tick is None else incremental_uptime(rows, last_tick)
-    table.upsert(judged.where(Spans.between(since).contains("datetime") & ~F.col("uptime").eqNullSafe(F.col("stored"))))
+    midnight = F.timestamp_micros(F.unix_date("date") * micros(DAY))
+    day_end = shifted(midnight, DAY - MICROSECOND)
+    clipped = {
+        "datetime": F.when(calendar_date("first") < F.col("date"), midnight).otherwise(F.col("first")),
+        "until": F.when(calendar_date("last") > F.col("date"), day_end).otherwise(F.col("last")),
+    }
+    parts = locate(table, _parts_by_date(revision, set(table.dates()), trusted).withColumns(clipped), "until")
+    stored = near(table, parts).selectExpr(*FACT_KEY, "uptime AS stored")
+    checked = checkpoint(with_run_uptime(stored, parts.side(parts.rows.drop(*clipped))))
+    update_by_key(table, checked.where("uptime IS DISTINCT FROM stored"), ["uptime"])
+    return checked.select(*FACT_KEY)
 
 
 def extend_uptime(store: Store, measurements: DataFrame) -> None:
-    """Store the measurements that are new, with their uptime, and correct what they change on any device."""
-    with staged(store[MEASUREMENTS].missing(measurements)) as added:
-        if (since := added.select(F.unix_micros(F.min("datetime"))).first()[0]) is not None:
-            repair_uptime(store, since, added)
+    """Store the measurements that are new, with their uptime, and correct what they change on any device.
+
+    The first call on a store also indexes the rows that it holds already, and makes their uptime right.
+    """
+    table, index, keys = store[MEASUREMENTS], RunIndex(store), measurements.select(*FACT_KEY)
+    if unindexed := bool(table.folders) and not index.table.folders:
+        keys = keys.union(table.read().select(*FACT_KEY)).distinct()
+    revision = index.revise(arriving := locate(table, keys))
+    if table.folders:
+        repair_uptime(store, revision, trusted=not unindexed)
+    parts = shuffled(_parts_by_date(revision, arriving.dates, only_moved=True))
+    store[MEASUREMENTS].append(with_run_uptime(missing(table, measurements), parts))
+    revision.commit()

@@ -1,111 +1,125 @@
 """The fleet's live figures, kept current from the minutes that the ingest has just stored.
 
-Every figure is recomputed from the stored measurements, from the earliest changed minute on. A late
-row therefore corrects uptime and alerts on all devices, and repeating a refresh changes nothing.
-History before that hour is not read again: a snapshot of the totals stands for it.
+However late a row is, the work stays local. The index of runs names the rows whose uptime it changes.
+Only the device-hours that hold those rows are summed again, and each device's totals move by the
+difference. Every step can be repeated without effect.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.spans import ALL_TIME, EARLIEST, Spans
-from fleetpulse.functions.time import HOUR, bucket_no, micros, micros_between, time_lit
+from fleetpulse.functions.time import HOUR, MICROSECOND, bucket, shifted, time_lit
+from fleetpulse.jobs.changes import Located, locate, merge, near, upsert
 from fleetpulse.jobs.dashboards import LADDER_ROLLUPS
+from fleetpulse.jobs.run_index import RunIndex
+from fleetpulse.jobs.silences import break_silences, closed_silences, is_silence, latest_silences
 from fleetpulse.jobs.uptime import repair_uptime
-from fleetpulse.operators.as_of import last_known
-from fleetpulse.operators.reliability import SILENCE
-from fleetpulse.operators.resample import active_hours, bucket_ladder_rollups
-from fleetpulse.operators.uptime import with_next_report
+from fleetpulse.operators.resample import bucket_ladder_rollups
 from fleetpulse.runtime import checkpoint, concurrently
 from fleetpulse.schemas import FACT_KEY, MEASUREMENTS, METRICS, SECONDS, Schema
 from fleetpulse.sources.store import Store
 from fleetpulse.streaming.minutes import ACTIVE_DEVICES
-from fleetpulse.streaming.status import SILENCE_ALERTS
-
-_TOTALS = {
-    "du_id": "bigint",
-    "n_rows": "bigint",
-    "active_hours": "bigint",
-    "last_seen": "timestamp",
-    "uptime": SECONDS,
-    "total_uptime": "decimal(30,6)",
-    **dict.fromkeys(METRICS, "double"),
-    "closed_alerts": "bigint",
-}
-FLEET_STATUS = Schema("fleet_status", {**_TOTALS, "open_alert": "boolean"}, key=("du_id",))
-
-# Each device's totals over all rows before the start of some hours.
-STATUS_SNAPSHOTS = Schema(
-    "status_snapshots", {"before": "timestamp", **_TOTALS}, key=("before", "du_id"), dated_by="before"
-)
-CLOSED_ALERTS = SILENCE_ALERTS.named("closed_alerts", dated_by="resumed_at")
 
+FLEET_STATUS = Schema(
+    "fleet_status",
+    {
+        "du_id": "bigint",
+        "n_rows": "bigint",
+        "active_hours": "bigint",
+        "last_seen": "timestamp",
+        "uptime": SECONDS,
+        "total_uptime": "decimal(30,6)",
+        **dict.fromkeys(METRICS, "double"),
+        "closed_alerts": "bigint",
+        "open_alert": "boolean",
+    },
+    key=("du_id",),
+)
 
-def _is_silence(earlier: Column | str, later: Column | str) -> Column:
-    return micros_between(earlier, later) > micros(SILENCE)
+_SUMS = ("n_rows", "active_hours", "total_uptime")
+_LATEST = ("uptime", *METRICS)
+
+# Each device's figures per hour and, at the end of the calendar, over all time. One commit changes both.
+DEVICE_HOURS = Schema(
+    "device_hours",
+    {"overall": "boolean", "time": "timestamp", "du_id": "bigint"}
+    | {name: FLEET_STATUS.columns[name] for name in _SUMS}
+    | {name: f"struct<seen: timestamp, value: {FLEET_STATUS.columns[name]}>" for name in _LATEST},
+    key=("overall", "time", "du_id"),
+    dated_by="time",
+    bucketed=True,
+)
 
 
-def _advanced(store: Store, totals: DataFrame, hours: Spans) -> DataFrame:
-    """`totals` with the stored rows and alerts of the whole `hours` that follow them added."""
-    latest = [last_known(metric, "last_seen").alias(metric) for metric in METRICS]
-    latest += [F.max_by("uptime", "last_seen").alias("uptime"), F.max("last_seen").alias("last_seen")]
-    rows = store[MEASUREMENTS].within(hours).withColumnRenamed("datetime", "last_seen")
-    hourly = rows.groupBy("du_id", bucket_no("last_seen", HOUR).alias("hour")).agg(
-        F.count("*").alias("n_rows"), F.lit(1).alias("active_hours"), F.sum("uptime").alias("total_uptime"), *latest
-    )
-    alerts = store[CLOSED_ALERTS].within(hours).select("du_id", F.lit(1).alias("closed_alerts"))
-    parts = totals.unionByName(hourly, allowMissingColumns=True).unionByName(alerts, allowMissingColumns=True)
-    sums = (F.sum(name).alias(name) for name in ("n_rows", "active_hours", "total_uptime", "closed_alerts"))
-    return parts.groupBy("du_id").agg(*sums, *latest).fillna(0, "closed_alerts")
-
-
-def _totals_before(store: Store, hour: int) -> DataFrame:
-    """The snapshot at `hour`, made from the last one before it if need be. Later snapshots are out of date, and go."""
-    snapshots = store[STATUS_SNAPSHOTS]
-    taken = snapshots.last_time_before(hour + 1)
-    start = EARLIEST if taken is None else taken
-    totals = snapshots.read(()) if taken is None else snapshots.within(Spans.between(taken, taken))
-    added = totals.limit(0) if start == hour else _advanced(store, totals, Spans.between(start, hour - 1))
-    snapshots.replace_within(added.withColumn("before", time_lit(hour)), Spans.between(hour + 1))
-    return totals if start == hour else snapshots.within(Spans.between(hour, hour))
-
-
-def _status_since(store: Store, since: int) -> DataFrame:
-    """Repair uptime and closed alerts from `since` on, and return every device's status."""
-    hours = Spans.between(since).widened(HOUR)
-    totals = _totals_before(store, hours.ranges[0][0])
-    signs = store[MEASUREMENTS].within(hours).select(*FACT_KEY).union(totals.select("last_seen", "du_id"))
-    steps = with_next_report(signs, "resumed_at").withColumnRenamed("datetime", "last_seen")
-    closed = steps.where(_is_silence("last_seen", "resumed_at") & Spans.between(since).contains("resumed_at"))
-    concurrently(
-        store.spark,
-        lambda: repair_uptime(store, since),
-        lambda: store[CLOSED_ALERTS].replace_within(closed, Spans.between(since)),
+def _rows_in_hours_of(store: Store, keys: DataFrame) -> DataFrame:
+    """The stored rows of the device-hours that hold `keys`, with the hour as `time`."""
+    table = store[MEASUREMENTS]
+    hours = keys.select(bucket("datetime", HOUR).alias("datetime"), "du_id").distinct()
+    wanted = locate(table, hours.withColumn("until", shifted("datetime", HOUR - MICROSECOND)), "until")
+    rows = near(table, wanted).drop("ts_list").withColumn("time", bucket("datetime", HOUR))
+    return checkpoint(rows.join(wanted.side().withColumnRenamed("datetime", "time"), ["time", "du_id"], "left_semi"))
+
+
+def _sum_hours(store: Store, rows: DataFrame) -> None:
+    """Replace the figures of the whole device-hours in `rows`, and move the devices' totals with them."""
+
+    def reading(name: str) -> Column:
+        return F.when(F.isnotnull(name), F.struct(F.col("datetime").alias("seen"), F.col(name).alias("value")))
+
+    def with_totals(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        hours = changes.where("NOT overall")
+        terms = stored.withColumn("new", F.lit(False)).unionByName(hours.withColumn("new", F.lit(True)))
+        totals = terms.groupBy("du_id").agg(
+            *(F.expr(f"sum(IF(new OR overall, {name}, -{name})) AS {name}") for name in _SUMS),
+            *(F.max_by(name, F.struct(f"{name}.seen", "new")).alias(name) for name in _LATEST),
+        )
+        return hours.unionByName(totals.withColumns(overall))
+
+    overall = {"overall": F.lit(True), "time": time_lit(date.max.isoformat())}
+    hourly = rows.groupBy(F.lit(False).alias("overall"), "time", "du_id").agg(
+        F.count("*").alias("n_rows"),
+        F.lit(1).alias("active_hours"),
+        F.sum("uptime").alias("total_uptime"),
+        *(F.max(reading(name)).alias(name) for name in _LATEST),
     )
-    status = checkpoint(_advanced(store, totals, hours))
-    return status.withColumn("open_alert", _is_silence("last_seen", status.select(F.max("last_seen")).scalar()))
+    devices = rows.select("du_id").distinct().withColumns(overall)
+    merge(store[DEVICE_HOURS], hourly.unionByName(devices, allowMissingColumns=True), with_totals)
 
 
-def follow_fleet(store: Store, changed: Spans) -> None:
+def _status(store: Store) -> DataFrame:
+    totals = store[DEVICE_HOURS].read({date.max}).where("overall")
+    signs = latest_silences(store)
+    signs = signs.withColumn("open_alert", is_silence("last_seen", signs.select(F.max("last_seen")).scalar()))
+    return totals.withColumns({name: F.col(f"{name}.value") for name in _LATEST}).join(signs, "du_id")
+
+
+def follow_fleet(store: Store, changed: Located | None = None) -> None:
     """Bring uptime, alerts, status, hourly active devices and the chart rollups up to date for `changed` minutes.
 
     The first call on a store does so for all of its history. The status is written last, and marks that as done.
     """
-    if not store[FLEET_STATUS].exists():
-        changed = ALL_TIME
-    if not changed.ranges:
+    if first_call := not store[FLEET_STATUS].exists():
+        changed = locate(store[MEASUREMENTS], store[MEASUREMENTS].read().select(*FACT_KEY))
+    if not (changed and changed.spans.ranges):
         return
-    status, hours = _status_since(store, min(changed.ranges)[0]), changed.widened(HOUR)
-    rows = store[MEASUREMENTS].within(hours)
-    concurrently(
-        store.spark,
-        lambda: store[ACTIVE_DEVICES].upsert(active_hours(rows).groupBy("time").count()),
-        lambda: store[LADDER_ROLLUPS].replace_within(bucket_ladder_rollups(rows), hours),
-    )
-    store[FLEET_STATUS].overwrite(status)
+
+    def follow_runs() -> None:
+        revision = RunIndex(store).revise(changed)
+        checked = repair_uptime(store, revision, trusted=not first_call)
+        rows = _rows_in_hours_of(store, checked.unionByName(changed.rows.select(*FACT_KEY)))
+        rollups = bucket_ladder_rollups(rows.where(hours.contains("datetime")).drop("time"))
+        concurrently(store.spark, lambda: _sum_hours(store, rows), lambda: upsert(store[LADDER_ROLLUPS], rollups))
+        revision.commit()
+        upsert(store[ACTIVE_DEVICES], store[DEVICE_HOURS].within(hours).where("NOT overall").groupBy("time").count())
+
+    hours = changed.spans.widened(HOUR)
+    concurrently(store.spark, follow_runs, lambda: break_silences(store, changed))
+    store[FLEET_STATUS].overwrite(_status(store))
 
 
 def silence_alerts(store: Store) -> DataFrame:
     """Every silence that `follow_fleet` has found; `resumed_at` is null while it lasts."""
     lasting = store[FLEET_STATUS].read().where("open_alert").select("du_id", "last_seen")
-    return store[CLOSED_ALERTS].read().unionByName(lasting, allowMissingColumns=True)
+    return closed_silences(store).unionByName(lasting, allowMissingColumns=True)
