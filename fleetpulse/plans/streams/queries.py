@@ -4,10 +4,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetpulse.functions.spans import NO_TIME
 from fleetpulse.functions.time import DAY, Period
 from fleetpulse.jobs.dashboards import tiered_panel
 from fleetpulse.jobs.ingest import ingested_minutes
+from fleetpulse.jobs.run_index import RunIndex
 from fleetpulse.jobs.uptime import UPTIME
 from fleetpulse.plans.defaults import NOW
 from fleetpulse.plans.workspace import store_with
@@ -24,7 +24,7 @@ from fleetpulse.schemas import (
 )
 from fleetpulse.sources.store import Store
 from fleetpulse.sources.tables import stream_table
-from fleetpulse.streaming import files, live_fleet, live_spectra, minutes, status
+from fleetpulse.streaming import files, live_fleet, live_spectra, minutes, settling, status
 
 UNTIL_TOMORROW = Period.between("2025-03-01", NOW + DAY)
 
@@ -64,7 +64,7 @@ def live_fleet_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_spectrum_panel(spark: SparkSession, data_dir: str, period: Period = UNTIL_TOMORROW) -> DataFrame:
     """Ingest a day of arriving waveforms while the recent tier ages, and serve the spectrum panel from that tier."""
     store = store_with(spark, data_dir, LEDGER, SPECTRA, FREQUENCY_AXES)
-    live_spectra.follow_spectra(store, NO_TIME, now=period.end - DAY)
+    live_spectra.follow_spectra(store, now=period.end - DAY)
     follower = partial(live_spectra.follow_spectra, now=period.end)
     files.ingest_live(stream_table(spark, data_dir, RAW_FILES), store, [follower]).awaitTermination()
     return tiered_panel(store, period)
@@ -80,8 +80,8 @@ def stream_dedupe_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_stable_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files released as stable, or timed out, while their size polls stream in."""
     store = Store.temporary(spark)
-    files.decide_stable_files(stream_table(spark, data_dir, LISTINGS), store).awaitTermination()
-    return store[files.FILE_DECISIONS].read()
+    settling.decide_stable_files(stream_table(spark, data_dir, LISTINGS), store).awaitTermination()
+    return store[settling.FILE_DECISIONS].read()
 
 
 def stream_rollup_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,6 +112,14 @@ def stream_uptime(spark: SparkSession, data_dir: str) -> DataFrame:
     return store[UPTIME].read()
 
 
+def absorb_late_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take late and fresh samples into a store, and list the runs as they have extended, split or joined them."""
+    store = store_with(spark, data_dir, MEASUREMENTS)
+    (before := RunIndex(store)).catch_up()
+    minutes.absorb_samples(_in_batches(spark, data_dir, RAW_SAMPLES), store).awaitTermination()
+    return RunIndex(store).compared_with(before)
+
+
 def stream_device_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live status row per device with its last known readings."""
     store = store_with(spark, data_dir, DEVICES)

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep stored tables current.
 
-Rows can be weeks late and must still count, so no job uses a watermark. State that grows with
-history lives in tables by date, of which a micro-batch opens only the dates it touches. Each
-job takes a stream, a store and a `Run`, and returns the started query.
+Rows can be weeks late and must still count, so a watermark only ever bounds Spark's state: what falls
+behind it is settled against stored tables, of which a micro-batch opens only the parts it touches.
+Each job takes a stream, a store and a `Run`, and returns the started query.
 """

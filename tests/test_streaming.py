@@ -15,6 +15,7 @@ from pyspark.errors import StreamingQueryException
 from fleetpulse.functions.time import HOUR, SECOND
 from fleetpulse.jobs.dashboards import tiered_panel
 from fleetpulse.jobs.ingest import ingested_minutes
+from fleetpulse.jobs.run_index import RUN_INDEX, RunIndex
 from fleetpulse.jobs.uptime import UPTIME
 from fleetpulse.plans.catalog import duckdb_statements
 from fleetpulse.plans.defaults import NOW
@@ -33,9 +34,10 @@ from fleetpulse.schemas import (
     SPECTRA,
     Schema,
 )
+from fleetpulse.sources.layout import Layout
 from fleetpulse.sources.store import Store
 from fleetpulse.sources.tables import stream_table
-from fleetpulse.streaming import files, minutes, status
+from fleetpulse.streaming import files, minutes, settling, status
 from fleetpulse.streaming.live_fleet import FLEET_STATUS, follow_fleet
 from fleetpulse.streaming.live_spectra import follow_spectra
 from fleetpulse.streaming.run import Run
@@ -70,7 +72,7 @@ CASES = {
         FILE_EVENTS, None, files.queue_new_files, table(files.WORK_QUEUE, "seen_at"), files.WORK_QUEUE, (LEDGER,)
     ),
     "stream_stable_files": Case(
-        LISTINGS, "observed_at", files.decide_stable_files, table(files.FILE_DECISIONS), files.OPEN_POLLS
+        LISTINGS, "observed_at", settling.decide_stable_files, table(settling.FILE_DECISIONS), settling.FILE_DECISIONS
     ),
     "stream_rollup_readings": Case(
         RAW_SAMPLES, None, minutes.roll_up_readings, table(MEASUREMENTS, "uptime"), MEASUREMENTS
@@ -82,6 +84,9 @@ CASES = {
         SPECTRA, None, minutes.sum_daily_spectra, minutes.daily_spectra, minutes.DAILY_SPECTRUM_SUMS, (FREQUENCY_AXES,)
     ),
     "stream_uptime": Case(MEASUREMENTS, None, minutes.maintain_uptime, table(UPTIME), MEASUREMENTS),
+    "absorb_late_samples": Case(
+        RAW_SAMPLES, None, minutes.absorb_samples, lambda store: RunIndex(store).runs(), RUN_INDEX, (MEASUREMENTS,)
+    ),
     "stream_device_status": Case(
         MEASUREMENTS, None, status.track_device_status, table(status.DEVICE_STATUS), status.DEVICE_STATUS, (DEVICES,)
     ),
@@ -162,6 +167,43 @@ def test_a_stream_with_an_interval_keeps_running(spark, store, tmp_path):
     assert rows_of(store[minutes.ACTIVE_DEVICES].read()) == [(at(0), 2)]
 
 
+def test_only_rows_behind_the_watermark_are_looked_up_among_the_stored_hours(store, tmp_path, monkeypatch):
+    feed, opened, read = Feed(tmp_path, MEASUREMENTS, minutes.count_active_devices, store), [], Layout.read
+
+    def noting(layout: Layout, folders, labelled=False):
+        opened.extend(folders if layout.schema is minutes.ACTIVE_HOURS else ())
+        return read(layout, folders, labelled)
+
+    monkeypatch.setattr(Layout, "read", noting)
+    feed.add([(at(0), 1), (at(1), 1)]).add([(at(2), 1), (at(2), 2), (at(600), 1)]).run()
+    assert (opened, rows_of(store[minutes.ACTIVE_DEVICES].read())) == ([], [(at(0), 2), (at(600), 1)])
+
+    feed.add([(at(3), 1), (at(3), 3), (at(601), 1), (at(601), 2)]).run()
+    assert opened and rows_of(store[minutes.ACTIVE_DEVICES].read()) == [(at(0), 3), (at(600), 2)]
+
+    replayed = stream_table(store.spark, str(tmp_path), MEASUREMENTS)
+    minutes.count_active_devices(replayed, store, Run(str(tmp_path / "another checkpoint"))).awaitTermination()
+    assert rows_of(store[minutes.ACTIVE_DEVICES].read()) == [(at(0), 3), (at(600), 2)]
+
+
+def test_a_file_no_longer_polled_leaves_the_state_and_is_judged_by_its_first_clock(store, tmp_path):
+    def polls(path: str, *seconds: float) -> list[tuple]:
+        return [(path, at(seconds=second), 7) for second in seconds]
+
+    feed = Feed(tmp_path, LISTINGS, settling.decide_stable_files, store)
+    feed.add(polls("quiet", 0, 1, 2) + polls("slow", 200, 201, 400)).run()
+    assert rows_of(store[settling.LAPSED_FILES].read()) == [("quiet", at(5))]
+    assert rows_of(store[settling.FILE_DECISIONS].read()) == []
+
+    feed.add(polls("quiet", 401, 402, 403, 404) + polls("slow", 500) + polls("backlog", -9, -8, -7, -6)).run()
+
+    assert rows_of(store[settling.FILE_DECISIONS].read()) == [
+        ("backlog", "stable", at(seconds=-6), 7),
+        ("quiet", "unstable", at(5), None),
+        ("slow", "stable", at(seconds=500), 7),
+    ]
+
+
 def test_an_alert_opens_during_the_silence_closes_on_return_and_ignores_old_rows(store, tmp_path):
     feed = Feed(tmp_path, MEASUREMENTS, status.alert_on_silence, store)
     feed.add([(at(0), 1), (at(0), 2), (at(2), 2)]).run()
