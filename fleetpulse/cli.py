@@ -9,19 +9,22 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetpulse.functions.time import Period, instant
-from fleetpulse.jobs import bookkeeping, convert, dashboards, folders, setup, uptime
+from fleetpulse.jobs import bookkeeping, convert, dashboards, folders, maintenance, migration, setup, uptime
+from fleetpulse.jobs.run_index import RunIndex
 from fleetpulse.operators.files import DEFAULT_RULES, WatchRules
 from fleetpulse.operators.uptime import DEFAULT_START
 from fleetpulse.plans.catalog import all_queries
-from fleetpulse.schemas import CORE_TABLES
+from fleetpulse.schemas import CORE_TABLES, RAW_SAMPLES
 from fleetpulse.session import build_session
 from fleetpulse.sources.decoders import JSON_LINES, Decoder, program_decoder
 from fleetpulse.sources.folders import read_folder, read_log_folder, read_registry_batch
+from fleetpulse.sources.layout import DEFAULT_BUCKETS
 from fleetpulse.sources.store import Store
-from fleetpulse.sources.tables import read_table
+from fleetpulse.sources.tables import read_table, stream_table
 from fleetpulse.streaming.files import ingest_live
 from fleetpulse.streaming.live_fleet import FLEET_STATUS, follow_fleet, silence_alerts
 from fleetpulse.streaming.live_spectra import follow_spectra
+from fleetpulse.streaming.minutes import absorb_samples
 from fleetpulse.streaming.run import Run
 
 QUERY_OPTIONS = ("period", "du_ids", "at", "start", "stored_tier")
@@ -43,6 +46,10 @@ def _decoder(args: argparse.Namespace) -> Decoder:
     return program_decoder(shlex.split(args.converter), args.converter_timeout) if args.converter else JSON_LINES
 
 
+def _run(args: argparse.Namespace) -> Run:
+    return Run(args.restart_state, None if args.once else timedelta(seconds=args.interval))
+
+
 def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
@@ -67,11 +74,17 @@ def _query(args: argparse.Namespace) -> None:
 
 def _setup(args: argparse.Namespace) -> None:
     """Create a store, empty or from existing tables."""
-    store = _store(args)
+    store = Store(_session(), args.store, args.buckets)
     given = CORE_TABLES if args.tables else ()
     setup.set_up_store(store, {one.name: read_table(store.spark, args.tables, one, missing_ok=True) for one in given})
 
 
+def _import_sql(args: argparse.Namespace) -> None:
+    """Load registry seeds and plain database dumps, each whole or not at all."""
+    if refusals := migration.import_scripts(_store(args), args.scripts):
+        raise SystemExit("\n".join(f"{path} refused: {reason}" for path, reason in refusals.items()))
+
+
 def _register(args: argparse.Namespace) -> None:
     """Load a text file of longitude,latitude,du_id,altitude into the registry, whole or not at all."""
     store = _store(args)
@@ -82,10 +95,28 @@ def _register(args: argparse.Namespace) -> None:
 
 def _watch(args: argparse.Namespace) -> None:
     """Load every file that arrives in a folder."""
-    run = Run(args.restart_state, None if args.once else timedelta(seconds=args.interval))
     followers = (follow_fleet, follow_spectra) if args.live else ()
     options = {"rules": _rules(args), "decoder": _decoder(args), "files_per_batch": args.files_per_batch}
-    ingest_live(args.folder, _store(args), followers, run, archive=args.archive, **options).awaitTermination()
+    ingest_live(args.folder, _store(args), followers, _run(args), archive=args.archive, **options).awaitTermination()
+
+
+def _absorb(args: argparse.Namespace) -> None:
+    """Follow a table of converted samples, merging them into the minutes and keeping the index of runs current."""
+    absorb_samples(stream_table(_session(), args.tables, RAW_SAMPLES), _store(args), _run(args)).awaitTermination()
+
+
+def _uptime(args: argparse.Namespace) -> None:
+    """Give the stored minutes with their uptime, from the index of runs."""
+    index = RunIndex(_store(args))
+    if args.reindex or not index.table.exists():
+        index.catch_up()
+    _deliver(index.uptime(args.period), args)
+
+
+def _compact(args: argparse.Namespace) -> None:
+    """Put the small files of the five core tables together. Streams do so by themselves."""
+    for schema in CORE_TABLES:
+        maintenance.compact(_store(args)[setup.REGISTRY if schema.name == setup.REGISTRY.name else schema], at_least=2)
 
 
 def _status(args: argparse.Namespace) -> None:
@@ -158,20 +189,26 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--start", type=instant, metavar="TIME")
     query.add_argument("--stored-tier", action="store_const", const=True, help="read the store's expanded spectra")
 
-    chart = command("chart", _chart, "store")
-    for sub in (query, chart, command("status", _status, "store"), command("alerts", _alerts, "store")):
+    chart, served = command("chart", _chart, "store"), command("uptime", _uptime, "store")
+    served.add_argument("--reindex", action="store_true", help="first take in rows that were loaded past the index")
+    for sub in (query, chart, served, command("status", _status, "store"), command("alerts", _alerts, "store")):
         sub.add_argument("--output", help="write Parquet to this new folder instead of showing the first rows")
 
-    command("setup", _setup, "store").add_argument("--tables", help="a folder of NAME.parquet or NAME.csv tables")
+    new_store = command("setup", _setup, "store")
+    new_store.add_argument("--tables", help="a folder of NAME.parquet or NAME.csv tables")
+    new_store.add_argument("--buckets", type=int, default=DEFAULT_BUCKETS, help="one for every few hundred devices")
+    command("import-sql", _import_sql, "store").add_argument("scripts", nargs="+")
+    command("compact", _compact, "store")
     command("register", _register, "file", "store").add_argument("--batch-id", type=int, required=True)
 
     watch = command("watch", _watch, "folder", "store")
     watch.add_argument("--archive", help="move handled files to this folder")
-    watch.add_argument("--restart-state", help="the stream's checkpoint folder; by default inside the store")
-    watch.add_argument("--interval", type=float, default=5, help="seconds between looks at the folder")
     watch.add_argument("--files-per-batch", type=int)
     watch.add_argument("--live", action="store_true", help="also keep uptime, status, alerts and panels current")
-    watch.add_argument("--once", action="store_true", help="stop after the files that are there now")
+    for sub in (watch, command("absorb", _absorb, "tables", "store")):
+        sub.add_argument("--restart-state", help="the stream's checkpoint folder; by default inside the store")
+        sub.add_argument("--interval", type=float, default=5, help="seconds between looks at the folder")
+        sub.add_argument("--once", action="store_true", help="stop after the files that are there now")
 
     backfill = command("backfill", _backfill, "folder", "store")
     for sub in (watch, backfill, command("convert", _convert, "folder", "store")):
@@ -184,7 +221,7 @@ def _parser() -> argparse.ArgumentParser:
     command("import-logs", _import_logs, "folder", "store")
     command("update-uptime", _update_uptime, "store").add_argument("--start", type=instant, default=DEFAULT_START)
 
-    for sub in (query, chart, command("dashboards", _dashboards, "store")):
+    for sub in (query, chart, served, command("dashboards", _dashboards, "store")):
         sub.add_argument("--period", nargs=2, type=instant, action=_PeriodOption, metavar=("FROM", "TO"))
     return parser
 

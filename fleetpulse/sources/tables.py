@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.filesystem import Folder
+from fleetpulse.functions.literals import typed
 from fleetpulse.functions.time import DAY, Period
 from fleetpulse.schemas import Schema
 from fleetpulse.sources.store import Store
@@ -23,23 +24,12 @@ def read_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     column fails the job, so that a load is all or nothing.
     """
 
-    def typed(name: str, kind: str) -> Column:
-        text = F.col(name)
-        if kind.startswith("array"):
-            elements = F.array_remove(F.split(F.btrim(text, F.lit("{}")), ","), "")
-            element_kind = kind.removeprefix("array<").removesuffix(">")
-            return F.transform(elements, lambda one: _strict_cast(F.nullif(one, F.lit("NULL")), element_kind, name))
-        if kind == "timestamp":
-            text = F.regexp_replace(text, r"(\d\d:\d\d:\d\d(\.\d+)?)\z", "$1Z")
-        return _strict_cast(text, kind, name)
+    def checked(name: str, kind: str) -> Column:
+        refusal = F.raise_error(F.concat(F.lit(f"{name}: not a {kind}: "), name))
+        return F.when(F.isnotnull(name), F.coalesce(typed(F.col(name), kind), refusal)).alias(name)
 
     rows = spark.read.csv(path, header=True, mode="FAILFAST", escape='"')
-    return rows.select(*(typed(name, kind).alias(name) for name, kind in schema.columns.items()))
-
-
-def _strict_cast(text: Column, kind: str, column: str) -> Column:
-    refusal = F.raise_error(F.concat(F.lit(f"{column}: not a {kind}: "), text))
-    return F.when(text.isNotNull(), F.coalesce(text.try_cast(kind), refusal))
+    return rows.select(*(checked(name, kind) for name, kind in schema.columns.items()))
 
 
 def read_table(
