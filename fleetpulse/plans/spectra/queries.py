@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetpulse.functions.time import Moment, Period
 from fleetpulse.jobs import dashboards, shapes
 from fleetpulse.models import spectrum_shapes
-from fleetpulse.operators import baseline, radio_health, sketches, spectra
+from fleetpulse.operators import baseline, radio_health, sketches, spectra, waveforms
 from fleetpulse.plans.defaults import LAST_7_DAYS, NOW
-from fleetpulse.schemas import FREQUENCY_AXES, MEASUREMENTS, SPECTRA
+from fleetpulse.schemas import FREQUENCY_AXES, MEASUREMENTS, RAW_SAMPLES, SPECTRA
 from fleetpulse.sources.store import Store
 from fleetpulse.sources.tables import read_table
 
@@ -129,6 +129,11 @@ def spectra_with_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     return radio_health.spectra_with_conditions(*_spectra_and_axes(spark, data_dir), measurements)
 
 
+def waveform_noise_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each channel's baseline, noise and largest pulse per hour, to find offsets and spikes in the raw waveforms."""
+    return waveforms.waveform_noise(read_table(spark, data_dir, RAW_SAMPLES))
+
+
 def approx_spectrum_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fleet's noise envelope: estimated low, median and high power per channel and frequency."""
     return sketches.spectrum_quantiles(*_spectra_and_axes(spark, data_dir))
