@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from functools import cache
 from importlib import import_module
 from importlib.resources import files
 from string import Template
@@ -21,17 +22,21 @@ def all_queries() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def duckdb_statements() -> dict[str, str]:
-    """Each query's statement. `$name` inside one stands for the statement in `name.sql`."""
-    texts = {
+@cache
+def _texts() -> dict[str, str]:
+    return {
         file.name.removesuffix(".sql"): file.read_text()
         for area in AREAS
         for file in files(f"{__package__}.{area}").iterdir()
         if file.name.endswith(".sql")
     }
 
-    def expanded(name: str) -> str:
-        template = Template(texts[name])
-        return template.safe_substitute({part: f"(\n{expanded(part)})" for part in template.get_identifiers()})
 
-    return {name: expanded(name) for name in all_queries() if name in texts}
+def expanded(statement: str) -> str:
+    """The statement with each `$name` replaced by the one in `name.sql`."""
+    template = Template(statement)
+    return template.safe_substitute({name: f"(\n{expanded(_texts()[name])})" for name in template.get_identifiers()})
+
+
+def duckdb_statements() -> dict[str, str]:
+    return {name: expanded(_texts()[name]) for name in all_queries() if name in _texts()}
