@@ -10,7 +10,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        self._new_path = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._at().getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def _at(self, name: str = ""):

@@ -5,6 +5,7 @@ folders are opened and which joins broadcast, without a job of its own. Only the
 row are rewritten; new keys are just appended.
 """
 
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -57,6 +58,10 @@ def folders_near(table: Table, wanted: Located) -> list[str]:
     return [one for one in folders if (labels_of(one)["date"], labels_of(one)["bucket"]) in wanted.cells]
 
 
+def _literal(text: bytes) -> str:
+    return f"'{text.decode()}'" if re.fullmatch(rb"[\w ./:-]*", text) else f"string(X'{text.hex()}')"
+
+
 def near(table: Table, wanted: Located, labelled: bool = False) -> DataFrame:
     """The stored rows that may share a key with `wanted`, behind a filter that lets the scan skip most others."""
     if time := table.schema.dated_by:
@@ -64,7 +69,7 @@ def near(table: Table, wanted: Located, labelled: bool = False) -> DataFrame:
     stored, name = table.layout.read(table.folders, labelled), table.schema.key[0]
     if not (table.folders and table.schema.keyed_by_name and wanted.size.small) or wanted.size.rows > MOST_PROBED_NAMES:
         return stored
-    names = ", ".join(f"string(X'{digits}')" for (digits,) in wanted.rows.select(F.hex(name)).dropna().collect())
+    names = ", ".join(_literal(text) for (text,) in wanted.rows.selectExpr(f"binary({name})").dropna().collect())
     return stored.where(f"{name} IN ({names or 'NULL'})")
 
 

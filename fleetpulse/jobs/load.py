@@ -20,12 +20,12 @@ from fleetpulse.sources.store import Commit, Store
 
 SAMPLE_LOG = RAW_SAMPLES.named("samples", key=("ts", "du_id", "filename", "entry_no"), dated_by="ts")
 UNKEYED_SAMPLES = RAW_SAMPLES.named("quarantined_samples", key=("filename", "entry_no"), dated_by="received_at")
-MIXED_SPECTRA = SPECTRA.named("quarantined_spectra", key=(*FACT_KEY, "len"))
+MIXED_SPECTRA = SPECTRA.named("quarantined_spectra", key=(*FACT_KEY, "len"), bucketed=False)
 
 
 def _originals(schema: Schema) -> Schema:
     """Rows from elsewhere, as they were before the first logged sample touched their minute."""
-    return schema.named(f"original_{schema.name}")
+    return schema.named(f"original_{schema.name}", bucketed=False)
 
 
 def quarantine_unkeyed(store: Store, raw_samples: DataFrame) -> None:
@@ -39,10 +39,12 @@ def _minute_spectra(samples: DataFrame) -> Kept:
     return keep(minutes, FACT_KEY, mixed=F.count_if("mixed"), lengths=F.collect_set("len"))
 
 
-def _file_lengths(store: Store, minutes: Kept, sample_rate: float) -> None:
-    """Quarantine the minutes of mixed length, and give each new length an axis."""
+def _quarantine_mixed(store: Store, minutes: Kept) -> None:
     if minutes.seen["mixed"]:
         changes.upsert(store[MIXED_SPECTRA], minutes.rows.where("mixed"))
+
+
+def _add_axes(store: Store, minutes: Kept, sample_rate: float) -> None:
     axes = store[FREQUENCY_AXES]
     if new := set(minutes.seen["lengths"]) - {length for (length,) in axes.read().select("len").collect()}:
         axes.append(rollup.frequency_axes(minutes.rows.where(F.col("len").isin(new)), sample_rate))
@@ -64,7 +66,8 @@ def load_spectra(store: Store, raw_samples: DataFrame, sample_rate: float = roll
     concurrently(
         store.spark,
         lambda: changes.merge(store[SPECTRA], minutes.rows, merge.merge_spectra),
-        lambda: _file_lengths(store, minutes, sample_rate),
+        lambda: _quarantine_mixed(store, minutes),
+        lambda: _add_axes(store, minutes, sample_rate),
         lambda: quarantine_unkeyed(store, raw_samples),
     )
 
@@ -95,8 +98,13 @@ def _rebuild_spectra(store: Store, samples: DataFrame, touched: Located, logged:
         originals = changes.near(store[_originals(SPECTRA)], touched)
         times = minutes.rows.groupBy(*FACT_KEY).agg(F.flatten(F.collect_list("ts_list")).alias("ts_list"))
         stored = merge.rewound(stored, originals, times, ("len", *POWERS, "weight", "ts_list")).dropna(subset="len")
-    stage = partial(changes.stage_swap, table, held, merge.merge_spectra(stored, minutes.rows))
-    return concurrently(store.spark, stage, partial(_file_lengths, store, minutes, rate))[0]
+    commit, *_ = concurrently(
+        store.spark,
+        lambda: changes.stage_swap(table, held, merge.merge_spectra(stored, minutes.rows)),
+        lambda: _quarantine_mixed(store, minutes),
+        lambda: _add_axes(store, minutes, rate),
+    )
+    return commit
 
 
 def _touched_minutes(store: Store, raw_samples: DataFrame) -> Located:

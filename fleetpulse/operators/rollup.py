@@ -68,16 +68,17 @@ def power_spectrum(samples: DataFrame) -> DataFrame:
     traced = samples.withColumn("len", longest(TRACES)).where(F.col("len").isNotNull())
 
     def if_whole(trace: str) -> Column:
-        return F.when((F.array_size(trace) == F.col("len")) & ~F.exists(trace, F.isnull), F.col(trace))
+        return F.expr(f"IF(array_size({trace}) = len AND NOT exists({trace}, x -> x IS NULL), {trace}, NULL)")
 
     powers = (fft_power(if_whole(trace)).alias(name) for trace, name in zip(TRACES, POWERS))
     return traced.select("du_id", "ts", "len", *powers)
 
 
-def _added(arrays: Column) -> Column:
-    """The element-wise sum of an array of equally long arrays; null if there are none."""
-    rest = F.slice(arrays, 2, F.size(arrays))
-    return F.aggregate(rest, F.get(arrays, 0), lambda total, more: F.zip_with(total, more, lambda a, b: a + b))
+def _added(column: str) -> Column:
+    """The element-wise sum of a group's equally long arrays; null if there are none."""
+    arrays = f"collect_list({column})"
+    first, rest = f"get({arrays}, 0)", f"slice({arrays}, 2, size({arrays}))"
+    return F.expr(f"aggregate({rest}, {first}, (total, more) -> zip_with(total, more, (a, b) -> a + b))")
 
 
 def rollup_spectra(sample_spectra: DataFrame) -> DataFrame:
@@ -89,11 +90,11 @@ def rollup_spectra(sample_spectra: DataFrame) -> DataFrame:
     key, counts = (*FACT_KEY, "len"), {powers: f"n_{powers}" for powers in POWERS}
 
     def totals(groups: GroupedData, count: Callable[[str], Column], times: Column) -> DataFrame:
-        sums = (_added(F.collect_list(powers)).alias(powers) for powers in POWERS)
+        sums = (_added(powers).alias(powers) for powers in POWERS)
         return groups.agg(*sums, *(count(powers).alias(n) for powers, n in counts.items()), times.alias("ts_list"))
 
     def mean(powers: str) -> Column:
-        return F.transform(powers, lambda total: total / F.col(counts[powers])).alias(powers)
+        return F.expr(f"transform({powers}, total -> total / {counts[powers]}) AS {powers}")
 
     by_instant = with_minute(sample_spectra).groupBy(*key, bucket_no("ts", INSTANT))
     instants = totals(by_instant, F.count, F.collect_list(F.unix_micros("ts")))

@@ -94,11 +94,12 @@ class Layout:
 
     def read(self, folders: Sequence[str], labelled: bool = False) -> DataFrame:
         """The rows of some folders; if `labelled`, with the `folder` of each and whether it was `carried`."""
-        columns = ddl(self._columns(["write", *self.partitions]))
+        columns = self._columns(["write", *self.partitions])
         if not folders:
             # The limit lets the optimiser see that the frame is empty and drop the joins with it.
-            return self._shown(self.spark.read.schema(columns).parquet().limit(0), labelled)
-        reader = self.spark.read.schema(columns).option("basePath", self.path)
+            nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items())
+            return self._shown(self.spark.sql(f"SELECT {nulls} LIMIT 0"), labelled)
+        reader = self.spark.read.schema(ddl(columns)).option("basePath", self.path)
         return self._shown(reader.parquet(*(f"{self.path}/{folder}" for folder in folders)), labelled)
 
     @contextmanager
