@@ -70,6 +70,13 @@ class NewFolder(Folder):
         self.name = f"{prefix}{uuid4().hex}"
         super().__init__(spark, f"{parent.rstrip('/')}/{self.name}")
 
+    def publish_as(self, name: str) -> None:
+        """Rename the folder within its parent, unless that name is taken."""
+        target = self._new_path(self._at().getParent(), name)
+        self._fs.mkdirs(self._at())
+        if self._fs.exists(target) or not self._fs.rename(self._at(), target):
+            raise FileExistsError(f"{target.toString()} was written by another job")
+
     def discard(self) -> None:
         self._fs.delete(self._at(), True)
 
