@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from fleetpulse.filesystem import Folder
+from fleetpulse.filesystem import Folder, NewFolder
 from fleetpulse.llm.tables import attach, attach_stored, written
 from fleetpulse.llm.warc_format import compress_archive, format_record, parse_archive
 
 SUFFIX = ".warc.zst"
+SUBFOLDER = "archives"
 ID_HEADER = "WARC-Page-ID"
 IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 URL_PUNCTUATION = "%/:?#[]@!$&'()*+,;="
@@ -44,7 +45,7 @@ def _open_location(path: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(quote(path, safe="/:@").replace("s3a://", "s3://", 1))
 
 
-def _target_uri(url: str | None) -> str:
+def _target_uri(url: bytes | None) -> str:
     return quote(url, safe=URL_PUNCTUATION) if url else "about:blank"
 
 
@@ -92,22 +93,23 @@ def write_archives(
     captured_at: datetime | None = None,
     level: int = 3,
 ) -> int:
-    """Write one record per row into archives in `folder`, which must hold none yet. Returns their number.
+    """Write one record per row into `folder/archives`, which must not exist yet. Returns their number.
 
     Of pages with equal payloads of at least `least_revisit_bytes`, that with the smallest id (nulls last,
     ties by URL) is the response, and the others are revisits without a payload. A row that is repeated
     gives its record again. Null html is an empty payload, a null id leaves out the id header, and a null
-    URL is `about:blank`; what a header cannot hold is percent-encoded. Other columns are ignored, and an
-    empty table gives no archive.
+    URL is `about:blank`; what a header cannot hold, invalid UTF-8 included, is percent-encoded. Other columns
+    are ignored, and an empty table gives no archive.
 
-    A task moves its archive to its final name when it is whole, so a retried task leaves no duplicate.
+    A task names its archive when it is whole, so a retried task leaves no duplicate. The archives stay hidden
+    until all are whole and then appear by one rename, so a failed write can be rerun and is never read.
     Pages are shuffled only if the repeated payloads are too many to broadcast, and the copies of one
     payload are then spread over all tasks.
     """
-    target = Folder(pages.sparkSession, folder)
-    if target.find_last(f"*{SUFFIX}"):
+    if Folder(pages.sparkSession, folder).exists(SUBFOLDER):
         raise FileExistsError(f"{folder} already holds archives")
-    location = target.qualified
+    hidden = NewFolder(pages.sparkSession, folder, "_unfinished-")
+    location = hidden.qualified
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,10 +125,11 @@ def write_archives(
             yield pa.record_batch({"name": [name]})
 
     identifier, payload = F.col(id_col), F.coalesce(F.col(html_col).cast("binary"), F.lit(b""))
-    page = F.struct(identifier.isNull().alias("anonymous"), identifier.alias("id"), F.col(url_col).alias("url"))
+    url = F.col(url_col).cast("binary")
+    page = F.struct(identifier.isNull().alias("anonymous"), identifier.alias("id"), url.alias("url"))
     captures = pages.select(page.alias("page"), payload.alias("payload"), F.sha2(payload, 256).alias("digest"))
     archives = _with_originals(captures, least_revisit_bytes).mapInArrow(write_partition, "name string").count()
-    target.publish_text("_SUCCESS", "")
+    hidden.publish_as(SUBFOLDER)
     return archives
 
 
