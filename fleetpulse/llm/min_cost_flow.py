@@ -27,10 +27,20 @@ def _cheapest_path(left: np.ndarray, room: np.ndarray, flow: np.ndarray, cost: n
     return sources, sinks
 
 
+def _ship_directly(left: np.ndarray, room: np.ndarray, flow: np.ndarray, usable: np.ndarray) -> None:
+    for source in np.flatnonzero(left):
+        offered = room * usable[source]
+        amounts = np.clip(left[source] - (offered.cumsum() - offered), 0, offered)
+        flow[source] += amounts
+        room -= amounts
+        left[source] -= amounts.sum()
+
+
 def cheapest_flow(supply: np.ndarray, capacity: np.ndarray, cost: np.ndarray) -> np.ndarray:
     """`flow[source, sink]` that ships all `supply` within `capacity` at the least total of flow times `cost`.
 
-    All three hold non-negative whole numbers.
+    All three hold non-negative whole numbers. Paths only get dearer, so every direct route that costs no more
+    than the cheapest path is filled along with it. Where all moves cost the same, two searches are enough.
     """
     if supply.sum() > capacity.sum():
         raise ValueError("the capacities cannot hold the supply")
@@ -43,4 +53,5 @@ def cheapest_flow(supply: np.ndarray, capacity: np.ndarray, cost: np.ndarray) ->
         flow[undone] -= amount
         left[sources[-1]] -= amount
         room[sinks[0]] -= amount
+        _ship_directly(left, room, flow, cost == cost[sources, sinks].sum() - cost[undone].sum())
     return flow

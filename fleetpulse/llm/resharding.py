@@ -1,8 +1,9 @@
 """Resharding that moves the fewest bytes.
 
-Spark measures the table in blocks of consecutive rows. A minimum-cost flow from the old shard sizes
-to the new capacities says how many bytes each shard hands to each other one, and blocks are picked
-to fill those transfers. Only files that lose a row are rewritten, by the tasks that read them.
+Spark measures the table in blocks of consecutive rows and about equal bytes. A minimum-cost flow from
+the old shard sizes to the new capacities says how many bytes each shard hands to each other one, and
+blocks are picked to fill those transfers. Only files that lose a row are rewritten, by the tasks that
+read them.
 
 The plan is made on one row per file and block, and a matrix of old by new shards, none of which
 grows with the number of rows. It suits up to a few thousand shards, each of any number of files.
@@ -15,7 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.llm.min_cost_flow import cheapest_flow
@@ -47,11 +48,12 @@ def place_blocks(origin: np.ndarray, size: np.ndarray, flow: np.ndarray, capacit
     travel together and few files are cut. A block that fits no transfer goes where most room is.
     """
     flow, room, target = flow.copy(), capacity.copy(), np.zeros(len(size), np.int32)
-    routes = [sorted(planned.nonzero()[0], key=lambda new, old=old: new != old) for old, planned in enumerate(flow)]
+    routes = [np.array(sorted(planned.nonzero()[0].tolist(), key=old.__ne__), int) for old, planned in enumerate(flow)]
     for block in np.argsort(np.where(size > HEAVY_BLOCK * capacity.max(), -size, 0), kind="stable"):
         old, needed = origin[block], size[block]
-        new = next((new for new in routes[old] if min(flow[old, new], room[new]) >= needed), None)
-        if new is None:
+        if (fits := np.minimum(flow[old, routes[old]], room[routes[old]]) >= needed).any():
+            new = routes[old][fits.argmax()]
+        else:
             new = old if old < len(room) and room[old] >= max(needed, 1) else room.argmax()
         flow[old, new] -= needed
         room[new] -= needed
@@ -59,6 +61,15 @@ def place_blocks(origin: np.ndarray, size: np.ndarray, flow: np.ndarray, capacit
     return target
 
 
+def _cuts(sizes: DataFrame, block_bytes: int) -> DataFrame:
+    """(stretch, cuts) for the stretches of rows that outweigh two blocks: the places at which a new block begins."""
+    heavy = written(sizes.groupBy("stretch").agg(F.sum("size").alias("bytes")).where(F.col("bytes") > 2 * block_bytes))
+    running = F.sum("size").over(Window.partitionBy("stretch").orderBy("place"))
+    rows = sizes.join(broadcast_if_small(heavy), "stretch").withColumn("part", F.floor(running / block_bytes))
+    starts = rows.groupBy("stretch", "part").agg(F.min("place").alias("place"))
+    return starts.groupBy("stretch").agg(F.collect_list("place").alias("cuts"))
+
+
 def _group_homes(parts: DataFrame, most_bytes: int) -> DataFrame:
     """(group, home) for groups that lie in several blocks and fit in a shard: the block with most of their bytes."""
     heaviest = F.max_by("block", F.struct("size", F.xxhash64("group", "block")))
@@ -76,7 +87,7 @@ def _rewrite(table: ShardedTable, routed: DataFrame, gather: bool, folder: str)
     shard = free_name("shard", table.schema.names)
     routed.select("row.*", F.col("target").alias(shard)).write.partitionBy(shard).parquet(folder)
     files = row_counts(table.spark.read.schema(table.schema).parquet(folder, recursiveFileLookup=True))
-    return [ShardFile(uri, rows, int(uri.split("/")[-2].rpartition("=")[2])) for uri, rows in files]
+    return [ShardFile(uri, rows, int(uri.split("/")[-2].rpartition("=")[2])) for uri, _, rows in files]
 
 
 def reshard(
@@ -96,20 +107,29 @@ def reshard(
 
     New files and the manifest go into `folder`, which must not exist. Untouched files are listed where
     they lie and nothing is deleted, so the old table stays readable and a failed run harms nothing.
-    Every row is carried over as it is, repeated ones, nulls and any column names included. A row larger
-    than a shard overfills the emptiest one. An empty table gives empty shards.
+    Every row is carried over as it is, repeated ones, nulls, partition columns and any column names included.
+    A row larger than a shard overfills the emptiest one. An empty table gives empty shards.
     """
     if not any(shares) or min(shares) < 0:
         raise ValueError("shares must not be negative, and one must be positive")
-    block_rows = max(1, sum(file.rows for file in table.files) // (blocks_per_shard * len(shares)))
+    n_blocks = blocks_per_shard * len(shares)
+    stretch_rows = max(1, sum(file.rows for file in table.files) // n_blocks)
     group_hash = F.lit(None).cast("long") if group is None else F.when(group.isNotNull(), F.xxhash64(group))
 
-    def in_blocks(only: list[int] | None = None) -> DataFrame:
+    def measured(only: list[int] | None = None) -> DataFrame:
         rows = table.read(only, size=F.coalesce(size.cast("long"), F.lit(0)), group=group_hash)
-        return rows.withColumn("block", F.shiftleft("file", 32) + F.floor(F.col("position") / block_rows))
+        place = F.shiftleft("file", 32) + F.col("position")
+        return rows.withColumns({"place": place, "stretch": place - F.col("position") % stretch_rows})
+
+    sizes = written(measured().drop("row", "slot", "position"))
+    total = sizes.agg(F.sum("size")).first()[0] or 0
+    cuts = broadcast_if_small(written(_cuts(sizes, max(1, total // n_blocks))))
+
+    def in_blocks(rows: DataFrame) -> DataFrame:
+        block = F.expr("coalesce(array_max(filter(cuts, cut -> cut <= place)), stretch)")
+        return rows.join(cuts, "stretch", "left").withColumn("block", block).drop("cuts")
 
-    parts = written(in_blocks().groupBy("shard", "file", "block", "group").agg(F.sum("size").alias("size")))
-    total = parts.agg(F.sum("size")).first()[0] or 0
+    parts = written(in_blocks(sizes).groupBy("shard", "file", "block", "group").agg(F.sum("size").alias("size")))
     capacity = np.array([ceil(total * Fraction(share) / sum(map(Fraction, shares))) for share in shares])
     homes = written(_group_homes(parts, int(capacity[capacity > 0].min(initial=total))))
     n_homes = homes.count()
@@ -131,7 +151,7 @@ def reshard(
     lost_bytes = dict(leaving.groupBy("file").sum("size").collect())
     files = [file for number, file in enumerate(table.files) if number not in lost_bytes]
     if lost_bytes:
-        routed = following_groups(in_blocks(sorted(lost_bytes))).join(targets, "block")
+        routed = following_groups(in_blocks(measured(sorted(lost_bytes)))).join(targets, "block")
         files += _rewrite(table, routed, n_homes > 0, folder)
     resharded = ShardedTable(table.spark, table.schema, len(shares), tuple(files))
     resharded.save(folder)

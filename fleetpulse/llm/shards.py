@@ -14,20 +14,40 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetpulse.filesystem import Folder
+from fleetpulse.llm.tables import free_name
 from fleetpulse.runtime import broadcast_if_small
 
 MANIFEST = "_shards.json"
 
+_LISTING = pa.schema(
+    {
+        "path": pa.string(),
+        "file": pa.int64(),
+        "shard": pa.int32(),
+        "first_slot": pa.int64(),
+        "partition": pa.map_(pa.string(), pa.string()),
+    }
+)
+
 
 class ShardFile(NamedTuple):
+    """`partition` holds, as a JSON object, the columns that the file's folders stand for and the file itself lacks."""
+
     path: str
     rows: int
     shard: int
+    partition: str = "{}"
+
+
+def _own(name: str) -> Column:
+    return F.col("`{}`".format(name.replace("`", "``")))
 
 
-def row_counts(files: DataFrame) -> list[tuple[str, int]]:
-    """The URI and number of rows of each non-empty file behind a Parquet scan, sorted. No column is read."""
-    return sorted(map(tuple, files.groupBy(files.metadataColumn("_metadata")["file_path"]).count().collect()))
+def row_counts(files: DataFrame, partitioned_by: Iterable[str] = ()) -> list[tuple[str, str, int]]:
+    """The URI, partition and number of rows of each non-empty file of a Parquet scan, sorted. No column is read."""
+    partition = F.to_json(F.struct(*(_own(name).cast("string").alias(name) for name in partitioned_by)))
+    counts = files.groupBy(files.metadataColumn("_metadata")["file_path"], partition).count()
+    return sorted(map(tuple, counts.collect()))
 
 
 def _literal_path(uri: str) -> str:
@@ -46,9 +66,11 @@ class ShardedTable:
 
     @classmethod
     def adopt(cls, spark: SparkSession, path: str, shards: int) -> "ShardedTable":
-        """Take a plain Parquet table as it lies, dealing its files to the shards in turn. Nothing is written."""
-        table = spark.read.parquet(path, recursiveFileLookup=True)
-        files = (ShardFile(uri, rows, number % shards) for number, (uri, rows) in enumerate(row_counts(table)))
+        """Take a Parquet table as it lies, partitioned or not, dealing its files to the shards in turn."""
+        flat = spark.read.parquet(path, recursiveFileLookup=True)
+        table = spark.read.parquet(path) if Folder(spark, path).find_last("*=*") else flat
+        found = enumerate(row_counts(table, [name for name in table.columns if name not in flat.columns]))
+        files = (ShardFile(uri, rows, number % shards, partition) for number, (uri, partition, rows) in found)
         return cls(spark, table.schema, shards, tuple(files))
 
     @classmethod
@@ -70,20 +92,26 @@ class ShardedTable:
         """
         paths = [_literal_path(self.files[file].path) for file in (range(len(self.files)) if only is None else only)]
         stored = self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
-        origin = stored.metadataColumn("_metadata")
-        rows = stored.select(
-            F.struct("*").alias("row"),
-            origin["file_path"].alias("path"),
-            origin["row_index"].alias("position"),
+        origin, entry = (free_name(name, self.schema.names) for name in ("origin", "entry"))
+        rows = stored.select("*", stored.metadataColumn("_metadata").alias(origin))
+        listing = broadcast_if_small(self._listing().select(F.struct("*").alias(entry)), len(self.files))
+        placed = rows.join(listing, rows[origin]["file_path"] == listing[entry]["path"])
+        for name in {name for file in self.files for name in json.loads(file.partition)}:
+            value = F.col(entry)["partition"][name].cast(self.schema[name].dataType)
+            placed = placed.withColumn(name, F.coalesce(_own(name), value))
+        return placed.select(
+            F.struct(*map(_own, self.schema.names)).alias("row"),
+            f"{entry}.shard",
+            F.expr(f"{entry}.first_slot + {origin}.row_index AS slot"),
+            f"{entry}.file",
+            F.col(f"{origin}.row_index").alias("position"),
             *(column.alias(name) for name, column in derived.items()),
         )
-        placed = rows.join(broadcast_if_small(self._listing(), len(self.files)), "path")
-        return placed.selectExpr("row", "shard", "first_slot + position AS slot", "file", "position", *derived)
 
     def _listing(self) -> DataFrame:
         filled, listing = Counter(), []
         for number, file in enumerate(self.files):
-            listing.append({"path": file.path, "file": number, "shard": file.shard, "first_slot": filled[file.shard]})
+            own = {"file": number, "first_slot": filled[file.shard], "partition": json.loads(file.partition)}
+            listing.append(file._asdict() | own)
             filled[file.shard] += file.rows
-        columns = pa.schema({"path": pa.string(), "file": pa.int64(), "shard": pa.int32(), "first_slot": pa.int64()})
-        return self.spark.createDataFrame(pa.Table.from_pylist(listing, columns))
+        return self.spark.createDataFrame(pa.Table.from_pylist(listing, _LISTING))

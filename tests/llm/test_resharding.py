@@ -1,6 +1,7 @@
 from collections import Counter, defaultdict
 from itertools import permutations
 from pathlib import Path
+from zlib import crc32
 
 import numpy as np
 import pytest
@@ -8,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from fleetpulse.llm import min_cost_flow
 from fleetpulse.llm.min_cost_flow import cheapest_flow
 from fleetpulse.llm.queries import balanced_shards
 from fleetpulse.llm.resharding import reshard
@@ -29,6 +31,18 @@ def test_the_flow_is_as_cheap_as_the_best_of_all_assignments(amounts, prices):
     assert (flow * cost).sum() == min(sum(map(cost.item, units, taken)) for taken in permutations(places, len(units)))
 
 
+def test_thousands_of_shards_take_two_searches(monkeypatch):
+    searches, search = [], min_cost_flow._cheapest_path
+    monkeypatch.setattr(min_cost_flow, "_cheapest_path", lambda *state: searches.append(1) or search(*state))
+    supply = np.random.default_rng(0).integers(10**9, size=2000)
+    capacity = np.full(2100, supply.sum() // 2100 + 1)
+
+    flow = cheapest_flow(supply, capacity, 1 - np.eye(2000, 2100, dtype=int))
+
+    assert (flow.sum(axis=1) == supply).all() and (flow.sum(axis=0) <= capacity).all()
+    assert flow.trace() == np.minimum(supply, capacity[0]).sum() and len(searches) == 2
+
+
 @pytest.fixture
 def three_shards(spark, tmp_path) -> ShardedTable:
     """Each has four files of 100 rows of 10 bytes."""
@@ -96,3 +110,27 @@ def test_the_query_balances_all_documents(spark, data_root):
     assert_gapless(rows_of(placed, "shard", "slot"))
     assert len(totals) == 24 and totals.max() < 1.02 * totals.min()
     assert len(set(rows_of(placed, "text_crc32", "shard"))) == len(set(rows_of(placed, "text_crc32")))
+
+
+def test_a_run_of_long_texts_is_spread_like_any_other_bytes(spark, tmp_path):
+    texts = [*(f"é{number}" for number in range(100_000)), *(f"{number:05d}" * 4000 for number in range(40)), None]
+
+    placed = balanced_shards(spark, write_table(tmp_path, "documents", DOCS, enumerate(texts))).toArrow()
+
+    totals = np.bincount(placed["shard"], placed["size"])
+    assert len(totals) == 24 and totals.max() - totals.min() < 1000
+    expected = [(doc_id, crc32((text or "").encode()), "bytes", None) for doc_id, text in enumerate(texts)]
+    assert rows_of(placed, "doc_id", "text_crc32", "law", "grown_shard") == expected
+
+
+def test_partition_columns_survive_in_moved_and_untouched_files(spark, tmp_path):
+    rows = [(number, "x" * 10, ("en", "a/b", None)[number % 3], number % 2) for number in range(120)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, shard int")
+    docs.coalesce(1).write.partitionBy("lang", "shard").parquet(str(tmp_path / "old"))
+    stored = ShardedTable.adopt(spark, str(tmp_path / "old"), 2)
+
+    reshard(stored, [1] * 3, str(tmp_path / "new"), F.length("text") + F.col("shard"))
+
+    table = ShardedTable.load(spark, str(tmp_path / "new"))
+    assert 0 < len(set(table.files) & set(stored.files)) < len(stored.files)
+    assert_same(table.read().select("row.*"), docs)
