@@ -1,14 +1,13 @@
 """Language identification by multinomial naive Bayes over hashed character n-grams.
 
 Training counts n-grams inside each task and sums the counts in one small shuffle. The model is a
-matrix of languages by hash buckets, whose size does not depend on the corpus. It is broadcast, and
-tasks multiply it with the sparse n-gram counts of many texts at a time.
+matrix of languages by hash buckets, whose size does not depend on the corpus. It is broadcast in
+blocks of languages, and tasks multiply each with the sparse n-gram counts of many texts at a time.
 
 A background class, to which all buckets are equally likely, competes with the learned languages.
 Without it, a text in any other script would go to the least bad of them with a score near 1.
 """
 
-from collections import defaultdict
 from collections.abc import Collection, Iterable, Iterator
 from dataclasses import dataclass
 
@@ -29,8 +28,8 @@ BUCKETS = 1 << BUCKET_BITS
 # The prior odds of the background class against all learned languages together.
 BACKGROUND_ODDS = 0.01
 
-# Bounds the model, and so the broadcast, to 64 MB.
-MOST_LANGUAGES = 256
+# So many languages, 16 MB of the model, are counted, collected, broadcast and scored at a time.
+LANGUAGES_PER_BLOCK = 64
 
 # Characters hashed at a time. So few hold under 2**16 stretches, whose number then fits beside a bucket in 32 bits.
 WINDOW = 1 << 16
@@ -62,26 +61,30 @@ def _ngram_buckets(window: Window) -> np.ndarray:
 
 def _count_ngrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The non-zero n-gram counts of each language in one task's (language, text) rows."""
-    counts = defaultdict(lambda: np.zeros(BUCKETS, np.int64))
+    counts = {}
+
+    def handed_on(language: str) -> pa.RecordBatch:
+        seen = (per_bucket := counts.pop(language)).nonzero()[0]
+        return pa.record_batch({"language": pa.repeat(language, len(seen)), "bucket": seen, "n": per_bucket[seen]})
+
     for batch in batches:
-        for language in batch["language"].unique():
+        for language in batch["language"].unique().to_pylist():
             texts = batch["text"].filter(pc.equal(batch["language"], language))
             for window in windows(_stretches(decoded(texts)), WINDOW):
-                counts[language.as_py()] += np.bincount(_ngram_buckets(window).ravel(), minlength=BUCKETS)
-            _require_few(len(counts))
-    for language, per_bucket in counts.items():
-        seen = per_bucket.nonzero()[0]
-        yield pa.record_batch({"language": pa.repeat(language, len(seen)), "bucket": seen, "n": per_bucket[seen]})
+                found = np.bincount(_ngram_buckets(window).ravel(), minlength=BUCKETS)
+                counts[language] = counts.pop(language, 0) + found
+            if len(counts) > LANGUAGES_PER_BLOCK:
+                yield handed_on(next(iter(counts)))
+    yield from map(handed_on, list(counts))
 
 
-def _require_few(languages: int) -> None:
-    if languages > MOST_LANGUAGES:
-        raise ValueError(f"a model holds at most {MOST_LANGUAGES} languages")
+def _blocks(languages: int) -> list[slice]:
+    return [slice(start, start + LANGUAGES_PER_BLOCK) for start in range(0, languages, LANGUAGES_PER_BLOCK)]
 
 
 def _log_likelihoods(texts: pa.Array, log_probabilities: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The matrix [text, language], and which texts hold a letter."""
-    totals, lettered = np.zeros((len(texts), len(log_probabilities))), np.zeros(len(texts), bool)
+    """The matrix [text, language], and the characters scored in each text: none if it holds no letter."""
+    totals, characters = np.zeros((len(texts), len(log_probabilities))), np.zeros(len(texts), int)
     for window in windows(_stretches(decoded(texts)), WINDOW):
         stretches = np.arange(len(window.rows), dtype=np.uint32) << BUCKET_BITS
         occurrences = stretches.repeat(window.lengths - (LONGEST_NGRAM - 1)) | _ngram_buckets(window)
@@ -90,8 +93,8 @@ def _log_likelihoods(texts: pa.Array, log_probabilities: np.ndarray) -> tuple[np
         columns, row_starts = (cells % BUCKETS).astype(np.intp), np.searchsorted(cells, stretches)
         products = [np.add.reduceat(weights[columns] * counts, row_starts) for weights in log_probabilities]
         np.add.at(totals, window.rows, np.transpose(products))
-        lettered[window.rows] = True
-    return totals, lettered
+        np.add.at(characters, window.rows, window.lengths - (LONGEST_NGRAM - 1))
+    return totals, characters
 
 
 @dataclass(frozen=True)
@@ -108,21 +111,24 @@ class LanguageModel:
     ) -> "LanguageModel":
         """Learn from the whole text of every row that has a language and a letter; repeated rows count again.
 
-        Without any such row the model knows no language and calls every text undetermined.
+        There may be any number of languages, at 256 KB each. Without any such row, as in an empty table, the
+        model knows none and calls every text undetermined. Other columns are ignored.
         """
         labelled = docs.select(
             F.col(language_col).cast("string").alias("language"), F.col(text_col).cast("binary").alias("text")
         ).dropna()
         per_task = labelled.mapInArrow(_count_ngrams, "language string, bucket long, n long")
         with staged(per_task.groupBy("language", "bucket").agg(F.sum("n").alias("n"))) as summed:
-            languages = sorted(row.language for row in summed.select("language").distinct().take(MOST_LANGUAGES + 1))
-            _require_few(len(languages))
-            cells = summed.toArrow()
-        counts = np.full((len(languages), BUCKETS), float(smoothing))
-        rows = pc.index_in(cells["language"], pa.array(languages, pa.string())).to_numpy()
-        counts[rows, cells["bucket"].to_numpy()] += cells["n"].to_numpy()
-        totals = counts.sum(axis=1)
-        return cls(languages, np.log(totals / totals.sum()), np.log(counts / totals[:, None]).astype(np.float32))
+            languages = sorted(language for (language,) in summed.select("language").distinct().collect())
+            totals, matrix = np.empty(len(languages)), np.empty((len(languages), BUCKETS), np.float32)
+            for block in _blocks(len(languages)):
+                cells = summed.where(F.col("language").isin(languages[block])).toArrow()
+                counts = np.full(matrix[block].shape, float(smoothing))
+                rows = pc.index_in(cells["language"], pa.array(languages[block])).to_numpy()
+                counts[rows, cells["bucket"].to_numpy()] += cells["n"].to_numpy()
+                totals[block] = counts.sum(axis=1)
+                matrix[block] = np.log(counts / totals[block, None])
+        return cls(languages, np.log(totals / totals.sum()), matrix)
 
     def predict(self, spark: SparkSession, text: Column) -> Column:
         """A struct (language, score) for a whole text of any length; ties go to the first language.
@@ -133,17 +139,22 @@ class LanguageModel:
         """
         if not self.languages:
             return F.struct(F.lit(UNDETERMINED).alias("language"), F.lit(0.0).alias("score"))
-        names, log_priors = np.array(self.languages, object), np.append(self.log_priors, np.log(BACKGROUND_ODDS))
-        background = np.full(BUCKETS, -np.log(BUCKETS), np.float32)
-        matrix = spark.sparkContext.broadcast(np.vstack([self.log_probabilities, background]))
+        names, blocks = np.array(self.languages, object), _blocks(len(self.languages))
+        matrices = [spark.sparkContext.broadcast(self.log_probabilities[block]) for block in blocks]
+        log_priors = self.log_priors
 
         @F.arrow_udf("language string, score double")
         def identify(texts: pa.Array) -> pa.Array:
-            likelihoods, lettered = _log_likelihoods(texts, matrix.value)
-            evidence = likelihoods / LONGEST_NGRAM + log_priors
-            learned = evidence[:, :-1]
-            score = np.exp(learned.max(axis=1) - np.logaddexp.reduce(evidence, axis=1))
-            language = pa.array(np.where(lettered, names[learned.argmax(axis=1)], UNDETERMINED), pa.string())
+            best, (strongest, total) = np.zeros(len(texts), int), np.full((2, len(texts)), -np.inf)
+            for block, matrix in zip(blocks, matrices):
+                likelihoods, characters = _log_likelihoods(texts, matrix.value)
+                evidence = likelihoods / LONGEST_NGRAM + log_priors[block]
+                best = np.where(evidence.max(axis=1) > strongest, block.start + evidence.argmax(axis=1), best)
+                strongest = np.maximum(strongest, evidence.max(axis=1))
+                total = np.logaddexp(total, np.logaddexp.reduce(evidence, axis=1))
+            background, lettered = np.log(BACKGROUND_ODDS) - characters * np.log(BUCKETS), characters > 0
+            score = np.exp(strongest - np.logaddexp(total, background))
+            language = pa.array(np.where(lettered, names[best], UNDETERMINED), pa.string())
             return pa.StructArray.from_arrays([language, pa.array(score * lettered)], ["language", "score"])
 
         return identify(text.cast("binary"))

@@ -80,3 +80,14 @@ def test_held_out_documents_are_recognised_and_their_labels_are_not_learned(spar
     assert [row[1] for row in found] == held_out
     assert {row[2] for row in found} <= {"de", "en", "es", "fr", "und"}
     assert sum(right) > 0.97 * len(right) and all(0 <= row[3] <= 1 for row in found)
+
+
+def test_hundreds_of_languages_are_learned_and_told_apart(spark):
+    """Each made-up language has three ideographs of its own."""
+    letters = {f"l{number}": [chr(0x4E00 + 3 * number + step) for step in range(3)] for number in range(300)}
+
+    def corpus(seed: int):
+        return frame(spark, LABELLED, [(seed, prose(Random(seed), 200, own), name) for name, own in letters.items()])
+
+    predicted = corpus(2).withColumn("p", LanguageModel.train(corpus(1).coalesce(1)).predict(spark, F.col("text")))
+    assert predicted.where("p.language = lang AND p.score > 0.99").count() == 300
