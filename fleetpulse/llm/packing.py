@@ -1,58 +1,92 @@
 """Best-fit packing of documents into training sequences of several permitted lengths.
 
-Only token counts are shuffled. The pieces are dealt at random into pools of bounded size, which also
-mixes the sources, and each pool is packed on its own.
+Best fit needs only to know how many pieces there are of each size. It runs on that histogram, which
+has no more entries than the longest sequence has tokens, and treats bins with equal contents as one.
+The pieces are then ranked by a range sort and dealt to the planned places. The packing is thus that
+of the whole corpus, whatever its size or partitioning, and only token counts are shuffled.
 """
 
 from bisect import bisect_left, insort
 from collections.abc import Mapping
-from math import ceil
+from operator import attrgetter
+from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from fleetpulse.llm.tables import written
-from fleetpulse.runtime import shuffled
+from fleetpulse.operators.ordered import numbered
+from fleetpulse.runtime import lookup, shuffled
 
 # The permitted lengths and what one sequence of each costs: its tokens, padding included, and a fixed overhead.
 SEQUENCE_COSTS = {length: length + 16 for length in (512, 1024, 2048, 4096)}
 
+# The ranks are cut into so many stripes, on which pieces meet the places that may be theirs.
+STRIPES = 1 << 16
 
-def best_fit(sizes: list[int], costs: Mapping[int, float]) -> tuple[list[int], list[int], list[int]]:
-    """Pack `sizes`, given largest first. Returns each piece's bin and offset, and each bin's length.
+_PLACES = pa.schema(dict.fromkeys(("low", "high", "first_bin", "per_bin", "first_offset", "length"), pa.int64()))
+
+
+class Bins(NamedTuple):
+    """`count` bins with the same `room` left and the same `contents`: (size, number of pieces), largest first."""
+
+    room: int
+    count: int
+    contents: tuple[tuple[int, int], ...]
+
+
+def _opened(size: int, waiting: int, unpacked: int, costs: Mapping[int, float]) -> Bins:
+    """Empty bins for `waiting` pieces, as many as the same length stays the cheapest for."""
+    offers = ((cost / min(length, unpacked), -length) for length, cost in costs.items() if length >= size)
+    length = -min(offers)[1]
+    pieces = min(waiting, (unpacked - max(costs)) // size)
+    return Bins(length, max(1, pieces // (length // size)), ())
+
+
+def best_fit(histogram: Mapping[int, int], costs: Mapping[int, float]) -> list[tuple[int, Bins]]:
+    """Pack `histogram[size]` pieces of each size, largest first. Returns the bins, each kind with its length.
 
     A piece goes into the open bin that it leaves with the least room. If it fits none, the bin opened is
     the one that costs least per token it can still be filled with. In the end every bin is downsized
     to the cheapest length that holds its contents.
     """
-    bins, offsets, filled, gaps, unpacked = [], [], [], [], sum(sizes)
-    for size in sizes:
-        tightest = bisect_left(gaps, (size, 0))
-        if tightest < len(gaps):
-            room, number = gaps.pop(tightest)
-        else:
-            offers = ((cost / min(length, unpacked), -length) for length, cost in costs.items() if length >= size)
-            room, number = -min(offers)[1], len(filled)
-            filled.append(0)
-        bins.append(number)
-        offsets.append(filled[number])
-        filled[number] += size
-        unpacked -= size
-        if room > size:
-            insort(gaps, (room - size, number))
-    lengths = [min((cost, length) for length, cost in costs.items() if length >= used)[1] for used in filled]
-    return bins, offsets, lengths
+    kinds, room, unpacked = [], attrgetter("room"), sum(size * count for size, count in histogram.items())
+    for size, waiting in sorted(histogram.items(), reverse=True):
+        while waiting:
+            tightest = bisect_left(kinds, size, key=room)
+            bins = kinds.pop(tightest) if tightest < len(kinds) else _opened(size, waiting, unpacked, costs)
+            per_bin = min(bins.room // size, waiting)
+            used = min(bins.count, waiting // per_bin)
+            insort(kinds, Bins(bins.room - per_bin * size, used, (*bins.contents, (size, per_bin))), key=room)
+            if used < bins.count:
+                insort(kinds, bins._replace(count=bins.count - used), key=room)
+            waiting, unpacked = waiting - used * per_bin, unpacked - used * per_bin * size
+
+    def downsized(bins: Bins) -> int:
+        filled = sum(size * pieces for size, pieces in bins.contents)
+        return min((cost, length) for length, cost in costs.items() if length >= filled)[1]
+
+    return [(downsized(bins), bins) for bins in kinds]
+
+
+def _places(plan: list[tuple[int, Bins]]) -> pa.Table:
+    """The pieces ranked `low` to `high`, from the largest, go `per_bin` each into the bins from `first_bin` on."""
+    slots, first_bin = [], 0
+    for length, bins in plan:
+        offset = 0
+        for size, per_bin in bins.contents:
+            slots.append((-size, bins.count * per_bin, first_bin, per_bin, offset, length))
+            offset += size * per_bin
+        first_bin += bins.count
+    places, dealt = [], 0
+    for _, pieces, *place in sorted(slots):
+        places.append(dict(zip(_PLACES.names, (dealt + 1, dealt := dealt + pieces, *place))))
+    return pa.Table.from_pylist(places, _PLACES)
 
 
 def pack(
-    docs: DataFrame,
-    id_col: str = "doc_id",
-    tokens_col: str = "n_tokens",
-    costs: Mapping[int, float] = SEQUENCE_COSTS,
-    pool_size: int = 4096,
+    docs: DataFrame, id_col: str = "doc_id", tokens_col: str = "n_tokens", costs: Mapping[int, float] = SEQUENCE_COSTS
 ) -> DataFrame:
     """One row per piece of a document: `id_col`, start, n_tokens, sequence_id, offset and sequence_length.
 
@@ -64,31 +98,34 @@ def pack(
     """
     if not costs or min(costs) < 1:
         raise ValueError("costs must name at least one length, and only positive ones")
-    costs, longest = dict(costs), max(costs)
     total = F.greatest(F.col(tokens_col).cast("long"), F.lit(0))
     counted = docs.select(F.col(id_col).alias("id"), total.alias("total"))
-    starts = F.sequence(F.lit(0), F.greatest(F.col("total") - 1, F.lit(0)), F.lit(longest))
+    starts = F.sequence(F.lit(0), F.greatest(F.col("total") - 1, F.lit(0)), F.lit(max(costs)))
     pieces = written(
         counted.withColumn("start", F.explode(starts)).select(
             "id",
             "start",
-            F.least(F.col("total") - F.col("start"), F.lit(longest)).alias("n_tokens"),
-            F.xxhash64(F.monotonically_increasing_id()).alias("draw"),
+            F.least(F.col("total") - F.col("start"), F.lit(max(costs))).alias("n_tokens"),
+            F.monotonically_increasing_id().alias("copy"),
         )
     )
-    pools = max(1, ceil(pieces.count() / pool_size))
-
-    def pack_pool(pool: pa.Table) -> pa.Table:
-        pool = pool.sort_by([("n_tokens", "descending"), ("id", "ascending"), ("start", "ascending")])
-        bins, offsets, lengths = map(np.array, best_fit(pool["n_tokens"].to_pylist(), costs))
-        places = {"sequence_id": bins * pools + pool["pool"][0].as_py(), "offset": offsets}
-        own = {name: pool[name] for name in ("id", "start", "n_tokens")}
-        return pa.table({**own, **places, "sequence_length": lengths[bins]})
-
-    pooled = pieces.withColumn("pool", F.pmod("draw", F.lit(pools))).drop("draw")
-    unplaced = pooled.where("n_tokens = 0").drop("pool")
-    schema = StructType([*unplaced.schema, *StructType.fromDDL("sequence_id long, offset long, sequence_length long")])
-    placed = pooled.where("n_tokens > 0").groupBy("pool").applyInArrow(pack_pool, schema)
+    filled = pieces.where("n_tokens > 0")
+    plan = best_fit(dict(filled.groupBy("n_tokens").count().collect()), costs)
+    ranked, count = numbered(filled, F.desc("n_tokens"), "id", "start", "copy", name="rank")
+
+    width = 1 + count // STRIPES
+    stripes = F.explode(F.expr(f"sequence(low div {width}, high div {width})"))
+    places = lookup(docs.sparkSession.createDataFrame(_places(plan)).withColumn("stripe", stripes))
+    dealt = ranked.withColumn("stripe", F.expr(f"rank div {width}")).join(places, "stripe")
+    placed = dealt.where("rank BETWEEN low AND high").selectExpr(
+        "id",
+        "start",
+        "n_tokens",
+        "first_bin + (rank - low) div per_bin AS sequence_id",
+        "first_offset + (rank - low) % per_bin * n_tokens AS offset",
+        "length AS sequence_length",
+    )
+    unplaced = pieces.where("n_tokens = 0").drop("copy")
     return placed.unionByName(unplaced, allowMissingColumns=True).withColumnRenamed("id", id_col)
 
 
