@@ -5,18 +5,19 @@ from importlib.resources import files
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetpulse.filesystem import Folder
 from fleetpulse.llm.embedding_dedup import find_similar_vectors
 from fleetpulse.llm.exact_dedup import find_copies
 from fleetpulse.llm.language_id import LanguageModel
 from fleetpulse.llm.lexical_search import LexicalIndex
-from fleetpulse.llm.packing import pack
+from fleetpulse.llm.packing import assemble, pack
 from fleetpulse.llm.piece_codec import PieceCodec
 from fleetpulse.llm.quality import LEAST_GOOD_SCORE, QualityModel
 from fleetpulse.llm.resharding import reshard
 from fleetpulse.llm.shards import ShardedTable
 from fleetpulse.llm.simhash import find_near_copies
 from fleetpulse.llm.token_counts import token_count
-from fleetpulse.llm.url_filter import ALLOW, BLOCK, Rule, UrlModel, judge_urls
+from fleetpulse.llm.url_filter import ALLOW, BLOCK, Rule, UrlModel, judge_urls, starter_labels
 from fleetpulse.llm.warc import capture_index, read_archives, write_archives
 from fleetpulse.runtime import scratch_folder
 
@@ -73,9 +74,11 @@ def balanced_shards(spark: SparkSession, data_dir: str, shards: int = SHARDS) ->
     )
 
 
-def url_verdicts(pages: DataFrame, labelled_urls: DataFrame) -> DataFrame:
-    """Allow or block every page by `URL_RULES`, and otherwise by a model trained on (url, blocked) rows."""
-    return judge_urls(pages, UrlModel.train(labelled_urls), URL_RULES)
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by `URL_RULES`, and otherwise by a model of `labelled_urls` or the starter labels."""
+    own_labels = Folder(spark, data_dir).exists("labelled_urls.parquet")
+    labelled = read_corpus_table(spark, data_dir, "labelled_urls") if own_labels else starter_labels(spark)
+    return judge_urls(read_corpus_table(spark, data_dir, "pages"), UrlModel.train(labelled), URL_RULES)
 
 
 def pack_documents(docs: DataFrame, model_path: str | None = None) -> DataFrame:
@@ -83,6 +86,12 @@ def pack_documents(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     return pack(docs.select("doc_id", token_count(docs.sparkSession, F.col("text"), model_path).alias("n_tokens")))
 
 
+def training_sequences(placements: DataFrame, docs: DataFrame, model_path: str | None = None) -> DataFrame:
+    """The token ids of (doc_id, text) rows with distinct ids, laid out as `pack_documents` has planned."""
+    ids = PieceCodec(docs.sparkSession, model_path).encode(F.col("text"))
+    return assemble(placements, docs.select("doc_id", ids.alias("ids")))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """The place of every document's tokens in training sequences of 512 to 4,096 tokens."""
     return pack_documents(read_corpus_table(spark, data_dir, "documents"), model_path)

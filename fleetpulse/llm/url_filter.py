@@ -4,15 +4,17 @@ Parsing, features, gradients and scores are all DataFrame expressions. The weigh
 size and travel inside the plan, so judging a table is one pass without a join or a shuffle.
 """
 
+import csv
 import json
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from importlib.resources import files
 from math import sqrt
 from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.runtime import staged
@@ -34,6 +36,16 @@ class Rule(NamedTuple):
     path: str = ""
 
 
+def starter_labels(spark: SparkSession) -> DataFrame:
+    """About a hundred hand-written (url, blocked) rows on reserved domains, for use until you have your own.
+
+    Gambling, adult content, pill selling, advertising, fraud and malware are blocked, by host or by path.
+    """
+    rows = list(csv.DictReader(files(__package__).joinpath("labelled_urls.csv").read_text().splitlines()))
+    table = F.from_json(F.lit(json.dumps(rows)), "array<struct<url: string, blocked: string>>")
+    return spark.range(1).select(F.inline(table)).withColumn("blocked", F.col("blocked").cast("boolean"))
+
+
 def url_host(url: Column) -> Column:
     """What follows the first `://` up to `/`, `?` or `#`, with A-Z lower-cased; empty if null or without `://`."""
     host = F.regexp_extract(F.coalesce(url, F.lit("")), HOST_AND_PATH, 1)

@@ -7,9 +7,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fleetpulse.llm.queries import URL_RULES
+from fleetpulse.llm.queries import URL_RULES, url_verdicts
 from fleetpulse.llm.url_filter import UrlModel, judge_urls, ngram_features, url_host, url_path
-from tests.llm.support import frame
+from tests.llm.support import ask_duckdb, frame, write_table
 from tests.support import plan_of, rows_of
 
 PAGES = "page_id long, url string"
@@ -77,3 +77,21 @@ def test_without_examples_nothing_is_blocked(spark):
     model = UrlModel.train(frame(spark, LABELLED, []))
     assert rows_of(judge_urls(frame(spark, PAGES, [(1, "http://a/")]), model)) == [(1, "a", "/", None, "allow", 0.5)]
     assert judge_urls(frame(spark, PAGES, []), model).isEmpty()
+
+
+def test_the_query_follows_a_plain_rule_matcher_and_judges_hosts_it_has_not_seen(spark, data_root, tmp_path):
+    unwanted = ["grand-casino.test/en/1", "mypoker.test/", "xxxclips.test/a", "a.test/cheap-viagra", "ads.test/banner"]
+    ordinary = ["news.test/en/1", "gardenblog.test/roses", "wiki.test/wiki/Tea", "a.test/docs/guide", "city.test/maps"]
+    given = rows_of(ask_duckdb(data_root / "sf0.1", "pages", "SELECT page_id, url FROM pages"))
+    unseen = [(number, f"https://{url}") for number, url in enumerate(unwanted + ordinary, -10)]
+
+    judged = rows_of(url_verdicts(spark, write_table(tmp_path, "pages", PAGES, unseen + given)))
+
+    assert [row[4] for row in judged[:10]] == ["block"] * 5 + ["allow"] * 5
+    for (page_id, url), (*found, probability) in zip(given, judged[10:], strict=True):
+        host, slash, rest = re.split("[?#]", url.partition("://")[2])[0].partition("/")
+        host, path = host.encode().lower().decode(), slash + rest
+        fitting = [one for one in URL_RULES if f".{host}".endswith(f".{one.host}") and path.startswith(one.path)]
+        rule = max(fitting, key=lambda one: len(one.host + one.path), default=None)
+        verdict = rule.verdict if rule else "block" if probability > 0.5 else "allow"
+        assert found == [page_id, host, path, rule and rule.host + rule.path, verdict]
