@@ -1,8 +1 @@
 """Preparing text corpora for language-model training: filters, deduplication, tokens, packing and storage."""
-
-import sys
-
-from pyspark import cloudpickle
-
-# Code that runs in tasks travels with them, so executors do not need this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -107,7 +107,10 @@ class PieceCodec:
         self._decoder = per_worker(spark, _Decoder, model_file)
 
     def encode(self, text: Column) -> Column:
-        """The piece ids of a whole text of any length, without begin or end marks. Null and empty give no ids."""
+        """The piece ids of a whole text of any length, without begin or end marks. Null and empty give no ids.
+
+        Like `decode`, it works row by row: repeats and other columns do not matter, and an empty table stays empty.
+        """
         encoder = self._encoder
 
         @F.arrow_udf("array<int>")

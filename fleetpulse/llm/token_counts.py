@@ -108,7 +108,8 @@ def token_count(spark: SparkSession, text: Column, model_path: str | None = None
     """The number of tokens that a SentencePiece BPE model gives a whole text, without begin or end marks.
 
     Null and empty texts have none. Strings such as `<s>` are ordinary text. Texts of any length are
-    counted in windows of bounded memory, and row by row, so repeats and other columns do not matter.
+    counted in windows of bounded memory, and row by row, so repeats and other columns do not matter
+    and an empty table stays empty.
     """
     transducer = per_worker(spark, CountingTransducer, read_model(model_path))
 
