@@ -1,44 +1,56 @@
 """From raw documents to packed training sequences.
 
 Each stage takes `(spark, docs, sf_dir)` and works on all that the stage before it kept. The filters
-return their rows unchanged; the last stage returns where each document's tokens lie in the sequences.
+return their rows unchanged, extra columns of any name included; the last stage returns where each
+document's tokens lie in the sequences. Every stage turns an empty table into an empty one.
 """
 
+import warnings
 from argparse import ArgumentParser
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetpulse.filesystem import Folder
 from fleetpulse.llm.exact_dedup import drop_copies
 from fleetpulse.llm.language_id import LanguageModel, keep_identified
-from fleetpulse.llm.queries import pack_documents, read_corpus_table
+from fleetpulse.llm.queries import pack_documents, read_corpus_table, training_sequences
 from fleetpulse.llm.simhash import drop_near_copies
-from fleetpulse.llm.tables import written
+from fleetpulse.runtime import scratch_folder
 from fleetpulse.session import build_session
 
 
-def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are clearly in one of the languages learned from the labelled ones.
+def identify_language(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, model: LanguageModel | None = None
+) -> DataFrame:
+    """Keep the documents that are clearly in a language of `model`, by default learned from the labelled ones.
 
-    A document needs no label of its own. Null texts, texts without a letter and texts unlike every
-    learned language go, as does everything if no document has a label.
+    A document needs no label of its own, and repeated rows fare alike. Null texts, texts without a letter and
+    texts unlike every learned language go. If no language is known, all texts with a letter stay, with a warning.
     """
-    return keep_identified(docs, LanguageModel.train(docs))
+    model = model or LanguageModel.train(docs)
+    if model.languages or docs.isEmpty():
+        return keep_identified(docs, model)
+    warnings.warn("no model and no labelled document: only texts without a letter are rejected", stacklevel=2)
+    return docs.where(docs["text"].rlike(r"\p{L}"))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts equal up to white space (null is empty), keep one row: the smallest doc_id, nulls last."""
+    """Of whole texts equal up to white space (null is empty), keep one row: the smallest doc_id, nulls last."""
     return drop_copies(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group connected by close SimHash fingerprints, keep one row: the smallest doc_id, nulls last."""
+    """Of each group connected by close SimHash fingerprints, keep one row: the smallest doc_id, nulls last.
+
+    Whole texts are hashed. Null, empty and blank ones share the fingerprint zero, so one of them stays.
+    """
     return drop_near_copies(docs, shingle_words=4, radius=4)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every token of every document. Long texts are cut into pieces; empty ones get a row but no place."""
+    """Place every token of every row. Long texts are cut into pieces; null and empty ones get a row but no place."""
     return pack_documents(docs)
 
 
@@ -50,24 +62,45 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `sf_dir/documents.parquet`, keeping each result as Parquet in the shared folder."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = written(stage(spark, docs, sf_dir))
+def _applied(stages: Iterable[Callable[..., DataFrame]], docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Each stage's result is Parquet in the shared folder, and is discarded once the next has been written."""
+    spark, previous = docs.sparkSession, None
+    for stage in stages:
+        result, folder = stage(spark, docs, sf_dir), scratch_folder(spark)
+        result.write.parquet(f"{folder.path}/rows")
+        if previous:
+            previous.discard()
+        docs, previous = spark.read.schema(result.schema).parquet(f"{folder.path}/rows"), folder
     return docs
 
 
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages to `sf_dir/documents.parquet`."""
+    return _applied(dict(STAGES).values(), read_corpus_table(spark, sf_dir, "documents"), sf_dir)
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the pipeline as a job. The stages' own tables end with the application, so the result is written out."""
     parser = ArgumentParser(description="Filter, deduplicate and pack a corpus into training sequences.")
     parser.add_argument("corpus", help="the folder that holds documents.parquet")
     parser.add_argument("output", help="a new folder for the place of every document's tokens, as Parquet")
+    parser.add_argument("--sequences", help="a new folder for the sequences of token ids themselves")
+    parser.add_argument("--languages", help="a Parquet table of text and lang to learn from, instead of the corpus")
     options = parser.parse_args(arguments)
     spark = SparkSession.getActiveSession() or build_session()
-    if Folder(spark, options.output).exists():
-        parser.error(f"{options.output} exists already")
-    run(spark, options.corpus).write.parquet(options.output)
+    for folder in filter(None, (options.output, options.sequences)):
+        if Folder(spark, folder).exists():
+            parser.error(f"{folder} exists already")
+
+    docs = read_corpus_table(spark, options.corpus, "documents")
+    model = LanguageModel.train(spark.read.parquet(options.languages) if options.languages else docs)
+    if not model.languages:
+        parser.error("no document has a language; name a labelled table with --languages")
+    *filters, pack = (dict(STAGES) | {"language_id": partial(identify_language, model=model)}).values()
+    kept = _applied(filters, docs, options.corpus)
+    pack(spark, kept, options.corpus).write.parquet(options.output)
+    if options.sequences:
+        training_sequences(spark.read.parquet(options.output), kept).write.parquet(options.sequences)
 
 
 if __name__ == "__main__":
