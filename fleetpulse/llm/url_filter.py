@@ -37,9 +37,10 @@ class Rule(NamedTuple):
 
 
 def starter_labels(spark: SparkSession) -> DataFrame:
-    """About a hundred hand-written (url, blocked) rows on reserved domains, for use until you have your own.
+    """A small hand-written table of (url, blocked) on reserved domains, for use until you have your own.
 
-    Gambling, adult content, pill selling, advertising, fraud and malware are blocked, by host or by path.
+    Gambling, adult content, pill selling, advertising, fraud and malware are blocked, by host or by path. Many
+    have an allowed look-alike, so that numbers, language folders and endings do not count against a URL.
     """
     rows = list(csv.DictReader(files(__package__).joinpath("labelled_urls.csv").read_text().splitlines()))
     table = F.from_json(F.lit(json.dumps(rows)), "array<struct<url: string, blocked: string>>")
