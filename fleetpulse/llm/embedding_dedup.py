@@ -1,8 +1,8 @@
 """Near-deduplication of embeddings: sign hashing in several tables, exact cosines, connected components.
 
-Equal vectors collapse into one weighted node. Only the signs of a node go to every table; its vector
-follows to the few buckets in which the signs found a plausible partner. Tasks return link counts and
-a spanning forest, never pairs.
+Equal vectors collapse into one weighted node. Only a sketch of 16 bytes goes to every table; the vector
+follows to the few buckets in which the sketch found new plausible partners. Tasks return link counts
+and a spanning forest, never pairs.
 
 Vectors within half the threshold's angle of one centre are all linked, by the triangle inequality.
 Where such a *clique* crowds a bucket, its inner links are counted instead of computed, so that a
@@ -14,12 +14,13 @@ from math import sqrt
 
 import numpy as np
 import pyarrow as pa
+from pandas.util import hash_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.llm.buckets import tiles, unpacked
 from fleetpulse.llm.components import unite, with_component_least
-from fleetpulse.llm.hyperplanes import SignHash, as_matrix
+from fleetpulse.llm.hyperplanes import SKETCH_WORDS, SignHash, as_matrix, by_length
 from fleetpulse.llm.tables import attach, written
 from fleetpulse.runtime import shuffled
 
@@ -44,41 +45,56 @@ def _with_cliques(nodes: DataFrame, hashing: SignHash, threshold: float, part_si
     @F.arrow_udf("int")
     def clique(vectors: pa.Array) -> pa.Array:
         count = len(shared.value)
-        together = pa.concat_arrays([pa.array(shared.value, vectors.type), vectors])
-        matrix, dimensions = as_matrix(together), together.value_lengths().to_numpy()
-        matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
-        near = (matrix[count:] @ matrix[:count].T >= least_cosine) & (dimensions[count:, None] == dimensions[:count])
+        near = np.zeros((len(vectors), count), bool)
+        for rows, matrix in by_length(pa.concat_arrays([pa.array(shared.value, vectors.type), vectors])):
+            matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+            centre = rows < count
+            near[np.ix_(rows[~centre] - count, rows[centre])] = matrix[~centre] @ matrix[centre].T >= least_cosine
         return pa.array(near.argmax(axis=1), pa.int32(), mask=~near.any(axis=1))
 
     return written(nodes.withColumn("clique", clique("vector")))
 
 
 def _promising_buckets(nodes: DataFrame, hashing: SignHash, part_size: int) -> DataFrame:
-    """(table, key, node) wherever a node has a candidate partner, judged by signs alone."""
+    """(table, key, node) wherever a node has candidate partners, judged by sketches alone.
+
+    Of the tables in which a node has the same partners, the first is enough: the others hold no first meeting.
+    """
+    sketch = {f"word_{number}": F.col("signs")[number] for number in range(SKETCH_WORDS)}
+    words = list(sketch)
 
     def screen(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some in unpacked(batches):
-            wanted = np.zeros(len(some.members), bool)
-            for a, b in hashing.candidates(some):
-                wanted[a] = wanted[b] = True
-            places = pa.record_batch({"table": some.table, "key": some.key, "node": some.members.field("node")})
-            yield places.filter(wanted)
+            node = some.members.field("node").to_numpy()
+            marks, partners = hash_array(node + 1), np.zeros(len(node), np.uint64)
+            for a, b in hashing.candidates(some, np.column_stack([some.members.field(word) for word in words])):
+                np.add.at(partners, a, marks[b])
+                np.add.at(partners, b, marks[a])
+            found = {"table": some.table, "key": some.key, "node": node, "partners": partners.view(np.int64)}
+            yield pa.record_batch(found).filter(partners > 0)
 
     keys = F.posexplode(hashing.keys(F.col("signs"), F.col("dimensions"))).alias("table", "key")
-    members = nodes.select(keys, "node", "clique", "signs")
-    return tiles(members, part_size).mapInArrow(screen, "table int, key long, node long").distinct()
+    members = nodes.withColumns(sketch).select(keys, "node", "clique", *words)
+    screened = tiles(members, part_size).mapInArrow(screen, "table int, key long, node long, partners long")
+    first = screened.groupBy("node", "partners").agg(F.expr("min(table) AS table"), F.expr("min_by(key, table) AS key"))
+    return first.select("table", "key", "node").distinct()
 
 
 def _verified_links(nodes: DataFrame, hashing: SignHash, threshold: float, part_size: int) -> DataFrame:
     """(a, b, links): node a is connected to node b, and directly linked to `links` further rows."""
 
+    def of_one_length(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lengths = batch["key"].to_numpy() >> hashing.key_bits
+            yield from (batch.filter(lengths == length) for length in np.unique(lengths))
+
     def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for some in unpacked(batches):
+        for some in unpacked(of_one_length(batches)):
             node, copies = (some.members.field(name).to_numpy() for name in ("node", "copies"))
             matrix = as_matrix(some.members.field("vector"))
             norm = np.linalg.norm(matrix, axis=1)
             root, links = np.arange(len(node)), np.zeros(len(node), np.int64)
-            for a, b in hashing.candidates(some):
+            for a, b in hashing.first_meetings(some, hashing.words_of(matrix)):
                 similar = np.einsum("ij,ij->i", matrix[a], matrix[b]) / (norm[a] * norm[b]) >= threshold
                 a, b = a[similar], b[similar]
                 np.add.at(links, a, copies[b])
@@ -86,7 +102,7 @@ def _verified_links(nodes: DataFrame, hashing: SignHash, threshold: float, part_
                 unite(root, a, b)
             yield pa.record_batch({"a": node, "b": node[root], "links": links}).filter(links > 0)
 
-    payload = nodes.select("node", "clique", "signs", "copies", "vector")
+    payload = nodes.select("node", "clique", "copies", "vector")
     members = written(_promising_buckets(nodes, hashing, part_size).join(shuffled(payload), "node"))
     return tiles(members, part_size).mapInArrow(verify, "a long, b long, links long")
 
@@ -113,9 +129,9 @@ def find_similar_vectors(
     with probability `miss` at most, and a closer pair far more rarely, whatever the size of the table.
 
     Vectors that are null, empty or zero, or hold a null or non-finite component, link with nothing, and
-    neither do two vectors of different lengths. Repeated rows link with each other. `kept` says that
-    the id equals `component_id`, so tied rows all stay; a null id stays only in a component without
-    any id. Other columns are ignored, and an empty table gives an empty result.
+    neither do two vectors of different lengths; an overlong vector costs only its own size. Repeated rows
+    link with each other. `kept` says that the id equals `component_id`, so tied rows all stay; a null id
+    stays only in a component without any id. Other columns are ignored, and an empty table gives no row.
     """
     if not (0 < threshold < 1 and 0 < miss < 1):
         raise ValueError("threshold and miss must lie between 0 and 1")

@@ -18,7 +18,11 @@ BUCKET_SIZE = 64
 LEAST_KEY_BITS, MOST_KEY_BITS = 6, 28
 MOST_TABLES = 256
 
+# A sketch has so many words of signs, whatever the number of vectors and tables.
+SKETCH_WORDS = 2
+
 PAIRS_AT_ONCE = 1 << 14
+DIMENSIONS_AT_ONCE = 1024
 
 
 def as_matrix(vectors: pa.Array) -> np.ndarray:
@@ -34,6 +38,14 @@ def as_matrix(vectors: pa.Array) -> np.ndarray:
     return np.ldexp(matrix, -exponent)
 
 
+def by_length(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The positions and `as_matrix` of the vectors of each length, so that none is padded to an overlong one."""
+    lengths = vectors.value_lengths().fill_null(0).to_numpy()
+    for length in np.unique(lengths):
+        rows = np.flatnonzero(lengths == length)
+        yield rows, as_matrix(vectors.take(rows))
+
+
 def _binomial_limit(trials: int, chance: float, risk: float) -> int:
     """The least count that `trials` draws with this chance exceed with a probability of at most `risk`."""
     density = np.ones(1)
@@ -46,7 +58,8 @@ def _binomial_limit(trials: int, chance: float, risk: float) -> int:
 class SignHash:
     """`tables` hash tables with keys of `key_bits` signs, packed into words of which no key spans two.
 
-    Vectors that differ in more than `most_differing` of all their signs are taken to be dissimilar.
+    The first words are a vector's sketch. Vectors whose sketches differ in more than `most_differing` signs are
+    taken to be dissimilar.
     """
 
     tables: int
@@ -66,26 +79,32 @@ class SignHash:
         key_bits = min(max(ceil(log2(max(vectors, 1) / BUCKET_SIZE)), LEAST_KEY_BITS), MOST_KEY_BITS)
         while key_bits > 1 and tables_for(key_bits) > MOST_TABLES:
             key_bits -= 1
-        words = ceil(tables_for(key_bits) / (WORD // key_bits))
-        return cls(tables_for(key_bits), key_bits, words, _binomial_limit(WORD * words, separated, miss / 2), seed)
+        words = max(ceil(tables_for(key_bits) / (WORD // key_bits)), SKETCH_WORDS)
+        most_differing = _binomial_limit(WORD * SKETCH_WORDS, separated, miss / 2)
+        return cls(tables_for(key_bits), key_bits, words, most_differing, seed)
 
     def _key_places(self) -> list[tuple[int, int]]:
         """The word and the shift of each table's key."""
         places = (divmod(table, WORD // self.key_bits) for table in range(self.tables))
         return [(word, place * self.key_bits) for word, place in places]
 
+    def words_of(self, matrix: np.ndarray) -> np.ndarray:
+        """The side of every plane on which each row lies, as rows of words."""
+        random = np.random.default_rng(self.seed)
+        parts = np.hsplit(matrix, range(DIMENSIONS_AT_ONCE, matrix.shape[1], DIMENSIONS_AT_ONCE))
+        sides = (sum(part @ random.standard_normal((part.shape[1], WORD)) for part in parts) for _ in range(self.words))
+        return np.hstack([np.packbits(word > 0, axis=1) for word in sides]).view(np.int64)
+
     def signs(self, vector: Column) -> Column:
-        """The side of every plane on which a vector lies, as an array of words; null if it has no direction."""
+        """`words_of` a vector; null if it has no direction."""
 
         @F.arrow_udf("array<long>")
         def plane_signs(vectors: pa.Array) -> pa.Array:
-            matrix = as_matrix(vectors)
-            # Drawn row by row, so that the planes do not depend on how far a batch was padded.
-            normals = np.random.default_rng(self.seed).standard_normal((matrix.shape[1], WORD * self.words))
-            words = [np.packbits(matrix @ some > 0, axis=1) for some in np.hsplit(normals, self.words)]
-            offsets = np.arange(len(matrix) + 1, dtype=np.int32) * self.words
-            unusable = pa.array(~matrix.any(axis=1))
-            return pa.ListArray.from_arrays(offsets, np.hstack(words).view(np.int64).ravel(), mask=unusable)
+            words, usable = np.zeros((len(vectors), self.words), np.int64), np.zeros(len(vectors), bool)
+            for rows, matrix in by_length(vectors):
+                words[rows], usable[rows] = self.words_of(matrix), matrix.any(axis=1)
+            offsets = np.arange(len(vectors) + 1, dtype=np.int32) * self.words
+            return pa.ListArray.from_arrays(offsets, words.ravel(), mask=pa.array(~usable))
 
         return plane_signs(vector)
 
@@ -94,21 +113,22 @@ class SignHash:
         prefix, mask = F.shiftleft(dimensions.cast("long"), self.key_bits), 2**self.key_bits - 1
         return F.array(*(prefix + F.shiftright(signs[word], by).bitwiseAND(mask) for word, by in self._key_places()))
 
-    def candidates(self, some: Unpacked) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The positions of members (signs, clique) that may be similar and are not of one clique.
-
-        A pair is given only in the first table in which it collides, and so once in the whole job.
-        """
-        signs = np.ascontiguousarray(some.members.field("signs").flatten().to_numpy().reshape(-1, self.words).T)
+    def candidates(self, some: Unpacked, signs: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The positions of members that are not of one clique, and that the sketches in `signs` allow to be similar."""
+        sketch = np.ascontiguousarray(signs[:, :SKETCH_WORDS].T).view(np.uint64)
         clique = some.members.field("clique").fill_null(-1).to_numpy()
         for a, b in ranges(some.first, some.stop, PAIRS_AT_ONCE):
-            differing = sum(np.bitwise_count((word[a] ^ word[b]).view(np.uint64)).astype(np.int16) for word in signs)
+            differing = sum(np.bitwise_count(word[a] ^ word[b]).astype(np.int16) for word in sketch)
             plausible = (differing <= self.most_differing) & ((clique[a] != clique[b]) | (clique[a] < 0))
-            a, b = a[plausible], b[plausible]
+            yield a[plausible], b[plausible]
+
+    def first_meetings(self, some: Unpacked, signs: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The `candidates` that collide in no earlier table, and so are given once in the whole job."""
+        for a, b in self.candidates(some, signs):
             for table, (word, shift) in enumerate(self._key_places()):
                 later = some.table[a] > table
                 if not later.any():
                     break
-                met_before = later & ((signs[word][a] ^ signs[word][b]) >> shift & (2**self.key_bits - 1) == 0)
+                met_before = later & ((signs[a, word] ^ signs[b, word]) >> shift & (2**self.key_bits - 1) == 0)
                 a, b = a[~met_before], b[~met_before]
             yield a, b

@@ -2,6 +2,7 @@ from math import inf, nan, sqrt
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from fleetpulse.llm.embedding_dedup import find_similar_vectors
 from fleetpulse.llm.hyperplanes import MOST_TABLES, SignHash
@@ -50,6 +51,14 @@ def test_odd_vectors_and_ids(spark):
     assert found[6:] == [(5, 1, 5, True)] * 2 + [(number, 0, number, True) for number in (6, *range(10, 22))]
 
 
+def test_overlong_vectors_do_not_pad_the_others(spark):
+    """Padded to the longest, these rows would take gigabytes."""
+    ordinary = spark.range(9000).select("id", F.array(*(F.randn(seed) for seed in range(32))))
+    overlong = spark.range(-2, 0).selectExpr("id", "array_repeat(double(id), 100000)")
+    found = find_similar_vectors(ordinary.union(overlong).toDF("vec_id", "embedding"))
+    assert rows_of(found.where("n_links > 0")) == [(-2, 1, -2, True), (-1, 1, -2, False)]
+
+
 @pytest.mark.parametrize("vectors", [0, 10**5, 10**10])
 @pytest.mark.parametrize("threshold", [0.6, 0.95, 0.999])
 def test_the_tables_keep_their_promise_at_any_size(vectors, threshold):
