@@ -23,7 +23,7 @@ from fleetpulse.runtime import lookup, shuffled
 SEQUENCE_COSTS = {length: length + 16 for length in (512, 1024, 2048, 4096)}
 
 # The ranks are cut into so many stripes, on which pieces meet the places that may be theirs.
-STRIPES = 1 << 16
+STRIPES = 1 << 12
 
 _PLACES = pa.schema(dict.fromkeys(("low", "high", "first_bin", "per_bin", "first_offset", "length"), pa.int64()))
 
