@@ -28,14 +28,15 @@ Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class Located(Kept):
-    """Kept rows with the `spans` of time that they cover, and the (date, bucket) `cells` in which they fall."""
+    """Kept rows with the `spans` of time that they cover, and their (date, bucket) `cells` among so many `buckets`."""
 
     spans: Spans
     cells: frozenset[tuple[str, str]]
+    buckets: int
 
     @property
     def dates(self) -> set[date]:
-        return self.spans.dates_among({date.fromisoformat(day) for day, _ in self.cells})
+        return {date.fromisoformat(day) for day, _ in self.cells}
 
 
 def locate(table: Table, rows: DataFrame, until: str | None = None, **metrics: Column) -> Located:
@@ -47,13 +48,14 @@ def locate(table: Table, rows: DataFrame, until: str | None = None, **metrics: C
         metrics["cells"] = F.collect_set(cell)
     kept = keep(rows, table.schema.key, **metrics)
     spans = Spans.observed(kept.seen["spans"]) if time else NO_TIME
-    return Located(**vars(kept), spans=spans, cells=frozenset(map(tuple, kept.seen.get("cells", ()))))
+    cells = frozenset(map(tuple, kept.seen.get("cells", ())))
+    return Located(**vars(kept), spans=spans, cells=cells, buckets=table.layout.buckets)
 
 
 def folders_near(table: Table, wanted: Located) -> list[str]:
     """The folders of a dated table that can hold one of the `wanted` keys."""
     folders = table.folders_on(wanted.spans.dates_among(table.dates()))
-    if not table.schema.bucketed:
+    if not table.schema.bucketed or wanted.buckets != table.layout.buckets:
         return folders
     return [one for one in folders if (labels_of(one)["date"], labels_of(one)["bucket"]) in wanted.cells]
 

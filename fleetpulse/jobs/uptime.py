@@ -41,8 +41,8 @@ def load_and_repair_uptime(store: Store, raw_samples: DataFrame) -> None:
     """
     table = store[MEASUREMENTS]
     with staged(minute_readings(distinct_samples(raw_samples))) as minutes:
-        dates = table.dates_of(minutes)
-        added = checkpoint(minutes.select(*FACT_KEY).join(shuffled(table.read(dates)), list(FACT_KEY), "left_anti"))
+        dates = (keys := locate(table, minutes.select(*FACT_KEY))).dates
+        added = checkpoint(keys.rows.join(shuffled(table.read(dates)), list(FACT_KEY), "left_anti"))
         if added.isEmpty():
             table.replace_dates(merge_measurements(table.read(dates), minutes), dates)
             return

@@ -45,6 +45,11 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     return session
 
 
+def running_stream(spark: SparkSession) -> str | None:
+    """The id of the streaming query whose micro-batch this thread is working on, if any."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+
+
 def scratch_folder(spark: SparkSession) -> ScratchFolder:
     return ScratchFolder(spark, shared_root(spark))
 

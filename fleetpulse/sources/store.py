@@ -6,6 +6,7 @@ make up the table. `layout` says which folders there are; `jobs.changes` changes
 """
 
 import json
+from collections import defaultdict
 from collections.abc import Callable, Collection
 from datetime import date
 from functools import cached_property, partial
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetpulse.filesystem import Folder, NewFolder
 from fleetpulse.functions.spans import Spans
 from fleetpulse.functions.time import Period
-from fleetpulse.runtime import scratch_folder
+from fleetpulse.runtime import running_stream, scratch_folder
 from fleetpulse.schemas import MEASUREMENTS, Schema
 from fleetpulse.sources.layout import DEFAULT_BUCKETS, Layout, date_of
 
@@ -99,18 +100,18 @@ class Table:
             pointer = json.dumps([number, self.layout.buckets, batches, folders])
             self._commits.publish_text(f"{number // 1000:09d}/{number:012d}.json", pointer)
             self._number, self.folders, self.batches = number, folders, batches
-            self.store.written[self.schema.name] = self.schema
+            self.store.written[running_stream(self.spark)][self.schema.name] = self.schema
 
 
 class Store:
-    """A folder of tables: `store[MEASUREMENTS].read()`. `written` are those changed through this object.
+    """A folder of tables: `store[MEASUREMENTS].read()`. `written` holds those that each stream has changed.
 
     The number of device `buckets` is fixed by the first write of the measurements.
     """
 
     def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
         self.spark, self.root, self._buckets_if_new = spark, str(root).rstrip("/"), buckets
-        self.written: dict[str, Schema] = {}
+        self.written: dict[str | None, dict[str, Schema]] = defaultdict(dict)
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Store":

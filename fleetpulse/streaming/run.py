@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetpulse.jobs.maintenance import compact
+from fleetpulse.runtime import running_stream
 from fleetpulse.sources.store import Batch, Store
 
 Step = Callable[[DataFrame, Batch], object]
@@ -30,14 +31,13 @@ class Run:
     def start(self, name: str, stream: DataFrame, store: Store, step: Step, mode: str = "append") -> StreamingQuery:
         """Spark repeats an unfinished micro-batch after a stop, so `step` must be safe to repeat.
 
-        The tables that it writes through `store` are compacted when due, so give each running stream its own object.
+        The tables that it writes through `store` are compacted when that is due.
         """
 
         def on_batch(rows: DataFrame, number: int) -> None:
-            query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            step(rows, Batch(query_id, number))
-            while store.written:
-                compact(store[store.written.popitem()[1]])
+            step(rows, batch := Batch(running_stream(store.spark), number))
+            for schema in store.written.pop(batch.stream, {}).values():
+                compact(store[schema])
 
         writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch)
         if self.interval is None:
