@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetpulse.functions.time import Period, instant
 from fleetpulse.jobs import bookkeeping, convert, dashboards, folders, maintenance, migration, setup, uptime
+from fleetpulse.jobs.ingest import Follower
 from fleetpulse.jobs.run_index import RunIndex
 from fleetpulse.operators.files import DEFAULT_RULES, WatchRules
 from fleetpulse.operators.uptime import DEFAULT_START
@@ -17,7 +18,7 @@ from fleetpulse.plans.catalog import all_queries
 from fleetpulse.schemas import CORE_TABLES, RAW_SAMPLES
 from fleetpulse.session import build_session
 from fleetpulse.sources.decoders import JSON_LINES, Decoder, program_decoder
-from fleetpulse.sources.folders import read_folder, read_log_folder, read_registry_batch
+from fleetpulse.sources.folders import read_log_folder, read_registry_batch
 from fleetpulse.sources.layout import DEFAULT_BUCKETS
 from fleetpulse.sources.store import Store
 from fleetpulse.sources.tables import read_table, stream_table
@@ -46,6 +47,11 @@ def _decoder(args: argparse.Namespace) -> Decoder:
     return program_decoder(shlex.split(args.converter), args.converter_timeout) if args.converter else JSON_LINES
 
 
+def _followers(args: argparse.Namespace) -> Sequence[Follower]:
+    """A store that has live figures keeps them, whether or not they are asked for again."""
+    return (follow_fleet, follow_spectra) if args.live or _store(args)[FLEET_STATUS].exists() else ()
+
+
 def _run(args: argparse.Namespace) -> Run:
     return Run(args.restart_state, None if args.once else timedelta(seconds=args.interval))
 
@@ -95,9 +101,9 @@ def _register(args: argparse.Namespace) -> None:
 
 def _watch(args: argparse.Namespace) -> None:
     """Load every file that arrives in a folder."""
-    followers = (follow_fleet, follow_spectra) if args.live else ()
     options = {"rules": _rules(args), "decoder": _decoder(args), "files_per_batch": args.files_per_batch}
-    ingest_live(args.folder, _store(args), followers, _run(args), archive=args.archive, **options).awaitTermination()
+    watcher = ingest_live(args.folder, _store(args), _followers(args), _run(args), archive=args.archive, **options)
+    watcher.awaitTermination()
 
 
 def _absorb(args: argparse.Namespace) -> None:
@@ -108,11 +114,20 @@ def _absorb(args: argparse.Namespace) -> None:
 def _uptime(args: argparse.Namespace) -> None:
     """Give the stored minutes with their uptime, from the index of runs."""
     index = RunIndex(_store(args))
-    if args.reindex or not index.table.exists():
+    if not index.table.exists():
         index.catch_up()
     _deliver(index.uptime(args.period), args)
 
 
+def _catch_up(args: argparse.Namespace) -> None:
+    """Take rows that were loaded in another way into the index of runs and, if there are any, the live figures."""
+    store = _store(args)
+    if store[FLEET_STATUS].exists():
+        follow_fleet(store, everything=True)
+    else:
+        RunIndex(store).catch_up()
+
+
 def _compact(args: argparse.Namespace) -> None:
     """Put the small files of the five core tables together. Streams do so by themselves."""
     for schema in CORE_TABLES:
@@ -136,13 +151,13 @@ def _chart(args: argparse.Namespace) -> None:
 
 def _backfill(args: argparse.Namespace) -> None:
     """Load the backlog of a folder in one batch."""
-    folders.backfill_folder(_store(args), args.folder, _rules(args), _decoder(args)).groupBy("status").count().show()
+    outcomes = folders.backfill_folder(_store(args), args.folder, _rules(args), _decoder(args), _followers(args))
+    outcomes.groupBy("status").count().show()
 
 
 def _convert(args: argparse.Namespace) -> None:
     """Convert the files of a folder to typed samples, without loading them into the minute tables."""
-    store = _store(args)
-    convert.convert_deliveries(store, read_folder(store.spark, args.folder), _decoder(args))
+    convert.convert_folder(_store(args), args.folder, _decoder(args))
 
 
 def _import_logs(args: argparse.Namespace) -> None:
@@ -190,7 +205,6 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--stored-tier", action="store_const", const=True, help="read the store's expanded spectra")
 
     chart, served = command("chart", _chart, "store"), command("uptime", _uptime, "store")
-    served.add_argument("--reindex", action="store_true", help="first take in rows that were loaded past the index")
     for sub in (query, chart, served, command("status", _status, "store"), command("alerts", _alerts, "store")):
         sub.add_argument("--output", help="write Parquet to this new folder instead of showing the first rows")
 
@@ -198,13 +212,13 @@ def _parser() -> argparse.ArgumentParser:
     new_store.add_argument("--tables", help="a folder of NAME.parquet or NAME.csv tables")
     new_store.add_argument("--buckets", type=int, default=DEFAULT_BUCKETS, help="one for every few hundred devices")
     command("import-sql", _import_sql, "store").add_argument("scripts", nargs="+")
+    command("catch-up", _catch_up, "store")
     command("compact", _compact, "store")
     command("register", _register, "file", "store").add_argument("--batch-id", type=int, required=True)
 
     watch = command("watch", _watch, "folder", "store")
     watch.add_argument("--archive", help="move handled files to this folder")
     watch.add_argument("--files-per-batch", type=int)
-    watch.add_argument("--live", action="store_true", help="also keep uptime, status, alerts and panels current")
     for sub in (watch, command("absorb", _absorb, "tables", "store")):
         sub.add_argument("--restart-state", help="the stream's checkpoint folder; by default inside the store")
         sub.add_argument("--interval", type=float, default=5, help="seconds between looks at the folder")
@@ -215,6 +229,7 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--converter", help="a command that turns a native file on its input into JSON lines")
         sub.add_argument("--converter-timeout", type=float, help="seconds per file; by default there is no limit")
     for sub in (watch, backfill):
+        sub.add_argument("--live", action="store_true", help="also keep uptime, status, alerts and panels current")
         sub.add_argument("--pattern", default=DEFAULT_RULES.pattern, help="the names to load")
         sub.add_argument("--ignore-suffix", action="append", default=[], help="the ending of unfinished files")
 

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.paths import file_stem
+from fleetpulse.functions.paths import file_name, file_stem
 from fleetpulse.jobs.changes import insert_missing
-from fleetpulse.operators.decoding import DELIVERY_KEY, decode_files, delivery_verdicts, samples_except
+from fleetpulse.operators.decoding import DELIVERY_KEY, decode_files, decode_parts, delivery_verdicts, samples_except
 from fleetpulse.runtime import concurrently, keep, staged
 from fleetpulse.schemas import SAMPLE_FIELDS, TRACES, Schema
 from fleetpulse.sources.decoders import JSON_LINES, Decoder
+from fleetpulse.sources.folders import poll_folder
+from fleetpulse.sources.splits import read_parts
 from fleetpulse.sources.store import Store
 
 _DELIVERY = {"path": "string", "modified_at": "timestamp", "digest": "string"}
@@ -22,9 +24,8 @@ CONVERTED_SAMPLES = Schema(
 CORRUPT_FILES = Schema("quarantined_files", {**_DELIVERY, "error": "string"}, key=DELIVERY_KEY, dated_by="modified_at")
 
 
-def convert_deliveries(store: Store, deliveries: DataFrame, decoder: Decoder = JSON_LINES) -> None:
-    """Store the samples and waveforms of every new sound delivery, and quarantine corrupt ones with the reason."""
-    with staged(decode_files(deliveries, decoder)) as entries:
+def _store_entries(store: Store, decoded: DataFrame) -> None:
+    with staged(decoded) as entries:
         corrupt = keep(delivery_verdicts(entries).where("error IS NOT NULL"), DELIVERY_KEY)
         concurrently(
             store.spark,
@@ -33,6 +34,17 @@ def convert_deliveries(store: Store, deliveries: DataFrame, decoder: Decoder = J
         )
 
 
+def convert_deliveries(store: Store, deliveries: DataFrame, decoder: Decoder = JSON_LINES) -> None:
+    """Store the samples and waveforms of every new sound delivery, and quarantine corrupt ones with the reason."""
+    _store_entries(store, decode_files(deliveries, decoder))
+
+
+def convert_folder(store: Store, folder: str, decoder: Decoder = JSON_LINES) -> None:
+    """`convert_deliveries` for the files, of any size, that lie in a real folder without a leading dot."""
+    visible = poll_folder(store.spark, folder).where(~file_name("path").startswith("."))
+    _store_entries(store, decode_parts(read_parts(visible, folder, decoder)))
+
+
 def conversion_results(store: Store) -> DataFrame:
     """One row per converted sample and one per corrupt delivery."""
     rows = store[CONVERTED_SAMPLES].read().unionByName(store[CORRUPT_FILES].read(), allowMissingColumns=True)

@@ -85,14 +85,18 @@ def _converted_pieces(file: BinaryIO, decoder: Decoder) -> Iterator[Piece]:
 
 
 def _pieces(folder: RawFolder, split: dict, decoder: Decoder, split_bytes: int) -> Iterator[Piece]:
+    def require_as_listed() -> None:
+        if folder.version(split["path"]) != (split["size"], split["at"]):
+            raise FileNotFoundError
+
     try:
+        require_as_listed()
         with folder.open(split["path"]) as file:
             if decoder.convert:
                 yield from _converted_pieces(file, decoder)
             else:
                 yield from _range_pieces(file, split["start"], split["feeds"], split_bytes)
-        if folder.version(split["path"]) != (split["size"], split["at"]):
-            yield None, None, CHANGED
+        require_as_listed()
     except FileNotFoundError:
         yield None, None, CHANGED
     except OSError as error:

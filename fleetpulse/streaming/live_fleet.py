@@ -95,19 +95,20 @@ def _status(store: Store) -> DataFrame:
     return totals.withColumns({name: F.col(f"{name}.value") for name in _LATEST}).join(signs, "du_id")
 
 
-def follow_fleet(store: Store, changed: Located | None = None) -> None:
+def follow_fleet(store: Store, changed: Located | None = None, everything: bool = False) -> None:
     """Bring uptime, alerts, status, hourly active devices and the chart rollups up to date for `changed` minutes.
 
-    The first call on a store does so for all of its history. The status is written last, and marks that as done.
+    The first call on a store does so for `everything` in it; ask for that after loading rows in another way.
+    The status is written last, and marks the first call as done.
     """
-    if first_call := not store[FLEET_STATUS].exists():
+    if everything := everything or not store[FLEET_STATUS].exists():
         changed = locate(store[MEASUREMENTS], store[MEASUREMENTS].read().select(*FACT_KEY))
     if not (changed and changed.spans.ranges):
         return
 
     def follow_runs() -> None:
         revision = RunIndex(store).revise(changed)
-        checked = repair_uptime(store, revision, trusted=not first_call)
+        checked = repair_uptime(store, revision, trusted=not everything)
         rows = _rows_in_hours_of(store, checked.unionByName(changed.rows.select(*FACT_KEY)))
         rollups = bucket_ladder_rollups(rows.where(hours.contains("datetime")).drop("time"))
         concurrently(store.spark, lambda: _sum_hours(store, rows), lambda: upsert(store[LADDER_ROLLUPS], rollups))
