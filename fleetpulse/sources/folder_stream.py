@@ -106,7 +106,7 @@ class Files(InputPartition):
 class FolderReader(DataSourceStreamReader):
     def __init__(self, options: Mapping[str, str]):
         self.folder, self.journal = RawFolder.at(options["folder"]), Journal(options["journal"])
-        self.settle_seconds = float(options["settle_seconds"])
+        self.settle_seconds, self.drained = float(options["settle_seconds"]), options.get("drained") == "true"
         self.most_bytes, self.bytes_per_task = int(options["most_bytes"]), int(options["bytes_per_task"])
 
     @cached_property
@@ -118,7 +118,7 @@ class FolderReader(DataSourceStreamReader):
 
     def latestOffset(self) -> dict:
         lying = self._visible()
-        known = {one: shown for one, shown in self._shown.items() if one in lying}
+        known = {one: shown for one, shown in self._shown.items() if one in lying and not self.drained}
         mended = {one for one, shown in self.journal.unread() if known.get(one) == shown and self._opens(one[0])}
         if (new := lying - known.keys() | mended) and self.settle_seconds:
             time.sleep(self.settle_seconds)
@@ -193,6 +193,7 @@ def stream_folder(
     settle: timedelta = SECOND,
     most_bytes: int = MOST_CONTENT_BYTES,
     bytes_per_task: int = BYTES_PER_TASK,
+    drained: bool = False,
 ) -> DataFrame:
     """The files directly in `folder`, now or later, as a stream of (path, file_time, length, content, error).
 
@@ -200,6 +201,7 @@ def stream_folder(
     A path comes again when its time or size has changed and then stayed the same for `settle`. A file that
     is gone or replaced before it is read gives no row. One that cannot be read gives an `error` instead of
     content, and comes again once it can. A file beyond `most_bytes` comes without content, for `read_parts`.
+    If the folder is `drained`, its reader takes away what it has handled, so whatever lies there counts as new.
 
     `journal` is a shared folder that belongs to one streaming query. Keep it with that query's checkpoint.
     """
@@ -212,4 +214,5 @@ def stream_folder(
         settle_seconds=settle.total_seconds(),
         most_bytes=most_bytes,
         bytes_per_task=bytes_per_task,
+        drained=drained,
     )

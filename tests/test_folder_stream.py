@@ -20,7 +20,7 @@ FORBIDDEN = "/proc/sys/vm/drop_caches"
 class Follower:
     """Calls a reader the way Spark does."""
 
-    def __init__(self, root: Path, offset: int = 0, **options: float):
+    def __init__(self, root: Path, offset: int = 0, **options: object):
         (root / "in").mkdir(exist_ok=True)
         paths = {"folder": f"file:{root}/in", "journal": f"file:{root}/journal"}
         self.reader = FolderReader(paths | {"settle_seconds": 0, "most_bytes": 100, "bytes_per_task": 10**9} | options)
@@ -120,3 +120,11 @@ def test_files_are_shared_among_tasks_and_the_journal_keeps_only_what_still_lies
         assert [len(follower.read([task])) for task in tasks] == [4, 4, 2]
     assert len(list((tmp_path / "journal" / "listings").iterdir())) == 1
     assert len(follower.reader.journal.load(3)) == 10
+
+
+def test_a_drained_folder_gives_a_file_that_returns_unseen_with_its_old_time_and_size(tmp_path):
+    follower = Follower(tmp_path, drained="true")
+    for content in (b"torn", b"good"):
+        put_file(tmp_path / "in" / "a", content)
+        assert follower.take() == [("a", content)]
+        (tmp_path / "in" / "a").rename(tmp_path / content.decode())
