@@ -12,7 +12,7 @@ from fleetpulse.operators.merge import keyed_update, merge_measurements
 from fleetpulse.operators.rollup import distinct_samples, minute_readings
 from fleetpulse.operators.runs import on_each_date, with_run_uptime
 from fleetpulse.operators.uptime import DEFAULT_START, incremental_uptime, uptime_changes
-from fleetpulse.runtime import checkpoint, shuffled, staged
+from fleetpulse.runtime import checkpoint, concurrently, shuffled, staged
 from fleetpulse.schemas import FACT_KEY, MEASUREMENTS, SECONDS
 from fleetpulse.sources.store import Store
 
@@ -87,8 +87,12 @@ def extend_uptime(store: Store, measurements: DataFrame) -> None:
     if unindexed := bool(table.folders) and not index.table.folders:
         keys = keys.union(table.read().select(*FACT_KEY)).distinct()
     revision = index.revise(arriving := locate(table, keys))
-    if table.folders:
-        repair_uptime(store, revision, trusted=not unindexed)
-    parts = shuffled(_parts_by_date(revision, arriving.dates, only_moved=True))
-    store[MEASUREMENTS].append(with_run_uptime(missing(table, measurements), parts))
-    revision.commit()
+
+    def store_rows() -> None:
+        if table.folders:
+            repair_uptime(store, revision, trusted=not unindexed)
+        parts = shuffled(_parts_by_date(revision, arriving.dates, only_moved=True))
+        store[MEASUREMENTS].append(with_run_uptime(missing(table, measurements), parts))
+
+    commit_runs, _ = concurrently(store.spark, revision.stage, store_rows)
+    commit_runs()

@@ -6,6 +6,7 @@ difference. Every step can be repeated without effect.
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -111,8 +112,9 @@ def follow_fleet(store: Store, changed: Located | None = None, everything: bool
         checked = repair_uptime(store, revision, trusted=not everything)
         rows = _rows_in_hours_of(store, checked.unionByName(changed.rows.select(*FACT_KEY)))
         rollups = bucket_ladder_rollups(rows.where(hours.contains("datetime")).drop("time"))
-        concurrently(store.spark, lambda: _sum_hours(store, rows), lambda: upsert(store[LADDER_ROLLUPS], rollups))
-        revision.commit()
+        writes = (partial(_sum_hours, store, rows), partial(upsert, store[LADDER_ROLLUPS], rollups))
+        commit_runs, *_ = concurrently(store.spark, revision.stage, *writes)
+        commit_runs()
         upsert(store[ACTIVE_DEVICES], store[DEVICE_HOURS].within(hours).where("NOT overall").groupBy("time").count())
 
     hours = changed.spans.widened(HOUR)
