@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fleetpulse.filesystem import Folder
 from fleetpulse.sources.store import Table
 
-MOST_SMALL_FOLDERS = 64
+MOST_SMALL_FOLDERS = 32
 SMALL_FOLDER_BYTES = 32 << 20
 
 

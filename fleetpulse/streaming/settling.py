@@ -33,6 +33,9 @@ LAPSED_FILES = Schema("lapsed_files", {"path": "string", "deadline": "timestamp"
 # The size of a poll that found no file. It is below every real one, so that the greatest size of an instant wins.
 NOT_FOUND = -(2**63)
 
+# The watermark never passes the first of these, and so never reaches the second.
+LAST_WATERMARK, NEVER_LATE = "2200-01-01", "2201-01-01"
+
 
 def _thinned(batches: Iterable[pa.RecordBatch], timeout: int) -> Iterator[pa.RecordBatch]:
     """Ahead of the shuffle, drop repeated polls, and all but the last of those that must be past their deadline."""
@@ -99,9 +102,10 @@ def decide_stable_files(
     timeout = micros(rules.timeout)
     polls = listings.selectExpr("path", "unix_micros(observed_at) AS at", f"coalesce(size, {NOT_FOUND}) AS size")
     polls = polls.mapInArrow(partial(_thinned, timeout=timeout), "path string, at long, size long")
-    polls = polls.withColumn("clock", F.timestamp_micros("at")).withWatermark("clock", "0 seconds")
+    clock = F.least(F.timestamp_micros("at"), time_lit(LAST_WATERMARK))
+    polls = polls.withColumn("clock", clock).withWatermark("clock", "0 seconds")
     # The watermark is wanted for timeouts only. Once it has been read off, no poll is left behind it to be dropped.
-    ahead = time_lit(pd.Timestamp.max.date().isoformat()).alias("clock", metadata=polls.schema["clock"].metadata)
+    ahead = time_lit(NEVER_LATE).alias("clock", metadata=polls.schema["clock"].metadata)
     reports = (
         polls.select("path", "at", "size", ahead)
         .groupBy("path")

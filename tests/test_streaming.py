@@ -15,8 +15,11 @@ from pyspark.errors import StreamingQueryException
 from fleetpulse.functions.time import HOUR, SECOND
 from fleetpulse.jobs.dashboards import tiered_panel
 from fleetpulse.jobs.ingest import ingested_minutes
+from fleetpulse.jobs.maintenance import compact
 from fleetpulse.jobs.run_index import RUN_INDEX, RunIndex
 from fleetpulse.jobs.uptime import UPTIME
+from fleetpulse.operators.files import stable_attempts
+from fleetpulse.operators.uptime import with_uptime
 from fleetpulse.plans.catalog import duckdb_statements
 from fleetpulse.plans.defaults import NOW
 from fleetpulse.plans.streams.queries import UNTIL_TOMORROW
@@ -48,6 +51,7 @@ from tests.support import (
     assert_same,
     at,
     files_by_date,
+    frame,
     rows_of,
     side_by_side,
 )
@@ -154,6 +158,28 @@ def test_batches_stops_and_restarts_change_nothing(streamed, awkward_dir, name):
     assert_same(result, expected.select(result.columns))
 
 
+@pytest.mark.parametrize("name", ["absorb_late_samples"])
+def test_the_index_serves_the_uptime_of_a_full_recomputation(streamed, name):
+    store = streamed[name].result()
+    assert_same(RunIndex(store).uptime(), with_uptime(store[MEASUREMENTS].read()))
+
+
+def test_a_stream_compacts_the_tables_that_it_writes(store, tmp_path, monkeypatch):
+    monkeypatch.setattr("fleetpulse.streaming.run.compact", partial(compact, at_least=3))
+    feed = Feed(tmp_path, FILE_EVENTS, files.queue_new_files, store)
+    for name in "abc":
+        feed.add([(at(0), "created", f"/data/raw/{name}", None, False)])
+    feed.run()
+    assert (store[files.WORK_QUEUE].read().count(), len(store[files.WORK_QUEUE].folders)) == (3, 1)
+
+
+def test_an_attempts_clock_starts_at_its_first_poll_even_one_that_finds_nothing(spark):
+    delivered = frame(spark, RAW_FILES, [(path, at(0)) for path in ("late", "missed", "unpolled")])
+    polls = [(path, at(60, seconds=second), 5) for path in ("late", "missed") for second in range(4)]
+    found = stable_attempts(delivered, frame(spark, LISTINGS, [*polls, ("missed", at(1), None)]))
+    assert rows_of(found, "path", "stability") == [("late", "stable"), ("missed", "unstable"), ("unpolled", "pending")]
+
+
 def test_a_stream_with_an_interval_keeps_running(spark, store, tmp_path):
     feed = Feed(tmp_path, MEASUREMENTS, minutes.count_active_devices, store).add([(at(0), 1)])
     run = Run(str(tmp_path / "state"), interval=SECOND / 2)
