@@ -1,115 +1,45 @@
 """The trie of all conversation prefixes: which openings are shared, and what storing them once would save.
 
-Texts are not shuffled. A conversation becomes the string of its turns' digests, and these strings are
-sorted into range shards of bounded size, so a popular opening or a flood of copies just spans more
-shards. Each shard numbers its turns through a dictionary, inserts its conversations medians first into
-a ternary search tree, and totals the nodes bottom-up.
-
-In sorted order, only the nodes along a shard's first and last conversation can occur in another shard.
-All others are final, and only these boundary nodes are merged.
+Texts are not shuffled: a conversation becomes the path of its turns' digests. `trie_shards` builds the
+trie of those paths, and `trie_segments` first cuts up any conversation that is too long for one row.
 """
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
-from hashlib import blake2b, sha256
-from itertools import count, groupby, islice
+from hashlib import sha256
+from itertools import groupby, islice
 from operator import itemgetter
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from fleetpulse.llm.tables import written
-from fleetpulse.llm.ternary_tree import TernaryTree
-from fleetpulse.llm.workers import portions
-from fleetpulse.runtime import broadcast_if_small, shuffled
+from fleetpulse.llm.trie_segments import as_paths, segments, with_depth, with_totals_below
+from fleetpulse.llm.trie_shards import DIGEST_BYTES, ROOT_ID, Trie, sharded_trie
+from fleetpulse.runtime import keep, lookup, shuffled
 
-DIGEST_BYTES = 16
 TURNS_PER_SHARD = 1 << 16
+TURNS_PER_SEGMENT = 1 << 12
 DIGESTS_AT_ONCE = 4096
 
-TOTALS = ("n_convs", "n_children", "n_leaves", "saved_tokens")
-_SHARD_NODES = pa.schema(
-    {
-        **dict.fromkeys(("node_id", "parent_id"), pa.binary()),
-        **dict.fromkeys(("shard", "depth", "tokens", "conv_id", "parent_conv_id", *TOTALS), pa.int64()),
-        "ends": pa.list_(pa.int64()),
-        "boundary": pa.bool_(),
-    }
-)
-
-
-def _encoded(shard: pa.RecordBatch) -> tuple[list[list[int]], list[list[int]], list[bytes], list[int]]:
-    """The distinct conversations as ids of turns, the members of each, and the digest and tokens of each id."""
-    digests = np.frombuffer(b"".join(shard["path"].to_pylist()), f"V{DIGEST_BYTES}")
-    dictionary, first_use, ids = np.unique(digests, return_index=True, return_inverse=True)
-    offsets = np.append(0, pc.list_value_length(shard["tokens"]).to_numpy().cumsum())
-    rows = zip(pa.LargeListArray.from_arrays(offsets, ids).to_pylist(), shard["conv_id"].to_pylist())
-    copies = [(sequence, [conv_id for _, conv_id in equal]) for sequence, equal in groupby(rows, itemgetter(0))]
-    return *zip(*copies), dictionary.tolist(), shard["tokens"].flatten().take(first_use).to_pylist()
-
-
-def _shard_nodes(shard: pa.RecordBatch, number: int) -> pa.RecordBatch:
-    """The trie of one shard's sorted conversations, as if there were no other shard."""
-    sequences, members, digests, tokens = _encoded(shard)
-    nodes = []
-    for parent, symbol, ending in TernaryTree(sequences).prefixes():
-        ends = [] if ending is None else members[ending]
-        node = {"shard": number, "ends": ends, "boundary": ending in (0, len(sequences) - 1)}
-        node |= dict.fromkeys(TOTALS, 0) | {"n_convs": len(ends), "conv_id": ends[0] if ends else np.inf}
-        if parent is None:
-            node |= {"node_id": bytes(DIGEST_BYTES), "depth": 0, "tokens": 0}
-        else:
-            above = node["parent"] = nodes[parent]
-            node["node_id"] = blake2b(above["node_id"] + digests[symbol], digest_size=DIGEST_BYTES).digest()
-            node |= {"parent_id": above["node_id"], "depth": above["depth"] + 1, "tokens": tokens[symbol]}
-        nodes.append(node)
-
-    for node in reversed(nodes):
-        node["n_leaves"] = max(node["n_leaves"], 1)
-        node["saved_tokens"] += (node["n_convs"] - 1) * node["tokens"]
-        if above := node.get("parent"):
-            above["n_children"] += 1
-            above["conv_id"] = min(above["conv_id"], node["conv_id"])
-            above["boundary"] |= node["boundary"]
-            for total in ("n_convs", "n_leaves", "saved_tokens"):
-                above[total] += node[total]
-    for node in nodes[1:]:
-        node["parent_conv_id"] = node.pop("parent")["conv_id"]
-    return pa.RecordBatch.from_pylist(nodes, _SHARD_NODES)
-
-
-def _build_shards(batches: Iterable[pa.RecordBatch], turns_per_shard: int) -> Iterator[pa.RecordBatch]:
-    numbers = count(TaskContext.get().partitionId() << 32)
-    for batch in batches:
-        for rows in portions(pc.add(pc.list_value_length(batch["tokens"]), 1), turns_per_shard):
-            yield _shard_nodes(batch[rows], next(numbers))
-
-
-def _merged(boundary: DataFrame) -> DataFrame:
-    """One row per boundary node, from its rows in each shard, which know its `first_shard` and `last_shard`.
-
-    The nodes that a shard repeats from an earlier one form a path from the root, and so do those that
-    continue in a later one. A repeated node is no new child, and all of its members save its tokens.
-    A continued node without children in this shard is not this shard's leaf. The rest adds up.
+
+def _with_segments(whole: DataFrame, cut: DataFrame, turns_per_segment: int, turns_per_shard: int) -> Trie:
+    """The trie of the `whole` conversations and those `cut` into segments.
+
+    A first pass over the later segments finds what lies below each stem, and a second counts that in above it.
+    The end of a full segment is then the same node as the next one's stem, and takes its id and its children.
     """
-    repeated, continued = F.col("shard") > F.col("first_shard"), F.col("shard") < F.col("last_shard")
-    downward = Window.partitionBy("shard").orderBy(F.desc("depth"))
-    corrections = {
-        "saved_tokens": F.when(repeated, F.sum(F.when(repeated, F.col("tokens"))).over(downward)),
-        "n_children": F.when(repeated & (F.count_if(repeated).over(downward) > 1), -1),
-        "n_leaves": F.when(continued, -F.count_if(continued & (F.col("n_children") == 0)).over(downward)),
-    }
-    shares = boundary.withColumns({name: F.col(name) + F.coalesce(by, F.lit(0)) for name, by in corrections.items()})
-    return shares.groupBy("node_id", "parent_id", "depth", "tokens").agg(
-        *(F.min(name).alias(name) for name in ("shard", "conv_id", "parent_conv_id")),
-        *(F.sum(name).alias(name) for name in TOTALS),
-    )
+    is_stem, later = F.col("parent_id") == ROOT_ID, F.col("start") > 0
+    cut = written(with_totals_below(cut, sharded_trie(cut.where(later), turns_per_shard).nodes.where(is_stem)))
+    upper = sharded_trie(whole.unionByName(cut.where(~later), allowMissingColumns=True).fillna(0), turns_per_shard)
+    lower = sharded_trie(cut.where(later), turns_per_shard)
+
+    stems = lower.nodes.where(is_stem).select("conv_id", "depth", F.struct("node_id", "n_children").alias("stem"))
+    nodes = upper.nodes.union(lower.nodes.where(~is_stem)).join(lookup(stems), ["conv_id", "depth"], "left")
+    nodes = nodes.withColumns({name: F.coalesce(f"stem.{name}", name) for name in ("node_id", "n_children")})
+    not_continued = F.expr(f"depth % {turns_per_segment} > 0 OR depth = 0") | is_stem
+    return Trie(nodes.select(*upper.nodes.columns), upper.ends.union(lower.ends).where(not_continued))
 
 
 def _digest_ends(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,16 +84,17 @@ class PrefixTrie:
         role_col: str = "role",
         text_col: str = "text",
         turns_per_shard: int = TURNS_PER_SHARD,
+        turns_per_segment: int = TURNS_PER_SEGMENT,
     ) -> "PrefixTrie":
         """The trie of the conversations in `turns`, plus those whose integer id is only in `conversations`.
 
         Turns are equal if role and whole text are; null is empty. They are ordered by `order_col`, nulls first
         and ties by their digests, and a repeated row is one more turn. Rows without an id belong to no
         conversation, and other columns are ignored. Without any conversation there is no node, not even a root.
-
-        Like a document, a single conversation must fit in a task: 20 bytes a turn to shuffle, whatever its
-        texts, and about 1 KB a turn in the tree.
+        Neither of the two sizes changes a figure.
         """
+        if turns_per_segment < 2:
+            raise ValueError("a segment must hold at least two turns")
         role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in (role_col, text_col))
         digest = F.left(F.sha2(F.concat_ws(":", F.octet_length(role), role, text), 256), F.lit(2 * DIGEST_BYTES))
         conv_id = F.col(id_col).cast("long").alias("conv_id")
@@ -173,32 +104,21 @@ class PrefixTrie:
         steps = turns.select("conv_id", F.struct("turn", "digest", F.length("text").alias("tokens")).alias("step"))
         if conversations is not None:
             steps = steps.unionByName(conversations.select(conv_id), allowMissingColumns=True)
-        grouped = steps.groupBy("conv_id").agg(F.sort_array(F.collect_list("step")).alias("all")).dropna()
-        paths = grouped.select("conv_id", F.unhex(F.array_join("all.digest", "")).alias("path"), "all.tokens")
-
-        in_order = paths.repartitionByRange("path", "conv_id").sortWithinPartitions("path", "conv_id")
-        build = partial(_build_shards, turns_per_shard=turns_per_shard)
-        local = written(in_order.mapInArrow(build, from_arrow_schema(_SHARD_NODES)))
-        inner, boundary = (local.where(side).drop("ends", "boundary") for side in ("NOT boundary", "boundary"))
-        extents = boundary.groupBy("node_id").agg(
-            F.min("shard").alias("first_shard"), F.max("shard").alias("last_shard"), F.min("conv_id").alias("smallest")
-        )
-        boundary = written(boundary.join(shuffled(extents), "node_id"))
-
-        # The shard in the key spreads the children of a popular parent, such as the root.
-        parents = boundary.where("smallest < conv_id").selectExpr("shard", "node_id AS parent_id", "smallest")
-        nodes = inner.unionByName(_merged(boundary)).join(broadcast_if_small(parents), ["shard", "parent_id"], "left")
-        nodes = nodes.withColumn("parent_conv_id", F.least("smallest", "parent_conv_id"))
-        return cls(
-            nodes.select("node_id", "parent_id", "depth", "tokens", "conv_id", "parent_conv_id", *TOTALS),
-            local.where(F.size("ends") > 0).selectExpr("node_id", "shard", "ends AS conv_ids"),
-            turns,
-        )
+        steps = written(steps.dropna(subset="conv_id").withColumn("copy", F.monotonically_increasing_id()))
+        lengths = steps.groupBy("conv_id").agg(F.count("step").alias("turns"))
+        overlong = keep(lengths.where(F.col("turns") >= turns_per_segment), ["conv_id"])
+
+        whole = as_paths(steps.join(overlong.side(), "conv_id", "left_anti").withColumn("start", F.lit(0)))
+        if overlong.size.rows:
+            cut = written(segments(steps.join(overlong.side(), "conv_id", "left_semi"), turns_per_segment))
+            trie = _with_segments(whole, cut, turns_per_segment, turns_per_shard)
+        else:
+            trie = sharded_trie(whole, turns_per_shard)
+        return cls(trie.nodes, trie.ends.drop("parent_id", "depth"), turns)
 
     def with_last_turns(self) -> DataFrame:
         """`nodes` with role and text, null at the root. With `ends`, this stores every shared opening once."""
-        depth = F.row_number().over(Window.partitionBy("conv_id").orderBy("turn", "digest"))
-        turns = self._turns.select("conv_id", depth.alias("depth"), "role", "text")
+        turns = with_depth(self._turns, "turn", "digest").select("conv_id", "depth", "role", "text")
         return self.nodes.join(shuffled(turns), ["conv_id", "depth"], "left")
 
     def with_ends_digest(self) -> DataFrame:

@@ -8,8 +8,9 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from fleetpulse.llm.prefix_trie import TOTALS, PrefixTrie
+from fleetpulse.llm.prefix_trie import PrefixTrie
 from fleetpulse.llm.ternary_tree import ROOT, TernaryTree
+from fleetpulse.llm.trie_shards import TOTALS
 from tests.llm.support import ODD_TEXTS, frame, in_order
 from tests.support import rows_of
 
@@ -58,14 +59,14 @@ def test_median_insertion_balances_the_tree():
     assert height == 10
 
 
-@pytest.mark.parametrize("turns_per_shard", [1, 17, 10_000])
-def test_nodes_are_the_same_however_the_shards_cut_a_flood_of_copies(spark, setting, turns_per_shard):
+@pytest.mark.parametrize(("turns_per_shard", "segment"), [(1, 99), (17, 99), (17, 2), (10_000, 99)])
+def test_nodes_are_the_same_however_shards_and_segments_cut_a_flood_of_copies(spark, setting, turns_per_shard, segment):
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     random, turns = Random(turns_per_shard), [("user", "hi"), ("assistant", "hi"), ("user", "😀é"), ("use", "rhi")]
     conversations = {conv_id: tuple(random.choices(turns, k=random.randint(0, 5))) for conv_id in range(-50, 250)}
     conversations |= dict.fromkeys(random.sample(range(-50, 1200), 150), tuple(turns[:2]))
 
-    trie = built(spark, conversations, turns_per_shard=turns_per_shard)
+    trie = built(spark, conversations, turns_per_shard=turns_per_shard, turns_per_segment=segment)
 
     assert rows_of(trie.with_ends_digest(), *COLUMNS) == plain_nodes(conversations)
     assert max(len(ids) for (ids,) in rows_of(trie.ends, "conv_ids")) < 100
@@ -74,7 +75,7 @@ def test_nodes_are_the_same_however_the_shards_cut_a_flood_of_copies(spark, sett
 def test_the_stored_trie_gives_every_conversation_back(spark):
     texts = [text or "" for text in (*ODD_TEXTS, "long " * 400_000)]
     conversations = {number: tuple(("user", text) for text in (*texts[:number], "end")) for number in range(11)}
-    trie = built(spark, conversations | {99: ()}, turns_per_shard=8)
+    trie = built(spark, conversations | {99: ()}, turns_per_shard=8, turns_per_segment=3)
 
     stored = {node: rest for node, *rest in rows_of(trie.with_last_turns(), "node_id", "parent_id", "role", "text")}
     restored = {}
