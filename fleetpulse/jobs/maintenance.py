@@ -19,11 +19,16 @@ def compact(
     at_least: int = MOST_SMALL_FOLDERS,
     small_bytes: int = SMALL_FOLDER_BYTES,
 ) -> None:
-    """Rewrite the small folders of each partition that has `at_least` so many as one; `condense` may add rows up."""
-    partitions, root = defaultdict(list), Folder(table.spark, table.path)
+    """Put a partition's scattered small folders together once it has `at_least` so many; `condense` may add rows up.
+
+    Rows that were set aside are scattered only if their slice has several folders.
+    """
+    slices, partitions, root = defaultdict(list), defaultdict(list), Folder(table.spark, table.path)
     for folder in table.folders:
-        _write, _carried, *partition = folder.split("/")
-        partitions[tuple(partition)].append(folder)
+        slices[tuple(folder.split("/")[1:])].append(folder)
+    for (label, *partition), folders in slices.items():
+        if label == "slice=0" or len(folders) > 1:
+            partitions[tuple(partition)] += folders
     crowded = (folders for folders in partitions.values() if len(folders) >= at_least)
     small = ([folder for folder in folders if root.size(folder) < small_bytes] for folders in crowded)
     if scattered := [folder for folders in small if len(folders) >= at_least for folder in folders]:

@@ -19,7 +19,7 @@ class Schema:
 
     `dated_by` names the timestamp whose UTC date partitions the stored table, and `split_by`
     a column that partitions it ahead of the date. So that a change rewrites only part of a date, it
-    can be `bucketed` by device or cut `hourly`. Key columns are always required.
+    can be `bucketed` by device and, once rewritten, cut `hourly`. Key columns are always required.
     """
 
     name: str
@@ -80,6 +80,7 @@ MEASUREMENTS = Schema(
     key=FACT_KEY,
     dated_by="datetime",
     bucketed=True,
+    hourly=True,
 )
 
 SPECTRA = Schema(
@@ -96,6 +97,7 @@ SPECTRA = Schema(
     required=("len",),
     dated_by="datetime",
     bucketed=True,
+    hourly=True,
 )
 
 LEDGER = Schema(

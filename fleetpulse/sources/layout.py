@@ -1,9 +1,10 @@
 """How Spark lays a stored table out: partition folders, device buckets and Bloom filters.
 
-    measurements/write=4f1c.../carried=false/bucket=2/date=2025-03-01/part-..._00002.c000.snappy.parquet
+    measurements/write=4f1c.../slice=0/bucket=2/date=2025-03-01/part-..._00002.c000.snappy.parquet
 
-Rows that a change merely carries over lie apart from those it made, which are the ones likely to
-change again. Skipping within a folder is left to Parquet's statistics and Bloom filters.
+Rows are written into slice 0. Those that a later change merely carries over move to a higher slice, in an
+hourly table one for each hour, so that the next change nearby rewrites few of them or none. Skipping within
+a folder is left to Parquet's statistics and Bloom filters.
 """
 
 from collections.abc import Iterator, Sequence
@@ -23,7 +24,7 @@ from fleetpulse.schemas import Schema, ddl
 # Suits a thousand devices or so. Give a larger site a bucket for every few hundred.
 DEFAULT_BUCKETS = 4
 
-_LABEL_TYPES = {"write": "string", "carried": "boolean", "bucket": "int", "hour": "int", "date": "date"}
+_LABEL_TYPES = {"write": "string", "slice": "int", "bucket": "int", "date": "date"}
 
 
 def labels_of(folder: str) -> dict[str, str]:
@@ -57,8 +58,8 @@ class Layout:
 
     @property
     def partitions(self) -> list[str]:
-        used = {"bucket": self.schema.bucketed, "hour": self.schema.hourly, "date": self.schema.dated_by}
-        return ["carried", *filter(None, [self.schema.split_by]), *filter(used.get, used)]
+        optional = (self.schema.split_by, self.schema.bucketed and "bucket", self.schema.dated_by and "date")
+        return ["slice", *filter(None, optional)]
 
     def bucket(self) -> Column:
         """The bucket that Spark gives a row's device."""
@@ -73,11 +74,10 @@ class Layout:
         Rows are shuffled into evenly sized files, unless they are still `in_place`, as they were read from here.
         """
         time = self.schema.dated_by
-        labels = {"carried": F.col("carried") if "carried" in rows.columns else F.lit(False)}
+        set_aside = F.pmod(bucket_no(time, HOUR), F.lit(24)) + 1 if self.schema.hourly else 1
+        labels = {"slice": F.when(F.col("carried"), set_aside).otherwise(0) if "carried" in rows.columns else F.lit(0)}
         if self.schema.bucketed:
             labels["bucket"] = self.bucket()
-        if self.schema.hourly:
-            labels["hour"] = F.pmod(bucket_no(time, HOUR), F.lit(24))
         if time:
             labels["date"] = calendar_date(time)
         typed = (f"CAST({name} AS {kind}) AS {name}" for name, kind in self._columns(self.partitions).items())
@@ -119,7 +119,8 @@ class Layout:
 
     def _shown(self, rows: DataFrame, labelled: bool) -> DataFrame:
         folder = " || '/' || ".join(f"'{name}=' || string({name})" for name in ("write", *self.partitions))
-        return rows.selectExpr(*self.schema.columns, *([f"{folder} AS folder", "carried"] if labelled else []))
+        labels = [f"{folder} AS folder", "slice > 0 AS carried"] if labelled else []
+        return rows.selectExpr(*self.schema.columns, *labels)
 
     @contextmanager
     def _in_catalog(self, session: SparkSession, location: str, partitions: list[str]) -> Iterator[str]:

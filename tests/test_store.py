@@ -91,6 +91,19 @@ def test_a_late_row_rewrites_only_its_devices_bucket_and_a_new_key_nothing(spark
     assert fleet.read().count() == 1281
 
 
+def test_a_date_that_was_changed_before_loses_only_one_hour_to_the_next_late_row(spark, store):
+    table = store[MEASUREMENTS]
+    table.overwrite(frame(spark, MEASUREMENTS, [(at(minute), 1, 0.0) for minute in range(0, 600, 20)]))
+    upsert(table, frame(spark, MEASUREMENTS, [(at(500), 1, 7.0)]))
+    before = set(table.folders)
+
+    upsert(table, frame(spark, MEASUREMENTS, [(at(80), 1, 9.0), (at(590), 1, 8.0)]))
+
+    assert rows_of(table.layout.read([*before - set(table.folders)]), "datetime") == [(at(60),), (at(80),), (at(100),)]
+    assert rows_of(table.read().where("temperature > 0"), "datetime") == [(at(80),), (at(500),), (at(590),)]
+    assert table.read().count() == 31
+
+
 def test_a_keyed_update_too_large_to_broadcast_does_not_shuffle_the_stored_rows(spark, fleet, monkeypatch):
     plans, write, before = [], Layout.write, set(fleet.folders)
     monkeypatch.setattr("fleetpulse.runtime.BROADCAST_ROWS", 0)
