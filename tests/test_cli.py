@@ -4,11 +4,13 @@ import pytest
 
 from fleetpulse.cli import main
 from fleetpulse.jobs.bookkeeping import LOGGED_REJECTS
+from fleetpulse.jobs.convert import conversion_summary
 from fleetpulse.jobs.dashboards import GAUGE_PANELS, SPECTRUM_PANEL
 from fleetpulse.plans.catalog import all_queries
 from fleetpulse.schemas import MEASUREMENTS
+from fleetpulse.streaming.live_fleet import FLEET_STATUS
 from fleetpulse.streaming.minutes import ACTIVE_DEVICES
-from tests.support import at, put_file, rows_of, sample_lines
+from tests.support import at, frame, put_file, rows_of, sample_lines
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):
@@ -82,3 +84,21 @@ def test_from_an_empty_store_to_a_dashboard(spark, store, tmp_path):
     assert rows_of(store[SPECTRUM_PANEL].read(), "freq", "chan_0") == [(250, 2)]
     chart = spark.read.parquet(str(tmp_path / "chart"))
     assert rows_of(chart, "du_id", "temperature") == [(1, 4), (1, 6), (2, None), (2, None)]
+
+
+def test_converting_compacting_and_catching_up_after_a_load_by_hand(spark, store, tmp_path):
+    """The files, one of them torn, are made up for the test."""
+    put_file(tmp_path / "in" / "SITE1_MD_a-10s-1", sample_lines((1, at(0), 4.0), (1, at(4), 6.0)))
+    put_file(tmp_path / "in" / "torn", b"{")
+    run("setup", store.root, "--buckets", 2)
+    run("convert", tmp_path / "in", store.root)
+    run("backfill", tmp_path / "in", store.root, "--live")
+    assert rows_of(store[FLEET_STATUS].read(), "n_rows", "total_uptime", "closed_alerts") == [(2, 240, 1)]
+    store[MEASUREMENTS].append(frame(spark, MEASUREMENTS, [(at(2), 1)]))
+
+    run("catch-up", store.root)
+    run("compact", store.root)
+
+    assert rows_of(store[FLEET_STATUS].read(), "n_rows", "total_uptime", "closed_alerts") == [(3, 360, 0)]
+    assert (store.buckets, len(store[MEASUREMENTS].folders), store[MEASUREMENTS].read().count()) == (2, 1, 3)
+    assert rows_of(conversion_summary(store), "corrupt", "events") == [(False, 2), (True, 0)]
