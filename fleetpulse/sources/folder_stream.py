@@ -10,6 +10,7 @@ Only the listing is made centrally. Tasks read the contents, in partitions of ab
 """
 
 import json
+import logging
 import time
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
@@ -48,6 +49,10 @@ _LISTING = pa.schema({"path": pa.string(), "length": pa.int64(), "file_time": pa
 Delivery = tuple[str, int, int]
 
 
+class FolderAway(OSError):
+    """The watched folder cannot be listed, as when a network mount has dropped."""
+
+
 class Journal:
     """The saved listings, and the tasks' notes on files that they could not read."""
 
@@ -81,15 +86,15 @@ class Journal:
         while self._saved_here and self._saved_here[0] < number:
             self.listings.system.delete_file(self.listings.location(f"{self._saved_here.pop(0):012d}"))
 
-    def note_unread(self, delivery: Delivery, shown: int) -> None:
-        self._publish(self.notes, f"{uuid4().hex}.json", json.dumps([delivery, shown]).encode())
+    def note_unread(self, shown: Mapping[Delivery, int]) -> None:
+        self._publish(self.notes, f"{uuid4().hex}.json", json.dumps(list(shown.items())).encode())
 
     def unread(self) -> set[tuple[Delivery, int]]:
         for path in self.notes.listing().keys() - self._noted.keys():
             if path.endswith(".json"):
                 with self.notes.open(path) as note:
                     self._noted[path] = json.load(note)
-        return {(tuple(delivery), shown) for delivery, shown in self._noted.values()}
+        return {(tuple(delivery), shown) for note in self._noted.values() for delivery, shown in note}
 
     @staticmethod
     def _publish(folder: RawFolder, name: str, content: bytes) -> None:
@@ -108,6 +113,7 @@ class FolderReader(DataSourceStreamReader):
         self.folder, self.journal = RawFolder.at(options["folder"]), Journal(options["journal"])
         self.settle_seconds, self.drained = float(options["settle_seconds"]), options.get("drained") == "true"
         self.most_bytes, self.bytes_per_task = int(options["most_bytes"]), int(options["bytes_per_task"])
+        self._has_listed = False
 
     @cached_property
     def _shown(self) -> dict[Delivery, int]:
@@ -117,6 +123,16 @@ class FolderReader(DataSourceStreamReader):
         return {"listing": 0}
 
     def latestOffset(self) -> dict:
+        try:
+            self._save_changes()
+        except FolderAway as error:
+            if not self._has_listed:
+                raise
+            logging.getLogger(__name__).warning("%s; waiting for it to return", error)
+        self._has_listed = True
+        return {"listing": self.journal.latest}
+
+    def _save_changes(self) -> None:
         lying = self._visible()
         known = {one: shown for one, shown in self._shown.items() if one in lying and not self.drained}
         mended = {one for one, shown in self.journal.unread() if known.get(one) == shown and self._opens(one[0])}
@@ -126,7 +142,6 @@ class FolderReader(DataSourceStreamReader):
         if new or len(known) < len(self._shown):
             self._shown = known | dict.fromkeys(new, self.journal.latest + 1)
             self.journal.save(self._shown)
-        return {"listing": self.journal.latest}
 
     def partitions(self, start: dict, end: dict) -> list[Files]:
         tasks, room = [], 0
@@ -141,28 +156,33 @@ class FolderReader(DataSourceStreamReader):
         return tasks
 
     def read(self, partition: Files) -> Iterator[pa.RecordBatch]:
-        rows = []
-        for delivery, shown in partition.shown.items():
-            path, length, _ = delivery
-            row = dict(zip(_LISTING.names, delivery))
-            try:
-                with self.folder.open(path) as file:
-                    row["content"] = file.read(length) if length <= self.most_bytes else None
-                if row["content"] is None or self.folder.version(path) == delivery[1:]:
-                    rows.append(row)
-            except FileNotFoundError:
-                continue
-            except OSError as error:
-                self.journal.note_unread(delivery, shown)
-                rows.append(row | {"content": None, "error": f"{UNREADABLE}{error}"})
+        """A task may see the folder later than the listing did, so whatever it misses is noted for another try."""
+        rows = {delivery: row for delivery in partition.shown if (row := self._row(delivery))}
+        unread = {one: shown for one, shown in partition.shown.items() if one not in rows or "error" in rows[one]}
+        if unread and not self.drained:
+            self.journal.note_unread(unread)
         if rows:
-            yield pa.RecordBatch.from_pylist(rows, _COLUMNS)
+            yield pa.RecordBatch.from_pylist(list(rows.values()), _COLUMNS)
 
     def commit(self, end: dict) -> None:
         self.journal.forget_before(end["listing"])
 
+    def _row(self, delivery: Delivery) -> dict | None:
+        """The delivery with its content or an error; nothing if it is gone or replaced."""
+        (path, length, _), row = delivery, dict(zip(_LISTING.names, delivery))
+        try:
+            with self.folder.open(path) as file:
+                row["content"] = file.read(length) if length <= self.most_bytes else None
+            return row if row["content"] is None or self.folder.version(path) == delivery[1:] else None
+        except OSError as error:
+            is_gone = isinstance(error, FileNotFoundError) and self.folder.exists()
+            return None if is_gone else row | {"content": None, "error": f"{UNREADABLE}{error}"}
+
     def _visible(self) -> set[Delivery]:
-        listing = self.folder.listing().items()
+        try:
+            listing = self.folder.listing().items()
+        except OSError as error:
+            raise FolderAway(f"cannot list {self.folder.path}: {error}") from error
         return {(path, *version) for path, version in listing if not path.rpartition("/")[2].startswith(".")}
 
     def _opens(self, path: str) -> bool:
@@ -199,8 +219,9 @@ def stream_folder(
 
     Every delivery comes once, whatever its name, age or size; only names with a leading dot are passed over.
     A path comes again when its time or size has changed and then stayed the same for `settle`. A file that
-    is gone or replaced before it is read gives no row. One that cannot be read gives an `error` instead of
-    content, and comes again once it can. A file beyond `most_bytes` comes without content, for `read_parts`.
+    is gone or replaced before it is read gives no row, unless the next listing still shows it. One that cannot
+    be read gives an `error` instead of content, and comes again once it can. A file beyond `most_bytes` comes
+    without content, for `read_parts`. The folder must be there at the start; if it drops out later, the stream waits.
     If the folder is `drained`, its reader takes away what it has handled, so whatever lies there counts as new.
 
     `journal` is a shared folder that belongs to one streaming query. Keep it with that query's checkpoint.

@@ -8,7 +8,7 @@ from threading import Timer
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from fleetpulse.sources.folder_stream import OPENING_BYTES, FolderReader, stream_folder
+from fleetpulse.sources.folder_stream import OPENING_BYTES, FolderAway, FolderReader, stream_folder
 from fleetpulse.sources.store import Store
 from fleetpulse.streaming.files import FILE_CATALOGUE, catalogue_files
 from tests.support import StoppingStore, at, put_file, rows_of
@@ -128,3 +128,55 @@ def test_a_drained_folder_gives_a_file_that_returns_unseen_with_its_old_time_and
         put_file(tmp_path / "in" / "a", content)
         assert follower.take() == [("a", content)]
         (tmp_path / "in" / "a").rename(tmp_path / content.decode())
+
+
+def test_a_file_that_its_task_did_not_find_comes_again_if_it_still_lies_there(tmp_path):
+    follower, file = Follower(tmp_path), tmp_path / "in" / "a"
+    put_file(file, b"abc")
+    tasks = follower.plan()
+    file.rename(tmp_path / "aside")
+    assert follower.read(tasks) == []
+    (tmp_path / "aside").rename(file)
+
+    assert [follower.take(), follower.take()] == [[("a", b"abc")], []]
+
+
+def test_a_file_whose_task_saw_another_version_comes_again_if_it_is_still_listed(tmp_path):
+    follower, file = Follower(tmp_path), tmp_path / "in" / "a"
+    put_file(file, b"abc")
+    tasks = follower.plan()
+    put_file(file, b"a", modified=at(-1))
+    assert follower.read(tasks) == []
+    put_file(file, b"abc")
+
+    assert [follower.take(), follower.take()] == [[("a", b"abc")], []]
+
+
+def test_a_folder_that_is_away_for_a_while_repeats_no_file(tmp_path):
+    follower = Follower(tmp_path)
+    put_file(tmp_path / "in" / "a", b"1")
+    assert follower.take() == [("a", b"1")]
+    (tmp_path / "in").rename(tmp_path / "away")
+    assert follower.take() == []
+    (tmp_path / "away").rename(tmp_path / "in")
+    put_file(tmp_path / "in" / "b", b"2")
+
+    assert follower.take() == [("b", b"2")]
+
+
+def test_a_folder_that_is_missing_from_the_start_is_an_error(tmp_path):
+    with pytest.raises(FolderAway, match="mistyped"):
+        Follower(tmp_path, folder=f"file:{tmp_path}/mistyped").plan()
+
+
+def test_a_task_that_cannot_reach_the_folder_reports_its_files_in_one_note_and_loses_none(tmp_path):
+    follower = Follower(tmp_path)
+    for name in "ab":
+        put_file(tmp_path / "in" / name, b"1")
+    tasks = follower.plan()
+    (tmp_path / "in").rename(tmp_path / "away")
+    assert follower.read(tasks) == [("a", "unreadable"), ("b", "unreadable")]
+    (tmp_path / "away").rename(tmp_path / "in")
+
+    assert Follower(tmp_path, offset=1).take() == [("a", b"1"), ("b", b"1")]
+    assert len(list((tmp_path / "journal" / "unread").iterdir())) == 1
