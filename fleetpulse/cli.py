@@ -112,11 +112,11 @@ def _absorb(args: argparse.Namespace) -> None:
 
 
 def _uptime(args: argparse.Namespace) -> None:
-    """Give the stored minutes with their uptime, from the index of runs."""
+    """Give the stored minutes with their uptime, or the devices up at one moment, from the index of runs."""
     index = RunIndex(_store(args))
     if not index.table.exists():
         index.catch_up()
-    _deliver(index.uptime(args.period), args)
+    _deliver(index.up_at(args.at) if args.at else index.uptime(args.period), args)
 
 
 def _catch_up(args: argparse.Namespace) -> None:
@@ -205,6 +205,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--stored-tier", action="store_const", const=True, help="read the store's expanded spectra")
 
     chart, served = command("chart", _chart, "store"), command("uptime", _uptime, "store")
+    served.add_argument("--at", type=instant, metavar="TIME", help="a single moment, instead of a period")
     for sub in (query, chart, served, command("status", _status, "store"), command("alerts", _alerts, "store")):
         sub.add_argument("--output", help="write Parquet to this new folder instead of showing the first rows")
 

@@ -4,12 +4,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetpulse.functions.time import DAY, Period
+from fleetpulse.functions.time import DAY, Moment, Period
 from fleetpulse.jobs.dashboards import tiered_panel
 from fleetpulse.jobs.ingest import ingested_minutes
 from fleetpulse.jobs.run_index import RunIndex
 from fleetpulse.jobs.uptime import UPTIME
-from fleetpulse.plans.defaults import NOW
+from fleetpulse.plans.defaults import LAST_30_DAYS, NOW
 from fleetpulse.plans.workspace import store_with
 from fleetpulse.schemas import (
     DEVICES,
@@ -120,6 +120,22 @@ def absorb_late_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return RunIndex(store).compared_with(before)
 
 
+def _absorbed(spark: SparkSession, data_dir: str) -> RunIndex:
+    store = store_with(spark, data_dir, MEASUREMENTS)
+    minutes.absorb_samples(_in_batches(spark, data_dir, RAW_SAMPLES), store).awaitTermination()
+    return RunIndex(store)
+
+
+def served_uptime(spark: SparkSession, data_dir: str, period: Period = LAST_30_DAYS) -> DataFrame:
+    """The stored minutes of a period once late samples are absorbed, with their uptime from the index of runs."""
+    return _absorbed(spark, data_dir).uptime(period)
+
+
+def devices_up_at(spark: SparkSession, data_dir: str, at: Moment = NOW) -> DataFrame:
+    """Which devices were up at a moment and since when, once late samples are absorbed, from the index alone."""
+    return _absorbed(spark, data_dir).up_at(at)
+
+
 def stream_device_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live status row per device with its last known readings."""
     store = store_with(spark, data_dir, DEVICES)

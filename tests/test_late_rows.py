@@ -143,3 +143,18 @@ def test_extending_a_store_that_has_no_index_makes_all_its_uptime_right(spark, s
     store[MEASUREMENTS].overwrite(frame(spark, MEASUREMENTS, stored))
     extend_uptime(store, frame(spark, MEASUREMENTS, added))
     assert rows_of(store[MEASUREMENTS].read(), *FACT_KEY, "uptime") == plain_uptime(stored | added)
+
+
+def test_the_index_alone_tells_which_devices_were_up_at_any_moment(spark, store, tmp_path):
+    """The store holds no measurement. The moments lie before, on, between and weeks after the ticks."""
+    keys, index = set().union(*shuffled_batches(3)), RunIndex(store)
+    index.revise(locate(store[MEASUREMENTS], frame(spark, MEASUREMENTS, keys).select(*FACT_KEY))).commit()
+
+    def expected(moment: datetime) -> list[tuple]:
+        last = max((time for time, _ in keys if time <= moment), default=None)
+        return [row for row in plain_uptime(keys) if row[0] == last]
+
+    for moment in (EPOCH - MINUTE, EPOCH, at(days=-9), at(0), at(seconds=45), at(days=8.5), at(days=20), at(days=99)):
+        assert rows_of(index.up_at(moment), *FACT_KEY, "uptime") == expected(moment)
+    main(["uptime", store.root, "--at", at(2).isoformat(), "--output", str(tmp_path / "up")])
+    assert rows_of(spark.read.parquet(str(tmp_path / "up")), *FACT_KEY, "uptime") == expected(at(2)) != []
