@@ -9,7 +9,7 @@ A term weighs floor(1000 * ln((2N + 2) / (2 df + 1))). `postings` defines terms
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from itertools import count
 from math import ceil
 
@@ -20,10 +20,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
+from fleetpulse.filesystem import Folder, NewFolder
 from fleetpulse.llm.max_score import ShardSearcher
-from fleetpulse.llm.postings import BLOCKS_TYPE, CorpusSize, ShardBuilder, term_counts, terms_of
+from fleetpulse.llm.postings import BLOCKS_TYPE, CorpusSize, ShardBuilder, term_counts
 from fleetpulse.llm.tables import attach_stored, written
 from fleetpulse.runtime import narrowed, shuffled
 
@@ -34,20 +35,16 @@ QUERIES_PER_BLOCK = 1024
 DOCUMENT_LIST = b""
 
 
-def _lengths(texts: pa.Array) -> pa.Array:
-    return pa.array([sum(map(len, terms_of(text.as_py()))) for text in texts], pa.int64())
-
-
 def _counted_terms(texts: pa.Array) -> pa.Array:
     return pa.array([list(term_counts(text.as_py()).items()) for text in texts], pa.map_(pa.binary(), pa.int64()))
 
 
 def _index_shards(
-    batches: Iterable[pa.RecordBatch], corpus: CorpusSize, columns: pa.Schema, postings_per_shard: int
+    batches: Iterable[pa.RecordBatch], columns: pa.Schema, postings_per_shard: int
 ) -> Iterator[pa.RecordBatch]:
     rows = (row for batch in batches for row in zip(batch["id"].to_pylist(), batch["text"]))
     for shard in count(TaskContext.get().partitionId() << 32):
-        builder = ShardBuilder(corpus)
+        builder = ShardBuilder()
         for identifier, text in rows:
             builder.add(identifier, text.as_py())
             if len(builder.terms) >= postings_per_shard:
@@ -61,13 +58,27 @@ def _index_shards(
         yield pa.record_batch([pa.repeat(shard, len(lists)), *lists.columns, pa.nulls(len(lists), listing)], columns)
 
 
-def _search_shard(rows: pa.Table, k: int, columns: pa.Schema) -> pa.Table:
+def _write_segment(docs: DataFrame, folder: str, number: int, postings_per_shard: int) -> None:
+    """Invert rows of (id, text) out of sight, and only then show them as one more segment of the index."""
+    texts = docs.toDF("id", "text").withColumn("text", F.col("text").cast("binary"))
+    documents = f"array<struct<id: {texts.schema['id'].dataType.simpleString()}, length: long>>"
+    schema = StructType.fromDDL(f"shard long, term binary, df long, blocks {BLOCKS_TYPE}, documents {documents}")
+    invert = partial(_index_shards, columns=to_arrow_schema(schema), postings_per_shard=postings_per_shard)
+    draft = NewFolder(docs.sparkSession, folder, "_draft-")
+    try:
+        texts.mapInArrow(invert, schema).write.parquet(draft.path)
+        draft.publish_as(f"segment={number}")
+    finally:
+        draft.discard()
+
+
+def _search_shard(rows: pa.Table, corpus: CorpusSize, k: int, columns: pa.Schema) -> pa.Table:
     """One shard's heaps for one block of queries, from its document list and its lists of their terms."""
     lists = rows.filter(pc.is_valid(rows["blocks"])).combine_chunks()
     if not len(lists):
         return columns.empty_table()
     documents = pc.list_flatten(rows["documents"])
-    searcher = ShardSearcher(lists["blocks"], pc.struct_field(documents, "norm").to_numpy())
+    searcher = ShardSearcher(lists["blocks"], pc.struct_field(documents, "length").to_numpy(), corpus)
 
     askers, asked = pc.list_flatten(lists["askers"]), pc.list_parent_indices(lists["askers"]).to_numpy()
     weights = pc.struct_field(askers, "repeats").to_numpy() * lists["weight"].to_numpy()[asked]
@@ -84,8 +95,13 @@ def _search_shard(rows: pa.Table, k: int, columns: pa.Schema) -> pa.Table:
 
 @dataclass(frozen=True)
 class LexicalIndex:
-    """A Parquet table with one row per shard and term: shard, term, df, blocks and, for DOCUMENT_LIST, documents."""
+    """The index in `folder`, as it was when loaded. Each call of `build` or `add` wrote one segment of it.
 
+    `lists` has one row per shard and term: segment, shard, term, df, blocks and, for DOCUMENT_LIST, documents.
+    """
+
+    folder: str
+    segments: int
     lists: DataFrame
 
     @classmethod
@@ -97,23 +113,49 @@ class LexicalIndex:
         text_col: str = "text",
         postings_per_shard: int = POSTINGS_PER_SHARD,
     ) -> "LexicalIndex":
-        """Index every term of every whole text into the new `folder`, reading `docs` twice.
+        """Index every term of every whole text into the new `folder`, reading `docs` once.
 
         Texts that are null or hold no term are not documents of the index. A repeated row is one more
         document, ids may be null, and other columns are ignored. An empty table gives an empty index.
         """
-        texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
-        lengths = texts.select(F.arrow_udf(_lengths, "long")("text").alias("n"))
-        corpus = CorpusSize(*lengths.agg(F.count_if(F.col("n") > 0), F.sum("n")).first())
-        documents = f"array<struct<id: {texts.schema['id'].dataType.simpleString()}, norm: long>>"
-        schema = StructType.fromDDL(f"shard long, term binary, df long, blocks {BLOCKS_TYPE}, documents {documents}")
-        options = {"corpus": corpus, "columns": to_arrow_schema(schema), "postings_per_shard": postings_per_shard}
-        texts.mapInArrow(partial(_index_shards, **options), schema).write.parquet(folder)
+        if Folder(docs.sparkSession, folder).find("[^_.]*"):
+            raise FileExistsError(f"{folder} is not empty")
+        _write_segment(docs.select(id_col, text_col), folder, 0, postings_per_shard)
         return cls.load(docs.sparkSession, folder)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "LexicalIndex":
-        return cls(spark.read.parquet(folder))
+        if not (paths := [f"{folder}/{name}" for name in Folder(spark, folder).find("segment=*")]):
+            raise FileNotFoundError(f"{folder} holds no index")
+        return cls(folder, len(paths), spark.read.option("basePath", folder).parquet(*paths))
+
+    @property
+    def id_type(self) -> DataType:
+        return self.lists.schema["documents"].dataType.elementType["id"].dataType
+
+    @cached_property
+    def corpus(self) -> CorpusSize:
+        terms = F.aggregate("documents.length", F.lit(0).cast("long"), lambda total, length: total + length)
+        totals = self.lists.where(F.col("term") == DOCUMENT_LIST).agg(F.sum("df"), F.sum(terms)).first()
+        return CorpusSize(*(total or 0 for total in totals))
+
+    def add(
+        self,
+        docs: DataFrame,
+        id_col: str = "doc_id",
+        text_col: str = "text",
+        postings_per_shard: int = POSTINGS_PER_SHARD,
+    ) -> "LexicalIndex":
+        """The index with `docs` added as by `build`. It ranks as if built at once, yet no earlier shard is rewritten.
+
+        The documents appear together or not at all. If the folder has gained a segment since this index
+        was loaded, FileExistsError is raised and nothing changes. A known id makes one more document.
+        """
+        spark, texts = docs.sparkSession, docs.select(id_col, text_col)
+        if texts.schema[0].dataType != self.id_type:
+            raise ValueError(f"{id_col} must be of type {self.id_type.simpleString()}, like the ids in the index")
+        _write_segment(texts, self.folder, self.segments, postings_per_shard)
+        return self.load(spark, self.folder)
 
     def search(
         self,
@@ -133,15 +175,14 @@ class LexicalIndex:
             raise ValueError("k must be positive")
         asked = self._weighted_terms(queries.select(id_col, text_col).toDF("query", "text"), queries_per_block)
         query_type = queries.select(id_col).schema[0].dataType
-        id_type = self.lists.schema["documents"].dataType.elementType["id"].dataType
-        schema = StructType().add("query", query_type).add("doc_id", id_type).add("score", "long")
-        columns = to_arrow_schema(schema)
+        schema = StructType().add("query", query_type).add("doc_id", self.id_type).add("score", "long")
+        corpus, columns = self.corpus, to_arrow_schema(schema)
 
         def search_shard(rows: pa.Table) -> pa.Table:
-            return _search_shard(rows, k, columns)
+            return _search_shard(rows, corpus, k, columns)
 
         wanted = attach_stored(self.lists.drop("df"), asked, "term", spread_by="shard").where("block IS NOT NULL")
-        heaps = wanted.groupBy("shard", "block").applyInArrow(search_shard, schema)
+        heaps = wanted.groupBy("segment", "shard", "block").applyInArrow(search_shard, schema)
         best_first = Window.partitionBy("query").orderBy(F.desc("score"), F.asc_nulls_last("doc_id"))
         ranked = heaps.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
         return ranked.select(F.col("query").alias(id_col), "rank", "doc_id", "score")
@@ -155,9 +196,9 @@ class LexicalIndex:
         in_blocks = terms.groupBy(F.pmod(F.xxhash64("query"), F.lit(blocks)).alias("block"), "term")
         asked = written(in_blocks.agg(F.collect_list(F.struct("query", "repeats")).alias("askers")))
 
-        documents = self.lists.where(F.col("term") == DOCUMENT_LIST).select(F.sum("df")).scalar()
         totals = narrowed(self.lists, asked.select("term")).groupBy("term").agg(F.sum("df").alias("df"))
-        weights = totals.select("term", F.floor(1000 * F.ln((2 * documents + 2) / (2 * totals.df + 1))).alias("weight"))
+        rarity = (2 * self.corpus.documents + 2) / (2 * totals.df + 1)
+        weights = totals.select("term", F.floor(1000 * F.ln(rarity)).alias("weight"))
         heads = asked.select("block", F.lit(DOCUMENT_LIST).alias("term")).distinct()
         weighted = asked.join(shuffled(weights), "term").where("weight > 0")
         return written(weighted.unionByName(heads, allowMissingColumns=True))

@@ -12,25 +12,27 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from fleetpulse.llm.postings import impacts, unpacked
+from fleetpulse.llm.postings import CorpusSize, impacts, rescaled, unpacked
 
 # Windows of documents, and groups of non-essential lists, start this small and grow by this factor.
 FIRST_WINDOW, FIRST_GROUP, GROWTH = 256, 2, 4
 
 
 class ShardSearcher:
-    """Searches the `lists` of blocks over documents with these `norms`, and counts the blocks it has `decompressed`.
+    """Searches the `lists` of blocks over one shard of a `corpus`, and counts the blocks it has `decompressed`.
 
-    All lists are searched at once, through the key `list * len(norms) + document`.
+    All lists are searched at once, through the key `list * len(lengths) + document`.
     """
 
-    def __init__(self, lists: pa.Array, norms: np.ndarray):
-        blocks, lengths = pc.list_flatten(lists), pc.list_value_length(lists).to_numpy()
-        self.norms, self.size, self.decompressed = norms, len(norms), 0
+    def __init__(self, lists: pa.Array, lengths: np.ndarray, corpus: CorpusSize):
+        blocks, n_blocks = pc.list_flatten(lists), pc.list_value_length(lists).to_numpy()
+        self.norms, self.size, self.decompressed = corpus.norms(lengths), len(lengths), 0
         self.data = pc.struct_field(blocks, "data").to_pylist()
-        owners, peaks = np.arange(len(lists)).repeat(lengths), pc.struct_field(blocks, "peak").to_numpy()
+        ratio = (self.norms / CorpusSize.of(lengths).norms(lengths)).min()
+        peaks = rescaled(pc.struct_field(blocks, "peak").to_numpy(), ratio)
+        owners = np.arange(len(lists)).repeat(n_blocks)
         self.last_keys = owners * self.size + pc.struct_field(blocks, "last").to_numpy()
-        self.list_peaks = np.maximum.reduceat(peaks, lengths.cumsum() - lengths)
+        self.list_peaks = np.maximum.reduceat(peaks, n_blocks.cumsum() - n_blocks)
         # A search beyond the last block finds one more, which belongs to no list.
         self.owners, self.peaks = np.append(owners, -1), np.append(peaks, 0)
 

@@ -2,6 +2,9 @@
 
 A list holds a term's (document, frequency) pairs in blocks. Beside its variable-byte data, each block
 states its last document and its greatest impact, which is all that a search needs to pass over it.
+
+Impacts depend on the mean length of a document. A shard states them as if it were the whole corpus, so it
+is built without knowing the others and stays valid as they grow; `rescaled` turns them into true bounds.
 """
 
 from array import array
@@ -47,9 +50,13 @@ class CorpusSize(NamedTuple):
     documents: int
     terms: int
 
-    def norm(self, length: int) -> int:
-        """BM25's length factor with b = 0.25, in percent."""
-        return 75 + 25 * length * self.documents // self.terms
+    @classmethod
+    def of(cls, lengths: np.ndarray) -> "CorpusSize":
+        return cls(len(lengths), int(lengths.sum()))
+
+    def norms(self, lengths: np.ndarray) -> np.ndarray:
+        """BM25's length factors with b = 0.25, in percent. Python's integers keep the products from overflowing."""
+        return (75 + 25 * self.documents * lengths.astype(object) // self.terms).astype(np.int64)
 
 
 def impacts(frequencies: np.ndarray, norms: np.ndarray) -> np.ndarray:
@@ -58,6 +65,12 @@ def impacts(frequencies: np.ndarray, norms: np.ndarray) -> np.ndarray:
     return 10**9 * frequencies // (1000 * frequencies + 12 * norms)
 
 
+def rescaled(peaks: np.ndarray, ratio: float) -> np.ndarray:
+    """Bounds on impacts that were at most `peaks`, once every norm is at least `ratio` times what it was."""
+    least_damping = 1e9 / (peaks + 1) - 1000
+    return np.ceil(1e9 / (1000 + ratio * least_damping)).astype(np.int64)
+
+
 def _packed(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Numbers as groups of seven bits, lowest first, the top bit saying that more follow; and where each starts."""
     sizes = sum(((numbers >> shift) > 0 for shift in (7, 14, 21, 28)), np.ones(len(numbers), np.int8))
@@ -103,23 +116,22 @@ def _blocks(starts: np.ndarray, documents: np.ndarray, frequencies: np.ndarray,
 class ShardBuilder:
     """Gathers documents, and inverts them. They are numbered in the order of their ids, nulls last."""
 
-    def __init__(self, corpus: CorpusSize):
-        self.corpus = corpus
+    def __init__(self):
         self.vocabulary = defaultdict(count().__next__)
         self.terms, self.frequencies = array("i"), array("i")
-        self.ids, self.norms, self.distinct_terms = [], [], []
+        self.ids, self.lengths, self.distinct_terms = [], [], []
 
     def add(self, identifier: object, text: bytes | None) -> None:
         if counts := term_counts(text):
             self.terms.extend(map(self.vocabulary.__getitem__, counts))
             self.frequencies.extend(counts.values())
             self.ids.append(identifier)
-            self.norms.append(self.corpus.norm(counts.total()))
+            self.lengths.append(counts.total())
             self.distinct_terms.append(len(counts))
 
     def inverted(self, id_type: pa.DataType) -> tuple[pa.RecordBatch, pa.RecordBatch]:
-        """The documents as (id, norm), and the lists as (term, df, blocks), sorted by term."""
-        documents = pa.record_batch({"id": pa.array(self.ids, id_type), "norm": self.norms})
+        """The documents as (id, length), and the lists as (term, df, blocks), sorted by term."""
+        documents = pa.record_batch({"id": pa.array(self.ids, id_type), "length": self.lengths})
         vocabulary = pa.array(self.vocabulary.keys(), pa.binary())
         by_id, by_term = pc.sort_indices(documents["id"]).to_numpy(), pc.sort_indices(vocabulary).to_numpy()
         documents = documents.take(by_id)
@@ -130,6 +142,7 @@ class ShardBuilder:
         n_blocks = -(-df // BLOCK)
         first_blocks = np.append(0, n_blocks.cumsum())
         starts = (df.cumsum() - df - first_blocks[:-1] * BLOCK).repeat(n_blocks) + np.arange(first_blocks[-1]) * BLOCK
-        blocks = _blocks(starts, holders[order], np.asarray(self.frequencies)[order], documents["norm"].to_numpy())
+        norms = CorpusSize.of(lengths := documents["length"].to_numpy()).norms(lengths)
+        blocks = _blocks(starts, holders[order], np.asarray(self.frequencies)[order], norms)
         lists = {"term": vocabulary.take(by_term), "df": df, "blocks": pa.ListArray.from_arrays(first_blocks, blocks)}
         return documents, pa.record_batch(lists)

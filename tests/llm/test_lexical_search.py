@@ -9,6 +9,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from fleetpulse.llm.lexical_search import LexicalIndex
 from fleetpulse.llm.max_score import ShardSearcher
@@ -48,16 +49,17 @@ def skewed_text(random: Random, most_words: int) -> str:
 
 
 def inverted(texts: list[bytes]) -> tuple[np.ndarray, pa.RecordBatch]:
-    builder = ShardBuilder(CorpusSize(len(texts), sum(len(text.split()) for text in texts)))
+    builder = ShardBuilder()
     for number, text in enumerate(texts):
         builder.add(number, text)
     documents, lists = builder.inverted(pa.int64())
-    return documents["norm"].to_numpy(), lists
+    return documents["length"].to_numpy(), lists
 
 
 def test_blocks_give_back_large_gaps_and_frequencies_and_state_their_maxima():
     texts = [b"rare " * 3_000_000 + b"all", *[b"all"] * 17_000, b"all " * 200 + b"rare"]
-    norms, lists = inverted(texts)
+    lengths, lists = inverted(texts)
+    norms = CorpusSize.of(lengths).norms(lengths)
     for term, blocks in zip(lists["term"].to_pylist(), lists["blocks"].to_pylist()):
         sources, documents, frequencies = unpacked([block["data"] for block in blocks])
         expected = [(at, text.count(term)) for at, text in enumerate(texts) if term in text]
@@ -72,8 +74,9 @@ def test_pruning_loses_nothing_and_leaves_most_blocks_compressed():
     random = Random(1)
     docs = [(number, skewed_text(random, 60)) for number in range(20_000)]
     queries = [(number, skewed_text(random, 30)) for number in range(12)]
-    norms, lists = inverted([text.encode() for _, text in docs])
-    searcher, places = ShardSearcher(lists["blocks"], norms), {t: at for at, t in enumerate(lists["term"].to_pylist())}
+    lengths, lists = inverted([text.encode() for _, text in docs])
+    searcher = ShardSearcher(lists["blocks"], lengths, CorpusSize.of(lengths))
+    places = {term: at for at, term in enumerate(lists["term"].to_pylist())}
     weights = np.floor(1000 * np.log((2 * len(docs) + 2) / (2 * lists["df"].to_numpy() + 1))).astype(int)
 
     def best(text: str, k: int) -> list[tuple[int, int]]:
@@ -88,6 +91,37 @@ def test_pruning_loses_nothing_and_leaves_most_blocks_compressed():
     assert searcher.decompressed < sum(len(lists["blocks"][places[term]]) for term in terms(docs[0][1])) / 4
 
 
+@pytest.mark.parametrize("corpus", [(10**12, 10**12), (500, 12_000), (10**6, 10**12)], ids=["short", "alike", "long"])
+def test_block_maxima_stay_bounds_whatever_the_rest_of_the_corpus_is_like(corpus):
+    random = Random(3)
+    lengths, lists = inverted([*(skewed_text(random, 60).encode() for _ in range(400)), b"w1 " * 500_000 + b"w2"])
+    searcher = ShardSearcher(lists["blocks"], lengths, CorpusSize(*corpus))
+    blocks, documents, frequencies = unpacked(searcher.data)
+    assert searcher.norms.tolist() == [75 + 25 * length * corpus[0] // corpus[1] for length in lengths.tolist()]
+    assert (impacts(frequencies, searcher.norms[documents]) <= searcher.peaks[blocks]).all()
+
+
+def test_an_index_that_grew_ranks_as_if_built_at_once_and_failed_additions_leave_no_trace(spark, tmp_path):
+    random, folder = Random(4), str(tmp_path / "index")
+    short, long = ([(2 * n + odd, skewed_text(random, most)) for n in range(400)] for odd, most in enumerate((8, 300)))
+    queries = [(number, skewed_text(random, 12)) for number in range(15)]
+    first = LexicalIndex.build(frame(spark, DOCS, []), folder).add(frame(spark, DOCS, short).coalesce(1))
+
+    with pytest.raises(Exception, match="unreadable text"):
+        first.add(frame(spark, DOCS, long).withColumn("text", F.raise_error("unreadable text").cast("string")))
+    with pytest.raises(ValueError, match="bigint"):
+        first.add(frame(spark, "doc_id string, text string", [("a", "w1")]))
+    grown = first.add(frame(spark, DOCS, long).coalesce(1))
+    with pytest.raises(FileExistsError):
+        first.add(frame(spark, DOCS, long))
+    with pytest.raises(FileExistsError):
+        LexicalIndex.build(frame(spark, DOCS, long), folder)
+
+    assert sorted(path.name for path in (tmp_path / "index").iterdir()) == [f"segment={n}" for n in range(3)]
+    assert rows_of(grown.search(frame(spark, QUERIES, queries), 5)) == plain_search(short + long, queries, 5)
+    assert rows_of(first.search(frame(spark, QUERIES, queries), 5)) == plain_search(short, queries, 5)
+
+
 @pytest.mark.parametrize("small", [True, False], ids=["broadcast", "shuffled"])
 def test_search_equals_brute_force_over_many_shards_and_query_blocks(spark, tmp_path, monkeypatch, small):
     if not small:
