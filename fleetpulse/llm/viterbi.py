@@ -8,6 +8,7 @@ priorities, and the best sum would be another tokenisation than the model was tr
 piece relaxes a position only if it may follow the piece before it, which leaves exactly the BPE path.
 """
 
+from itertools import pairwise
 from math import inf
 
 import numpy as np
@@ -69,6 +70,8 @@ class Segmenter:
         self._lengths = np.array([len(piece) or 1 for piece in pieces])
         self._output = np.array(self.automaton.output)
         self._longest_match = np.where(list(map(bool, pieces)), np.arange(len(pieces)), self._output)
+        pairs = {ord(a) << SYMBOL_BITS | ord(b) for piece in vocabulary.ids for a, b in pairwise(piece)}
+        self._joined_pairs = np.array(sorted(pairs), np.int64)
         self._forget()
 
     def _forget(self) -> None:
@@ -80,8 +83,9 @@ class Segmenter:
         """For non-empty words laid end to end: the best piece to end at each character, and whether it is used."""
         if self._steps.size + self._neighbours.size > MOST_REMEMBERED:
             self._forget()
-        stops, is_long = lengths.cumsum(), lengths > LONGEST_IN_ARRAYS
-        starts = stops - lengths
+        stops = self._part_ends(symbols, lengths)
+        starts = stops - np.diff(stops, prepend=0)
+        is_long = stops - starts > LONGEST_IN_ARRAYS
         last = self._relax_together(symbols, starts[~is_long], stops[~is_long])
         for start, stop in zip(starts[is_long], stops[is_long]):
             last[start:stop] = self._relax_alone(symbols[start:stop].tolist())
@@ -93,6 +97,19 @@ class Segmenter:
             ends, starts = ends[ends >= starts], starts[ends >= starts]
         return last, on_path
 
+    def _part_ends(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Where the words end, and where long ones fall apart between two characters that no piece joins.
+
+        Every path passes such a place, so the parts can be solved side by side. Text without spaces has many.
+        """
+        stops = lengths.cumsum()
+        inside = np.flatnonzero((lengths > LONGEST_IN_ARRAYS).repeat(lengths)[:-1])
+        pairs = symbols[inside].astype(np.int64) << SYMBOL_BITS | symbols[inside + 1]
+        apart = self._joined_pairs.searchsorted(pairs, "left") == self._joined_pairs.searchsorted(pairs, "right")
+        is_end = np.zeros(len(symbols) + 1, bool)
+        is_end[stops] = is_end[inside[apart] + 1] = True
+        return np.flatnonzero(is_end)
+
     def _relax_together(self, symbols: np.ndarray, positions: np.ndarray, stops: np.ndarray) -> np.ndarray:
         best, last = np.full(len(symbols), -inf), np.full(len(symbols), UNKNOWN)
         states, depth = np.full(len(positions), ROOT), 1

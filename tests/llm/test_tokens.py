@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
-from fleetpulse.llm.piece_codec import PieceCodec
+from fleetpulse.llm.piece_codec import PieceCodec, _Encoder
 from fleetpulse.llm.queries import piece_round_trip, token_counts
 from fleetpulse.llm.token_counts import CHUNK, count_tokens
 from fleetpulse.llm.transducer import CountingTransducer
-from fleetpulse.llm.viterbi import PieceAutomaton
+from fleetpulse.llm.viterbi import PieceAutomaton, Segmenter
 from fleetpulse.llm.vocabulary import read_model
 from tests.llm.support import DOCS, ODD_TEXTS, frame, write_table
 from tests.support import rows_of
@@ -66,6 +66,14 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(spark, library, corpus):
     assert [row[1:] for row in found] == [(library.encode(text), "▁" not in text) for text in texts]
 
 
+def test_text_without_spaces_is_cut_in_arrays_and_as_by_the_library(library, transducer, monkeypatch):
+    monkeypatch.delattr(Segmenter, "_relax_alone")
+    random, pieces = Random(2), [piece for piece in transducer.vocabulary.ids if " " not in piece]
+    ideographs = [chr(code) for code in range(0x4E00, 0x5E00)]
+    texts = ["".join(random.choices(source, k=3000)) for source in (ideographs, ideographs + pieces)]
+    assert _Encoder(read_model()).encode(pa.array(texts, pa.binary())).to_pylist() == library.encode(texts)
+
+
 def test_counts_equal_the_librarys(spark, library, corpus):
     folder, texts = corpus
     expected = [(len(text.encode()), len(ids), len(ids) > 4096) for text, ids in zip(texts, library.encode(texts))]
