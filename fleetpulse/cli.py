@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetpulse.functions.time import Period, instant
 from fleetpulse.jobs import bookkeeping, convert, dashboards, folders, maintenance, migration, setup, uptime
 from fleetpulse.jobs.ingest import Follower
-from fleetpulse.jobs.run_index import RunIndex
+from fleetpulse.jobs.run_index import RUN_INDEX, RunIndex, follow_runs
 from fleetpulse.operators.files import DEFAULT_RULES, WatchRules
 from fleetpulse.operators.uptime import DEFAULT_START
 from fleetpulse.plans.catalog import all_queries
@@ -48,8 +48,10 @@ def _decoder(args: argparse.Namespace) -> Decoder:
 
 
 def _followers(args: argparse.Namespace) -> Sequence[Follower]:
-    """A store that has live figures keeps them, whether or not they are asked for again."""
-    return (follow_fleet, follow_spectra) if args.live or _store(args)[FLEET_STATUS].exists() else ()
+    """A store that has live figures or an index of runs keeps them, whether or not they are asked for again."""
+    if args.live or _store(args)[FLEET_STATUS].exists():
+        return follow_fleet, follow_spectra
+    return (follow_runs,) if _store(args)[RUN_INDEX].exists() else ()
 
 
 def _run(args: argparse.Namespace) -> Run:
@@ -83,11 +85,16 @@ def _setup(args: argparse.Namespace) -> None:
     store = Store(_session(), args.store, args.buckets)
     given = CORE_TABLES if args.tables else ()
     setup.set_up_store(store, {one.name: read_table(store.spark, args.tables, one, missing_ok=True) for one in given})
+    if given and store[RUN_INDEX].exists():
+        _catch_up(args)
 
 
 def _import_sql(args: argparse.Namespace) -> None:
     """Load registry seeds and plain database dumps, each whole or not at all."""
-    if refusals := migration.import_scripts(_store(args), args.scripts):
+    refusals = migration.import_scripts(store := _store(args), args.scripts)
+    if store[RUN_INDEX].exists():
+        _catch_up(args)
+    if refusals:
         raise SystemExit("\n".join(f"{path} refused: {reason}" for path, reason in refusals.items()))
 
 
@@ -108,7 +115,9 @@ def _watch(args: argparse.Namespace) -> None:
 
 def _absorb(args: argparse.Namespace) -> None:
     """Follow a table of converted samples, merging them into the minutes and keeping the index of runs current."""
-    absorb_samples(stream_table(_session(), args.tables, RAW_SAMPLES), _store(args), _run(args)).awaitTermination()
+    store = _store(args)
+    follow = follow_fleet if store[FLEET_STATUS].exists() else follow_runs
+    absorb_samples(stream_table(store.spark, args.tables, RAW_SAMPLES), store, _run(args), follow).awaitTermination()
 
 
 def _uptime(args: argparse.Namespace) -> None:

@@ -20,7 +20,7 @@ from fleetpulse.sources.layout import Layout, date_of
 from fleetpulse.sources.store import Store
 from fleetpulse.streaming.live_fleet import FLEET_STATUS, follow_fleet
 from fleetpulse.streaming.minutes import absorb_samples
-from tests.support import Feed, Stopped, StoppingStore, at, frame, rows_of, side_by_side
+from tests.support import Feed, Stopped, StoppingStore, at, frame, put_file, rows_of, sample_lines, side_by_side
 
 Key = tuple[datetime, int]
 
@@ -158,3 +158,26 @@ def test_the_index_alone_tells_which_devices_were_up_at_any_moment(spark, store,
         assert rows_of(index.up_at(moment), *FACT_KEY, "uptime") == expected(moment)
     main(["uptime", store.root, "--at", at(2).isoformat(), "--output", str(tmp_path / "up")])
     assert rows_of(spark.read.parquet(str(tmp_path / "up")), *FACT_KEY, "uptime") == expected(at(2)) != []
+
+
+def test_files_and_scripts_loaded_later_reach_an_index_that_exists(spark, store, tmp_path):
+    """The file and the script are made up for the test. Each makes a tick that breaks the other device's run."""
+    keys = {(at(2 * step), du_id) for step in range(4) for du_id in (1, 2)}
+    RunIndex(store).revise(arrive(store, keys)).commit()
+    put_file(tmp_path / "in" / "SITE1_MD_st1-10s-1", sample_lines((1, at(1), 20.0), (1, at(9), 20.0)))
+    (tmp_path / "more.sql").write_text("INSERT INTO mesures (datetime, du_id) VALUES ('2024-01-01 00:03:00+00', 2);")
+
+    main(["backfill", str(tmp_path / "in"), store.root])
+    keys |= {(at(1), 1), (at(9), 1)}
+    assert rows_of(RunIndex(store).uptime(), *FACT_KEY, "uptime") == plain_uptime(keys)
+
+    main(["import-sql", store.root, str(tmp_path / "more.sql")])
+    assert rows_of(RunIndex(store).uptime(), *FACT_KEY, "uptime") == plain_uptime(keys | {(at(3), 2)})
+
+
+def test_absorbing_into_a_store_with_live_figures_keeps_them(store, tmp_path):
+    keys = {(at(2 * step), du_id) for step in range(4) for du_id in (1, 2)}
+    follow_fleet(store, arrive(store, keys))
+    Feed(tmp_path, RAW_SAMPLES, absorb_samples, store).add([("a", 0, 1, at(3), *[None] * 6, at(9))])
+    main(["absorb", str(tmp_path), store.root, "--once"])
+    assert_live_figures(store, keys | {(at(3), 1)})

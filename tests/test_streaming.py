@@ -13,6 +13,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from fleetpulse.functions.time import HOUR, SECOND
+from fleetpulse.jobs.changes import missing
 from fleetpulse.jobs.dashboards import tiered_panel
 from fleetpulse.jobs.ingest import ingested_minutes
 from fleetpulse.jobs.maintenance import compact
@@ -212,6 +213,23 @@ def test_only_rows_behind_the_watermark_are_looked_up_among_the_stored_hours(sto
     assert rows_of(store[minutes.ACTIVE_DEVICES].read()) == [(at(0), 3), (at(600), 2)]
 
 
+def test_a_clock_set_ahead_makes_nobody_late_and_its_hour_counts_once_when_it_comes(store, tmp_path, monkeypatch):
+    feed, looked_up = Feed(tmp_path, MEASUREMENTS, partial(minutes.count_active_devices, now=at(5)), store), []
+
+    def noting(table, rows):
+        looked_up.extend(rows_of(rows, "time", "du_id"))
+        return missing(table, rows)
+
+    feed.add([(at(0), 1), (at(days=900), 2)]).run()
+    monkeypatch.setattr(minutes, "missing", noting)
+    feed.add([(at(1), 1), (at(1), 3)]).run()
+    feed.job = partial(minutes.count_active_devices, now=at(5, days=900))
+    feed.add([(at(1, days=900), 1), (at(1, days=900), 2)]).run()
+
+    assert looked_up == [(at(days=900), 2)]
+    assert rows_of(store[minutes.ACTIVE_DEVICES].read()) == [(at(0), 2), (at(days=900), 2)]
+
+
 def test_a_file_no_longer_polled_leaves_the_state_and_is_judged_by_its_first_clock(store, tmp_path):
     def polls(path: str, *seconds: float) -> list[tuple]:
         return [(path, at(seconds=second), 7) for second in seconds]
