@@ -12,10 +12,10 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetpulse.llm.byte_network import CHUNK, descend, initial_weights, probabilities
+from fleetpulse.llm.byte_network import CHUNK, SIZES, descend, initial_weights, probabilities
 from fleetpulse.llm.tables import written
 from fleetpulse.llm.workers import portions
 from fleetpulse.runtime import broadcast_if_small, shuffled, spread, staged
@@ -50,7 +50,7 @@ def _averaged_round(examples: DataFrame, weights: np.ndarray, rate: float, seed:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The weights of the network, as one vector that `numpy.save` can keep."""
+    """The weights of the network, as one vector."""
 
     weights: np.ndarray
 
@@ -89,6 +89,17 @@ class QualityModel:
                 weights = _averaged_round(examples, weights, LEARNING_RATE * (1 - done / rounds), seed + done)
         return cls(weights)
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the weights to a new `folder`, so that other jobs can score corpora that have no labels."""
+        spark.createDataFrame(pa.table({"weights": [self.weights]})).write.parquet(folder)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "QualityModel":
+        weights = pc.list_flatten(spark.read.parquet(folder).select("weights").toArrow()["weights"]).to_numpy()
+        if len(weights) != sum(SIZES):
+            raise ValueError(f"{folder} holds {len(weights)} weights, but the network has {sum(SIZES)}")
+        return cls(weights)
+
     def score(self, text: Column) -> Column:
         """The probability of label 1 for a whole text of any length or encoding. A null text scores as an empty one."""
         weights = self.weights
@@ -108,3 +119,36 @@ def keep_good(
 ) -> DataFrame:
     """The rows, unchanged and repeats included, whose text reaches `least_score`. An empty table stays empty."""
     return docs.where(model.score(F.col(text_col)) >= least_score)
+
+
+def threshold_report(
+    docs: DataFrame,
+    labels: DataFrame,
+    model: QualityModel,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    label_col: str = "quality",
+    steps: int = 100,
+) -> DataFrame:
+    """What `keep_good` would keep at each `least_score` from 0 to 1, from one pass over all texts.
+
+    The columns count the kept `documents`, their `bytes`, and those of them that `labels` call `good` or `bad`.
+    Give labels that the model has not learned from. An id is good if the mean of its labels is at least a half.
+    Repeated rows all count, a null text is empty, and a null id or label marks nothing. Other columns are
+    ignored, and an empty table gives zeros.
+    """
+    nearest, text = F.round(F.col("score") * steps), F.col(text_col)
+    step = (nearest - (F.col("score") < nearest / steps).cast("int")).cast("long").alias("step")
+    scored = docs.select(F.col(id_col), model.score(text), F.octet_length(text)).toDF("id", "score", "bytes")
+    per_id = scored.groupBy("id", step).agg(F.count("*").alias("documents"), F.sum("bytes").alias("bytes"))
+    marks = labels.select(id_col, label_col).toDF("id", "label")
+    verdicts = marks.groupBy("id").agg(F.expr("avg(nanvl(double(label), NULL)) >= 0.5 AS is_good"))
+    marked = per_id.join(shuffled(verdicts), "id", "left").withColumns(
+        {"good": F.expr("IF(is_good, documents, 0)"), "bad": F.expr("IF(NOT is_good, documents, 0)")}
+    )
+
+    totals, every_step = ("documents", "bytes", "good", "bad"), docs.sparkSession.range(steps + 1).toDF("step")
+    histogram = marked.unionByName(every_step, allowMissingColumns=True).groupBy("step").sum(*totals)
+    from_the_top = Window.orderBy(F.desc("step"))
+    kept = (F.zeroifnull(F.sum(name).over(from_the_top)).alias(name) for name in totals)
+    return histogram.toDF("step", *totals).select((F.col("step") / steps).alias("least_score"), *kept)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetpulse.llm import byte_network as network
-from fleetpulse.llm.quality import QualityModel, keep_good
+from fleetpulse.llm.quality import QualityModel, keep_good, threshold_report
 from fleetpulse.llm.queries import quality_scores
 from tests.llm.support import DOCS, ODD_TEXTS, frame, prose, write_table
 from tests.support import rows_of
@@ -90,6 +90,33 @@ def test_without_examples_every_text_scores_a_half(spark):
     assert set(rows_of(docs.select(model.score(F.col("text"))))) == {(0.5,)}
 
 
+def test_a_saved_model_comes_back_exactly_and_one_of_another_shape_is_refused(spark, tmp_path):
+    QualityModel(random_weights()).save(spark, str(tmp_path / "whole"))
+    QualityModel(random_weights()[:9]).save(spark, str(tmp_path / "short"))
+    assert np.array_equal(QualityModel.load(spark, str(tmp_path / "whole")).weights, random_weights())
+    with pytest.raises(ValueError, match="9 weights"):
+        QualityModel.load(spark, str(tmp_path / "short"))
+
+
+@pytest.mark.parametrize("weights", [random_weights(), network.initial_weights(0)], ids=["spread", "all on a step"])
+def test_the_report_counts_what_each_threshold_keeps(spark, weights):
+    rows, marks = labelled_corpus(40)
+    rows += [rows[1], (None, rows[2][1]), *enumerate(ODD_TEXTS, 100), (200, "long " * 100_000)]
+    labels, verdicts = frame(spark, LABELS, [*marks[:30], marks[0], (None, 1), (31, None), (999, 0)]), dict(marks[:30])
+    texts = [(text or "").encode() for _, text in rows]
+    scored = [*zip(network.probabilities(weights, texts), map(len, texts), (verdicts.get(row[0]) for row in rows))]
+
+    def kept_at(least: float) -> tuple:
+        kept = [(1, size, good == 1, good == 0) for score, size, good in scored if score >= least]
+        return least, *map(sum, zip((0, 0, 0, 0), *kept))
+
+    def report(some: list[tuple]) -> list[tuple]:
+        return rows_of(threshold_report(frame(spark, DOCS, some), labels, QualityModel(weights)))
+
+    assert report(rows) == [kept_at(step / 100) for step in range(101)]
+    assert report([]) == [(step / 100, 0, 0, 0, 0) for step in range(101)]
+
+
 def test_held_out_labels_and_the_order_of_rows_do_not_reach_the_scores(spark, tmp_path_factory):
     rows, marks = labelled_corpus(40)
     flipped = [(number, 1 - good if crc32(str(number).encode()) % 5 == 0 else good) for number, good in marks]
