@@ -4,7 +4,8 @@ An offset is the number of a listing. Whenever the folder has changed, the sourc
 there in its journal, each file with the number of the listing that first showed it. A micro-batch is
 the files first shown between two offsets, so neither names nor clocks decide what is new, and a batch
 that is repeated after a stop holds the same files. The journal forgets a file once it has gone: it
-grows with the folder, not with its history.
+grows with the folder, not with its history. Only an empty listing makes it forget nothing, because a
+mount that has dropped leaves an empty folder behind.
 
 Only the listing is made centrally. Tasks read the contents, in partitions of about equal bytes.
 """
@@ -133,7 +134,8 @@ class FolderReader(DataSourceStreamReader):
         return {"listing": self.journal.latest}
 
     def _save_changes(self) -> None:
-        lying = self._visible()
+        if not (lying := self._visible()) and not self.drained:
+            return
         known = {one: shown for one, shown in self._shown.items() if one in lying and not self.drained}
         mended = {one for one, shown in self.journal.unread() if known.get(one) == shown and self._opens(one[0])}
         if (new := lying - known.keys() | mended) and self.settle_seconds:
@@ -221,7 +223,8 @@ def stream_folder(
     A path comes again when its time or size has changed and then stayed the same for `settle`. A file that
     is gone or replaced before it is read gives no row, unless the next listing still shows it. One that cannot
     be read gives an `error` instead of content, and comes again once it can. A file beyond `most_bytes` comes
-    without content, for `read_parts`. The folder must be there at the start; if it drops out later, the stream waits.
+    without content, for `read_parts`. The folder must be there at the start. If it drops out later, or looks
+    empty for a while, the stream waits, and the files that return with it do not come again.
     If the folder is `drained`, its reader takes away what it has handled, so whatever lies there counts as new.
 
     `journal` is a shared folder that belongs to one streaming query. Keep it with that query's checkpoint.

@@ -164,6 +164,23 @@ def test_a_folder_that_is_away_for_a_while_repeats_no_file(tmp_path):
     assert follower.take() == [("b", b"2")]
 
 
+def test_a_dropped_mount_that_leaves_an_empty_folder_repeats_no_file_even_across_a_restart(tmp_path):
+    follower, inbox = Follower(tmp_path), tmp_path / "in"
+    put_file(inbox / "read", b"1")
+    assert follower.take() == [("read", b"1")]
+    put_file(inbox / "listed", b"2")
+    tasks = follower.plan()
+    inbox.rename(tmp_path / "away")
+    inbox.mkdir()
+    assert [follower.read(tasks), follower.take()] == [[], []]
+
+    restarted = Follower(tmp_path, offset=follower.offset["listing"])
+    assert restarted.take() == []
+    (tmp_path / "away").replace(inbox)
+
+    assert [restarted.take(), restarted.take()] == [[("listed", b"2")], []]
+
+
 def test_a_folder_that_is_missing_from_the_start_is_an_error(tmp_path):
     with pytest.raises(FolderAway, match="mistyped"):
         Follower(tmp_path, folder=f"file:{tmp_path}/mistyped").plan()
