@@ -80,6 +80,19 @@ def test_sql_functions_agree_with_the_operators(spark, keys, history):
         assert_same(spark.sql(f"SELECT * FROM {call}"), expected)
 
 
+def test_an_hour_crowded_with_ticks_costs_the_sql_function_only_its_rows(spark):
+    """Each device has three ticks of its own. A copy of all ticks for every device would take 240 GB."""
+    stamps = f"timestamp_micros({micros(at(0))} + 1000 * id) AS datetime"
+    crowd = spark.range(300_000).selectExpr(stamps, "id div 3 AS du_id", "IF(id % 6 = 2, NULL, 1D) AS temperature")
+    frame(spark, MEASUREMENTS, []).unionByName(crowd, allowMissingColumns=True).createOrReplaceTempView("minutes")
+    register_uptime_functions(spark, "minutes")
+
+    found = spark.sql(f"SELECT * FROM uptime_in_range(TIMESTAMP '{at(0)}', TIMESTAMP '{at(60)}')")
+
+    expected = [(Decimal("0.001"), 49_999), (Decimal("0.002"), 50_000), (Decimal("60.001"), 1)]
+    assert rows_of(found.groupBy("uptime_seconds").count()) == expected
+
+
 @settings(max_examples=6, deadline=None, derandomize=True, database=None)
 @given(cells=st.sets(st.tuples(st.integers(0, 9), st.integers(1, 3)), min_size=12), data=st.data())
 def test_continuing_from_a_stored_tick_equals_a_full_recomputation(spark, cells, data):
