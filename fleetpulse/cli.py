@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetpulse.functions.time import Period, instant
 from fleetpulse.jobs import bookkeeping, convert, dashboards, folders, maintenance, migration, setup, uptime
+from fleetpulse.jobs.changes import locate
 from fleetpulse.jobs.ingest import Follower
 from fleetpulse.jobs.run_index import RUN_INDEX, RunIndex, follow_runs
 from fleetpulse.operators.files import DEFAULT_RULES, WatchRules
 from fleetpulse.operators.uptime import DEFAULT_START
 from fleetpulse.plans.catalog import all_queries
-from fleetpulse.schemas import CORE_TABLES, RAW_SAMPLES
+from fleetpulse.schemas import CORE_TABLES, FACT_KEY, MEASUREMENTS, RAW_SAMPLES
 from fleetpulse.session import build_session
 from fleetpulse.sources.decoders import JSON_LINES, Decoder, program_decoder
 from fleetpulse.sources.folders import read_log_folder, read_registry_batch
@@ -54,6 +55,17 @@ def _followers(args: argparse.Namespace) -> Sequence[Follower]:
     return (follow_runs,) if _store(args)[RUN_INDEX].exists() else ()
 
 
+def _uptime_follower(store: Store) -> Follower:
+    return follow_fleet if store[FLEET_STATUS].exists() else follow_runs
+
+
+def _index(args: argparse.Namespace) -> RunIndex:
+    """The store's index of runs, which is built on first use."""
+    if not (index := RunIndex(_store(args))).table.exists():
+        index.catch_up()
+    return index
+
+
 def _run(args: argparse.Namespace) -> Run:
     return Run(args.restart_state, None if args.once else timedelta(seconds=args.interval))
 
@@ -115,23 +127,33 @@ def _watch(args: argparse.Namespace) -> None:
 
 def _absorb(args: argparse.Namespace) -> None:
     """Follow a table of converted samples, merging them into the minutes and keeping the index of runs current."""
-    store = _store(args)
-    follow = follow_fleet if store[FLEET_STATUS].exists() else follow_runs
-    absorb_samples(stream_table(store.spark, args.tables, RAW_SAMPLES), store, _run(args), follow).awaitTermination()
+    store, samples = _store(args), stream_table(_session(), args.tables, RAW_SAMPLES)
+    absorb_samples(samples, store, _run(args), _uptime_follower(store)).awaitTermination()
 
 
 def _uptime(args: argparse.Namespace) -> None:
     """Give the stored minutes with their uptime, or the devices up at one moment, from the index of runs."""
-    index = RunIndex(_store(args))
-    if not index.table.exists():
-        index.catch_up()
+    index = _index(args)
     _deliver(index.up_at(args.at) if args.at else index.uptime(args.period), args)
 
 
+def _coverage(args: argparse.Namespace) -> None:
+    """Give each device's runs, dropouts and share of the ticks, from the index of runs alone."""
+    _deliver(_index(args).coverage(args.period), args)
+
+
+def _unindexed(args: argparse.Namespace) -> None:
+    """List the stored minutes that the index of runs lacks. If there are any, run catch-up."""
+    _deliver(RunIndex(_store(args)).unindexed(args.period), args)
+
+
 def _catch_up(args: argparse.Namespace) -> None:
     """Take rows that were loaded in another way into the index of runs and, if there are any, the live figures."""
     store = _store(args)
-    if store[FLEET_STATUS].exists():
+    if period := getattr(args, "period", None):
+        table = store[MEASUREMENTS]
+        _uptime_follower(store)(store, locate(table, table.scan(period).select(*FACT_KEY)))
+    elif store[FLEET_STATUS].exists():
         follow_fleet(store, everything=True)
     else:
         RunIndex(store).catch_up()
@@ -215,14 +237,14 @@ def _parser() -> argparse.ArgumentParser:
 
     chart, served = command("chart", _chart, "store"), command("uptime", _uptime, "store")
     served.add_argument("--at", type=instant, metavar="TIME", help="a single moment, instead of a period")
-    for sub in (query, chart, served, command("status", _status, "store"), command("alerts", _alerts, "store")):
+    reports = (query, chart, served, command("coverage", _coverage, "store"), command("unindexed", _unindexed, "store"))
+    for sub in (*reports, command("status", _status, "store"), command("alerts", _alerts, "store")):
         sub.add_argument("--output", help="write Parquet to this new folder instead of showing the first rows")
 
     new_store = command("setup", _setup, "store")
     new_store.add_argument("--tables", help="a folder of NAME.parquet or NAME.csv tables")
     new_store.add_argument("--buckets", type=int, default=DEFAULT_BUCKETS, help="one for every few hundred devices")
     command("import-sql", _import_sql, "store").add_argument("scripts", nargs="+")
-    command("catch-up", _catch_up, "store")
     command("compact", _compact, "store")
     command("register", _register, "file", "store").add_argument("--batch-id", type=int, required=True)
 
@@ -246,7 +268,7 @@ def _parser() -> argparse.ArgumentParser:
     command("import-logs", _import_logs, "folder", "store")
     command("update-uptime", _update_uptime, "store").add_argument("--start", type=instant, default=DEFAULT_START)
 
-    for sub in (query, chart, served, command("dashboards", _dashboards, "store")):
+    for sub in (*reports, command("catch-up", _catch_up, "store"), command("dashboards", _dashboards, "store")):
         sub.add_argument("--period", nargs=2, type=instant, action=_PeriodOption, metavar=("FROM", "TO"))
     return parser
 

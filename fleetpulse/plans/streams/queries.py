@@ -9,7 +9,7 @@ from fleetpulse.jobs.dashboards import tiered_panel
 from fleetpulse.jobs.ingest import ingested_minutes
 from fleetpulse.jobs.run_index import RunIndex
 from fleetpulse.jobs.uptime import UPTIME
-from fleetpulse.plans.defaults import LAST_30_DAYS, NOW
+from fleetpulse.plans.defaults import LAST_7_DAYS, LAST_30_DAYS, NOW
 from fleetpulse.plans.workspace import store_with
 from fleetpulse.schemas import (
     DEVICES,
@@ -136,6 +136,11 @@ def devices_up_at(spark: SparkSession, data_dir: str, at: Moment = NOW) -> DataF
     return _absorbed(spark, data_dir).up_at(at)
 
 
+def served_coverage(spark: SparkSession, data_dir: str, period: Period = LAST_7_DAYS) -> DataFrame:
+    """Each device's runs, dropouts and share of a period's ticks once late samples are absorbed, from the index."""
+    return _absorbed(spark, data_dir).coverage(period)
+
+
 def stream_device_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live status row per device with its last known readings."""
     store = store_with(spark, data_dir, DEVICES)

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from fleetpulse.cli import main
-from fleetpulse.functions.time import EPOCH, HOUR, MINUTE, floor_instant
+from fleetpulse.functions.time import EPOCH, HOUR, MINUTE, Period, floor_instant
 from fleetpulse.jobs.changes import locate
 from fleetpulse.jobs.run_index import RunIndex
 from fleetpulse.jobs.silences import closed_silences
@@ -36,6 +36,17 @@ def plain_uptime(keys: set[Key]) -> list[tuple]:
     return sorted((tick, du_id, (tick - run[0]).total_seconds()) for du_id, run in plain_runs(keys) for tick in run)
 
 
+def plain_coverage(keys: set[Key], period: Period) -> list[tuple]:
+    inside = {key for key in keys if period.start <= key[0] <= period.end}
+    ticks, rows = {time for time, _ in inside}, []
+    for du_id, own in groupby(plain_runs(inside), lambda run: run[0]):
+        runs = [run for _, run in own]
+        present, seconds = sum(map(len, runs)), [(run[-1] - run[0]).total_seconds() for run in runs]
+        dropouts = sum(run[-1] < max(ticks) for run in runs)
+        rows.append((du_id, len(runs), dropouts, present, present / len(ticks), sum(seconds), max(seconds)))
+    return rows
+
+
 def assert_live_figures(store: Store, keys: set[Key]) -> None:
     uptime, status, silences = plain_uptime(keys), [], []
     for du_id in sorted({du_id for _, du_id in keys}):
@@ -181,3 +192,32 @@ def test_absorbing_into_a_store_with_live_figures_keeps_them(store, tmp_path):
     Feed(tmp_path, RAW_SAMPLES, absorb_samples, store).add([("a", 0, 1, at(3), *[None] * 6, at(9))])
     main(["absorb", str(tmp_path), store.root, "--once"])
     assert_live_figures(store, keys | {(at(3), 1)})
+
+
+def test_the_index_alone_tells_how_each_device_covered_any_period(spark, store, tmp_path):
+    """The store holds no measurement. The periods cut runs, hold one tick, lie between two, and hold all."""
+    keys, index = set().union(*shuffled_batches(6)), RunIndex(store)
+    index.revise(locate(store[MEASUREMENTS], frame(spark, MEASUREMENTS, keys).select(*FACT_KEY))).commit()
+
+    for period in (Period(at(-1.2), at(2, days=9)), Period(at(1), at(1)), Period(at(days=3), at(days=4))):
+        assert rows_of(index.coverage(period)) == plain_coverage(keys, period)
+    main(["coverage", store.root, "--output", str(tmp_path / "all")])
+    assert rows_of(spark.read.parquet(str(tmp_path / "all"))) == plain_coverage(keys, Period(EPOCH, at(days=99)))
+
+
+def test_rows_that_passed_the_index_by_are_found_and_taken_in_period_by_period(spark, store, tmp_path):
+    """They make a tick inside their own device's run, fill a hole, belong to a new device, and come weeks later."""
+    keys = {(at(2 * step, days=day), du_id) for day in range(3) for step in range(4) for du_id in (1, 2)}
+    near, far = {(at(3, days=1), 1), (at(4, days=1), 2), (at(0, days=1), 3)}, {(at(days=40), 2)}
+    follow_fleet(store, arrive(store, keys - near))
+    arrive(store, near | far)
+    period = ["--period", at(days=1).isoformat(), at(days=1.5).isoformat()]
+
+    main(["unindexed", store.root, *period, "--output", str(tmp_path / "lacking")])
+    assert rows_of(spark.read.parquet(str(tmp_path / "lacking"))) == sorted(near)
+    main(["catch-up", store.root, *period])
+    assert rows_of(RunIndex(store).unindexed()) == sorted(far)
+    main(["catch-up", store.root, "--period", at(days=39).isoformat(), at(days=41).isoformat()])
+
+    assert rows_of(RunIndex(store).unindexed()) == []
+    assert_live_figures(store, keys | near | far)
