@@ -4,6 +4,9 @@ Each task inverts the documents that it reads into shards of bounded size, so no
 term found in every document makes no hot key. A search reads only the lists of its terms, runs
 Block-Max MaxScore on every shard for a block of queries at a time, and merges the shards' heaps.
 
+A few pilot shards go first. No document that scores below a query's k-th best there can reach the result,
+so all other shards prune against that floor from the start, and send only the hits that reach it.
+
 A term weighs floor(1000 * ln((2N + 2) / (2 df + 1))). `postings` defines terms and their impacts.
 """
 
@@ -20,20 +23,24 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from fleetpulse.filesystem import Folder, NewFolder
 from fleetpulse.llm.max_score import ShardSearcher
 from fleetpulse.llm.postings import BLOCKS_TYPE, CorpusSize, ShardBuilder, term_counts
 from fleetpulse.llm.tables import attach_stored, written
-from fleetpulse.runtime import narrowed, shuffled
+from fleetpulse.runtime import narrowed, shuffled, spread
 
 POSTINGS_PER_SHARD = 1 << 21
 QUERIES_PER_BLOCK = 1024
+PILOT_SHARE = 1 / 8
 
 # No text holds the empty term. Its row of a shard lists the documents, and every block of queries asks for it.
 DOCUMENT_LIST = b""
 
+# One shard is searched for one block of queries at a time.
+SEARCH_KEY = ("segment", "shard", "block")
+
 
 def _counted_terms(texts: pa.Array) -> pa.Array:
     return pa.array([list(term_counts(text.as_py()).items()) for text in texts], pa.map_(pa.binary(), pa.int64()))
@@ -73,7 +80,7 @@ def _write_segment(docs: DataFrame, folder: str, number: int, postings_per_shard
 
 
 def _search_shard(rows: pa.Table, corpus: CorpusSize, k: int, columns: pa.Schema) -> pa.Table:
-    """One shard's heaps for one block of queries, from its document list and its lists of their terms."""
+    """One shard's heaps for one block of queries, from its document list, their floors and its lists of their terms."""
     lists = rows.filter(pc.is_valid(rows["blocks"])).combine_chunks()
     if not len(lists):
         return columns.empty_table()
@@ -84,13 +91,29 @@ def _search_shard(rows: pa.Table, corpus: CorpusSize, k: int, columns: pa.Schema
     weights = pc.struct_field(askers, "repeats").to_numpy() * lists["weight"].to_numpy()[asked]
     queries = pc.struct_field(askers, "query").combine_chunks().dictionary_encode(null_encoding="encode")
     numbers = queries.indices.to_numpy()
+    known = {one["query"]: one["floor"] for one in pc.list_flatten(rows["floors"]).to_pylist()}
+    floors = [known.get(query, 0) for query in queries.dictionary.to_pylist()]
     hits = [
         (query, document, score)
         for query, own in enumerate(np.split(numbers.argsort(), np.bincount(numbers).cumsum()[:-1]))
-        for score, document in searcher.best(asked[own], weights[own], k)
+        for score, document in searcher.best(asked[own], weights[own], k, floors[query])
     ]
     query, document, score = np.array(hits, np.int64).reshape(-1, 3).T
-    return pa.table([queries.dictionary.take(query), pc.struct_field(documents, "id").take(document), score], columns)
+    block, ids = pa.repeat(rows["block"][0], len(hits)), pc.struct_field(documents, "id").take(document)
+    return pa.table([block, queries.dictionary.take(query), ids, score], columns)
+
+
+def _merged(heaps: DataFrame, k: int) -> DataFrame:
+    """The `k` best hits of each query, with their `rank`. Every task keeps only its own best before the shuffle."""
+    best_first = Window.partitionBy("query").orderBy(F.desc("score"), F.asc_nulls_last("doc_id"))
+    return heaps.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
+
+
+def _with_floors(asked: DataFrame, last_hits: DataFrame) -> DataFrame:
+    """Add each block's `floors` to its DOCUMENT_LIST. They lie just below the scores, as a smaller id wins a tie."""
+    floor = F.struct("query", (F.col("score") - 1).alias("floor"))
+    floors = last_hits.groupBy("block").agg(F.collect_list(floor).alias("floors"))
+    return written(asked.join(shuffled(floors.withColumn("term", F.lit(DOCUMENT_LIST))), ["block", "term"], "left"))
 
 
 @dataclass(frozen=True)
@@ -164,27 +187,37 @@ class LexicalIndex:
         id_col: str = "item_id",
         text_col: str = "text",
         queries_per_block: int = QUERIES_PER_BLOCK,
+        pilot_share: float = PILOT_SHARE,
     ) -> DataFrame:
         """Each query's `k` best documents with a score above 0, exactly: (`id_col`, rank, doc_id, score).
 
         A term counts as often as the query holds it. Equal scores rank by ascending doc_id, nulls last. Equal
         rows of `queries` count once, and the texts under one id, be it null, form one query. A query that is
-        null, empty or matches nothing gives no row. Other columns are ignored.
+        null, empty or matches nothing gives no row. Other columns are ignored. The `pilot_share` of shards that
+        is searched first changes the work, never the result.
         """
         if k < 1:
             raise ValueError("k must be positive")
         asked = self._weighted_terms(queries.select(id_col, text_col).toDF("query", "text"), queries_per_block)
         query_type = queries.select(id_col).schema[0].dataType
-        schema = StructType().add("query", query_type).add("doc_id", self.id_type).add("score", "long")
+        floors_type = ArrayType(StructType().add("query", query_type).add("floor", "long"))
+        schema = StructType().add("block", "long").add("query", query_type).add("doc_id", self.id_type)
+        schema = schema.add("score", "long")
         corpus, columns = self.corpus, to_arrow_schema(schema)
 
         def search_shard(rows: pa.Table) -> pa.Table:
             return _search_shard(rows, corpus, k, columns)
 
-        wanted = attach_stored(self.lists.drop("df"), asked, "term", spread_by="shard").where("block IS NOT NULL")
-        heaps = wanted.groupBy("segment", "shard", "block").applyInArrow(search_shard, schema)
-        best_first = Window.partitionBy("query").orderBy(F.desc("score"), F.asc_nulls_last("doc_id"))
-        ranked = heaps.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
+        def heaps(lists: DataFrame, terms: DataFrame) -> DataFrame:
+            wanted = attach_stored(lists.drop("df"), terms, "term", spread_by="shard").where("block IS NOT NULL")
+            return spread(wanted, *SEARCH_KEY).groupBy(*SEARCH_KEY).applyInArrow(search_shard, schema)
+
+        (last_shard,) = self.lists.select(F.max("shard")).first()
+        is_pilot = F.col("shard") <= int(pilot_share * (last_shard or 0))
+        unbounded = asked.withColumn("floors", F.lit(None).cast(floors_type))
+        leaders = written(_merged(heaps(self.lists.where(is_pilot), unbounded), k))
+        others = heaps(self.lists.where(~is_pilot), _with_floors(asked, leaders.where(F.col("rank") == k)))
+        ranked = _merged(leaders.drop("rank").union(others), k)
         return ranked.select(F.col("query").alias(id_col), "rank", "doc_id", "score")
 
     def _weighted_terms(self, queries: DataFrame, queries_per_block: int) -> DataFrame:

@@ -4,6 +4,7 @@ Documents are visited in growing windows. In each, the lists whose bounds togeth
 worst score in the heap are non-essential: only the other lists name candidates. A candidate's bound is
 its score so far plus the maxima of the non-essential blocks that could hold it. Those blocks are
 decompressed, strongest lists first, only for the candidates whose bound still beats the heap.
+A floor that other shards have reached does the heap's work until the heap is full.
 """
 
 from heapq import heappush, heappushpop
@@ -17,6 +18,9 @@ from fleetpulse.llm.postings import CorpusSize, impacts, rescaled, unpacked
 # Windows of documents, and groups of non-essential lists, start this small and grow by this factor.
 FIRST_WINDOW, FIRST_GROUP, GROWTH = 256, 2, 4
 
+# Small windows serve to fill the heap early, which a search with a floor does not need.
+FIRST_WINDOW_WITH_FLOOR = 1 << 14
+
 
 class ShardSearcher:
     """Searches the `lists` of blocks over one shard of a `corpus`, and counts the blocks it has `decompressed`.
@@ -36,13 +40,13 @@ class ShardSearcher:
         # A search beyond the last block finds one more, which belongs to no list.
         self.owners, self.peaks = np.append(owners, -1), np.append(peaks, 0)
 
-    def best(self, lists: np.ndarray, weights: np.ndarray, k: int) -> list[tuple[int, int]]:
-        """The `k` best (score, document) above 0 for distinct weighted lists. Of equal scores, the earlier wins."""
+    def best(self, lists: np.ndarray, weights: np.ndarray, k: int, floor: int = 0) -> list[tuple[int, int]]:
+        """The `k` best (score, document) above `floor` for distinct weighted lists. The earlier wins a tie."""
         bounds = weights * self.list_peaks[lists]
         weakest_first = bounds.argsort()
         lists, weights, together = lists[weakest_first], weights[weakest_first], bounds[weakest_first].cumsum()
-        heap, start, stop = [], 0, FIRST_WINDOW
-        while start < self.size and together[-1] > (to_beat := heap[0][0] if len(heap) == k else 0):
+        heap, start, stop = [], 0, FIRST_WINDOW_WITH_FLOOR if floor else FIRST_WINDOW
+        while start < self.size and together[-1] > (to_beat := heap[0][0] if len(heap) == k else floor):
             optional = np.searchsorted(together, to_beat, side="right")
             found = self._candidates(lists[optional:], weights[optional:], start, min(stop, self.size))
             documents, scores = self._completed(*found, lists[:optional][::-1], weights[:optional][::-1], to_beat)

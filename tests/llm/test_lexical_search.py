@@ -91,6 +91,32 @@ def test_pruning_loses_nothing_and_leaves_most_blocks_compressed():
     assert searcher.decompressed < sum(len(lists["blocks"][places[term]]) for term in terms(docs[0][1])) / 4
 
 
+def test_a_floor_spares_blocks_and_loses_no_hit_above_it():
+    random = Random(5)
+    texts = [skewed_text(random, 60) for _ in range(20_000)]
+    lengths, lists = inverted([text.encode() for text in texts])
+    asked = np.array([at for at, term in enumerate(lists["term"].to_pylist()) if term in terms(texts[-1])])
+    weights = np.floor(1000 * np.log((2 * len(texts) + 2) / (2 * lists["df"].to_numpy()[asked] + 1))).astype(int)
+    plain, floored = (ShardSearcher(lists["blocks"], lengths, CorpusSize.of(lengths)) for _ in range(2))
+
+    hits = sorted(plain.best(asked, weights, 20))
+    floor = hits[-3][0] - 1
+
+    assert sorted(floored.best(asked, weights, 20, floor)) == [hit for hit in hits if hit[0] > floor]
+    assert floored.decompressed < plain.decompressed
+
+
+@pytest.mark.parametrize("pilot_share", [0, 0.4, 1])
+def test_later_shards_win_their_ties_with_the_pilot_and_answer_what_it_could_not(spark, tmp_path, pilot_share):
+    """Ids fall from shard to shard, and some terms occur only once in the first shard, or only in the last."""
+    texts = ["scarce", *["same copy", "other words", "more of the same"] * 40, "scarce and longer", "late", "late"]
+    docs = [(None, "same copy"), *((-number, text) for number, text in enumerate(texts))]
+    queries = [(1, "same copy"), (None, "other"), (2, "scarce"), (3, "late")]
+    index = LexicalIndex.build(frame(spark, DOCS, docs).coalesce(1), str(tmp_path / "index"), postings_per_shard=40)
+    found = index.search(frame(spark, QUERIES, queries), 3, pilot_share=pilot_share)
+    assert rows_of(found) == plain_search(docs, queries, 3)
+
+
 @pytest.mark.parametrize("corpus", [(10**12, 10**12), (500, 12_000), (10**6, 10**12)], ids=["short", "alike", "long"])
 def test_block_maxima_stay_bounds_whatever_the_rest_of_the_corpus_is_like(corpus):
     random = Random(3)
