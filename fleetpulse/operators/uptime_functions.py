@@ -4,12 +4,9 @@ from importlib.resources import files
 
 from pyspark.sql import SparkSession
 
-from fleetpulse.functions.time import HOUR, micros
+from fleetpulse.functions.time import HOUR, MINUTE, micros
 from fleetpulse.operators import uptime
 
-# An hour with more ticks than this is crowded: their list is too long to copy to every device.
-MOST_LISTED_TICKS = 120
-
 
 def register_uptime_functions(spark: SparkSession, table: str) -> None:
     """Define these functions for the session, over the measurements table or view named `table`:
@@ -29,7 +26,7 @@ def register_uptime_functions(spark: SparkSession, table: str) -> None:
         default_start=uptime.DEFAULT_START,
         end_of_time=f"timestamp_micros({2**63 - 1})",
         hour=micros(HOUR),
-        most_listed_ticks=MOST_LISTED_TICKS,
+        minute=micros(MINUTE),
         look_back=micros(uptime.LOOK_BACK),
         first_tick_credit=micros(uptime.FIRST_TICK_CREDIT),
         uncredited_step=micros(uptime.UNCREDITED_STEP),

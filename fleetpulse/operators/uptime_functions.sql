@@ -1,6 +1,6 @@
 -- The uptime calculations as Spark SQL table functions over the measurements table.
--- Rows are gathered per device and hour before the shuffle, so a busy device weighs no more on a task
--- than any other.
+-- Minute rows are gathered per device and hour before the shuffle, so a busy device weighs no more on
+-- a task than any other.
 
 -- Every device ever seen with every word: up to 60 ticks of one hour, numbered in time order. Bit
 -- 59 - place of `reported` says whether the device has a row at that tick. Devices are dealt into
@@ -71,58 +71,55 @@ SELECT tick, du_id, (unix_micros(tick) - unix_micros(started)) * 0.000001 FROM c
 
 -- A step leads from a tick to the next. A device earns the steps that its own readings also make, so only
 -- the hours in which it has any are looked at. A credited step spans at most the turn of one hour.
--- Each stripe of devices gets its own copy of an hour's ticks, unless the hour is crowded with them. Then the
--- steps are looked up one by one, so that the work follows the rows and not devices times ticks.
+-- Readings meet ticks by slot. The whole minutes of an hour share one and any other tick has its own, so a slot
+-- holds at most 60 ticks however crowded the hour. Only the edges of a device's stretches leave their slot.
 CREATE OR REPLACE TEMPORARY FUNCTION uptime_in_range(start_time TIMESTAMP, end_time TIMESTAMP)
 RETURNS TABLE (du BIGINT, uptime_seconds DECIMAL(20, 6), uptime_percentage DECIMAL(5, 2))
 RETURN
 WITH reports AS (
-    SELECT du_id, temperature, unix_micros(datetime) AS moment, moment - pmod(moment, {hour}) AS hour
+    SELECT du_id, temperature, unix_micros(datetime) AS moment, moment - pmod(moment, {hour}) AS hour,
+           if(pmod(moment, {minute}) = 0, hour, moment) AS slot
     FROM {table}
     WHERE datetime BETWEEN start_time AND end_time
 ),
-steps AS (
-    SELECT hour, moment, lead(moment) OVER (PARTITION BY hour ORDER BY moment) AS next_moment,
-           count(*) OVER (PARTITION BY hour) > {most_listed_ticks} AS crowded
-    FROM (SELECT DISTINCT hour, moment FROM reports)
-),
-hours AS (
-    SELECT hour, crowded, min(moment) AS first_tick, max(moment) AS last_tick,
-           sort_array(collect_list(if(crowded, NULL, moment))) AS ticks
-    FROM steps
-    GROUP BY hour, crowded
+linked AS (
+    SELECT *, lag(moment) OVER (PARTITION BY hour ORDER BY moment) AS before,
+           lead(moment) OVER (PARTITION BY hour ORDER BY moment) AS after
+    FROM (SELECT DISTINCT hour, slot, moment FROM reports)
 ),
-copies AS (SELECT *, explode(sequence(0, {partitions} - 1)) AS stripe FROM hours),
+slots AS (SELECT slot, collect_list(struct(moment, before, after)) AS ticks FROM linked GROUP BY hour, slot),
 measured AS (
-    SELECT du_id, hour, pmod(hash(du_id), {partitions}) AS stripe, sort_array(collect_list(moment)) AS own
+    SELECT du_id, hour, slot, collect_list(moment) AS own
     FROM reports
     WHERE temperature IS NOT NULL
-    GROUP BY du_id, hour
+    GROUP BY du_id, hour, slot
+),
+trimmed AS (
+    SELECT /*+ MERGE(slots) */ du_id, hour, transform(
+               filter(ticks, tick -> array_contains(own, tick.moment)
+                   AND (array_contains(own, tick.before) AND array_contains(own, tick.after)) IS NOT TRUE),
+               tick -> struct(tick.moment, tick.before, tick.after, array_contains(own, tick.after) AS goes_on)
+           ) AS edges
+    FROM measured JOIN slots USING (slot)
 ),
-placed AS (SELECT /*+ MERGE(copies) */ * FROM measured JOIN copies USING (hour, stripe)),
+hours AS (SELECT du_id, hour, sort_array(flatten(collect_list(edges))) AS edges FROM trimmed GROUP BY du_id, hour),
 inside AS (
-    SELECT du_id, hour, own[0] AS earliest,
-           if(own[0] = first_tick, first_tick, NULL) AS opening,
-           if(element_at(own, -1) = last_tick, last_tick, NULL) AS closing,
-           CASE WHEN crowded THEN 0 WHEN size(own) = size(ticks) THEN last_tick - first_tick ELSE aggregate(
-               transform(own, (moment, place) -> if(
-                   get(ticks, int(array_position(ticks, moment))) = get(own, place + 1), own[place + 1] - moment, 0
-               )),
-               0L, (total, step) -> total + step
-           ) END AS credit
-    FROM placed
+    SELECT du_id, hour, edges[0].moment AS earliest,
+           if(edges[0].before IS NULL, earliest, NULL) AS opening,
+           if(element_at(edges, -1).after IS NULL, element_at(edges, -1).moment, NULL) AS closing,
+           aggregate(
+               zip_with(edges, slice(edges, 2, size(edges)),
+                        (edge, next) -> if(edge.goes_on OR edge.after = next.moment, next.moment - edge.moment, 0)),
+               0L, (total, stretch) -> total + stretch
+           ) AS credit
+    FROM hours
 ),
 turns AS (SELECT *, opening - lag(closing) OVER (PARTITION BY du_id ORDER BY hour) AS turn FROM inside),
-own_steps AS (
-    SELECT du_id, moment, get(own, place + 1) AS next_moment
-    FROM placed LATERAL VIEW posexplode(if(crowded, own, NULL)) AS place, moment
-),
-earned AS (
-    SELECT du_id, earliest, credit + if(turn < {uncredited_step}, turn, 0) AS credit FROM turns
-    UNION ALL
-    SELECT /*+ MERGE(steps) */ du_id, moment, next_moment - moment FROM own_steps JOIN steps USING (moment, next_moment)
+credits AS (
+    SELECT du_id, min(earliest) AS earliest, sum(credit + if(turn < {uncredited_step}, turn, 0)) AS credit
+    FROM turns
+    GROUP BY du_id
 ),
-credits AS (SELECT du_id, min(earliest) AS earliest, sum(credit) AS credit FROM earned GROUP BY du_id),
 fleet AS (
     SELECT du_id, (SELECT array(min(moment), max(moment)) FROM reports) AS ends
     FROM (SELECT DISTINCT du_id FROM {table})
