@@ -17,6 +17,7 @@ from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import cached_property
+from hashlib import file_digest
 from uuid import uuid4
 
 import pyarrow as pa
@@ -41,6 +42,7 @@ _COLUMNS = pa.schema(
         "file_time": pa.timestamp("us", "UTC"),
         "length": pa.int64(),
         "content": pa.binary(),
+        "digest": pa.string(),
         "error": pa.string(),
     }
 )
@@ -114,7 +116,7 @@ class FolderReader(DataSourceStreamReader):
         self.folder, self.journal = RawFolder.at(options["folder"]), Journal(options["journal"])
         self.settle_seconds, self.drained = float(options["settle_seconds"]), options.get("drained") == "true"
         self.most_bytes, self.bytes_per_task = int(options["most_bytes"]), int(options["bytes_per_task"])
-        self._has_listed = False
+        self.digests, self._has_listed = options.get("digests") != "false", False
 
     @cached_property
     def _shown(self) -> dict[Delivery, int]:
@@ -170,15 +172,18 @@ class FolderReader(DataSourceStreamReader):
         self.journal.forget_before(end["listing"])
 
     def _row(self, delivery: Delivery) -> dict | None:
-        """The delivery with its content or an error; nothing if it is gone or replaced."""
+        """The delivery with its content, its digest or an error; nothing if it is gone or replaced."""
         (path, length, _), row = delivery, dict(zip(_LISTING.names, delivery))
         try:
             with self.folder.open(path) as file:
-                row["content"] = file.read(length) if length <= self.most_bytes else None
-            return row if row["content"] is None or self.folder.version(path) == delivery[1:] else None
+                if length <= self.most_bytes:
+                    found = {"content": file.read(length)}
+                else:
+                    found = {"digest": file_digest(file, "sha256").hexdigest()} if self.digests else {}
+            return row | found if not found or self.folder.version(path) == delivery[1:] else None
         except OSError as error:
             is_gone = isinstance(error, FileNotFoundError) and self.folder.exists()
-            return None if is_gone else row | {"content": None, "error": f"{UNREADABLE}{error}"}
+            return None if is_gone else row | {"error": f"{UNREADABLE}{error}"}
 
     def _visible(self) -> set[Delivery]:
         try:
@@ -216,15 +221,18 @@ def stream_folder(
     most_bytes: int = MOST_CONTENT_BYTES,
     bytes_per_task: int = BYTES_PER_TASK,
     drained: bool = False,
+    digests: bool = True,
 ) -> DataFrame:
-    """The files directly in `folder`, now or later, as a stream of (path, file_time, length, content, error).
+    """Stream the files directly in `folder`, now or later, as (path, file_time, length, content, digest, error).
 
     Every delivery comes once, whatever its name, age or size; only names with a leading dot are passed over.
     A path comes again when its time or size has changed and then stayed the same for `settle`. A file that
     is gone or replaced before it is read gives no row, unless the next listing still shows it. One that cannot
     be read gives an `error` instead of content, and comes again once it can. A file beyond `most_bytes` comes
-    without content, for `read_parts`. The folder must be there at the start. If it drops out later, or looks
-    empty for a while, the stream waits, and the files that return with it do not come again.
+    without content, for `read_parts`. With `digests`, its SHA-256 comes instead, computed in bounded memory.
+
+    The folder must be there at the start. If it drops out later, or looks empty for a while, the stream waits,
+    and the files that return with it do not come again.
     If the folder is `drained`, its reader takes away what it has handled, so whatever lies there counts as new.
 
     `journal` is a shared folder that belongs to one streaming query. Keep it with that query's checkpoint.
@@ -239,4 +247,5 @@ def stream_folder(
         most_bytes=most_bytes,
         bytes_per_task=bytes_per_task,
         drained=drained,
+        digests=digests,
     )

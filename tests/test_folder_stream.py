@@ -1,7 +1,9 @@
 """The streaming source on real folders. All files are made up for the test."""
 
 import os
+import tracemalloc
 from datetime import timedelta
+from hashlib import sha256
 from pathlib import Path
 from threading import Timer
 
@@ -61,6 +63,29 @@ def test_every_delivery_comes_once_across_stops_whatever_its_name_age_or_size(sp
     assert rows_of(store[FILE_CATALOGUE].read(), "path", "file_time", "length") == sorted(expected)
 
 
+def test_the_catalogue_has_the_digest_of_files_too_large_to_hand_over(spark, store, tmp_path):
+    contents = [b"", b"fits", b"does not fit"]
+    for number, content in enumerate(contents):
+        put_file(tmp_path / "in" / str(number), content)
+    arriving = stream_folder(spark, str(tmp_path / "in"), str(tmp_path / "journal"), timedelta(0), most_bytes=4)
+    catalogue_files(arriving, store).awaitTermination()
+    expected = [(len(content), sha256(content).hexdigest()) for content in contents]
+    assert rows_of(store[FILE_CATALOGUE].read(), "length", "content_sha256") == expected
+
+
+@pytest.mark.parametrize("digests", ["true", "false"])
+def test_a_large_file_is_never_held_whole(tmp_path, digests):
+    follower, content = Follower(tmp_path, digests=digests), bytes(64 << 20)
+    put_file(tmp_path / "in" / "large", content)
+    (task,) = follower.plan()
+    tracemalloc.start()
+    row = follower.reader._row(*task.shown)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert row.get("digest") == (sha256(content).hexdigest() if digests == "true" else None)
+    assert peak < len(content) / 16
+
+
 def test_a_listing_that_no_batch_took_is_not_lost_and_a_repeated_batch_is_the_same(tmp_path):
     put_file(tmp_path / "in" / "a", b"1")
     planned = Follower(tmp_path).plan()
