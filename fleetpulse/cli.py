@@ -16,7 +16,7 @@ from fleetpulse.jobs.run_index import RUN_INDEX, RunIndex, follow_runs
 from fleetpulse.operators.files import DEFAULT_RULES, WatchRules
 from fleetpulse.operators.uptime import DEFAULT_START
 from fleetpulse.plans.catalog import all_queries
-from fleetpulse.schemas import CORE_TABLES, FACT_KEY, MEASUREMENTS, RAW_SAMPLES
+from fleetpulse.schemas import CORE_TABLES, FACT_KEY, MEASUREMENTS, RAW_SAMPLES, SPECTRA
 from fleetpulse.session import build_session
 from fleetpulse.sources.decoders import JSON_LINES, Decoder, program_decoder
 from fleetpulse.sources.folders import read_log_folder, read_registry_batch
@@ -24,7 +24,7 @@ from fleetpulse.sources.layout import DEFAULT_BUCKETS
 from fleetpulse.sources.store import Store
 from fleetpulse.sources.tables import read_table, stream_table
 from fleetpulse.streaming.files import ingest_live
-from fleetpulse.streaming.live_fleet import FLEET_STATUS, follow_fleet, silence_alerts
+from fleetpulse.streaming.live_fleet import DEVICE_HOURS, FLEET_STATUS, follow_fleet, silence_alerts
 from fleetpulse.streaming.live_spectra import follow_spectra
 from fleetpulse.streaming.minutes import absorb_samples
 from fleetpulse.streaming.run import Run
@@ -165,6 +165,12 @@ def _compact(args: argparse.Namespace) -> None:
         maintenance.compact(_store(args)[setup.REGISTRY if schema.name == setup.REGISTRY.name else schema], at_least=2)
 
 
+def _rebucket(args: argparse.Namespace) -> None:
+    """Deal the devices of a store into another number of buckets. Stop its streams first."""
+    for schema in (MEASUREMENTS, SPECTRA, dashboards.LADDER_ROLLUPS, DEVICE_HOURS):
+        maintenance.rebucket(_store(args), schema, args.buckets)
+
+
 def _status(args: argparse.Namespace) -> None:
     """Give each device's status, as kept by watch --live."""
     _deliver(_store(args)[FLEET_STATUS].read(), args)
@@ -246,6 +252,7 @@ def _parser() -> argparse.ArgumentParser:
     new_store.add_argument("--buckets", type=int, default=DEFAULT_BUCKETS, help="one for every few hundred devices")
     command("import-sql", _import_sql, "store").add_argument("scripts", nargs="+")
     command("compact", _compact, "store")
+    command("rebucket", _rebucket, "store").add_argument("--buckets", type=int, required=True)
     command("register", _register, "file", "store").add_argument("--batch-id", type=int, required=True)
 
     watch = command("watch", _watch, "folder", "store")

@@ -6,9 +6,11 @@ row are rewritten; new keys are just appended.
 """
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,12 +19,15 @@ from fleetpulse.functions.spans import NO_TIME, Spans
 from fleetpulse.functions.time import calendar_date
 from fleetpulse.operators.merge import keyed_update
 from fleetpulse.runtime import Kept, keep, shuffled
-from fleetpulse.sources.layout import labels_of
+from fleetpulse.sources.layout import date_of, labels_of
 from fleetpulse.sources.store import Commit, Table
 
 # Up to so many names are handed to Parquet's Bloom filters. More would match most row groups anyway.
 MOST_PROBED_NAMES = 4096
 
+# Spark gives all of a bucket to one task, so a long history is joined in stretches of so many dates.
+DATES_PER_TASK = 32
+
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
@@ -150,19 +155,37 @@ def upsert(table: Table, rows: DataFrame) -> None:
     merge(table, rows.select(*table.schema.columns), replace_by_key)
 
 
+@contextmanager
+def _in_buckets(table: Table, folders: Sequence[str], changes: DataFrame, combine: Combine) -> Iterator[DataFrame]:
+    """`combine(labelled rows of the folders, changes)`, with a task for each bucket in each stretch of dates."""
+    days = sorted({date_of(folder).isoformat() for folder in folders})
+    stretches = (days[at : at + DATES_PER_TASK] for at in range(0, len(days), DATES_PER_TASK))
+    stored_on, changed_on = F.substring_index("folder", "=", -1), calendar_date(table.schema.dated_by).cast("string")
+    with table.layout.by_bucket(folders) as stored:
+        parts = (combine(stored.where(stored_on.isin(own)), changes.where(changed_on.isin(own))) for own in stretches)
+        yield reduce(DataFrame.union, parts)
+
+
 def update_by_key(table: Table, changes: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Overwrite `columns` of a bucketed table where the keys match, never inserting. Returns the keys updated.
 
     The changes go to the stored rows, which are not shuffled: each task rewrites the files that it reads.
     """
     key, wanted = list(table.schema.key), locate(table, changes.select(*table.schema.key, *columns))
+
+    def matched(stored: DataFrame, own: DataFrame) -> DataFrame:
+        return stored.select(*key, "folder").join(wanted.side(own.select(key)), key, "left_semi")
+
+    def updated(stored: DataFrame, own: DataFrame) -> DataFrame:
+        return keyed_update(stored, shuffled(own), key, columns)
+
     if not (folders := folders_near(table, wanted)):
         return table.read(()).select(key)
-    with table.layout.by_bucket(folders) as stored:
-        held = hold(table, stored.select(*key, "folder").join(wanted.side(), key, "left_semi"))
+    with _in_buckets(table, folders, wanted.rows, matched) as rows:
+        held = hold(table, rows)
     if touched := held.seen["folders"]:
-        with table.layout.by_bucket(touched) as stored:
-            table.stage(keyed_update(stored, shuffled(wanted.rows), key, columns), touched, in_place=True)()
+        with _in_buckets(table, touched, wanted.rows, updated) as rows:
+            table.stage(rows, touched, in_place=True)()
     return held.rows.select(key)
 
 

@@ -2,12 +2,14 @@
 
 from collections import defaultdict
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.filesystem import Folder
-from fleetpulse.sources.store import Table
+from fleetpulse.schemas import Schema
+from fleetpulse.sources.store import Store, Table
 
 MOST_SMALL_FOLDERS = 32
 SMALL_FOLDER_BYTES = 32 << 20
@@ -36,6 +38,20 @@ def compact(
         table.stage((condense(rows) if condense else rows).withColumn("carried", F.lit(True)), scattered)()
 
 
+def rebucket(store: Store, schema: Schema, buckets: int) -> None:
+    """Rewrite a bucketed table into another number of `buckets`, as when its fleet has grown.
+
+    The rows and the new number appear in one commit, so a job that stops can be run again. A table that
+    has that number already, or has no rows, stays as it is.
+    """
+    if buckets < 1:
+        raise ValueError("a table needs at least one bucket")
+    table = store[schema]
+    if table.folders and table.layout.buckets != buckets:
+        rows, table.layout = table.read(), replace(table.layout, buckets=buckets)
+        table.overwrite(rows)
+
+
 def superseded(table: Table) -> list[str]:
     """Folders and pointer files no longer in use, for a retention policy to expire while no job is running."""
     folders = sorted(set(table.layout.folders_of("write=*")) - set(table.folders))

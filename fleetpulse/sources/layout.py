@@ -26,6 +26,9 @@ DEFAULT_BUCKETS = 4
 
 _LABEL_TYPES = {"write": "string", "slice": "int", "bucket": "int", "date": "date"}
 
+# Buckets serve a join that has further keys, and a union of such joins keeps their tasks apart.
+_BUCKET_JOINS = {"spark.sql.requireAllClusterKeysForCoPartition": "false", "spark.sql.unionOutputPartitioning": "false"}
+
 
 def labels_of(folder: str) -> dict[str, str]:
     return dict(part.split("=") for part in folder.split("/"))
@@ -105,7 +108,7 @@ class Layout:
     @contextmanager
     def by_bucket(self, folders: Sequence[str]) -> Iterator[DataFrame]:
         """One or more folders, labelled, as a bucketed table: a join that includes du_id does not shuffle it."""
-        session = session_with(self.spark, {"spark.sql.requireAllClusterKeysForCoPartition": "false"})
+        session = session_with(self.spark, _BUCKET_JOINS)
         with self._in_catalog(session, Folder(session, self.path).qualified, ["write", *self.partitions]) as name:
             values = (", ".join(f"{label} = '{value}'" for label, value in labels_of(one).items()) for one in folders)
             session.sql(f"ALTER TABLE {name} ADD " + " ".join(f"PARTITION ({one})" for one in values))

@@ -5,16 +5,17 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from fleetpulse.cli import main
 from fleetpulse.functions.time import Period
 from fleetpulse.jobs.changes import insert_missing, locate, missing, near, update_by_key, upsert
-from fleetpulse.jobs.maintenance import compact, superseded
+from fleetpulse.jobs.maintenance import compact, rebucket, superseded
 from fleetpulse.jobs.setup import set_up_store
 from fleetpulse.operators.constraints import ConstraintError
 from fleetpulse.schemas import CORE_TABLES, DEVICES, LEDGER, MEASUREMENTS, REJECTS
 from fleetpulse.sources.layout import Layout
 from fleetpulse.sources.store import Batch, Store
 from fleetpulse.sources.tables import read_table
-from tests.support import assert_same, at, files_by_date, frame, plan_of, rows_of
+from tests.support import Stopped, StoppingStore, assert_same, at, files_by_date, frame, plan_of, rows_of
 
 
 @pytest.fixture
@@ -195,3 +196,35 @@ def test_a_missing_table_is_an_error_unless_allowed(spark, store):
     with pytest.raises(FileNotFoundError):
         read_table(spark, store.root, LEDGER)
     assert read_table(spark, store.root, LEDGER, missing_ok=True).isEmpty()
+
+
+def test_an_update_of_a_long_history_is_shared_among_more_tasks_than_buckets(spark, store, monkeypatch):
+    monkeypatch.setattr("fleetpulse.jobs.changes.DATES_PER_TASK", 2)
+    monkeypatch.setattr("fleetpulse.runtime.BROADCAST_ROWS", 10)
+    table, keys = store[MEASUREMENTS], [(at(days=day), du_id) for day in range(5) for du_id in range(40)]
+    table.overwrite(frame(spark, MEASUREMENTS, [(*key, 1.0) for key in keys]))
+    new = frame(spark, MEASUREMENTS, [(*key, 2.0) for key in (*keys[1:], (at(days=9), 1))])
+
+    assert rows_of(update_by_key(table, new, ["temperature"])) == keys[1:]
+
+    expected = [(*keys[0], 1.0), *((*key, 2.0) for key in keys[1:])]
+    assert rows_of(table.read(), "datetime", "du_id", "temperature") == expected
+    writers = {Path(file).name.split("-")[1] for file in table.read().inputFiles()}
+    assert len(writers) == 3 * store.buckets
+
+
+def test_more_buckets_keep_every_row_across_a_stop_and_make_changes_smaller(spark, store):
+    rows, batch = [(at(days=day), du_id, 1.0) for day in range(2) for du_id in range(200)], Batch("stream", 3)
+    store[MEASUREMENTS].append(frame(spark, MEASUREMENTS, rows), batch)
+    with pytest.raises(Stopped):
+        rebucket(StoppingStore(store), MEASUREMENTS, 13)
+    assert Store(spark, store.root).buckets == store.buckets
+
+    main(["rebucket", store.root, "--buckets", "13"])
+    before = set(store[MEASUREMENTS].folders)
+    main(["rebucket", store.root, "--buckets", "13"])
+    update_by_key(table := store[MEASUREMENTS], frame(spark, MEASUREMENTS, [(at(0), 0, 2.0)]), ["temperature"])
+
+    assert rows_of(table.read(), "datetime", "du_id", "temperature") == [(at(0), 0, 2.0), *rows[1:]]
+    assert (len(before), len(before - set(table.folders))) == (26, 1)
+    assert Store(spark, store.root).buckets == 13 and table.has_applied(batch)
