@@ -121,6 +121,16 @@ class PrefixTrie:
         turns = with_depth(self._turns, "turn", "digest").select("conv_id", "depth", "role", "text")
         return self.nodes.join(shuffled(turns), ["conv_id", "depth"], "left")
 
+    def conversations(self) -> DataFrame:
+        """Per conversation: conv_id, its `turns`, whether a longer one `continued` it, and whether it is `kept`.
+
+        The smallest id at each leaf is kept. These are the fewest conversations that still hold every node, which
+        removes the snapshots from a log that saves a chat after every turn. An empty trie gives no row.
+        """
+        endings = self.nodes.selectExpr("node_id", "conv_id AS least", "depth AS turns", "n_children > 0 AS continued")
+        each = self.ends.join(shuffled(endings), "node_id").withColumn("conv_id", F.explode("conv_ids"))
+        return each.selectExpr("conv_id", "turns", "continued", "NOT continued AND conv_id = least AS kept")
+
     def with_ends_digest(self) -> DataFrame:
         """`nodes` with ends_sha256: the SHA-256 of the ascending, comma-joined ids of the conversations that end there.
 

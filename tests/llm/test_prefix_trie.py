@@ -35,6 +35,15 @@ def plain_nodes(conversations: dict[int, tuple]) -> list[tuple]:
     return in_order(nodes)
 
 
+def plain_verdicts(conversations: dict[int, tuple]) -> list[tuple]:
+    openings = {turns[:depth] for turns in conversations.values() for depth in range(len(turns))}
+    least = {turns: conv_id for conv_id, turns in sorted(conversations.items(), reverse=True)}
+    return sorted(
+        (conv_id, len(turns), turns in openings, turns not in openings and least[turns] == conv_id)
+        for conv_id, turns in conversations.items()
+    )
+
+
 def built(spark, conversations: dict[int, tuple], **options) -> PrefixTrie:
     rows = [(conv_id, place, *turn) for conv_id, turns in conversations.items() for place, turn in enumerate(turns)]
     ids = frame(spark, "conv_id long", zip(conversations))
@@ -69,6 +78,7 @@ def test_nodes_are_the_same_however_shards_and_segments_cut_a_flood_of_copies(sp
     trie = built(spark, conversations, turns_per_shard=turns_per_shard, turns_per_segment=segment)
 
     assert rows_of(trie.with_ends_digest(), *COLUMNS) == plain_nodes(conversations)
+    assert rows_of(trie.conversations()) == plain_verdicts(conversations)
     assert max(len(ids) for (ids,) in rows_of(trie.ends, "conv_ids")) < 100
 
 
@@ -109,4 +119,6 @@ def test_very_deep_conversations(spark):
 
 @pytest.mark.parametrize("conversations", [{}, {7: (), 10: ()}])
 def test_no_turns(spark, conversations):
-    assert rows_of(built(spark, conversations).with_ends_digest(), *COLUMNS) == plain_nodes(conversations)
+    trie = built(spark, conversations)
+    assert rows_of(trie.with_ends_digest(), *COLUMNS) == plain_nodes(conversations)
+    assert rows_of(trie.conversations()) == plain_verdicts(conversations)
