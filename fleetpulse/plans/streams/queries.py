@@ -10,7 +10,7 @@ from fleetpulse.jobs.ingest import ingested_minutes
 from fleetpulse.jobs.run_index import RunIndex
 from fleetpulse.jobs.uptime import UPTIME
 from fleetpulse.plans.defaults import LAST_7_DAYS, LAST_30_DAYS, NOW
-from fleetpulse.plans.workspace import store_with
+from fleetpulse.plans.workspace import sized_by, store_with
 from fleetpulse.schemas import (
     DEVICES,
     FILE_EVENTS,
@@ -54,6 +54,7 @@ def ingest_settled_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.attempt_report(store)
 
 
+@sized_by(RAW_FILES, MEASUREMENTS)
 def live_fleet_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest arriving files into a store, keeping its uptime, status, alerts and charts current; return the status."""
     store = store_with(spark, data_dir, LEDGER, MEASUREMENTS)
@@ -105,6 +106,7 @@ def stream_weighted_spectrum(spark: SparkSession, data_dir: str) -> DataFrame:
     return minutes.daily_spectra(store)
 
 
+@sized_by(MEASUREMENTS)
 def stream_uptime(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uptime of every measurement, repaired on all devices whenever rows come late."""
     store = Store.temporary(spark)
