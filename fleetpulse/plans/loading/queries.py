@@ -6,7 +6,7 @@ from fleetpulse.functions.time import Period
 from fleetpulse.jobs import load, setup
 from fleetpulse.operators import constraints, registry, rollup
 from fleetpulse.plans.defaults import LAST_7_DAYS
-from fleetpulse.plans.workspace import store_with, with_match_flag
+from fleetpulse.plans.workspace import sized_by, store_with, with_match_flag
 from fleetpulse.schemas import CORE_TABLES, DEVICES, FREQUENCY_AXES, MEASUREMENTS, RAW_SAMPLES, REGISTRY_LINES, SPECTRA
 from fleetpulse.sources.store import Store
 from fleetpulse.sources.tables import read_table, read_tables
@@ -65,6 +65,7 @@ def load_spectra(spark: SparkSession, data_dir: str) -> DataFrame:
     return store[SPECTRA].read()
 
 
+@sized_by(RAW_SAMPLES, MEASUREMENTS)
 def keyed_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored minutes after overwriting their temperature and voltage from the converted samples."""
     store = store_with(spark, data_dir, MEASUREMENTS)

@@ -4,9 +4,13 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetpulse.jobs.changes import update_by_key
 from fleetpulse.runtime import session_for
 from fleetpulse.schemas import MEASUREMENTS
+from fleetpulse.sources.layout import Layout
+from fleetpulse.sources.store import Store
 from fleetpulse.sources.tables import read_table, table_bytes
+from tests.support import at, frame, rows_of
 
 
 def largest_task(rows: DataFrame) -> int:
@@ -32,3 +36,34 @@ def test_settings_that_make_tasks_smaller_are_kept(spark, setting):
     sized = session_for(spark, 100 << 20).conf
     assert sized.get("spark.sql.files.maxPartitionBytes") == str(2 << 20)
     assert sized.get("spark.sql.shuffle.partitions") == "999"
+
+
+@pytest.fixture
+def writes(monkeypatch):
+    """Call it with a function of rows. It gives, by table, that function's result and whether they stayed in place."""
+
+    def watch(describe):
+        seen, write = {}, Layout.write
+
+        def noted(layout: Layout, rows: DataFrame, target: str, in_place: bool) -> None:
+            seen[layout.schema.name] = describe(rows), in_place
+            write(layout, rows, target, in_place)
+
+        monkeypatch.setattr(Layout, "write", noted)
+        return seen
+
+    return watch
+
+
+def test_an_update_of_an_outgrown_bucket_is_shared_among_tasks(spark, tmp_path, monkeypatch, setting, writes):
+    monkeypatch.setattr("fleetpulse.jobs.changes.BUCKET_BYTES_PER_TASK", 1000)
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    table, keys = Store(spark, str(tmp_path), buckets=1)[MEASUREMENTS], [(at(0), du_id) for du_id in range(800)]
+    table.overwrite(frame(spark, MEASUREMENTS, [(*key, 1.0) for key in keys]))
+    new, seen = frame(spark, MEASUREMENTS, [(*key, None) for key in (*keys[1:], (at(1), 1))]), writes(largest_task)
+
+    assert rows_of(update_by_key(table, new, ["temperature"])) == keys[1:]
+
+    expected = [(*keys[0], 1.0), *((*key, None) for key in keys[1:])]
+    assert rows_of(table.read(), "datetime", "du_id", "temperature") == expected
+    assert seen[MEASUREMENTS.name][0] < 200
