@@ -4,13 +4,14 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetpulse.jobs import load
 from fleetpulse.jobs.changes import update_by_key
-from fleetpulse.runtime import session_for
-from fleetpulse.schemas import MEASUREMENTS
+from fleetpulse.runtime import session_for, staged
+from fleetpulse.schemas import MEASUREMENTS, RAW_SAMPLES
 from fleetpulse.sources.layout import Layout
 from fleetpulse.sources.store import Store
 from fleetpulse.sources.tables import read_table, table_bytes
-from tests.support import at, frame, rows_of
+from tests.support import at, frame, plan_of, rows_of
 
 
 def largest_task(rows: DataFrame) -> int:
@@ -67,3 +68,24 @@ def test_an_update_of_an_outgrown_bucket_is_shared_among_tasks(spark, tmp_path,
     expected = [(*keys[0], 1.0), *((*key, None) for key in keys[1:])]
     assert rows_of(table.read(), "datetime", "du_id", "temperature") == expected
     assert seen[MEASUREMENTS.name][0] < 200
+
+
+def sample(second: int, temperature: float, received: int = 0) -> dict:
+    origin = {"filename": f"file-{received}", "entry_no": second, "received_at": at(received)}
+    return {**origin, "du_id": 1, "ts": at(seconds=second), "temperature": temperature}
+
+
+@pytest.mark.parametrize(("copies", "shuffles"), [(1, 1), (50, 2)])
+def test_samples_are_logged_with_one_shuffle_unless_they_flood(spark, store, monkeypatch, writes, copies, shuffles):
+    plans, seen = [], writes(plan_of)
+    monkeypatch.setattr(load, "FLOOD_ROWS", 10)
+    monkeypatch.setattr(load, "staged", lambda rows: plans.append(plan_of(rows)) or staged(rows))
+    rows = [*[sample(0, 9.0, received=1)] * copies, sample(0, 1.0), sample(10, 3.0), sample(60, 5.0)]
+
+    load.log_samples(store, frame(spark, RAW_SAMPLES, rows), sample_rate=None)
+
+    (plan,), (onward, in_place) = plans, seen[load.SAMPLE_LOG.name]
+    assert plan.count("Exchange") == shuffles and in_place and "Exchange" not in onward
+    assert ("WindowGroupLimit" in plan.rpartition("Exchange")[2]) == (shuffles == 2)
+    assert rows_of(store[load.SAMPLE_LOG].read(), "temperature") == [(1,), (3,), (5,)]
+    assert rows_of(store[MEASUREMENTS].read(), "temperature", "weight") == [(2, 2), (5, 1)]
