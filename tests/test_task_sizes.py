@@ -89,3 +89,14 @@ def test_samples_are_logged_with_one_shuffle_unless_they_flood(spark, store, mon
     assert ("WindowGroupLimit" in plan.rpartition("Exchange")[2]) == (shuffles == 2)
     assert rows_of(store[load.SAMPLE_LOG].read(), "temperature") == [(1,), (3,), (5,)]
     assert rows_of(store[MEASUREMENTS].read(), "temperature", "weight") == [(2, 2), (5, 1)]
+
+
+def test_completing_stored_minutes_groups_the_samples_once(spark, store, writes):
+    store[MEASUREMENTS].append(frame(spark, MEASUREMENTS, [(at(0), 1, 2.0, None, 1)]))
+    seen = writes(plan_of)
+
+    for rows in ([sample(0, 9.0, received=1)], [sample(0, 1.0), sample(10, 6.0), sample(60, 5.0)]):
+        load.log_samples(store, frame(spark, RAW_SAMPLES, rows), sample_rate=None)
+
+    assert seen[MEASUREMENTS.name][0].count("partial_collect_list") == 1
+    assert rows_of(store[MEASUREMENTS].read(), "temperature", "weight") == [(3, 3), (5, 1)]
