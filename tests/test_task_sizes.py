@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.jobs import load
-from fleetpulse.jobs.changes import update_by_key
+from fleetpulse.jobs.changes import folders_near, locate, update_by_key
 from fleetpulse.runtime import session_for, staged
 from fleetpulse.schemas import MEASUREMENTS, RAW_SAMPLES
 from fleetpulse.sources.layout import Layout
@@ -100,3 +100,13 @@ def test_completing_stored_minutes_groups_the_samples_once(spark, store, writes)
 
     assert seen[MEASUREMENTS.name][0].count("partial_collect_list") == 1
     assert rows_of(store[MEASUREMENTS].read(), "temperature", "weight") == [(3, 3), (5, 1)]
+
+
+def test_rows_from_before_1970_are_located_in_their_own_folder(spark, store):
+    table, rows = store[MEASUREMENTS], [(at(days=day), du_id) for day in (-30_000, 0) for du_id in range(20)]
+    table.append(frame(spark, MEASUREMENTS, rows))
+
+    wanted = locate(table, frame(spark, MEASUREMENTS, rows[1:2]))
+
+    assert wanted.rows.columns == list(MEASUREMENTS.columns) and len(folders := folders_near(table, wanted)) == 1
+    assert rows[1] in rows_of(table.layout.read(folders), "datetime", "du_id")
