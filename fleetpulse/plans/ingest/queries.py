@@ -118,6 +118,7 @@ def acquisition_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return acquisition.run_report(*read_tables(spark, data_dir, LEDGER, MEASUREMENTS, SPECTRA))
 
 
+@sized_by(RAW_SAMPLES)
 def raw_traffic_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's raw traffic: flooding, repeats and how late its samples come."""
     return ingest_audit.raw_traffic_profile(read_table(spark, data_dir, RAW_SAMPLES))

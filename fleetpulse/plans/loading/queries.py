@@ -31,6 +31,7 @@ def registry_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.registry_reconciliation(*read_tables(spark, data_dir, DEVICES, MEASUREMENTS, SPECTRA, RAW_SAMPLES))
 
 
+@sized_by(RAW_SAMPLES)
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """What in the converted samples would break the store's required columns and keys."""
     return constraints.sample_violations(read_table(spark, data_dir, RAW_SAMPLES))
