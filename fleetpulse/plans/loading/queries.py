@@ -12,6 +12,7 @@ from fleetpulse.sources.store import Store
 from fleetpulse.sources.tables import read_table, read_tables
 
 
+@sized_by(*CORE_TABLES)
 def store_by_date_and_scan(spark: SparkSession, data_dir: str, period: Period = LAST_7_DAYS) -> DataFrame:
     """Set up a store with the five core tables, then take stock of a period, opening only its dates."""
     store = Store.temporary(spark)
