@@ -9,6 +9,7 @@ from fleetpulse.jobs import dashboards, shapes
 from fleetpulse.models import spectrum_shapes
 from fleetpulse.operators import baseline, radio_health, sketches, spectra, waveforms
 from fleetpulse.plans.defaults import LAST_7_DAYS, NOW
+from fleetpulse.plans.workspace import sized_by
 from fleetpulse.schemas import FREQUENCY_AXES, MEASUREMENTS, RAW_SAMPLES, SPECTRA
 from fleetpulse.sources.store import Store
 from fleetpulse.sources.tables import read_table
@@ -123,6 +124,7 @@ def clipped_spectrum(spark: SparkSession, data_dir: str) -> DataFrame:
     return baseline.clipped_spectrum(*_spectra_and_axes(spark, data_dir))
 
 
+@sized_by(SPECTRA, MEASUREMENTS)
 def spectra_with_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spectrum's levels with the last known temperature and voltage, to study how gain follows them."""
     measurements = read_table(spark, data_dir, MEASUREMENTS)
