@@ -61,6 +61,7 @@ def load_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
     return store[MEASUREMENTS].read()
 
 
+@sized_by(RAW_SAMPLES, SPECTRA)
 def load_spectra(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored spectra after adding those of the converted waveforms."""
     store = store_with(spark, data_dir, SPECTRA, FREQUENCY_AXES)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.jobs import load
 from fleetpulse.jobs.changes import folders_near, locate, update_by_key
+from fleetpulse.operators import merge, rollup
 from fleetpulse.runtime import session_for, staged
 from fleetpulse.schemas import MEASUREMENTS, RAW_SAMPLES
 from fleetpulse.sources.layout import Layout
@@ -110,3 +111,13 @@ def test_rows_from_before_1970_are_located_in_their_own_folder(spark, store):
 
     assert wanted.rows.columns == list(MEASUREMENTS.columns) and len(folders := folders_near(table, wanted)) == 1
     assert rows[1] in rows_of(table.layout.read(folders), "datetime", "du_id")
+
+
+def test_finding_minutes_of_mixed_length_moves_no_spectrum_again(spark):
+    rows = [sample(second, 0.0) | {"trace_0": [1.0] * length} for second, length in ((0, 2), (1, 4), (60, 2))]
+    minutes = rollup.rollup_spectra(rollup.power_spectrum(frame(spark, RAW_SAMPLES, rows)))
+
+    flagged = merge.with_mixed_flag(minutes)
+
+    assert plan_of(flagged).count("Exchange") == plan_of(minutes).count("Exchange")
+    assert rows_of(flagged, "datetime", "len", "mixed") == [(at(0), 2, True), (at(0), 4, True), (at(1), 2, False)]
