@@ -81,6 +81,7 @@ def stream_dedupe_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return store[files.WORK_QUEUE].read()
 
 
+@sized_by(LISTINGS)
 def stream_stable_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files released as stable, or timed out, while their size polls stream in."""
     store = Store.temporary(spark)

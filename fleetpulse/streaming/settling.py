@@ -1,14 +1,19 @@
 """Deciding from a stream of size polls when each file is complete.
 
-Spark's state store holds three numbers per undecided file. A file that is no longer polled cannot be
+Spark's state store holds four numbers per undecided file. A file that is no longer polled cannot be
 judged, yet must not stay there for ever: when the watermark passes its deadline, a timeout moves it to a
 table, and its next poll, if one ever comes, makes it unstable.
+
+Handing a key's state to Python costs far more than judging a file, so a key stands for a shard of the paths.
 """
 
-from collections.abc import Iterable, Iterator
+import json
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping
 from functools import partial
+from math import inf
+from typing import NamedTuple
 
-import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -36,6 +41,18 @@ NOT_FOUND = -(2**63)
 # The watermark never passes the first of these, and so never reaches the second.
 LAST_WATERMARK, NEVER_LATE = "2200-01-01", "2201-01-01"
 
+# A stream's restart state holds for one number of shards only.
+SHARDS = 4096
+
+
+class _Progress(NamedTuple):
+    """An undecided file: its last `size`, how often in a row that was seen, and the watermark at which it `lapses`."""
+
+    deadline: int
+    size: int = NOT_FOUND
+    repeats: int = 0
+    lapses: int = 0
+
 
 def _thinned(batches: Iterable[pa.RecordBatch], timeout: int) -> Iterator[pa.RecordBatch]:
     """Ahead of the shuffle, drop repeated polls, and all but the last of those that must be past their deadline."""
@@ -47,36 +64,51 @@ def _thinned(batches: Iterable[pa.RecordBatch], timeout: int) -> Iterator[pa.Rec
         yield from kept.rename_columns(batch.schema.names).to_batches()
 
 
-def _follow_file(
-    key: tuple[str], frames: Iterable[pd.DataFrame], state: GroupState, timeout: int, equal_sizes: int
-) -> Iterator[pd.DataFrame]:
-    """At most one report on a path: it is 'stable', 'unstable', newly 'opened', or has 'lapsed' undecided."""
-
-    def report(status: str, at: int, size: int = NOT_FOUND) -> list[pd.DataFrame]:
-        if status != "opened" and state.exists:
-            state.remove()
-        return [pd.DataFrame({"path": key, "status": [status], "at": [at], "size": [size]})]
-
-    if state.hasTimedOut:
-        return report("lapsed", state.get[0])
-    deadline, size, repeats = state.get if (was_open := state.exists) else (np.inf, NOT_FOUND, 0)
-    sizes, latest = {}, NOT_FOUND
+def _gathered(
+    frames: Iterable[pd.DataFrame], undecided: Mapping[str, _Progress], timeout: int
+) -> list[tuple[str, int, int, dict[int, int]]]:
+    """Per polled path: its deadline, the time of its latest poll, and its size at each instant up to the deadline."""
+    deadlines, latest, sizes = {path: file.deadline for path, file in undecided.items()}, {}, defaultdict(dict)
     for frame in frames:
-        times = frame["at"].tolist()
-        deadline, latest = min(deadline, min(times) + timeout), max(latest, *times)
-        for at, found in zip(times, frame["size"].tolist()):
-            if at <= deadline and found > sizes.get(at, NOT_FOUND):
-                sizes[at] = found
-        sizes = {at: found for at, found in sizes.items() if at <= deadline}
-    for at, found in sorted(sizes.items()):
-        size, repeats = found, repeats + 1 if found == size else 1
-        if repeats == equal_sizes:
-            return report("stable", at, size)
-    if latest > deadline:
-        return report("unstable", deadline)
-    state.update((deadline, size, repeats))
-    state.setTimeoutTimestamp(max(deadline // 1000, state.getCurrentWatermarkMs()) + 1)
-    return [] if was_open else report("opened", deadline)
+        paths, times, found = (frame[name].tolist() for name in ("path", "at", "size"))
+        for path, at, size in zip(paths, times, found):
+            deadlines[path], latest[path] = min(deadlines.get(path, inf), at + timeout), max(latest.get(path, at), at)
+            if size > sizes[path].get(at, NOT_FOUND):
+                sizes[path][at] = size
+        for path in set(paths):
+            sizes[path] = {at: size for at, size in sizes[path].items() if at <= deadlines[path]}
+    return [(path, deadlines[path], last, sizes[path]) for path, last in latest.items()]
+
+
+def _follow_files(
+    _: tuple[int], frames: Iterable[pd.DataFrame], state: GroupState, timeout: int, equal_sizes: int
+) -> Iterator[pd.DataFrame]:
+    """At most one report per path of a shard: it is 'stable', 'unstable', newly 'opened', or has 'lapsed' undecided."""
+    undecided = {path: _Progress(*file) for path, file in json.loads(state.get[0])} if state.exists else {}
+    reports, watermark = [], state.getCurrentWatermarkMs()
+    for path, deadline, latest, sizes in _gathered(() if state.hasTimedOut else frames, undecided, timeout):
+        was_open, so_far = path in undecided, undecided.pop(path, _Progress(deadline))
+        size, repeats = so_far.size, so_far.repeats
+        for at, found in sorted(sizes.items()):
+            size, repeats = found, repeats + 1 if found == size else 1
+            if repeats == equal_sizes:
+                reports.append((path, "stable", at, size))
+                break
+        else:
+            if latest > deadline:
+                reports.append((path, "unstable", deadline, NOT_FOUND))
+                continue
+            undecided[path] = _Progress(deadline, size, repeats, max(deadline // 1000, watermark) + 1)
+            if not was_open:
+                reports.append((path, "opened", deadline, NOT_FOUND))
+    for path in [path for path, file in undecided.items() if file.lapses < watermark]:
+        reports.append((path, "lapsed", undecided.pop(path).deadline, NOT_FOUND))
+    if undecided:
+        state.update((json.dumps(list(undecided.items())),))
+        state.setTimeoutTimestamp(min(file.lapses for file in undecided.values()))
+    elif state.exists:
+        state.remove()
+    return [pd.DataFrame(reports, columns=["path", "status", "at", "size"])] if reports else []
 
 
 def decide_stable_files(
@@ -107,12 +139,12 @@ def decide_stable_files(
     # The watermark is wanted for timeouts only. Once it has been read off, no poll is left behind it to be dropped.
     ahead = time_lit(NEVER_LATE).alias("clock", metadata=polls.schema["clock"].metadata)
     reports = (
-        polls.select("path", "at", "size", ahead)
-        .groupBy("path")
+        polls.select("path", "at", "size", ahead, F.pmod(F.xxhash64("path"), F.lit(SHARDS)).alias("shard"))
+        .groupBy("shard")
         .applyInPandasWithState(
-            partial(_follow_file, timeout=timeout, equal_sizes=rules.equal_sizes),
+            partial(_follow_files, timeout=timeout, equal_sizes=rules.equal_sizes),
             "path string, status string, at long, size long",
-            "deadline long, size long, repeats int",
+            "undecided string",
             "append",
             GroupStateTimeout.EventTimeTimeout,
         )

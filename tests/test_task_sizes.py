@@ -8,11 +8,12 @@ from fleetpulse.jobs import load
 from fleetpulse.jobs.changes import folders_near, locate, update_by_key
 from fleetpulse.operators import merge, rollup
 from fleetpulse.runtime import session_for, staged
-from fleetpulse.schemas import MEASUREMENTS, RAW_SAMPLES
+from fleetpulse.schemas import LISTINGS, MEASUREMENTS, RAW_SAMPLES
 from fleetpulse.sources.layout import Layout
 from fleetpulse.sources.store import Store
 from fleetpulse.sources.tables import read_table, table_bytes
-from tests.support import at, frame, plan_of, rows_of
+from fleetpulse.streaming import settling
+from tests.support import Feed, at, frame, plan_of, rows_of
 
 
 def largest_task(rows: DataFrame) -> int:
@@ -121,3 +122,27 @@ def test_finding_minutes_of_mixed_length_moves_no_spectrum_again(spark):
 
     assert plan_of(flagged).count("Exchange") == plan_of(minutes).count("Exchange")
     assert rows_of(flagged, "datetime", "len", "mixed") == [(at(0), 2, True), (at(0), 4, True), (at(1), 2, False)]
+
+
+def test_files_that_share_a_state_are_judged_each_by_its_own_clock(store, tmp_path, monkeypatch):
+    def polls(path: str, *seconds: float) -> list[tuple]:
+        return [(path, at(seconds=second), 7) for second in seconds]
+
+    def start(*given):
+        streams.append(settling.decide_stable_files(*given))
+        return streams[-1]
+
+    monkeypatch.setattr(settling, "SHARDS", 1)
+    streams, feed = [], Feed(tmp_path, LISTINGS, start, store)
+    feed.add(polls("quiet", 0, 1) + polls("slow", 200, 201, 400) + polls("late", 150) + polls("idle", 399)).run()
+    assert streams[0].lastProgress["stateOperators"][0]["numRowsTotal"] == 1
+    assert rows_of(store[settling.LAPSED_FILES].read()) == [("quiet", at(5))]
+
+    feed.add(polls("quiet", 401) + polls("slow", 500) + polls("late", 451)).add(polls("idle", 501, 502, 503)).run()
+
+    assert rows_of(store[settling.FILE_DECISIONS].read()) == [
+        ("idle", "stable", at(seconds=503), 7),
+        ("late", "unstable", at(seconds=450), None),
+        ("quiet", "unstable", at(5), None),
+        ("slow", "stable", at(seconds=500), 7),
+    ]
