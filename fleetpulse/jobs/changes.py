live_fleet_monitor: shuffle stored rows once to repair uptime

Symptom: Once a bucket outgrew one task, repairing uptime shuffled the stored rows three times: to find their folders, to join the new values, and to lay out the files.
Evidence: In the profiler's event log on the large input, the first repair wrote and read 292 MB of shuffle (48 + 133 + 111), and its largest task took 117 MB.
Fix: The changes bring the folder of their row. Both sides are dealt to tasks by folder size, large folders are cut by key, and the joined rows are written where they are.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 4669 -> 4540 s, shuffle 16.83 -> 12.67 GB, spill 0.00 -> 0.00 GB, read 4.47 -> 4.22 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 21178 -> 16464 s, shuffle 122.19 -> 100.72 GB, spill 0.00 -> 0.00 GB, read 28.59 -> 27.07 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 3820 -> 3552 s, shuffle 16.86 -> 12.68 GB, spill 0.00 -> 0.00 GB, read 4.49 -> 4.22 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -12,7 +12,9 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import reduce
+from math import ceil
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +35,9 @@ DATES_PER_TASK = 32
 # The most Parquet that such a task may sort. A fleet that has outgrown its buckets is joined by shuffle instead.
 BUCKET_BYTES_PER_TASK = 4 << 20
 
+# The most Parquet that a task takes when rows are shuffled by folder. It sorts them to join, and again to write.
+FOLDER_BYTES_PER_TASK = 1 << 20
+
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
@@ -192,28 +197,52 @@ def _combined(
         yield reduce(DataFrame.union, parts)
 
 
-def update_by_key(table: Table, changes: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _dealt_by_folder(table: Table, folders: Sequence[str], *sides: DataFrame) -> list[DataFrame]:
+    """Deal labelled `sides` out alike, by `_task`. Small folders share one; a large folder is cut by key."""
+    root, shares, tasks, room = Folder(table.spark, table.path), [], 0, 0
+    for folder in sorted(folders):
+        size = root.size(folder)
+        parts = ceil(size / FOLDER_BYTES_PER_TASK)
+        if size > room:
+            tasks, room = tasks + parts, FOLDER_BYTES_PER_TASK
+        room -= size
+        shares.append({"folder": folder, "_first": tasks - parts, "_parts": parts})
+    by_folder = F.broadcast(table.spark.createDataFrame(pa.Table.from_pylist(shares)))
+    task = (F.col("_first") + F.pmod(F.xxhash64(*table.schema.key), "_parts")).cast("int")
+    return [side.join(by_folder, "folder").withColumn("_task", task).repartitionById(tasks, "_task") for side in sides]
+
+
+def update_by_key(table: Table, changes: DataFrame, columns: Sequence[str], labelled: bool = False) -> DataFrame:
     """Overwrite `columns` of a bucketed table where the keys match, never inserting. Returns the keys updated.
 
     The changes go to the stored rows, and each task rewrites the files that it reads. The stored rows are
-    shuffled only if a bucket holds too many of them for one task.
+    shuffled only if a bucket holds too many of them for one task. Changes that are `labelled` with the folder
+    of their stored row are not looked up, and a single shuffle then serves both the join and the write.
     """
-    key, wanted = list(table.schema.key), locate(table, changes.select(*table.schema.key, *columns))
+    key = list(table.schema.key)
 
     def matched(stored: DataFrame, own: DataFrame) -> DataFrame:
         return stored.select(*key, "folder").join(wanted.side(own.select(key)), key, "left_semi")
 
-    def updated(stored: DataFrame, own: DataFrame) -> DataFrame:
-        return keyed_update(stored, shuffled(own), key, columns)
-
-    if not (folders := folders_near(table, wanted)):
-        return table.read(()).select(key)
-    with _combined(table, folders, wanted.rows, matched, _buckets_fit(table, folders)) as rows:
-        held = hold(table, rows)
+    def updated(stored: DataFrame, own: DataFrame, on: Sequence[str] = key) -> DataFrame:
+        return keyed_update(stored, shuffled(own), on, columns)
+
+    if labelled:
+        wanted = held = hold(table, changes.select(*key, *columns, "folder"))
+    else:
+        wanted = locate(table, changes.select(*key, *columns))
+        if not (folders := folders_near(table, wanted)):
+            return table.read(()).select(key)
+        with _combined(table, folders, wanted.rows, matched, _buckets_fit(table, folders)) as rows:
+            held = hold(table, rows)
     if touched := held.seen["folders"]:
         in_buckets = _buckets_fit(table, touched)
-        with _combined(table, touched, wanted.rows, updated, in_buckets) as rows:
-            table.stage(rows, touched, in_place=in_buckets)()
+        if labelled and not in_buckets:
+            stored, own = _dealt_by_folder(table, touched, table.layout.read(touched, labelled=True), wanted.rows)
+            table.stage(updated(stored, own, [*key, "_task"]), touched, in_place=True)()
+        else:
+            with _combined(table, touched, wanted.rows, updated, in_buckets) as rows:
+                table.stage(rows, touched, in_place=in_buckets)()
     return held.rows.select(key)
 
 

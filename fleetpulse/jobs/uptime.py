@@ -72,9 +72,9 @@ def repair_uptime(store: Store, revision: Revision, trusted: bool = True) -> Dat
         "until": F.when(calendar_date("last") > F.col("date"), day_end).otherwise(F.col("last")),
     }
     parts = locate(table, _parts_by_date(revision, set(table.dates()), trusted).withColumns(clipped), "until")
-    stored = near(table, parts).selectExpr(*FACT_KEY, "uptime AS stored")
+    stored = near(table, parts, labelled=True).selectExpr(*FACT_KEY, "folder", "uptime AS stored")
     checked = checkpoint(with_run_uptime(stored, parts.side(parts.rows.drop(*clipped))))
-    update_by_key(table, checked.where("uptime IS DISTINCT FROM stored"), ["uptime"])
+    update_by_key(table, checked.where("uptime IS DISTINCT FROM stored"), ["uptime"], labelled=True)
     return checked.select(*FACT_KEY)
 
 

@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 
 from fleetpulse.jobs import load
 from fleetpulse.jobs.changes import folders_near, locate, update_by_key
+from fleetpulse.jobs.run_index import RunIndex
+from fleetpulse.jobs.uptime import repair_uptime
 from fleetpulse.operators import merge, rollup
 from fleetpulse.runtime import session_for, staged
-from fleetpulse.schemas import LISTINGS, MEASUREMENTS, RAW_SAMPLES
+from fleetpulse.schemas import FACT_KEY, LISTINGS, MEASUREMENTS, RAW_SAMPLES
 from fleetpulse.sources.layout import Layout
 from fleetpulse.sources.store import Store
 from fleetpulse.sources.tables import read_table, table_bytes
@@ -72,6 +74,41 @@ def test_an_update_of_an_outgrown_bucket_is_shared_among_tasks(spark, tmp_path,
     assert seen[MEASUREMENTS.name][0] < 200
 
 
+def test_repairing_uptime_in_an_outgrown_bucket_moves_each_row_once(spark, tmp_path, monkeypatch, writes):
+    """One device has most of the rows, and they all lie in one folder."""
+    monkeypatch.setattr("fleetpulse.jobs.changes.BUCKET_BYTES_PER_TASK", 1000)
+    monkeypatch.setattr("fleetpulse.jobs.changes.FOLDER_BYTES_PER_TASK", 1000)
+    store = Store(spark, str(tmp_path), buckets=1)
+    expected = [(at(minute), du_id, 60 * minute) for du_id, count in ((1, 700), (2, 100)) for minute in range(count)]
+    (table := store[MEASUREMENTS]).overwrite(frame(spark, MEASUREMENTS, [row[:2] for row in expected]))
+    revision = RunIndex(store).revise(locate(table, table.read().select(*FACT_KEY)))
+    seen = writes(lambda rows: (plan_of(rows), largest_task(rows)))
+
+    repair_uptime(store, revision)
+
+    (plan, most_rows), in_place = seen[MEASUREMENTS.name]
+    assert in_place and plan.count(" Exchange") == 2 and most_rows < 300
+    assert rows_of(store[MEASUREMENTS].read(), *FACT_KEY, "uptime") == sorted(expected)
+
+
+@pytest.mark.parametrize("bucket_bytes", [0, 1 << 20])
+def test_labelled_changes_treat_odd_rows_like_any_others(spark, tmp_path, monkeypatch, bucket_bytes):
+    monkeypatch.setattr("fleetpulse.jobs.changes.BUCKET_BYTES_PER_TASK", bucket_bytes)
+    rows = [(at(0), 1, 1.0), (at(0), 1, 1.0), (at(1), 1, None), (at(1), None, 2.0), (at(2), 2, 3.0), (at(days=9), 2)]
+
+    def updated(labelled: bool) -> list[tuple]:
+        table = Store(spark, f"{tmp_path}/{labelled}", buckets=1)[MEASUREMENTS]
+        table.overwrite(frame(spark, MEASUREMENTS, rows))
+        changes = table.layout.read(before := table.folders, labelled).withColumn("temperature", F.lit(7.0))
+        assert rows_of(update_by_key(table, changes.where("du_id = 9"), ["temperature"], labelled)) == []
+        assert table.folders == before
+        update_by_key(table, changes.where("du_id = 1"), ["temperature"], labelled)
+        assert set(before) & set(table.folders) == {before[-1]}
+        return rows_of(table.read())
+
+    assert updated(labelled=True) == updated(labelled=False)
+
+
 def sample(second: int, temperature: float, received: int = 0) -> dict:
     origin = {"filename": f"file-{received}", "entry_no": second, "received_at": at(received)}
     return {**origin, "du_id": 1, "ts": at(seconds=second), "temperature": temperature}
