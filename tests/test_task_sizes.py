@@ -130,6 +130,42 @@ def test_samples_are_logged_with_one_shuffle_unless_they_flood(spark, store, mon
     assert rows_of(store[MEASUREMENTS].read(), "temperature", "weight") == [(2, 2), (5, 1)]
 
 
+def test_the_quarantine_is_filled_without_another_pass_over_the_batch(spark, store):
+    def rows_read(rows: list[dict]) -> int:
+        tally = spark.sparkContext.accumulator(0)
+
+        def counted(batches):
+            for batch in batches:
+                tally.add(batch.num_rows)
+                yield batch
+
+        load.log_samples(store, frame(spark, RAW_SAMPLES, rows).coalesce(1).mapInArrow(counted, RAW_SAMPLES.ddl), None)
+        return tally.value
+
+    lacking = ((1, "du_id"), (1, "du_id"), (2, "ts"), (3, "ts"))
+    odd = [sample(second, 9.0) | {name: None} for second, name in lacking]
+    mixed = [sample(0, 1.0), sample(0, 1.0), *odd, sample(4, 9.0) | {"ts": -(2**63) + 1}]
+
+    assert rows_read(mixed) == 3 * len(mixed)
+    assert rows_read([sample(5, 9.0) | {"du_id": None, "ts": None}]) == 2 and rows_read([]) == 0
+    assert rows_of(store[load.UNKEYED_SAMPLES].read().select("entry_no")) == [(1,), (2,), (3,), (4,), (5,)]
+    assert rows_of(store[load.SAMPLE_LOG].read(), "entry_no") == [(0,)]
+    assert rows_of(store[MEASUREMENTS].read(), "temperature", "weight") == [(1, 1)]
+
+
+def test_a_batch_with_a_flood_fills_the_quarantine_too(spark, store, monkeypatch):
+    monkeypatch.setattr(load, "FLOOD_ROWS", 1)
+    rows = [sample(0, 1.0), sample(0, 1.0), sample(1, 9.0) | {"du_id": None}]
+    load.log_samples(store, frame(spark, RAW_SAMPLES, rows), sample_rate=None)
+    assert rows_of(store[load.UNKEYED_SAMPLES].read(), "entry_no") == [(1,)]
+
+
+def test_many_rows_without_a_key_are_shared_among_tasks(spark, setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = frame(spark, RAW_SAMPLES, [sample(second, 1.0) | {"du_id": None, "ts": None} for second in range(800)])
+    assert largest_task(rollup.samples_by_minute(rows, keep_unloadable=True)) < 200
+
+
 def test_completing_stored_minutes_groups_the_samples_once(spark, store, writes):
     store[MEASUREMENTS].append(frame(spark, MEASUREMENTS, [(at(0), 1, 2.0, None, 1)]))
     seen = writes(plan_of)
